@@ -17,6 +17,13 @@ def dated_cases(cases: DataFrame) -> DataFrame:
     return dated.where(F.col("code").isNotNull() & F.col("date").isNotNull())
 
 
+def merge_aliases(cases: DataFrame, codes: DataFrame) -> DataFrame:
+    """The rows with every known code replaced by the least code of its province, such as ``NC`` by ``NA``."""
+    main_codes = codes.join(codes.groupBy("province_id").agg(F.min("code").alias("main_code")), "province_id")
+    aliases = main_codes.where(F.col("code") != F.col("main_code")).drop("province_id")
+    return cases.join(aliases, "code", "left").withColumn("code", F.coalesce("main_code", "code")).select(*cases.columns)
+
+
 def sum_by_code_day(dated: DataFrame, counts: Sequence[str]) -> DataFrame:
     """Add up the rows of each code and day; late additions, corrections and copies all count."""
     return _sum_by(dated, ["code", "date"], counts)

@@ -9,15 +9,14 @@ from epiloom.functions.numbers import is_finite
 TRIP_KEY = ["date", "origin", "destination"]
 
 
+def trip_rows(feed: DataFrame) -> DataFrame:
+    """Every row of the feed as ``date``, ``origin``, ``destination`` and ``flux``."""
+    return feed.select("trip_date", "province_origin", "province_destination", "flux").toDF(*TRIP_KEY, "flux")
+
+
 def keyed_trips(feed: DataFrame) -> DataFrame:
-    """The feed's rows that have a ``date``, ``origin`` and ``destination``, whatever their ``flux``."""
-    trips = feed.select(
-        F.col("trip_date").alias("date"),
-        F.col("province_origin").alias("origin"),
-        F.col("province_destination").alias("destination"),
-        "flux",
-    )
-    return trips.where(all_of(F.col(name).isNotNull() for name in TRIP_KEY))
+    """The rows that have a date and both places, whatever their flux."""
+    return trip_rows(feed).where(all_of(F.col(name).isNotNull() for name in TRIP_KEY))
 
 
 def valid_trips(feed: DataFrame) -> DataFrame:
@@ -48,8 +47,8 @@ def rejected_trips(feed: DataFrame) -> DataFrame:
 
 
 def between_places(trips: DataFrame) -> DataFrame:
-    """The trips from one place to another."""
-    return trips.where(F.col("origin") != F.col("destination"))
+    """The trips from one place to another; a missing end counts as another place."""
+    return trips.where(F.coalesce(F.col("origin") != F.col("destination"), F.lit(True)))
 
 
 def inside_places(trips: DataFrame) -> DataFrame:

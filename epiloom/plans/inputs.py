@@ -10,8 +10,10 @@ from epiloom.operators import municipal
 from epiloom.operators.areas import code_lookup, located_provinces, populated_areas, province_list
 from epiloom.operators.cases import daily_pcr, dated_cases
 from epiloom.operators.census import CENSUS_YEAR, province_population
+from epiloom.operators.coverage import trip_support
+from epiloom.operators.matrix import distinct_trips
 from epiloom.operators.panel import province_panel
-from epiloom.operators.trips import clean_trips
+from epiloom.operators.trips import clean_trips, keyed_trips
 from epiloom.sources.tables import read_table
 from epiloom.workspace import materialize, new_folder
 
@@ -83,6 +85,16 @@ class Inputs:
         """The clean trips of the main mobility source."""
         return clean_trips(self.table("province_flux"))
 
+    @cached_property
+    def distinct_trips(self) -> DataFrame:
+        """The trips of the mobility matrix, in which null and negative flux pass through."""
+        return distinct_trips(self.table("province_flux"))
+
+    @cached_property
+    def trip_support(self) -> DataFrame:
+        """For every panel row, which of the trips that a matrix row needs are present."""
+        return trip_support(keyed_trips(self.table("province_flux")), self.panel)
+
     @cached_property
     def municipalities(self) -> DataFrame:
         """Every municipality of the census."""

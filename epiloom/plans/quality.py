@@ -9,7 +9,6 @@ from epiloom.operators import coverage, validation
 from epiloom.operators.cases import sum_by_province_day
 from epiloom.operators.municipal import cumulative_cases, reconcile_with_panel
 from epiloom.operators.names import resolve_names
-from epiloom.operators.trips import keyed_trips
 from epiloom.plans.inputs import Inputs, output_folder
 from epiloom.sources.sinks import write_quarantine, write_table
 from epiloom.workspace import run_together
@@ -33,12 +32,13 @@ def validate_inputs(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each province's days in the mobility matrix and flag those that differ from the median."""
-    return coverage.coverage_report(coverage.count_days(coverage.matrix_days(_trip_support(spark, data_dir))))
+    days = coverage.matrix_days(Inputs.read(spark, data_dir).trip_support)
+    return coverage.coverage_report(coverage.count_days(days))
 
 
 def matrix_row_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain why province-days of the panel are missing from the mobility matrix."""
-    return coverage.lost_rows(_trip_support(spark, data_dir))
+    return coverage.lost_rows(Inputs.read(spark, data_dir).trip_support)
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +57,3 @@ def municipal_province_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile summed municipal cases with the province's cumulative count at each snapshot."""
     inputs = Inputs.read(spark, data_dir)
     return reconcile_with_panel(cumulative_cases(inputs.snapshots), inputs.panel)
-
-
-def _trip_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = Inputs.read(spark, data_dir)
-    return coverage.trip_support(keyed_trips(inputs.table("province_flux")), inputs.panel)

@@ -1,0 +1,2 @@
+-- uses: coverage_report
+SELECT label FROM coverage_report
