@@ -15,6 +15,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(name: str) -> Column:
+    """The column whose name came from a file, and so may hold dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of one or more conditions."""
     return reduce(and_, conditions)
@@ -38,3 +43,11 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     the column. It cannot do that with the output of a generator.
     """
     return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
+def join_large(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the data by sort-merge, which spills and splits skewed keys.
+
+    Left alone, Spark broadcasts millions of rows when they compress to a few megabytes.
+    """
+    return left.join(right.hint("merge"), on, how)

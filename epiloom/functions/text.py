@@ -19,7 +19,8 @@ def deletion_keys(text: ColumnOrName) -> Column:
     """Hashes of the text and of each way to drop one character. Texts one edit apart share a key."""
     text = as_column(text)
     positions = F.sequence(F.lit(1), F.length(text) + 1)
-    return F.array_distinct(F.transform(positions, lambda position: F.xxhash64(F.overlay(text, F.lit(""), position, 1))))
+    keys = F.transform(positions, lambda position: F.xxhash64(F.overlay(text, F.lit(""), position, 1)))
+    return F.array_distinct(keys)
 
 
 def _decompose(texts: pa.Array) -> pa.Array:

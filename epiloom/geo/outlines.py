@@ -4,19 +4,15 @@ Spark cancels the inner borders by counting segments. Only what is left of a pro
 shape that its result row holds, is gathered to be strung into rings.
 """
 
-import math
-from collections import defaultdict
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.geo.features import SEGMENT, segments, to_geojson
+from epiloom.geo.rings import assemble_polygons
 from epiloom.operators.municipal import province_of
 
-Position = tuple[float, float]
 _POLYGONS = pa.list_(pa.list_(pa.list_(pa.list_(pa.float64()))))
 
 
@@ -39,66 +35,6 @@ def province_outlines(features: DataFrame) -> DataFrame:
     )
 
 
-def assemble_polygons(outline: np.ndarray) -> list[list[list[Position]]]:
-    """Polygons that use each segment (a row of two positions) once, holes under the ring around them."""
-    rings = list(_trace_rings(outline))
-    if len(rings) < 2:
-        return [[ring] for ring in rings]
-    edges = np.vstack([np.hstack([ring[:-1], ring[1:]]) for ring in rings])
-    owners = np.repeat(np.arange(len(rings)), [len(ring) - 1 for ring in rings])
-    enclosing = []
-    for index, ring in enumerate(rings):
-        crossed = _crosses_west(edges, *np.mean(ring[:2], axis=0)) & (owners != index)
-        enclosing.append(np.flatnonzero(np.bincount(owners[crossed]) % 2))
-    polygons = {index: [ring] for index, ring in enumerate(rings) if len(enclosing[index]) % 2 == 0}
-    for index, ring in enumerate(rings):
-        if len(enclosing[index]) % 2:
-            shells = [outer for outer in enclosing[index] if outer in polygons]
-            polygons.setdefault(max(shells, key=lambda outer: len(enclosing[outer]), default=index), []).append(ring)
-    return list(polygons.values())
-
-
 def _assemble_all(outlines: pa.Array) -> pa.Array:
     shapes = [assemble_polygons(np.reshape(outline or [], (-1, 4))) for outline in outlines.to_pylist()]
     return pa.array(shapes, _POLYGONS)
-
-
-def _trace_rings(outline: np.ndarray) -> Iterator[list[Position]]:
-    """Walk the segments, closing a ring whenever the walk returns to a position."""
-    onward = _pair_segments(outline)
-    while onward:
-        (previous, current), following = onward.popitem()
-        path = {current: None}
-        while following is not None:
-            onward.pop((following, current), None)
-            previous, current = current, following
-            if current in path:
-                ring = [current]
-                while (position := path.popitem()[0]) != current:
-                    ring.append(position)
-                yield [*ring, current]
-            path[current] = None
-            following = onward.pop((previous, current), None)
-
-
-def _pair_segments(outline: np.ndarray) -> dict[tuple[Position, Position], Position]:
-    """Where a walk goes on after each step. Where shapes touch, it keeps to one of them so that no rings cross."""
-    around = defaultdict(list)
-    for lon_a, lat_a, lon_b, lat_b in outline.tolist():
-        around[lon_a, lat_a].append((lon_b, lat_b))
-        around[lon_b, lat_b].append((lon_a, lat_a))
-    onward = {}
-    for (lon, lat), ends in around.items():
-        if len(ends) > 2:
-            ends.sort(key=lambda end: math.atan2(lat - end[1], lon - end[0]) % math.tau)
-            if _crosses_west(outline, lon, lat).sum() % 2:
-                ends.append(ends.pop(0))
-        for one, other in zip(ends[::2], ends[1::2]):
-            onward[one, (lon, lat)], onward[other, (lon, lat)] = other, one
-    return onward
-
-
-def _crosses_west(edges: np.ndarray, lon: float, lat: float) -> np.ndarray:
-    """Which segments a ray going west from just north of a position crosses."""
-    x0, y0, x1, y1 = (edges - (lon, lat, lon, lat)).T
-    return ((y0 > 0) != (y1 > 0)) & ((x0 * y1 - x1 * y0) * (y1 - y0) < 0)

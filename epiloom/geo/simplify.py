@@ -71,7 +71,9 @@ def _corners(shapes: DataFrame) -> DataFrame:
     rings = rings.withColumn("loop", F.when(F.size("moves") > 0, F.col("moves")).otherwise(F.slice("ring", 1, 1)))
     n = F.size("loop")
     twice = F.concat("loop", "loop")
-    triples = F.arrays_zip(F.slice(twice, n, n).alias("before"), F.col("loop").alias("at"), F.slice(twice, 2, n).alias("after"))
+    triples = F.arrays_zip(
+        F.slice(twice, n, n).alias("before"), F.col("loop").alias("at"), F.slice(twice, 2, n).alias("after")
+    )
     return rings.select(*_RING_KEY, F.inline(triples)).select(
         *_RING_KEY,
         F.col("at")[0].alias("lon"),

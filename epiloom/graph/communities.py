@@ -30,7 +30,9 @@ def functional_areas(nodes: DataFrame, links: DataFrame) -> DataFrame:
     methods = [partial(merge_communities, nodes, links), partial(connected_components, nodes, strong_links(links))]
     candidates = run_together(nodes.sparkSession, *(partial(scored, method) for method in methods))
     score, members = max(candidates, key=lambda candidate: candidate[0])
-    communities = members.groupBy("component").agg(F.min("node").alias("community"), F.count("*").alias("community_size"))
+    communities = members.groupBy("component").agg(
+        F.min("node").alias("community"), F.count("*").alias("community_size")
+    )
     return members.join(communities, "component").select(
         F.col("node").alias("province"), "community", "community_size", F.lit(score).alias("modularity")
     )
@@ -75,7 +77,9 @@ def _choose_moves(network: DataFrame, total: float) -> DataFrame:
     )
     # A host must stay where it is. Guests also merge with each other, and each must pay its half of
     # what that costs, except the best, which ensures progress.
-    hosts = applications.groupBy("target").agg(F.sum("volume").alias("guests"), F.max(F.struct("gain", "source")).alias("best"))
+    hosts = applications.groupBy("target").agg(
+        F.sum("volume").alias("guests"), F.max(F.struct("gain", "source")).alias("best")
+    )
     staying = hosts.join(applications.select(F.col("source").alias("target")), "target", "left_anti")
     crowding = F.col("volume") * (F.col("guests") - F.col("volume")) / (2 * total)
     admitted = (F.col("gain") > crowding) | (F.col("source") == F.col("best.source"))

@@ -14,7 +14,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     the node's neighbourhood (FastSV: Zhang, Azad and Hu, 2020), so chains of any length settle in a
     logarithmic number of steps.
     """
-    edges = materialize(both_ways(links.select("source", "target").where(F.col("source") != F.col("target"))).distinct())
+    proper = links.where(F.col("source") != F.col("target")).select("source", "target")
+    edges = materialize(both_ways(proper).distinct())
     state = LoopState()
     state.advance(edges.groupBy(F.col("target").alias("node")).agg(F.min(F.least("source", "target")).alias("parent")))
     while state.advance(_adopt(state.rows, edges), n_changed=F.count_if("changed"))["n_changed"]:

@@ -13,7 +13,8 @@ def province_nodes(provinces: DataFrame) -> DataFrame:
 
 def between_provinces(trips: DataFrame, provinces: DataFrame) -> DataFrame:
     """The rows whose ends are two different official names, renamed ``source`` and ``target``."""
-    listed = join_at(join_at(between_places(trips), "origin", provinces, "left_semi"), "destination", provinces, "left_semi")
+    from_listed = join_at(between_places(trips), "origin", provinces, "left_semi")
+    listed = join_at(from_listed, "destination", provinces, "left_semi")
     return listed.withColumnsRenamed({"origin": "source", "destination": "target"})
 
 

@@ -22,7 +22,8 @@ _PAIRS = list(combinations_with_replacement(range(_PASSES_PER_CYCLE), 2))
 
 def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """Each node's ``score``. It stops when no pass would change a score by more than ``tolerance`` of it."""
-    shares = with_outflow(links).select("source", "target", (damping * F.col("weight") / F.col("outflow")).alias("share"))
+    share = damping * F.col("weight") / F.col("outflow")
+    shares = with_outflow(links).select("source", "target", share.alias("share"))
     # A link without a share leads from every node to itself and carries its earlier iterates along.
     loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
     moves = materialize(shares.unionByName(loops, allowMissingColumns=True))

@@ -18,7 +18,7 @@ def least_costs(starts: DataFrame, links: DataFrame, extend: Callable[[Column],
     state, rows = LoopState(), starts.withColumn("improved", F.lit(True))
     while state.advance(rows, n_improved=F.count_if("improved"))["n_improved"]:
         frontier = at_end(state.rows.where("improved"), "source", so_far="cost")
-        offers = links.join(frontier, "source").select(F.col("target").alias("node"), extend(F.col("so_far")).alias("offer"))
+        offers = links.join(frontier, "source").select("target", extend(F.col("so_far"))).toDF("node", "offer")
         best = F.least(F.min("cost"), F.min("offer"))
         rows = (
             state.rows.unionByName(offers.dropna(subset="offer"), allowMissingColumns=True)

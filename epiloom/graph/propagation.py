@@ -1,10 +1,11 @@
 """Fixed numbers of passes over each day's trips. All dates advance in the same joins."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epiloom.functions.columns import join_large
 from epiloom.operators.panel import PANEL_KEY
-from epiloom.operators.trips import TRIP_KEY, between_places, join_at
+from epiloom.operators.trips import TRIP_KEY, between_places, common_trips, join_same_day
 from epiloom.workspace import materialize
 
 
@@ -16,18 +17,18 @@ def network_risk(trips: DataFrame, panel: DataFrame, n_hops: int = 5) -> DataFra
     a pass is one join and one aggregation.
     """
     days = materialize(panel.select(*PANEL_KEY, "province", "incidence_14"))
-    links = join_at(between_places(trips).where(F.col("flux") > 0), "origin", days, province_id="province_id")
-    links = materialize(join_at(links, "destination", days, target="province_id").select(*PANEL_KEY, "target", "flux"))
-    links = links.union(days.select(*PANEL_KEY, "province_id", F.lit(0.0)))
+    links = join_same_day(between_places(trips).where(F.col("flux") > 0), "origin", days, province_id="province_id")
+    links = join_same_day(links, "destination", days, target="province_id").select(*PANEL_KEY, "target", "flux")
+    links = materialize(links).union(days.select(*PANEL_KEY, "province_id", F.lit(0.0)))
 
-    def own(name: str):
+    def own(name: str) -> Column:
         return F.max(F.when(F.col("province_id") == F.col("target"), F.col(name)))
 
     upstream = F.try_divide(F.sum(F.col("flux") * F.col("network_risk")), F.sum("flux"))
     blended = (own("incidence_14") + F.coalesce(upstream, own("incidence_14"))) / 2
     scores = days.withColumn("network_risk", F.col("incidence_14"))
     for hop in range(n_hops):
-        scores = links.join(scores, PANEL_KEY).groupBy("target", "date").agg(
+        scores = join_large(links, scores, PANEL_KEY).groupBy("target", "date").agg(
             own("incidence_14").alias("incidence_14"),
             (own("direct_risk") if hop else blended).alias("direct_risk"),
             blended.alias("network_risk"),
@@ -35,13 +36,14 @@ def network_risk(trips: DataFrame, panel: DataFrame, n_hops: int = 5) -> DataFra
     return scores
 
 
-def calibrate_to_margins(paired: DataFrame, n_passes: int = 10) -> DataFrame:
+def calibrate_to_margins(main_feed: DataFrame, survey_feed: DataFrame, n_passes: int = 10) -> DataFrame:
     """Scale each day's survey trips towards the main source's departures and arrivals.
 
     This is iterative proportional fitting. A cell is always its survey value times one factor for its
     origin and one for its destination, so the passes compute only those factors and never rewrite cells.
     """
-    cells = materialize(between_places(paired).where((F.col("main_flux") > 0) & (F.col("survey_flux") > 0)))
+    common = between_places(common_trips(main_feed, survey_feed))
+    cells = materialize(common.where((F.col("main_flux") > 0) & (F.col("survey_flux") > 0)))
 
     def fit(end: str, scaled: DataFrame) -> DataFrame:
         factor = F.sum("main_flux") / F.sum(F.col("survey_flux") * F.col("factor"))

@@ -72,7 +72,8 @@ class RevisedTotals(RevisedCounts):
         touched = counts.join(self._codes, "code").select("province_id", week_end())
         before = self.store.read(WEEKLY_TOTALS).join(touched, WEEKLY_TOTALS.key, "left_semi")
         sums = [F.sum(name).alias(name) for name in ("pcr", "total", "n_revised", "n_rows")]
-        totals = before.unionByName(steps).groupBy(*WEEKLY_TOTALS.key).agg(*sums).withColumn(DELETED, F.col("n_rows") == 0)
+        totals = before.unionByName(steps).groupBy(*WEEKLY_TOTALS.key).agg(*sums)
+        totals = totals.withColumn(DELETED, F.col("n_rows") == 0)
         self.store.commit({COUNTS: counts, REJECTED_ROWS: rejected, WEEKLY_TOTALS: totals}, label)
 
     def _contributions(self, counts: DataFrame, sign: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from epiloom.incremental.files import LOADED_FILES, REJECTED_LINES, file_audit, unloaded_lines
 from epiloom.operators.cases import daily_pcr, dated_cases, rejected_cases
 from epiloom.operators.panel import PANEL_KEY, panel_additions, province_panel
-from epiloom.operators.revisions import revised_feed
+from epiloom.operators.revisions import revised_pcr
 from epiloom.sources import deliveries
 from epiloom.sources.processed import PROVINCE_INCIDENCE
 from epiloom.sources.store import Store, Table, replacing
@@ -61,8 +61,8 @@ class StoredPanel:
         revisions = dated_cases(revisions)
         touched = self._codes.join(revisions.select("code").distinct(), "code").select("province_id")
         codes = materialize(self._codes.join(touched, "province_id", "left_semi"))
-        feed = revised_feed(dated_cases(cases).join(codes, "code", "left_semi"), revisions)
-        fresh = province_panel(daily_pcr(feed, codes), self._areas)
+        daily = revised_pcr(dated_cases(cases.join(codes, "code", "left_semi")), revisions, codes)
+        fresh = province_panel(daily, self._areas)
         self.store.commit({PANEL: replacing(self.read().join(codes, "province_id", "left_semi"), fresh, PANEL_KEY)})
 
     def _additions(self, dated: DataFrame) -> DataFrame:

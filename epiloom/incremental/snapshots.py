@@ -28,7 +28,7 @@ class LatestSnapshots:
 
     def merge(self, snapshots: DataFrame) -> None:
         """Store the rows that are more recent than the stored ones."""
-        incoming = latest_snapshots(dated_snapshots(snapshots, self._municipalities), self._municipalities)
+        incoming = latest_snapshots(dated_snapshots(snapshots), self._municipalities)
         self.store.commit({
             LATEST: newer_rows(incoming, self.read(), LATEST.key, snapshot_version()),
             REJECTED_ROWS: rejected_snapshots(snapshots, self._municipalities),

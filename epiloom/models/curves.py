@@ -33,24 +33,42 @@ def cluster_shapes(curves: DataFrame, k: int = 6, n_starts: int = 5) -> tuple[Da
     measured = with_computed(curves, "length", _length(F.col("curve"))).where(F.col("length") > 0)
     shapes = measured.select("province_id", F.transform("curve", lambda value: value / F.col("length")).alias("shape"))
     assigned = _assign(materialize(shapes).withColumn("features", array_to_vector("shape")), k, n_starts)
-    clusters = assigned.groupBy("cluster").agg(
-        F.min("province_id").alias("first_province"),
-        F.count("*").alias("n_provinces"),
-        vector_to_array(Summarizer.mean(F.col("features"))).alias("mean_curve"),
-    )
-    clusters = materialize(clusters.withColumn("cluster_no", F.row_number().over(Window.orderBy("first_province"))))
-    distance = _length(F.zip_with("shape", "mean_curve", lambda value, mean: value - mean))
-    members = assigned.join(clusters, "cluster").select("province_id", "cluster_no", distance.alias("distance"))
+    clusters = materialize(_clusters(assigned))
+    members = assigned.join(clusters, "cluster").select("province_id", "cluster_no", _from_mean().alias("distance"))
     return members, clusters.select("cluster_no", "n_provinces", "mean_curve")
 
 
+def fill_empty_clusters(assigned: DataFrame, n_empty: int) -> DataFrame:
+    """Give the shape farthest from its mean a cluster of its own, once for each that k-means left empty."""
+    for spare in range(n_empty):
+        outlier = assigned.join(_clusters(assigned), "cluster").agg(F.max_by("shape", _from_mean())).first()[0]
+        is_outlier = F.col("shape") == F.lit(outlier)
+        assigned = assigned.withColumn("cluster", F.when(is_outlier, -1 - spare).otherwise(F.col("cluster")))
+    return assigned
+
+
 def _assign(shapes: DataFrame, k: int, n_starts: int) -> DataFrame:
     """Add ``cluster``. With at most ``k`` distinct shapes, each is its own."""
     if len(shapes.select("shape").distinct().take(k + 1)) <= k:
         return shapes.withColumn("cluster", F.col("shape"))
-    starts = [partial(KMeans(k=k, seed=seed, maxIter=15, predictionCol="cluster").fit, shapes) for seed in range(n_starts)]
-    best = min(run_together(shapes.sparkSession, *starts), key=lambda model: model.summary.trainingCost)
-    return best.transform(shapes)
+    starts = [KMeans(k=k, seed=seed, maxIter=15, predictionCol="cluster") for seed in range(n_starts)]
+    models = run_together(shapes.sparkSession, *(partial(start.fit, shapes) for start in starts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return fill_empty_clusters(best.transform(shapes), k - sum(size > 0 for size in best.summary.clusterSizes))
+
+
+def _clusters(assigned: DataFrame) -> DataFrame:
+    clusters = assigned.groupBy("cluster").agg(
+        F.min("province_id").alias("first_province"),
+        F.count("*").alias("n_provinces"),
+        vector_to_array(Summarizer.mean(array_to_vector("shape"))).alias("mean_curve"),
+    )
+    # There are only k rows, so the window needs no partitions.
+    return clusters.withColumn("cluster_no", F.row_number().over(Window.orderBy("first_province")))
+
+
+def _from_mean() -> Column:
+    return _length(F.zip_with("shape", "mean_curve", lambda value, mean: value - mean))
 
 
 def _length(vector: Column) -> Column:

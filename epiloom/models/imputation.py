@@ -1,10 +1,9 @@
 """Filling in the days on which a regular travel link has no measurement."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.functions.series import by_date
-from epiloom.operators.trips import TRIP_KEY
+from epiloom.functions.columns import with_computed
 
 # The days of the month that are hidden from the model in order to test it.
 HIDDEN_DAYS = (10, 20, 30)
@@ -17,38 +16,55 @@ def impute_flux(trips: DataFrame, period: Column, min_rows: int = 30, reach_days
     """A ``predicted`` flux for every day of ``period`` on which a link with ``min_rows`` visible rows has none.
 
     The prediction is the link's mean for that weekday, times how the visible days within ``reach_days``
-    compare with their own weekday means. A link has at most one row per day, so all of this happens
-    within one shuffle. ``period`` is a struct of the ``first`` and ``last`` date.
+    compare with their own weekday means. ``period`` is a struct of the ``first`` and ``last`` date.
     """
-    link, days = Window.partitionBy(*_PAIR), by_date(*_PAIR)
-    visible = F.when(~F.dayofmonth("date").isin(*HIDDEN_DAYS), F.col("flux"))
-    weekday_means = [F.avg(F.when(F.weekday("date") == day, visible)).over(link) for day in range(7)]
-    regular = trips.select(
+    day = F.col("day")
+
+    def usual(offset: int) -> Column:
+        return F.get("weekday_means", F.pmod(day + offset, F.lit(7)))
+
+    def seen(offset: int) -> Column:
+        return F.get("visible", day + offset)
+
+    around = [offset for offset in range(-reach_days, reach_days + 1) if offset]
+    prior = _PRIOR_DAYS * F.col("baseline")
+    observed = prior + sum(F.coalesce(seen(offset), F.lit(0.0)) for offset in around)
+    expected = prior + sum(F.when(seen(offset).isNotNull(), usual(offset)).otherwise(0.0) for offset in around)
+    days = _link_calendars(trips, period, min_rows).select("*", F.posexplode("hidden").alias("day", "actual"))
+    return days.where(seen(0).isNull()).select(
+        F.date_add("first_date", day).alias("date"),
         *_PAIR,
-        "flux",
-        F.col("date").alias("measured_on"),
-        F.count(visible).over(link).alias("n_visible"),
-        F.avg(visible).over(link).alias("baseline"),
-        F.array(*weekday_means).alias("weekday_means"),
-        F.lag("date").over(days).isNull().alias("is_first"),
-        F.lead("date").over(days).alias("next_date"),
-    ).where(F.col("n_visible") >= min_rows)
-
-    covered = F.sequence(
-        F.when(F.col("is_first"), F.col("period.first")).otherwise(F.col("measured_on")),
-        F.coalesce(F.date_sub("next_date", 1), F.col("period.last")),
-    )
-    calendar = regular.withColumn("period", period).withColumn("date", F.explode(covered)).select(
-        *TRIP_KEY,
-        F.when(F.col("date") == F.col("measured_on"), F.col("flux")).alias("flux"),
+        "actual",
         "baseline",
-        F.coalesce(F.get("weekday_means", F.weekday("date")), "baseline").alias("usual"),
+        (usual(0) * F.coalesce(F.try_divide(observed, expected), F.lit(1))).alias("predicted"),
     )
 
-    def nearby(value: Column) -> Column:
-        total = F.sum(value).over(days.rowsBetween(-reach_days, reach_days))
-        return F.coalesce(total, F.lit(0)) + _PRIOR_DAYS * F.col("baseline")
 
-    level = F.coalesce(F.try_divide(nearby(visible), nearby(F.when(visible.isNotNull(), F.col("usual")))), F.lit(1))
-    predicted = calendar.withColumn("predicted", F.col("usual") * level).where(visible.isNull())
-    return predicted.select(*TRIP_KEY, F.col("flux").alias("actual"), "baseline", "predicted")
+def _link_calendars(trips: DataFrame, period: Column, min_rows: int) -> DataFrame:
+    """Each regular link's means, and its ``visible`` and ``hidden`` flux as lists with one entry per day."""
+    is_hidden = F.dayofmonth("date").isin(*HIDDEN_DAYS)
+    entries = trips.withColumn("period", period).select(
+        *_PAIR,
+        F.datediff("date", "period.first").alias("day"),
+        F.when(~is_hidden, F.col("flux")).alias("visible"),
+        F.when(is_hidden, F.col("flux")).alias("hidden"),
+    )
+    on_weekday = [F.when(F.col("day") % 7 == weekday, F.col("visible")) for weekday in range(7)]
+    links = entries.repartition(*_PAIR).groupBy(*_PAIR).agg(
+        F.count("visible").alias("n_visible"),
+        F.avg("visible").alias("baseline"),
+        F.array(*(F.coalesce(F.avg(flux), F.avg("visible")) for flux in on_weekday)).alias("weekday_means"),
+        F.collect_list(F.struct("day", "visible", "hidden")).alias("entries"),
+    )
+    absent = F.array_except(F.sequence(F.lit(0), F.datediff("period.last", "period.first")), "entries.day")
+    nothing = F.array().cast("array<double>")
+    blanks = F.arrays_zip(absent.alias("day"), nothing.alias("visible"), nothing.alias("hidden"))
+    regular = links.where(F.col("n_visible") >= min_rows).withColumn("period", period)
+    return with_computed(regular, "calendar", F.sort_array(F.concat("entries", blanks))).select(
+        *_PAIR,
+        "baseline",
+        "weekday_means",
+        F.col("period.first").alias("first_date"),
+        "calendar.visible",
+        "calendar.hidden",
+    )

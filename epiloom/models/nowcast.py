@@ -9,7 +9,12 @@ from epiloom.workspace import materialize
 
 
 def nowcast_cases(
-    cases: DataFrame, revisions: DataFrame, codes: DataFrame, n_days: int = 21, settle_days: int = 28, coverage: float = 0.9
+    cases: DataFrame,
+    revisions: DataFrame,
+    codes: DataFrame,
+    n_days: int = 21,
+    settle_days: int = 28,
+    coverage: float = 0.9,
 ) -> DataFrame:
     """Each province's PCR count in the ``n_days`` before the last release, with its expected final value.
 

@@ -10,7 +10,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.functions.columns import ColumnOrName
+from epiloom.functions.columns import ColumnOrName, join_large
 from epiloom.functions.dates import calendar_frame
 from epiloom.functions.numbers import at_least_zero, rate_per_100k
 from epiloom.functions.series import by_date
@@ -48,7 +48,7 @@ def with_features(panel: DataFrame, trips: DataFrame, areas: DataFrame) -> DataF
     trimmed = F.sum("cases_new").over(week) - F.max("cases_new").over(week) - F.min("cases_new").over(week)
     origins = imported_cases(trips, panel).select(F.col("destination").alias("province"), "date", "origin_incidence")
     levels = (
-        panel.join(origins, ["province", "date"], "left")
+        join_large(panel, origins, ["province", "date"], "left")
         .join(areas.select("province_id", "population"), "province_id")
         .withColumns({
             "row_no": F.row_number().over(days),
@@ -115,5 +115,6 @@ def _learn_and_score(
         array_to_vector(F.array_repeat(F.lit(0.0), len(FEATURES))), "col"
     )
     training = examples.where("learnable").select(features, label.alias("label")).union(prior)
-    GeneralizedLinearRegression(family=family, regParam=1e-4, tol=1e-2).fit(training).write().overwrite().save(model_path)
+    model = GeneralizedLinearRegression(family=family, regParam=1e-4, tol=1e-2).fit(training)
+    model.write().overwrite().save(model_path)
     return GeneralizedLinearRegressionModel.load(model_path).transform(examples.where("held_out").select("*", features))

@@ -112,13 +112,14 @@ def risk_factors(trips: DataFrame, panel: DataFrame, areas: DataFrame) -> DataFr
     }
     examples = materialize(
         imports.join(sundays.dropna(subset="outcome"), ["province", "date"])
-        .join(areas.select("province_id", "population", (F.col("population") / PER_100K).alias("exposure")), "province_id")
+        .join(areas.select("province_id", "population"), "province_id")
+        .withColumn("exposure", F.col("population") / PER_100K)
         .select("outcome", "exposure", *(term.alias(name) for name, term in terms.items()))
     )
     coefficients = fit_poisson(examples, list(terms))
     ratios = [math.exp(value) for value in coefficients] if coefficients else [None] * len(terms)
-    rows = [F.struct(F.lit(name).alias("term"), F.lit(ratio).cast("double").alias("rate_ratio")) for name, ratio in zip(terms, ratios)]
-    return examples.agg(F.count("*").alias("n_examples")).select(F.inline(F.array(*rows)), "n_examples")
+    rows = F.arrays_zip(F.lit(list(terms)).alias("term"), F.lit(ratios).cast("array<double>").alias("rate_ratio"))
+    return examples.agg(F.count("*").alias("n_examples")).select(F.inline(rows), "n_examples")
 
 
 def _is_singular(information: np.ndarray) -> bool:

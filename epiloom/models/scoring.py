@@ -22,9 +22,10 @@ def roc_areas(predictions: DataFrame, outcome: str, *scores: str) -> DataFrame:
     """The area under the ROC curve of each score for the boolean ``outcome``."""
 
     def area(score: str) -> float:
-        pairs = predictions.select(F.col(score).cast("double").alias("score"), F.col(outcome).cast("double").alias("label"))
+        pairs = predictions.select(F.col(score).cast("double"), F.col(outcome).cast("double")).toDF("score", "label")
         return BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(pairs)
 
     spark = predictions.sparkSession
     areas = run_together(spark, *(partial(area, score) for score in scores))
-    return spark.range(1, numPartitions=1).select(*(F.lit(value).alias(f"{score}_auc") for score, value in zip(scores, areas)))
+    columns = [F.lit(value).alias(f"{score}_auc") for score, value in zip(scores, areas)]
+    return spark.range(1, numPartitions=1).select(*columns)

@@ -3,14 +3,16 @@
 About the square root of the curves serve as pivots, and every curve belongs to the cell of its
 nearest pivot. A first search inside the cell tells how far a curve's matches are at most. A second
 visits the cells whose border lies within a share of that radius (after Lu et al., 2012).
+
+A crowded cell is cut into shards of candidates and slices of seekers. One shard with one slice is a
+tile, the unit that a task compares.
 """
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiloom.workspace import materialize
@@ -18,93 +20,98 @@ from epiloom.workspace import materialize
 # The pivots travel with every task, so their number has a fixed bound.
 _MAX_PIVOTS = 2048
 _CHUNK_ROWS = 256
+_TILE = ["cell", "shard", "slice"]
 
 
 def nearest_curves(curves: DataFrame, k: int = 5, reach: float = 0.5, tile_rows: int = 10_000) -> DataFrame:
     """For each province, ``k`` others with the closest curves, numbered by their true Euclidean distance.
 
-    With ``reach`` 1 the matches are exact; the default finds about 98% of them for a quarter of the work.
-    No task holds much more than ``tile_rows`` seekers and as many candidates, however alike the curves are.
+    With ``reach`` 1 the matches are exact; the default finds about 98% of them for a third of the work.
+    No tile holds much more than ``tile_rows`` seekers and as many candidates, however alike the curves are.
     """
-    n_pivots = min(math.isqrt(curves.count()), _MAX_PIVOTS)
-    chosen = curves.orderBy(F.xxhash64("province_id")).limit(n_pivots).select("curve").collect()
-    cells = _Cells(np.unique([row.curve for row in chosen] or [[0.0]], axis=0))
+    pivots = _choose_pivots(curves)
 
     def home_cell(curve: pa.Array) -> pa.Array:
-        return pa.array(cells.home(_matrix(curve)), pa.int32())
+        points = _matrix(curve)
+        nearest = [_squared_distances(points[rows], pivots).argmin(axis=1) for rows in _chunks(points)]
+        return pa.array(np.concatenate(nearest))
 
     def cells_in_reach(curve: pa.Array, radius: pa.Array) -> pa.Array:
-        return cells.in_reach(_matrix(curve), radius.fill_null(math.inf).to_numpy(), k, reach)
-
-    placed = materialize(curves.withColumn("cell", F.arrow_udf(home_cell, "int")("curve")))
-    radius = F.when(F.count("*") >= k, F.max("distance")).alias("radius")
-    at_home = materialize(_search(placed, placed, k, tile_rows, whole_cell=False))
-    seekers = (
-        placed.join(at_home.groupBy("province_id").agg(radius), "province_id", "left")
-        .withColumn("cells", F.arrow_udf(cells_in_reach, "array<int>")("curve", "radius"))
+        return _cells_in_reach(_matrix(curve), radius.fill_null(math.inf).to_numpy(), pivots, k, reach)
+
+    placed = materialize(curves.withColumn("cell", F.arrow_udf(home_cell, "bigint")("curve")))
+    shards = _count_parts(placed, tile_rows, "n_shards")
+    candidates = placed.join(shards, "cell").withColumn("shard", _own_part("n_shards"))
+    residents = candidates.withColumn("slice", F.lit(0))
+    at_home = materialize(_search_tiles(residents, residents, k))
+
+    radii = at_home.groupBy("province_id").agg(F.when(F.count("*") >= k, F.max("distance")).alias("radius"))
+    cells = F.arrow_udf(cells_in_reach, "array<bigint>")("curve", "radius")
+    routes = materialize(placed.join(radii, "province_id", "left").withColumn("cells", cells))
+    visitors = routes.withColumn("cell", F.explode("cells"))
+    slices = _count_parts(visitors, tile_rows, "n_slices")
+    seekers = visitors.join(slices, "cell").withColumn("slice", _own_part("n_slices"))
+    abroad = _search_tiles(
+        seekers.join(shards, "cell").withColumn("shard", _every_part("n_shards")),
+        candidates.join(slices, "cell").withColumn("slice", _every_part("n_slices")),
+        k,
     )
-    abroad = _search(materialize(seekers).withColumn("cell", F.explode("cells")), placed, k, tile_rows, whole_cell=True)
+
+    # Both searches may find a match, so ranks are dense and repeats are dropped afterwards.
     match_no = F.dense_rank().over(Window.partitionBy("province_id").orderBy("distance", "match_id"))
     ranked = at_home.union(abroad).select("province_id", match_no.alias("match_no"), "match_id", "distance")
     return ranked.where(F.col("match_no") <= k).distinct()
 
 
-@dataclass(frozen=True)
-class _Cells:
-    pivots: np.ndarray
+def _choose_pivots(curves: DataFrame) -> np.ndarray:
+    n_pivots = min(math.isqrt(curves.count()), _MAX_PIVOTS)
+    chosen = curves.orderBy(F.xxhash64("province_id")).limit(n_pivots).collect()
+    return np.unique([row.curve for row in chosen] or [[0.0]], axis=0)
 
-    def home(self, curves: np.ndarray) -> np.ndarray:
-        return np.concatenate([_squared_distances(curves[rows], self.pivots).argmin(axis=1) for rows in _chunks(curves)])
 
-    def in_reach(self, curves: np.ndarray, radii: np.ndarray, k: int, reach: float) -> pa.Array:
-        """Per curve, the cells whose border with its own cell is nearer than ``reach`` times its radius."""
-        spacing = np.sqrt(_squared_distances(self.pivots, self.pivots)).clip(min=1e-12)
-        visits = []
-        for rows in _chunks(curves):
-            squared, radius = _squared_distances(curves[rows], self.pivots), radii[rows]
-            if len(self.pivots) > k:
-                radius = np.minimum(radius, np.sqrt(np.partition(squared, k, axis=1)[:, k]))
-            to_border = (squared - squared.min(axis=1, keepdims=True)) / (2 * spacing[squared.argmin(axis=1)])
-            visits += [np.flatnonzero(near) for near in to_border < reach * radius[:, None]]
-        return pa.array(visits, pa.list_(pa.int64())).cast(pa.list_(pa.int32()))
+def _count_parts(rows: DataFrame, tile_rows: int, name: str) -> DataFrame:
+    """Into how many parts each cell's rows are cut. There are no more cells than pivots, so it is broadcast."""
+    return F.broadcast(rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(name)))
 
 
-def _search(seekers: DataFrame, candidates: DataFrame, k: int, tile_rows: int, whole_cell: bool) -> DataFrame:
-    """Each seeker's ``k`` best matches in every tile of its ``cell`` that it is sent to.
+def _own_part(n_parts: str) -> Column:
+    return F.pmod(F.xxhash64("province_id"), F.col(n_parts))
 
-    A crowded cell is cut into shards of candidates and slices of seekers, and a tile is one of each.
-    Without ``whole_cell`` a seeker meets only the shard that holds it.
-    """
 
-    def parts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(name))
+def _every_part(n_parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(n_parts) - 1))
 
-    def own(n_parts: str):
-        return F.pmod(F.xxhash64("province_id"), F.col(n_parts))
 
-    def every(n_parts: str):
-        return F.explode(F.sequence(F.lit(0), F.col(n_parts) - 1))
+def _search_tiles(seekers: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """Each seeker's ``k`` best matches in every tile that it is sent to."""
 
-    def best_matches(seeking: pa.Table, offered: pa.Table) -> pa.Table:
+    def search(seeking: pa.Table, offered: pa.Table) -> pa.Table:
         return _best_matches(seeking, offered, k)
 
-    grid = parts(candidates, "n_shards")
-    grid = grid.join(parts(seekers, "n_slices"), "cell") if whole_cell else grid.withColumn("n_slices", F.lit(1).cast("long"))
-    tile = ["cell", "shard", "slice"]
-    left = seekers.join(grid, "cell").withColumn("shard", every("n_shards") if whole_cell else own("n_shards"))
-    left = left.withColumn("slice", own("n_slices")).select(*tile, "province_id", "curve")
-    right = candidates.join(grid, "cell").withColumn("shard", own("n_shards")).withColumn("slice", every("n_slices"))
-    right = right.select(*left.columns).toDF(*left.columns)
-    pairs = left.groupBy(*tile).cogroup(right.groupBy(*tile))
-    return pairs.applyInArrow(best_matches, "province_id bigint, match_id bigint, distance double")
+    columns = [*_TILE, "province_id", "curve"]
+    left, right = (side.select(*columns).toDF(*columns).groupBy(*_TILE) for side in (seekers, candidates))
+    return left.cogroup(right).applyInArrow(search, "province_id bigint, match_id bigint, distance double")
+
+
+def _cells_in_reach(curves: np.ndarray, radii: np.ndarray, pivots: np.ndarray, k: int, reach: float) -> pa.Array:
+    """Per curve, the cells whose border with its own cell is nearer than ``reach`` times its radius."""
+    spacing = np.sqrt(_squared_distances(pivots, pivots)).clip(min=1e-12)
+    visits = []
+    for rows in _chunks(curves):
+        squared, radius = _squared_distances(curves[rows], pivots), radii[rows]
+        if len(pivots) > k:
+            # Pivots are curves too, so they bound the radius of a curve that is alone in its cell.
+            radius = np.minimum(radius, np.sqrt(np.partition(squared, k, axis=1)[:, k]))
+        to_border = (squared - squared.min(axis=1, keepdims=True)) / (2 * spacing[squared.argmin(axis=1)])
+        visits += [np.flatnonzero(near) for near in to_border < reach * radius[:, None]]
+    return pa.array(visits, pa.list_(pa.int64()))
 
 
 def _best_matches(seeking: pa.Table, offered: pa.Table, k: int) -> pa.Table:
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if seeking.num_rows and offered.num_rows:
-        (ids, curves), (other_ids, others) = (
-            (side["province_id"].to_numpy(), _matrix(side["curve"].combine_chunks())) for side in (seeking, offered)
-        )
+        ids, curves = seeking["province_id"].to_numpy(), _matrix(seeking["curve"].combine_chunks())
+        other_ids, others = offered["province_id"].to_numpy(), _matrix(offered["curve"].combine_chunks())
         n_best = min(k, len(others))
         for rows in _chunks(curves):
             squared = np.where(ids[rows, None] == other_ids, np.inf, _squared_distances(curves[rows], others))
@@ -112,7 +119,8 @@ def _best_matches(seeking: pa.Table, offered: pa.Table, k: int) -> pa.Table:
             distances = np.linalg.norm(curves[rows, None] - others[best], axis=2)
             found.append((ids[rows].repeat(n_best), other_ids[best].ravel(), distances.ravel()))
     province_id, match_id, distance = map(np.concatenate, zip(*found))
-    return pa.table({"province_id": province_id, "match_id": match_id, "distance": distance}).filter(province_id != match_id)
+    matches = pa.table({"province_id": province_id, "match_id": match_id, "distance": distance})
+    return matches.filter(province_id != match_id)
 
 
 def _matrix(curves: pa.Array) -> np.ndarray:

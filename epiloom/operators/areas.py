@@ -1,7 +1,7 @@
 """The province dimension: names, regions, feed codes and populations.
 
-These tables grow with the country, so no join with them asks for a broadcast. Spark broadcasts
-them while their measured size allows it and shuffles them beyond that.
+These tables grow with the country, so no operator asks for them to be broadcast. That is left to
+callers who know their size, and to Spark's own measurements.
 """
 
 from pyspark.sql import DataFrame

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.errors import DataQualityError
-from epiloom.functions.columns import first_label
+from epiloom.functions.columns import first_label, with_computed
 from epiloom.functions.dates import iso_date
 from epiloom.functions.numbers import sum_or_zero
 
 
 def dated_cases(cases: DataFrame) -> DataFrame:
     """The rows that have a code and a real ``case_date``, which becomes ``date``."""
-    dated = cases.withColumn("date", iso_date("case_date")).drop("case_date")
+    dated = with_computed(cases, "date", iso_date("case_date")).drop("case_date")
     return dated.where(F.col("code").isNotNull() & F.col("date").isNotNull())
 
 
@@ -21,7 +21,8 @@ def merge_aliases(cases: DataFrame, codes: DataFrame) -> DataFrame:
     """The rows with every known code replaced by the least code of its province, such as ``NC`` by ``NA``."""
     main_codes = codes.join(codes.groupBy("province_id").agg(F.min("code").alias("main_code")), "province_id")
     aliases = main_codes.where(F.col("code") != F.col("main_code")).drop("province_id")
-    return cases.join(aliases, "code", "left").withColumn("code", F.coalesce("main_code", "code")).select(*cases.columns)
+    recoded = cases.join(aliases, "code", "left").withColumn("code", F.coalesce("main_code", "code"))
+    return recoded.select(*cases.columns)
 
 
 def sum_by_code_day(dated: DataFrame, counts: Sequence[str]) -> DataFrame:
@@ -29,15 +30,21 @@ def sum_by_code_day(dated: DataFrame, counts: Sequence[str]) -> DataFrame:
     return _sum_by(dated, ["code", "date"], counts)
 
 
+def merge_codes(by_code: DataFrame, codes: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """From one row per code and day to one per province and day; unknown codes are left out.
+
+    The result is partitioned by province, which all later windows over a province's days reuse.
+    """
+    return _sum_by(by_code.join(codes, "code").repartition("province_id"), ["province_id", "date"], counts)
+
+
 def sum_by_province_day(dated: DataFrame, codes: DataFrame, counts: Sequence[str] = ()) -> DataFrame:
-    """One row per province and reported day, with its codes merged and unknown codes left out.
+    """One row per province and reported day.
 
     Rows are summed by code before anything else, so a code that floods the feed is small by the
-    time it is joined. The result is partitioned by province, which the merging of codes and all
-    later windows over a province's days reuse.
+    time it is joined.
     """
-    by_code = sum_by_code_day(dated, counts).join(codes, "code")
-    return _sum_by(by_code.repartition("province_id"), ["province_id", "date"], counts)
+    return merge_codes(sum_by_code_day(dated, counts), codes, counts)
 
 
 def daily_pcr(dated: DataFrame, codes: DataFrame) -> DataFrame:

@@ -6,28 +6,38 @@ from pyspark.sql import functions as F
 from epiloom.functions.columns import first_label
 from epiloom.functions.dates import days_between, period_of
 from epiloom.functions.series import by_date
-from epiloom.operators.trips import join_at
+from epiloom.workspace import materialize
 
-_CONDITIONS = ("has_internal", "has_inbound", "has_known_origin")
+_MASK_DAYS = 64
 
 
 def trip_support(trips: DataFrame, panel: DataFrame) -> DataFrame:
     """For every panel row, which of the trips that a matrix row needs are present.
 
-    Only existence matters, so ``trips`` may hold repeats and the matrix itself is never built.
+    Only existence matters, so the matrix is never built. Each link's days collapse into 64-bit masks
+    before the first shuffle, and the joins that follow see a fraction of the trips.
     """
-    days = panel.select("province", "date")
+    reported = _day_masks(panel, "province").withColumnRenamed("days", "reported")
+    origins = reported.withColumnRenamed("province", "origin")
     inbound = F.col("origin") != F.col("destination")
+    masks = {
+        "has_internal": F.when(~inbound, F.col("days")),
+        "has_inbound": F.when(inbound, F.col("days")),
+        "has_known_origin": F.when(inbound, F.col("days").bitwiseAND(F.col("reported"))),
+    }
     found = (
-        join_at(trips, "origin", days, "left", reported_on="date")
-        .groupBy(F.col("destination").alias("province"), "date")
-        .agg(
-            F.bool_or(~inbound).alias("has_internal"),
-            F.bool_or(inbound).alias("has_inbound"),
-            F.bool_or(inbound & F.col("reported_on").isNotNull()).alias("has_known_origin"),
-        )
+        _day_masks(trips, "origin", "destination")
+        .join(origins, ["origin", "block"], "left")
+        .groupBy(F.col("destination").alias("province"), "block")
+        .agg(*(F.bit_or(mask).alias(name) for name, mask in masks.items()))
+    )
+    flags = [F.bit_get(name, "bit").eqNullSafe(1).alias(name) for name in masks]
+    return (
+        reported.join(found, ["province", "block"], "left")
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_MASK_DAYS - 1))))
+        .where(F.bit_get("reported", "bit") == 1)
+        .select("province", F.date_from_unix_date(F.col("block") + F.col("bit")).alias("date"), *flags)
     )
-    return days.join(found, ["province", "date"], "left").fillna(False, _CONDITIONS)
 
 
 def lost_rows(support: DataFrame) -> DataFrame:
@@ -57,6 +67,7 @@ def median_days(counts: DataFrame) -> DataFrame:
 
 def coverage_report(counts: DataFrame) -> DataFrame:
     """Flag the provinces whose count differs from the median, and give each a printable line."""
+    counts = materialize(counts)
     flagged = counts.withColumn("median_rows", median_days(counts).scalar())
     flagged = flagged.withColumn("irregular", F.col("n_rows") != F.col("median_rows"))
     mark = F.when(F.col("irregular"), "*").otherwise("")
@@ -86,3 +97,11 @@ def reporting_gaps(reported: DataFrame, provinces: DataFrame) -> DataFrame:
         .where(F.col("n_days") > 0)
         .select("province_id", "gap_start", "gap_end", "n_days", kind.alias("kind"))
     )
+
+
+def _day_masks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Per key and ``block`` of days, named by its first day's number, the ``days`` that have rows as bits."""
+    day = F.unix_date("date")
+    bit = F.pmod(day, F.lit(_MASK_DAYS))
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    return rows.groupBy(*keys, (day - bit).alias("block")).agg(F.bit_or(mask).alias("days"))

@@ -27,7 +27,7 @@ def stack_metrics(
     chosen = list(columns if chosen is None else chosen)
     if unknown := [label for label in chosen if label not in columns]:
         raise ValueError(f"Unknown metric {unknown[0]!r}; choose from {', '.join(columns)}")
-    doubles = rows.select(*keep, *(F.col(columns[label]).cast("double").alias(f"value_{i}") for i, label in enumerate(chosen)))
+    doubles = rows.withColumns({f"value_{i}": F.col(columns[label]).cast("double") for i, label in enumerate(chosen)})
     values = [F.col(f"value_{i}").alias(label) for i, label in enumerate(chosen)]
     return doubles.unpivot(list(keep), values, "metric", "metric_value")
 

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.errors import DataQualityError
+from epiloom.functions.columns import join_large
 from epiloom.functions.numbers import nan_as_null
-from epiloom.operators.trips import TRIP_KEY, between_places, inside_places, join_at, keyed_trips
+from epiloom.operators.trips import TRIP_KEY, between_places, inside_places, join_same_day, keyed_trips
 
 DESTINATION_COLUMNS = (
     "date", "province", "province_id", "region", "region_id", "cases_new", "cases_acc", "cases_inc",
@@ -19,6 +20,7 @@ DESTINATION_COLUMNS = (
 )
 ORIGIN_MEASURES = ("flux", "incidence_14", "incidence_7")
 MAX_WIDE_ORIGINS = 300
+_DAY = ["province", "date"]
 
 
 def distinct_trips(feed: DataFrame) -> DataFrame:
@@ -40,7 +42,7 @@ def require_unique_trips(trips: DataFrame) -> None:
 
 def inbound_trips(trips: DataFrame, panel: DataFrame) -> DataFrame:
     """Trips into a ``province`` from another one that reported that day, with the incidence there."""
-    known = join_at(
+    known = join_same_day(
         between_places(trips), "origin", panel, origin_incidence_14="incidence_14", origin_incidence_7="incidence_7"
     )
     return known.select(
@@ -51,12 +53,12 @@ def inbound_trips(trips: DataFrame, panel: DataFrame) -> DataFrame:
 def destination_days(trips: DataFrame, panel: DataFrame) -> DataFrame:
     """The panel rows of days with an internal trip, whose flux becomes ``flux_intra``."""
     internal = inside_places(trips).select("date", F.col("origin").alias("province"), F.col("flux").alias("flux_intra"))
-    return panel.join(internal, ["province", "date"]).select(*DESTINATION_COLUMNS)
+    return join_large(panel, internal, _DAY).select(*DESTINATION_COLUMNS)
 
 
 def long_matrix(trips: DataFrame, panel: DataFrame) -> DataFrame:
     """One row per destination, day and origin. A pair without a trip has no row, never zeros."""
-    matrix = inbound_trips(trips, panel).join(destination_days(trips, panel), ["province", "date"])
+    matrix = join_large(inbound_trips(trips, panel), destination_days(trips, panel), _DAY)
     return matrix.select(*DESTINATION_COLUMNS, "origin", "flux", "origin_incidence_14", "origin_incidence_7")
 
 
@@ -101,5 +103,6 @@ def _origin_measures() -> list[Column]:
 
 
 def _with_origins(trips: DataFrame, panel: DataFrame, origins: Column) -> DataFrame:
-    inbound = inbound_trips(trips, panel).groupBy("province", "date").agg(origins.alias("origins"))
-    return inbound.join(destination_days(trips, panel), ["province", "date"]).select(*DESTINATION_COLUMNS, "origins")
+    # Lists do not shrink before a shuffle, so they are only gathered after it.
+    inbound = inbound_trips(trips, panel).repartition(*_DAY).groupBy(*_DAY).agg(origins.alias("origins"))
+    return join_large(inbound, destination_days(trips, panel), _DAY).select(*DESTINATION_COLUMNS, "origins")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiloom.functions.columns import ColumnOrName, first_label
+from epiloom.functions.columns import ColumnOrName, first_label, named, with_computed
 from epiloom.functions.dates import day_first_date, days_between
 from epiloom.functions.numbers import PER_100K, rate_per_100k, signed_ratio
 from epiloom.functions.series import by_date
@@ -46,7 +46,7 @@ def municipal_rates(snapshots: DataFrame, municipalities: DataFrame) -> DataFram
         "incidence_100k": signed_ratio(F.col("casos").cast("double") * PER_100K, "population"),
     })
     known = ["fecha", "codigo", *MUNICIPAL_COUNTS, "municipality", "population", "incidence_rel", "incidence_100k"]
-    return rates.select(*known, *(rates[i] for i, name in enumerate(rates.columns) if name not in known))
+    return rates.select(*known, *(named(name) for name in rates.columns if name not in known))
 
 
 def first_snapshot_date(rates: DataFrame) -> DataFrame:
@@ -67,21 +67,21 @@ def is_placeholder() -> Column:
     return (F.col("population") == 0) & (F.col("incidence_rel") == 0)
 
 
-def dated_snapshots(snapshots: DataFrame, municipalities: DataFrame) -> DataFrame:
-    """The rows of known municipalities that have a case count and a real date, as ``date``."""
-    dated = snapshots.select("codigo", day_first_date("fecha").alias("date"), *MUNICIPAL_COUNTS)
-    return dated.dropna(subset=["date", "casos"]).join(municipalities, "codigo", "left_semi")
+def dated_snapshots(snapshots: DataFrame) -> DataFrame:
+    """The rows that have a code, a case count and a real ``fecha``, which becomes ``date``."""
+    dated = with_computed(snapshots.dropna(subset=["codigo", "casos"]), "date", day_first_date("fecha"))
+    return dated.select("codigo", "date", *MUNICIPAL_COUNTS).dropna(subset="date")
 
 
 def rejected_snapshots(snapshots: DataFrame, municipalities: DataFrame) -> DataFrame:
-    """The rows that :func:`dated_snapshots` leaves out, with the ``reason``."""
+    """The rows without a known code, a real date or a case count, with the ``reason``."""
     reason = first_label({
         "unknown_municipality": F.col("known").isNull(),
         "bad_date": day_first_date("fecha").isNull(),
         "null_count": F.col("casos").isNull(),
     })
     looked_up = snapshots.join(municipalities.select("codigo", F.lit(True).alias("known")), "codigo", "left")
-    return looked_up.withColumn("reason", reason).drop("known").dropna(subset="reason")
+    return looked_up.withColumn("reason", reason).drop("known").where(F.col("reason").isNotNull())
 
 
 def snapshot_version() -> Column:
@@ -98,12 +98,12 @@ def latest_snapshots(dated: DataFrame, municipalities: DataFrame) -> DataFrame:
     )
 
 
-def cumulative_cases(dated: DataFrame) -> DataFrame:
-    """One ``casos`` per municipality and snapshot; of repeated rows the greatest."""
-    return dated.groupBy("codigo", "date").agg(F.max("casos").alias("casos"))
+def cumulative_cases(dated: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """One ``casos`` per known municipality and snapshot, the greatest of repeated rows, with the census."""
+    return dated.groupBy("codigo", "date").agg(F.max("casos").alias("casos")).join(municipalities, "codigo")
 
 
-def new_cases(cumulative: DataFrame, municipalities: DataFrame) -> DataFrame:
+def new_cases(cumulative: DataFrame) -> DataFrame:
     """The cases added between successive snapshots, and their daily rate per 100,000."""
     series = by_date("codigo")
     steps = cumulative.withColumns({
@@ -111,7 +111,7 @@ def new_cases(cumulative: DataFrame, municipalities: DataFrame) -> DataFrame:
         "new_cases": F.col("casos") - F.lag("casos").over(series),
     })
     daily_rate = rate_per_100k("new_cases", "population") / F.col("days_since")
-    return steps.join(municipalities, "codigo").select(*steps.columns, daily_rate.alias("daily_rate_100k"))
+    return steps.select("codigo", "date", "casos", "days_since", "new_cases", daily_rate.alias("daily_rate_100k"))
 
 
 def reconcile_with_panel(cumulative: DataFrame, panel: DataFrame) -> DataFrame:
@@ -125,7 +125,8 @@ def reconcile_with_panel(cumulative: DataFrame, panel: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_municipalities"), F.sum("casos").alias("municipal_casos"))
         .dropna(subset="province_id")
     )
-    reports = panel.select("province_id", "date", F.struct(F.col("date").alias("panel_date"), "cases_acc").alias("report"))
+    report = F.struct(F.col("date").alias("panel_date"), "cases_acc")
+    reports = panel.select("province_id", "date", report.alias("report"))
     so_far = by_date("province_id").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         sums.unionByName(reports, allowMissingColumns=True)

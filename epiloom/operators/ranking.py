@@ -31,7 +31,11 @@ def value_positions(rows: DataFrame, group: str, value: str) -> DataFrame:
     in_band = F.sum("n_equal").over(Window.partitionBy(group, "band").orderBy(value))
     up_to = F.col("n_before") + F.col("in_band")
     return counts.withColumn("in_band", in_band).join(offsets, [group, "band"]).select(
-        group, value, (up_to - F.col("n_equal")).alias("n_below"), "n_equal", (F.col("n_total") - up_to).alias("n_above")
+        group,
+        value,
+        (up_to - F.col("n_equal")).alias("n_below"),
+        "n_equal",
+        (F.col("n_total") - up_to).alias("n_above"),
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from epiloom.functions.numbers import sum_or_zero
 from epiloom.functions.series import running_total
-from epiloom.operators.cases import sum_by_code_day
+from epiloom.operators.cases import merge_codes, sum_by_code_day
 from epiloom.sources.tables import CASE_COUNTS
 
 CASE_KEY = ["code", "date"]
@@ -22,10 +22,11 @@ def winning_revisions(revisions: DataFrame, *within: Column) -> DataFrame:
     return revisions.groupBy(*CASE_KEY, *within).agg(newest).select(*CASE_KEY, "newest.*")
 
 
-def revised_feed(cases: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The dated ``cases`` with every revised key replaced, added or withdrawn."""
-    standing = winning_revisions(revisions).where(~F.col("withdrawn")).select(*CASE_KEY, *CASE_COUNTS)
-    return cases.join(revisions.select(*CASE_KEY).distinct(), CASE_KEY, "left_anti").unionByName(standing)
+def revised_pcr(cases: DataFrame, revisions: DataFrame, codes: DataFrame) -> DataFrame:
+    """``cases_new`` by province and day once every revised key is replaced, added or withdrawn."""
+    unrevised = sum_by_code_day(cases, ["pcr"]).join(revisions.select(*CASE_KEY).distinct(), CASE_KEY, "left_anti")
+    restated = winning_revisions(revisions).where(~F.col("withdrawn")).select(*unrevised.columns)
+    return merge_codes(unrevised.union(restated), codes, ["pcr"]).withColumnRenamed("pcr", "cases_new")
 
 
 def version_history(revisions: DataFrame) -> DataFrame:

@@ -9,16 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from epiloom.functions.columns import join_large
 from epiloom.functions.dates import week_end
 from epiloom.functions.numbers import PER_100K, rate_per_100k
 from epiloom.functions.series import by_date
 from epiloom.operators.trends import HIGHEST_ALERT
-from epiloom.operators.trips import TRIP_KEY, between_places, join_at
+from epiloom.operators.trips import TRIP_KEY, between_places, join_at, join_same_day
 
 
 def trip_loads(trips: DataFrame, panel: DataFrame) -> DataFrame:
     """Trips out of a province that reported that day, with ``load``: flux times its 14-day incidence."""
-    known = join_at(between_places(trips), "origin", panel, incidence="incidence_14")
+    known = join_same_day(between_places(trips), "origin", panel, incidence="incidence_14")
     return known.select(*TRIP_KEY, "flux", (F.col("flux") * F.col("incidence")).alias("load"))
 
 
@@ -35,7 +36,7 @@ def imported_cases(trips: DataFrame, panel: DataFrame) -> DataFrame:
 def import_risk(trips: DataFrame, panel: DataFrame, areas: DataFrame) -> DataFrame:
     """:func:`imported_cases` beside the destination's own incidence and relative to its population."""
     imports = imported_cases(trips, panel)
-    with_own = join_at(imports, "destination", panel, "left", own_incidence="incidence_14")
+    with_own = join_same_day(imports, "destination", panel, "left", own_incidence="incidence_14")
     return join_at(with_own, "destination", areas, "left", population="population").select(
         *imports.columns, "own_incidence", rate_per_100k("imported_cases", "population").alias("risk_100k")
     )
@@ -72,9 +73,10 @@ def last_known_incidence(trips: DataFrame, panel: DataFrame, max_age_days: int =
     an equi-join and spares sorting a hub's trips in one task.
     """
     superseded = F.date_sub(F.lead("date").over(by_date("province_id")), 1)
-    reports = panel.withColumn("until", F.least(superseded, F.date_add("date", max_age_days)))
-    current = reports.withColumnRenamed("date", "reported").withColumn("date", F.explode(F.sequence("reported", "until")))
-    found = join_at(
+    until = F.least(superseded, F.date_add("date", max_age_days))
+    reports = panel.withColumn("until", until).withColumnRenamed("date", "reported")
+    current = reports.withColumn("date", F.explode(F.sequence("reported", "until")))
+    found = join_same_day(
         between_places(trips), "origin", current, "left",
         incidence_date="reported", incidence_14="incidence_14", incidence_7="incidence_7",
     )
@@ -84,8 +86,11 @@ def last_known_incidence(trips: DataFrame, panel: DataFrame, max_age_days: int =
 
 def lag_correlation(imports: DataFrame, panel: DataFrame, lags: Sequence[int] = (0, 7, 14, 21)) -> DataFrame:
     """Per province and lag, Pearson's coefficient between imported cases and its cases that much later."""
-    shifted = panel.withColumn("lag_days", F.explode(F.lit(list(lags)))).withColumn("date", F.date_sub("date", "lag_days"))
-    pairs = join_at(imports, "destination", shifted, province_id="province_id", lag_days="lag_days", cases="cases_new")
+    lagged = panel.withColumn("lag_days", F.explode(F.lit(list(lags))))
+    shifted = lagged.withColumn("date", F.date_sub("date", "lag_days"))
+    pairs = join_same_day(
+        imports, "destination", shifted, province_id="province_id", lag_days="lag_days", cases="cases_new"
+    )
     x, y = F.col("imported_cases"), F.col("cases")
     defined = (F.count("*") >= 3) & (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
@@ -109,7 +114,7 @@ def travel_around_alerts(
     )
     outflow = between_places(trips).groupBy("origin", "date").agg(F.sum("flux").alias("outflow"))
     before, after = F.when(offset < 0, F.col("outflow")), F.when(offset > 0, F.col("outflow"))
-    return days.join(outflow, ["origin", "date"], "left").groupBy("province_id", "alert_date").agg(
+    return join_large(days, outflow, ["origin", "date"], "left").groupBy("province_id", "alert_date").agg(
         F.count(before).alias("days_before"),
         F.avg(before).alias("mean_before"),
         F.count(after).alias("days_after"),

@@ -20,8 +20,8 @@ def daily_balance(trips: DataFrame) -> DataFrame:
     def flux(role: str) -> Column:
         return F.when(F.col("role") == role, F.col("flux"))
 
-    internal = F.col("origin") == F.col("destination")
-    ends = F.when(internal, F.array(end("origin", "stay"))).otherwise(F.array(end("origin", "out"), end("destination", "in")))
+    one_end, two_ends = F.array(end("origin", "stay")), F.array(end("origin", "out"), end("destination", "in"))
+    ends = F.when(F.col("origin") == F.col("destination"), one_end).otherwise(two_ends)
     balance = trips.select("date", "flux", F.inline(ends)).groupBy("place", "date").agg(
         sum_or_zero(flux("in")).alias("inflow"),
         sum_or_zero(flux("out")).alias("outflow"),

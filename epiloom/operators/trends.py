@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiloom.functions.columns import first_label
+from epiloom.functions.columns import first_label, with_computed
 from epiloom.functions.dates import calendar_frame, days_between, week_end
 from epiloom.functions.numbers import at_least_zero, rate_per_100k
 from epiloom.functions.series import by_date, rolling_sum, running_total
@@ -151,11 +151,10 @@ def case_spikes(panel: DataFrame, n_rows: int = 14, threshold: float = 10) -> Da
         (days_between("date", F.lag("date").over(days)) - 1).alias("days_missed"),
     )
     excess = F.col("cases_new") - F.col("usual")
+    distances = F.array(*(F.abs(F.get("recent", i) - F.col("usual")) for i in range(n_rows)))
+    centred = with_computed(history.where(F.size("recent") == n_rows), "usual", median(F.col("recent")))
     return (
-        history.where(F.size("recent") == n_rows)
-        .withColumn("usual", median(F.col("recent")))
-        .where(F.abs(excess) > threshold)
-        .withColumn("spread", median(F.transform("recent", lambda count: F.abs(count - F.col("usual")))))
+        with_computed(centred.where(F.abs(excess) > threshold), "spread", median(distances))
         .withColumn("score", excess / F.greatest("spread", F.lit(1.0)))
         .where(F.abs("score") > threshold)
         .select("province_id", "date", "cases_new", "usual", "spread", "score", "days_missed")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.functions.columns import all_of, first_label
+from epiloom.functions.columns import all_of, first_label, join_large
 from epiloom.functions.numbers import is_finite
+from epiloom.workspace import materialize
 
 TRIP_KEY = ["date", "origin", "destination"]
 
@@ -59,12 +60,14 @@ def inside_places(trips: DataFrame) -> DataFrame:
 def join_at(trips: DataFrame, end: str, provinces: DataFrame, how: str = "inner", **columns: str) -> DataFrame:
     """Look up one ``end`` of each trip, by exact name, in a table with a ``province`` column.
 
-    ``columns`` maps the names to add to that table's columns. If the table has a ``date``, as the
-    panel has, the trip's date must match too.
+    ``columns`` maps the names to add to that table's columns.
     """
-    dated = ["date"] if "date" in provinces.columns else []
-    added = [F.col(source).alias(name) for name, source in columns.items()]
-    return trips.join(provinces.select(F.col("province").alias(end), *dated, *added), [end, *dated], how)
+    return trips.join(_as_end(provinces, end, columns), end, how)
+
+
+def join_same_day(trips: DataFrame, end: str, panel: DataFrame, how: str = "inner", **columns: str) -> DataFrame:
+    """Like :func:`join_at`, in a table by province and ``date`` whose date must be the trip's."""
+    return join_large(trips, _as_end(panel, end, {"date": "date", **columns}), [end, "date"], how)
 
 
 def pair_sources(main_feed: DataFrame, survey_feed: DataFrame) -> DataFrame:
@@ -78,15 +81,28 @@ def pair_sources(main_feed: DataFrame, survey_feed: DataFrame) -> DataFrame:
     )
 
 
-def merge_sources(paired: DataFrame) -> DataFrame:
+def common_trips(main_feed: DataFrame, survey_feed: DataFrame) -> DataFrame:
+    """The rows of :func:`pair_sources` that both feeds have.
+
+    The surveyed dates, which the calendar bounds, are broadcast to drop other days before the shuffle.
+    """
+    surveyed = F.broadcast(survey_feed.select("trip_date").distinct())
+    return pair_sources(main_feed.join(surveyed, "trip_date", "left_semi"), survey_feed).dropna()
+
+
+def merge_sources(main_feed: DataFrame, survey_feed: DataFrame) -> DataFrame:
     """Fill the main source's holes with survey values, scaled by how much the origin is undercounted."""
     main, survey = F.col("main_flux"), F.col("survey_flux")
-    undercount = F.try_divide(F.sum(F.when(survey.isNotNull(), main)), F.sum(F.when(main.isNotNull(), survey)))
-    factors = paired.groupBy("origin").agg(F.coalesce(undercount, F.lit(1.0)).alias("factor"))
-    return paired.join(factors, "origin").select(
+    undercount = F.try_divide(F.sum(main), F.sum(survey)).alias("factor")
+    factors = materialize(common_trips(main_feed, survey_feed).groupBy("origin").agg(undercount))
+    return pair_sources(main_feed, survey_feed).join(factors, "origin", "left").select(
         *TRIP_KEY,
         main,
         survey,
-        F.coalesce(main, survey * F.col("factor")).alias("flux"),
+        F.coalesce(main, survey * F.col("factor"), survey).alias("flux"),
         F.when(main.isNotNull(), "main").otherwise("survey").alias("source"),
     )
+
+
+def _as_end(provinces: DataFrame, end: str, columns: dict[str, str]) -> DataFrame:
+    return provinces.select("province", *columns.values()).toDF(end, *columns)

@@ -11,6 +11,7 @@ from epiloom.functions.columns import any_of
 from epiloom.functions.dates import day_first_date, iso_date
 from epiloom.functions.numbers import is_finite, sum_or_zero
 from epiloom.sources.tables import CASE_COUNTS
+from epiloom.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -68,16 +69,18 @@ def audit_snapshots(snapshots: DataFrame, municipalities: DataFrame) -> Audit:
     return _audit("municipal_cases", snapshots, rules, codigo=municipalities.select("codigo"))
 
 
-def surplus_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def surplus_rows(rows: DataFrame, key: list[str]) -> DataFrame:
     """The rows beyond one per non-null ``key``, equal ones merged and counted in ``copies``.
 
-    It takes aggregates and joins only: numbering each key's rows would sort a flooded key in one task.
+    Only hashes of the keys are shuffled to find the suspects, which are then compared exactly. Both
+    steps are aggregations: numbering each key's rows would sort a flooded key in one task.
     """
-    key = list(key)
+    hashed = rows.dropna(subset=key).withColumn("key_hash", F.xxhash64(*key))
+    repeated = materialize(hashed.groupBy("key_hash").count().where(F.col("count") > 1))
+    suspects = hashed.join(repeated, "key_hash", "left_semi")
+    variants = materialize(suspects.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
     variant = F.struct(*(name for name in rows.columns if name not in key))
-    repeated = rows.groupBy(*key).count().where(F.col("count") > 1)
-    variants = rows.join(repeated, key, "left_semi").groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    kept = variants.groupBy(*key).agg(F.max(F.struct("copies", variant.alias("variant")))["variant"].alias("kept"))
+    kept = variants.groupBy(*key).agg(F.max(variant).alias("kept"))
     copies = F.col("copies") - (variant == F.col("kept")).cast("long")
     return variants.join(kept, key).select(*rows.columns, copies.alias("copies")).where(F.col("copies") > 0)
 

@@ -5,13 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from epiloom.geo import features, measures, neighbourhoods, outlines, simplify
 from epiloom.plans.inputs import Inputs, output_folder
 from epiloom.sources.sinks import write_quarantine, write_table
-from epiloom.sources.tables import read_table
 from epiloom.workspace import materialize, run_together
 
 
 def boundary_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check every feature; store the usable ones and quarantine those without a code or a usable geometry."""
-    parsed, out_dir = features.parse_features(read_table(spark, data_dir, "municipal_boundaries")), output_folder(spark, out_dir)
+    parsed, out_dir = features.parse_features(Inputs.read(spark, data_dir).boundaries), output_folder(spark, out_dir)
     described = materialize(features.describe_features(parsed, "properties_json", "geometry_json"))
     run_together(
         spark,
@@ -47,4 +46,4 @@ def map_tile_index(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def simplify_boundaries(spark: SparkSession, data_dir: str, tolerance: float = simplify.TOLERANCE_DEGREES) -> DataFrame:
     """Thin detailed boundaries for fast drawing without opening gaps between neighbours."""
-    return simplify.simplify_features(features.with_polygons(read_table(spark, data_dir, "municipal_boundaries")), tolerance)
+    return simplify.simplify_features(features.with_polygons(Inputs.read(spark, data_dir).boundaries), tolerance)

@@ -29,7 +29,9 @@ def build_dashboard_tables(spark: SparkSession, data_dir: str, out_dir: str | No
     """Publish the province and municipal results, and from those files every table of the dashboard."""
     inputs, out_dir = Inputs.read(spark, data_dir), output_folder(spark, out_dir)
     run_together(
-        spark, lambda: PROVINCE_INCIDENCE.write(inputs.panel, out_dir), lambda: municipal_incidence(spark, data_dir, out_dir)
+        spark,
+        lambda: PROVINCE_INCIDENCE.write(inputs.panel, out_dir),
+        lambda: municipal_incidence(spark, data_dir, out_dir),
     )
     return publish_dashboard(spark, out_dir, inputs.table("municipal_boundaries"))
 

@@ -1,7 +1,7 @@
 """The input tables of a job and the derived tables that many jobs start from."""
 
 from collections.abc import Callable
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,7 @@ from epiloom.operators.coverage import trip_support
 from epiloom.operators.matrix import distinct_trips
 from epiloom.operators.panel import province_panel
 from epiloom.operators.trips import clean_trips, keyed_trips
+from epiloom.sources.sizing import broadcast_if_small, spread_if_small
 from epiloom.sources.tables import read_table
 from epiloom.workspace import materialize, new_folder
 
@@ -27,7 +28,7 @@ class Inputs:
     """Lazy DataFrames over the input tables, which ``table`` returns by name."""
 
     def __init__(self, table: Callable[[str], DataFrame], census_year: int = CENSUS_YEAR):
-        self.table = table
+        self.table = cache(table)
         self._census_year = census_year
 
     @classmethod
@@ -43,17 +44,20 @@ class Inputs:
     @cached_property
     def codes(self) -> DataFrame:
         """The province of every known feed code."""
-        return code_lookup(self.table("province_codes"), self.provinces)
+        listed = self.table("province_codes")
+        return broadcast_if_small(code_lookup(listed, self.provinces), listed)
 
     @cached_property
     def areas(self) -> DataFrame:
         """The provinces with a positive population."""
-        return populated_areas(self.provinces, province_population(self.table("province_census"), self._census_year))
+        population = province_population(self.table("province_census"), self._census_year)
+        return broadcast_if_small(populated_areas(self.provinces, population), self.table("provinces"))
 
     @cached_property
     def located(self) -> DataFrame:
         """The provinces with a point on the map."""
-        return located_provinces(self.provinces, self.table("province_locations"))
+        located = located_provinces(self.provinces, self.table("province_locations"))
+        return broadcast_if_small(located, self.table("provinces"))
 
     @cached_property
     def cases(self) -> DataFrame:
@@ -107,15 +111,20 @@ class Inputs:
 
     @cached_property
     def snapshots(self) -> DataFrame:
-        """The municipal rows that have a date, a count and a known code."""
-        return municipal.dated_snapshots(self.table("municipal_cases"), self.municipalities)
+        """The municipal rows that have a date, a count and a code."""
+        return municipal.dated_snapshots(self.table("municipal_cases"))
 
     @cached_property
     def latest(self) -> DataFrame:
         """Each municipality's most recent counts and rate."""
         return municipal.latest_snapshots(self.snapshots, self.municipalities)
 
+    @cached_property
+    def boundaries(self) -> DataFrame:
+        """The boundaries as GeoJSON text, ready for all cores to parse."""
+        return spread_if_small(self.table("municipal_boundaries"))
+
     @cached_property
     def features(self) -> DataFrame:
         """The boundaries that have a code and a usable geometry."""
-        return mappable(parse_features(self.table("municipal_boundaries")))
+        return mappable(parse_features(self.boundaries))

@@ -22,8 +22,9 @@ def clean_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def merge_flux_sources(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one trip table in which rescaled survey values fill the main source's holes."""
-    paired = trips.pair_sources(read_table(spark, data_dir, "province_flux"), read_table(spark, data_dir, "survey_flux"))
-    return write_table(trips.merge_sources(paired), f"{output_folder(spark, out_dir)}/merged_trips")
+    inputs = Inputs.read(spark, data_dir)
+    merged = trips.merge_sources(inputs.table("province_flux"), inputs.table("survey_flux"))
+    return write_table(merged, f"{output_folder(spark, out_dir)}/merged_trips")
 
 
 def mobility_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epiloom.geo import neighbourhoods
+from epiloom.geo.neighbourhoods import hotspots, inhabited, neighbours, outbreak_zones, smoothed_rates
 from epiloom.operators import municipal
 from epiloom.plans.inputs import Inputs, output_folder
 from epiloom.sources.processed import MUNICIPAL_INCIDENCE
@@ -17,22 +17,22 @@ def municipal_incidence(spark: SparkSession, data_dir: str, out_dir: str | None
 def municipal_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn cumulative snapshots into new cases and daily rates between downloads."""
     inputs = Inputs.read(spark, data_dir)
-    return municipal.new_cases(municipal.cumulative_cases(inputs.snapshots), inputs.municipalities)
+    return municipal.new_cases(municipal.cumulative_cases(inputs.snapshots, inputs.municipalities))
 
 
 def smoothed_municipal_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Steady the rates of small municipalities by pooling each with its neighbours."""
     inputs = Inputs.read(spark, data_dir)
-    return neighbourhoods.smoothed_rates(neighbourhoods.inhabited(inputs.latest), neighbourhoods.neighbours(inputs.features))
+    return smoothed_rates(inhabited(inputs.latest), neighbours(inputs.features))
 
 
 def municipal_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each municipality by how unusually high or low the rates around it are."""
     inputs = Inputs.read(spark, data_dir)
-    return neighbourhoods.hotspots(neighbourhoods.inhabited(inputs.latest), neighbourhoods.neighbours(inputs.features))
+    return hotspots(inhabited(inputs.latest), neighbours(inputs.features))
 
 
 def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join adjoining municipalities with high rates into outbreak zones."""
     inputs = Inputs.read(spark, data_dir)
-    return neighbourhoods.outbreak_zones(neighbourhoods.inhabited(inputs.latest), inputs.features)
+    return outbreak_zones(inhabited(inputs.latest), inputs.features)

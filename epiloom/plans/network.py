@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epiloom.graph import communities, components, forest, pagerank, paths, propagation
 from epiloom.graph.links import province_nodes, travel_links
-from epiloom.operators.trips import pair_sources, valid_trips
+from epiloom.operators.trips import valid_trips
 from epiloom.plans.inputs import Inputs
 from epiloom.workspace import materialize_all
 
@@ -50,7 +50,7 @@ def multi_hop_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibrate_survey_flux(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescale the travel survey's trips to match the main source's departures and arrivals."""
     inputs = Inputs.read(spark, data_dir)
-    return propagation.calibrate_to_margins(pair_sources(inputs.table("province_flux"), inputs.table("survey_flux")))
+    return propagation.calibrate_to_margins(inputs.table("province_flux"), inputs.table("survey_flux"))
 
 
 def _network(spark: SparkSession, data_dir: str) -> list[DataFrame]:

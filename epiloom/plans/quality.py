@@ -18,14 +18,14 @@ def validate_inputs(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Count and quarantine the raw rows that would stop a job, vanish in a join or distort a result."""
     inputs, out_dir = Inputs.read(spark, data_dir), output_folder(spark, out_dir)
 
-    def quarantine_and_count(audit: validation.Audit) -> DataFrame:
+    def report(audit: validation.Audit) -> DataFrame:
         return replace(audit, failures=write_quarantine(audit.failures, out_dir, f"{audit.table}_rules")).report()
 
     reports = run_together(
         spark,
-        lambda: quarantine_and_count(validation.audit_cases(inputs.table("daily_cases"), inputs.codes)),
-        lambda: quarantine_and_count(validation.audit_trips(inputs.table("province_flux"), inputs.provinces)),
-        lambda: quarantine_and_count(validation.audit_snapshots(inputs.table("municipal_cases"), inputs.municipalities)),
+        lambda: report(validation.audit_cases(inputs.table("daily_cases"), inputs.codes)),
+        lambda: report(validation.audit_trips(inputs.table("province_flux"), inputs.provinces)),
+        lambda: report(validation.audit_snapshots(inputs.table("municipal_cases"), inputs.municipalities)),
     )
     return write_table(reduce(DataFrame.union, reports), f"{out_dir}/validation_report")
 
@@ -56,4 +56,4 @@ def resolve_trip_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def municipal_province_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile summed municipal cases with the province's cumulative count at each snapshot."""
     inputs = Inputs.read(spark, data_dir)
-    return reconcile_with_panel(cumulative_cases(inputs.snapshots), inputs.panel)
+    return reconcile_with_panel(cumulative_cases(inputs.snapshots, inputs.municipalities), inputs.panel)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from epiloom.operators import revisions
-from epiloom.operators.cases import daily_pcr
 from epiloom.operators.panel import compare_panels, province_panel
 from epiloom.plans.inputs import Inputs, output_folder
 from epiloom.sources.sinks import write_table
@@ -12,7 +11,7 @@ from epiloom.sources.sinks import write_table
 def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the panel rows whose daily cases or 14-day incidence the revisions changed."""
     inputs = Inputs.read(spark, data_dir)
-    revised = daily_pcr(revisions.revised_feed(inputs.cases, inputs.revisions), inputs.codes)
+    revised = revisions.revised_pcr(inputs.cases, inputs.revisions, inputs.codes)
     return compare_panels(inputs.panel, province_panel(revised, inputs.areas))
 
 

@@ -26,7 +26,8 @@ def census_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def census_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every census label beside the province id read from it."""
-    return read_table(spark, data_dir, "province_census").select("provincias", leading_id("provincias").alias("province_id"))
+    rows = read_table(spark, data_dir, "province_census")
+    return rows.select("provincias", leading_id("provincias").alias("province_id"))
 
 
 def census_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,8 @@ def case_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def case_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every case row with the name that its code stands for, null for an unknown code."""
-    return read_table(spark, data_dir, "daily_cases").join(read_table(spark, data_dir, "province_codes"), "code", "left")
+    inputs = Inputs.read(spark, data_dir)
+    return inputs.table("daily_cases").join(inputs.table("province_codes"), "code", "left")
 
 
 def cases_under_main_code(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +187,8 @@ def coverage_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def published_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The coverage report as a reader of its CSV files gets it."""
-    return COVERAGE_REPORT.write(coverage.coverage_report(matrix_day_counts(spark, data_dir)), output_folder(spark, out_dir))
+    report = coverage.coverage_report(matrix_day_counts(spark, data_dir))
+    return COVERAGE_REPORT.write(report, output_folder(spark, out_dir))
 
 
 def municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,12 +204,14 @@ def snapshots_with_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cases_per_inhabitant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot row's relative rate beside its operands."""
-    return Inputs.read(spark, data_dir).municipal_rates.select("fecha", "codigo", "casos", "population", "incidence_rel")
+    rates = Inputs.read(spark, data_dir).municipal_rates
+    return rates.select("fecha", "codigo", "casos", "population", "incidence_rel")
 
 
 def cases_per_100k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot row's rate per 100,000 beside its operands."""
-    return Inputs.read(spark, data_dir).municipal_rates.select("fecha", "codigo", "casos", "population", "incidence_100k")
+    rates = Inputs.read(spark, data_dir).municipal_rates
+    return rates.select("fecha", "codigo", "casos", "population", "incidence_100k")
 
 
 def placeholder_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,7 +237,8 @@ def rates_with_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spelling that each region has in charts: that of its first province."""
-    return reporting_provinces(spark, data_dir).groupBy("region_id").agg(F.min_by("region", "province_id").alias("region"))
+    provinces = reporting_provinces(spark, data_dir)
+    return provinces.groupBy("region_id").agg(F.min_by("region", "province_id").alias("region"))
 
 
 def regions_on_alert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 Every job gives the same result in any session; the settings only save time.
 """
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -11,19 +12,35 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # No join is forced to broadcast: adaptive execution picks each strategy from measured sizes.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A capital city is a hot key; splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column triples the time to build a plan.
+    # Recording the Python call site of every column slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Iterative and streaming jobs repeat more stages than the default cache of compiled code holds.
+    # Iterative and streaming jobs repeat more stages than the default cache of compiled code holds,
+    # and with isolation each micro-batch's session would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
+# For data that fits one machine.
+LOCAL_SETTINGS = {
+    # Counts and repeated names compress about twentyfold, so few bytes on disk are many rows of work.
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
+
+
+def cluster_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session on the master given to ``spark-submit``."""
+    return SparkSession.builder.appName("epiloom").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without ``master`` the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("epiloom").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+def local_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session on this machine, by default with all its cores."""
+    cores = cores or os.cpu_count()
+    sized = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return cluster_session({**LOCAL_SETTINGS, **sized, **(settings or {})})

@@ -1,5 +1,7 @@
 """Path operations through Hadoop's file system, so that any storage Spark can read will do."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -9,6 +11,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file, named as ``DataFrame.inputFiles`` names it."""
+    system, location = _resolve(spark, unquote(uri))
+    return system.getFileStatus(location).getLen()
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path from the root of its file system, without scheme or host."""
     system, location = _resolve(spark, path)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 # Read as text, an object keeps its JSON, so one column holds polygons and multipolygons alike.
 _FEATURE = "properties string, geometry string"
 _COLLECTION = "features array<struct<properties: string, geometry: string>>"
+_COLUMNS = ("feature_id", "properties_json", "geometry_json")
 
 
 def read_feature_collections(spark: SparkSession, path: str) -> DataFrame:
@@ -28,4 +29,4 @@ def read_feature_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _as_boundaries(features: DataFrame) -> DataFrame:
-    return features.select("feature_id", F.col("properties").alias("properties_json"), F.col("geometry").alias("geometry_json"))
+    return features.select("feature_id", "properties", "geometry").toDF(*_COLUMNS)

@@ -1,5 +1,6 @@
 """The CSV files that the health authority, the statistics office and the mobility study publish."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from epiloom.errors import DataQualityError
+from epiloom.functions.columns import named
 from epiloom.sources.sinks import CSV_OPTIONS, write_csv
 from epiloom.sources.tables import SCHEMAS
 
@@ -17,10 +19,28 @@ _UNPARSED = "line_text"
 
 @dataclass(frozen=True)
 class ParsedFile:
-    """The typed rows of a file, and the lines that do not fit its schema."""
+    """All ``lines`` of a file. One that does not fit the schema has only its ``line_text``; others lack that."""
 
-    rows: DataFrame
-    malformed: DataFrame
+    lines: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        """The typed rows."""
+        return self.lines.where(F.col(_UNPARSED).isNull()).drop(_UNPARSED)
+
+    def require_well_formed(self) -> None:
+        """Fail, quoting the line, if any is malformed."""
+        for line in self.rejected().take(1):
+            raise DataQualityError(f"Malformed line {line[_UNPARSED]!r}")
+
+    def rejected(self, check: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The malformed lines and the rows that ``check`` returns with a ``reason``, from one read.
+
+        ``check`` must reject a row of nulls, which is how it sees a malformed line.
+        """
+        malformed = F.col(_UNPARSED).isNotNull()
+        faulty = check(self.lines) if check else self.lines.where(malformed).withColumn("reason", F.lit(None))
+        return faulty.withColumn("reason", F.when(malformed, "malformed_line").otherwise(F.col("reason")))
 
 
 @dataclass(frozen=True)
@@ -28,12 +48,14 @@ class CsvFormat:
     """How one input table is published.
 
     ``header`` names the table's columns in table order. The file may hold them in any order, and its
-    other columns pass through as text. Without a ``header`` the columns bind by position.
+    other columns pass through as text. Without a ``header`` all columns bind by position, and with
+    ``first_by_position`` the first one does.
     """
 
     table: str
     separator: str
     header: tuple[str, ...] = ()
+    first_by_position: bool = False
 
     def read(self, spark: SparkSession, path: str, multi_line: bool = False) -> ParsedFile:
         """Read a file, or a folder of files that share one header.
@@ -43,8 +65,9 @@ class CsvFormat:
         # Without column pruning a line is malformed or not whichever columns a job happens to need.
         options = {**READ_OPTIONS, "sep": self.separator, "multiLine": multi_line, "columnPruning": False}
         declared = StructType.fromDDL(SCHEMAS[self.table])
-        by_label = dict(zip(self.header or declared.names, declared))
         labels = spark.read.options(**options).csv(path).columns if self.header else declared.names
+        wanted = [*labels[:1], *self.header[1:]] if self.first_by_position else self.header or labels
+        by_label = dict(zip(wanted, declared))
         if missing := [label for label in by_label if label not in labels]:
             raise DataQualityError(f"{path} lacks the columns {', '.join(missing)}")
 
@@ -54,24 +77,16 @@ class CsvFormat:
         ])
         reader = spark.read.schema(schema).options(**options)
         lines = reader.csv(path, columnNameOfCorruptRecord=_UNPARSED, enforceSchema=not self.header)
-        known = [_column(label).alias(field.name) for label, field in by_label.items()]
-        extra = [_column(label) for label in labels if label not in by_label]
-        return ParsedFile(
-            rows=lines.where(F.col(_UNPARSED).isNull()).select(*known, *extra),
-            malformed=lines.where(F.col(_UNPARSED).isNotNull()).select(
-                *known, _UNPARSED, F.lit("malformed_line").alias("reason")
-            ),
-        )
+        names = {label: field.name for label, field in by_label.items()}
+        names |= {label: label for label in labels if label not in names}
+        typed = [F.when(F.col(_UNPARSED).isNull(), named(label)).alias(name) for label, name in names.items()]
+        return ParsedFile(lines.select(*typed, _UNPARSED))
 
     def write(self, rows: DataFrame, path: str) -> int:
         """Export the table in this format."""
         return write_csv(rows, path, dict(zip(rows.columns, self.header)), self.separator)
 
 
-def _column(label: str):
-    return F.col("`" + label.replace("`", "``") + "`")
-
-
 # The separators and header names that the publishers use.
 FORMATS = {
     csv.table: csv
@@ -85,6 +100,7 @@ FORMATS = {
             ",",
             ("date", "province origin", "province id origin", "province destination",
              "province id destination", "flux"),
+            first_by_position=True,
         ),
         CsvFormat(
             "municipal_cases",

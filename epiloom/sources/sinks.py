@@ -6,6 +6,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
+from epiloom.functions.columns import named
+
 LOG = logging.getLogger(__name__)
 
 # Doubled quotes, as other tools expect, and no trimming, so that text comes back as it was.
@@ -28,7 +30,7 @@ def write_csv(
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table and return it as read from there."""
     _write(rows, path, lambda writer: writer.parquet(path, partitionBy=list(partition_by)))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(named, rows.columns))
 
 
 def write_quarantine(rows: DataFrame, base_dir: str, name: str) -> DataFrame:

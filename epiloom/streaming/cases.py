@@ -102,7 +102,9 @@ class FeedMonitor(StreamJob):
         self._silent_after_days = silent_after_days
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        arrived = dated_cases(batch).groupBy("code").agg(F.count("*").alias("n_reports"), F.max("date").alias("last_date"))
+        arrived = dated_cases(batch).groupBy("code").agg(
+            F.count("*").alias("n_reports"), F.max("date").alias("last_date")
+        )
         status = self._status(self.read().unionByName(arrived.join(self._codes, "code"), allowMissingColumns=True))
         self.store.commit({FEED_STATUS: materialize(status)}, label)
 

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from epiloom.incremental.files import FileLoader
 from epiloom.sources.text_lines import LANDING_OPTIONS, as_landed_lines, located_lines
 from epiloom.streaming.runner import StreamJob
-from epiloom.workspace import materialize
 
 
 class LandedFiles(StreamJob):
@@ -35,4 +34,4 @@ class LandingFolder(LandedFiles):
         return located_lines(reader.text(self._folder))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        super().apply(materialize(as_landed_lines(batch, self._folder)), label)
+        super().apply(as_landed_lines(batch, self._folder), label)

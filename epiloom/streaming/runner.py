@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from epiloom.sources.store import Store
 from epiloom.sources.tables import SCHEMAS
+from epiloom.workspace import scratch_scope
 
 
 def read_feed(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -44,7 +45,8 @@ class StreamJob:
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         label = f"stream-{batch_id}"
         if not self.store.has_batch(label):
-            self.apply(batch, label)
+            with scratch_scope(self.store.spark):
+                self.apply(batch, label)
 
 
 def on_dates_of(batch: DataFrame, date: str = "date") -> Column:

@@ -6,8 +6,10 @@ cut the lineage of iterative jobs, and tell the optimizer their true size.
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import Any
 
@@ -16,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from epiloom.sources import filesystem
 
+_SCRATCH_TABLES: ContextVar[list[str]] = ContextVar("scratch_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach; a temporary one only when Spark runs on one machine."""
@@ -34,9 +38,22 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the intermediate tables that were made inside; results must be stored by then."""
+    made: list[str] = []
+    token = _SCRATCH_TABLES.set(made)
+    try:
+        yield
+    finally:
+        _SCRATCH_TABLES.reset(token)
+        for path in made:
+            filesystem.remove(spark, path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for a result that several jobs read."""
-    return _save(rows, new_folder(rows.sparkSession, "stage"))
+    return _save(rows)[0]
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
@@ -62,8 +79,7 @@ class LoopState:
         observation = Observation()
         if measures:
             rows = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-        path = new_folder(spark, "step")
-        self.rows = _save(rows, path)
+        self.rows, path = _save(rows)
         if self._path:
             filesystem.remove(spark, self._path)
         self._path = path
@@ -73,10 +89,13 @@ class LoopState:
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 
-def _save(rows: DataFrame, path: str) -> DataFrame:
+def _save(rows: DataFrame) -> tuple[DataFrame, str]:
+    spark = rows.sparkSession
+    path = new_folder(spark, "scratch")
+    _SCRATCH_TABLES.get([]).append(path)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), path
