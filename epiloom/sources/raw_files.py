@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from epiloom.errors import DataQualityError
-from epiloom.functions.columns import named
+from epiloom.functions.columns import any_of, named, with_computed
 from epiloom.sources.sinks import CSV_OPTIONS, write_csv
 from epiloom.sources.tables import SCHEMAS
 
@@ -62,30 +62,33 @@ class CsvFormat:
 
         ``multi_line`` allows line breaks inside quoted fields; such files are not split among tasks.
         """
-        # Without column pruning a line is malformed or not whichever columns a job happens to need.
+        # Spark only checks the fields that a query uses. Fields are therefore read as text, unpruned,
+        # and typed afterwards, so that all jobs agree on which lines are malformed.
         options = {**READ_OPTIONS, "sep": self.separator, "multiLine": multi_line, "columnPruning": False}
         declared = StructType.fromDDL(SCHEMAS[self.table])
         labels = spark.read.options(**options).csv(path).columns if self.header else declared.names
         wanted = [*labels[:1], *self.header[1:]] if self.first_by_position else self.header or labels
-        by_label = dict(zip(wanted, declared))
-        if missing := [label for label in by_label if label not in labels]:
+        if missing := [label for label in wanted if label not in labels]:
             raise DataQualityError(f"{path} lacks the columns {', '.join(missing)}")
 
-        schema = StructType([
-            StructField(label, by_label[label].dataType if label in by_label else StringType())
-            for label in [*labels, _UNPARSED]
-        ])
-        reader = spark.read.schema(schema).options(**options)
+        as_text = {label: StructField(label, StringType()) for label in [*labels, _UNPARSED]}
+        reader = spark.read.schema(StructType(list(as_text.values()))).options(**options)
         lines = reader.csv(path, columnNameOfCorruptRecord=_UNPARSED, enforceSchema=not self.header)
-        names = {label: field.name for label, field in by_label.items()}
-        names |= {label: label for label in labels if label not in names}
-        typed = [F.when(F.col(_UNPARSED).isNull(), named(label)).alias(name) for label, name in names.items()]
-        return ParsedFile(lines.select(*typed, _UNPARSED))
+        fields = dict(zip(wanted, declared)) | {label: as_text[label] for label in labels if label not in wanted}
+        return ParsedFile(self._typed(lines, fields))
 
     def write(self, rows: DataFrame, path: str) -> int:
         """Export the table in this format."""
         return write_csv(rows, path, dict(zip(rows.columns, self.header)), self.separator)
 
+    def _typed(self, lines: DataFrame, fields: dict[str, StructField]) -> DataFrame:
+        values = {label: named(label).try_cast(field.dataType) for label, field in fields.items()}
+        mistyped = any_of((named(label) != "") & value.isNull() for label, value in values.items())
+        rebuilt = F.array_join(F.array(*map(named, lines.columns[:-1])), self.separator, "")
+        checked = with_computed(lines, "fault", F.coalesce(_UNPARSED, F.when(mistyped, rebuilt)))
+        kept = [F.when(F.col("fault").isNull(), value).alias(fields[label].name) for label, value in values.items()]
+        return checked.select(*kept, F.col("fault").alias(_UNPARSED))
+
 
 # The separators and header names that the publishers use.
 FORMATS = {
