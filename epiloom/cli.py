@@ -48,7 +48,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     codes = FORMATS["province_codes"].read(spark, args.codes).rows if args.codes else spanish_province_codes(spark)
-    return build_outputs(spark, args.base_dir, codes, dict(args.input), args.strict, args.census_year, args.multi_line)
+    options = {name: getattr(args, name) for name in ("strict", "census_year", "multi_line", "wide")}
+    return build_outputs(spark, args.base_dir, codes, dict(args.input), **options)
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -98,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--strict", action="store_true", help="fail on unknown codes, bad dates and repeated trips")
     build.add_argument("--census-year", type=int, default=CENSUS_YEAR)
     build.add_argument("--multi-line", action="store_true", help="allow line breaks in quoted fields")
+    build.add_argument("--wide", action="store_true", help="also write the matrix with three columns per origin")
 
     run = command("run", _run, "run one job or step on a folder of Parquet tables")
     run.add_argument("job", choices=_RUNNABLE, metavar="job")

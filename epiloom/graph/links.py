@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epiloom.operators.travel import weekly_links
 from epiloom.operators.trips import between_places, join_at
 
 
@@ -18,9 +19,9 @@ def between_provinces(trips: DataFrame, provinces: DataFrame) -> DataFrame:
     return listed.withColumnsRenamed({"origin": "source", "destination": "target"})
 
 
-def travel_links(trips: DataFrame, provinces: DataFrame) -> DataFrame:
+def travel_links(weekly_trips: DataFrame, provinces: DataFrame) -> DataFrame:
     """The ordered pairs of provinces with travel, weighted by their flux over all dates."""
-    totals = trips.groupBy("origin", "destination").agg(F.sum("flux").alias("weight"))
+    totals = weekly_links(weekly_trips).groupBy("origin", "destination").agg(F.sum("flux").alias("weight"))
     return between_provinces(totals.where(F.col("weight") > 0), provinces).select("source", "target", "weight")
 
 

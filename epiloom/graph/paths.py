@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.graph.links import at_end, between_provinces, with_outflow
+from epiloom.operators.trips import LINK
+from epiloom.operators.weeks import pack_weeks
 from epiloom.workspace import LoopState, materialize, materialize_all
 
 
@@ -53,9 +55,8 @@ def earliest_exposures(
     """
     severe = panel.where(F.col("incidence_14") >= min_incidence)
     outbreaks = severe.groupBy(F.col("province").alias("node")).agg(F.min("date").alias("outbreak_date"))
-    timetable = trips.where(F.col("flux") >= min_flux).groupBy("origin", "destination").agg(
-        F.collect_set("date").alias("dates")
-    )
+    weeks = pack_weeks(trips.where(F.col("flux") >= min_flux), LINK, date="max")
+    timetable = weeks.groupBy(*LINK).agg(F.flatten(F.collect_list("date")).alias("dates"))
     outbreaks, timetable = materialize_all(outbreaks, between_provinces(timetable, provinces))
 
     def next_trip(exposed_on: Column) -> Column:

@@ -4,36 +4,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.functions.columns import join_large
-from epiloom.operators.panel import PANEL_KEY
-from epiloom.operators.trips import TRIP_KEY, between_places, common_trips, join_same_day
-from epiloom.workspace import materialize
+from epiloom.operators.trips import TRIP_KEY, between_places, common_trips
+from epiloom.operators.weeks import each_day, on_day, pack_weeks, unpack_weeks
+from epiloom.workspace import materialize, materialize_all
 
 
-def network_risk(trips: DataFrame, panel: DataFrame, n_hops: int = 5) -> DataFrame:
+def network_risk(weekly_trips: DataFrame, panel: DataFrame, n_hops: int = 5) -> DataFrame:
     """Each province's incidence blended with that of places one trip and up to ``n_hops`` trips upstream.
 
     In a pass, a province takes half its own incidence and half the flux-weighted mean of its origins'
-    previous scores. A weightless link from every province to itself carries its own columns along, so
-    a pass is one join and one aggregation.
+    previous scores. A province has no score on a day without a report, and then passes nothing on.
     """
-    days = materialize(panel.select(*PANEL_KEY, "province", "incidence_14"))
-    links = join_same_day(between_places(trips).where(F.col("flux") > 0), "origin", days, province_id="province_id")
-    links = join_same_day(links, "destination", days, target="province_id").select(*PANEL_KEY, "target", "flux")
-    links = materialize(links).union(days.select(*PANEL_KEY, "province_id", F.lit(0.0)))
-
-    def own(name: str) -> Column:
-        return F.max(F.when(F.col("province_id") == F.col("target"), F.col(name)))
-
-    upstream = F.try_divide(F.sum(F.col("flux") * F.col("network_risk")), F.sum("flux"))
-    blended = (own("incidence_14") + F.coalesce(upstream, own("incidence_14"))) / 2
-    scores = days.withColumn("network_risk", F.col("incidence_14"))
-    for hop in range(n_hops):
-        scores = join_large(links, scores, PANEL_KEY).groupBy("target", "date").agg(
-            own("incidence_14").alias("incidence_14"),
-            (own("direct_risk") if hop else blended).alias("direct_risk"),
-            blended.alias("network_risk"),
-        ).withColumnRenamed("target", "province_id")
-    return scores
+    province_week = ["province", "week_end"]
+    own, links = materialize_all(
+        pack_weeks(panel, ["province_id", "province"], incidence_14="max"), between_places(weekly_trips)
+    )
+    flux, incidence, score = on_day("flux"), on_day("incidence_14"), on_day("network_risk")
+
+    def weighted_mean(day: int) -> Column:
+        return F.try_divide(F.sum(flux(day) * score(day)), F.sum(F.when(score(day).isNotNull(), flux(day))))
+
+    upstream = each_day(weighted_mean).alias("upstream")
+    blended = each_day(lambda day: (incidence(day) + F.coalesce(F.get("upstream", day), incidence(day))) / 2)
+
+    def one_pass(scores: DataFrame) -> DataFrame:
+        sent = join_large(links, scores.withColumnRenamed("province", "origin"), ["origin", "week_end"])
+        received = sent.groupBy(F.col("destination").alias("province"), "week_end").agg(upstream)
+        return join_large(own, received, province_week, "left").select(*own.columns, blended.alias("network_risk"))
+
+    scores = direct = materialize(one_pass(own.withColumn("network_risk", F.col("incidence_14"))))
+    for _ in range(n_hops - 1):
+        scores = one_pass(scores)
+    both = join_large(scores, direct.select(*province_week, F.col("network_risk").alias("direct_risk")), province_week)
+    return unpack_weeks(both, ["province_id"], "incidence_14", "direct_risk", "network_risk")
 
 
 def calibrate_to_margins(main_feed: DataFrame, survey_feed: DataFrame, n_passes: int = 10) -> DataFrame:

@@ -3,20 +3,22 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.functions.columns import with_computed
+from epiloom.functions.dates import period_of, week_end
+from epiloom.operators.trips import LINK
+from epiloom.operators.weeks import day_by_day, days_present, each_day, on_day, unpack_weeks, week_total
+from epiloom.workspace import materialize
 
 # The days of the month that are hidden from the model in order to test it.
 HIDDEN_DAYS = (10, 20, 30)
-_PAIR = ["origin", "destination"]
 # The weight, in days, of the belief that a link runs at its usual level.
 _PRIOR_DAYS = 0.2
 
 
-def impute_flux(trips: DataFrame, period: Column, min_rows: int = 30, reach_days: int = 3) -> DataFrame:
-    """A ``predicted`` flux for every day of ``period`` on which a link with ``min_rows`` visible rows has none.
+def impute_flux(weekly_trips: DataFrame, min_rows: int = 30, reach_days: int = 3) -> DataFrame:
+    """A ``predicted`` flux for every day of the feed on which a link with ``min_rows`` visible rows has none.
 
     The prediction is the link's mean for that weekday, times how the visible days within ``reach_days``
-    compare with their own weekday means. ``period`` is a struct of the ``first`` and ``last`` date.
+    compare with their own weekday means.
     """
     day = F.col("day")
 
@@ -30,41 +32,39 @@ def impute_flux(trips: DataFrame, period: Column, min_rows: int = 30, reach_days
     prior = _PRIOR_DAYS * F.col("baseline")
     observed = prior + sum(F.coalesce(seen(offset), F.lit(0.0)) for offset in around)
     expected = prior + sum(F.when(seen(offset).isNotNull(), usual(offset)).otherwise(0.0) for offset in around)
-    days = _link_calendars(trips, period, min_rows).select("*", F.posexplode("hidden").alias("day", "actual"))
-    return days.where(seen(0).isNull()).select(
-        F.date_add("first_date", day).alias("date"),
-        *_PAIR,
-        "actual",
-        "baseline",
-        (usual(0) * F.coalesce(F.try_divide(observed, expected), F.lit(1))).alias("predicted"),
+    predicted = usual(0) * F.coalesce(F.try_divide(observed, expected), F.lit(1))
+    return (
+        _link_calendars(materialize(weekly_trips), min_rows)
+        .select("*", F.posexplode("measured").alias("day", "actual"))
+        .withColumn("date", F.date_add("first_monday", day))
+        .where(seen(0).isNull() & F.col("date").between(F.col("period.first"), F.col("period.last")))
+        .select("date", *LINK, "actual", "baseline", predicted.alias("predicted"))
     )
 
 
-def _link_calendars(trips: DataFrame, period: Column, min_rows: int) -> DataFrame:
-    """Each regular link's means, and its ``visible`` and ``hidden`` flux as lists with one entry per day."""
-    is_hidden = F.dayofmonth("date").isin(*HIDDEN_DAYS)
-    entries = trips.withColumn("period", period).select(
-        *_PAIR,
-        F.datediff("date", "period.first").alias("day"),
-        F.when(~is_hidden, F.col("flux")).alias("visible"),
-        F.when(is_hidden, F.col("flux")).alias("hidden"),
-    )
-    on_weekday = [F.when(F.col("day") % 7 == weekday, F.col("visible")) for weekday in range(7)]
-    links = entries.repartition(*_PAIR).groupBy(*_PAIR).agg(
-        F.count("visible").alias("n_visible"),
-        F.avg("visible").alias("baseline"),
-        F.array(*(F.coalesce(F.avg(flux), F.avg("visible")) for flux in on_weekday)).alias("weekday_means"),
-        F.collect_list(F.struct("day", "visible", "hidden")).alias("entries"),
-    )
-    absent = F.array_except(F.sequence(F.lit(0), F.datediff("period.last", "period.first")), "entries.day")
-    nothing = F.array().cast("array<double>")
-    blanks = F.arrays_zip(absent.alias("day"), nothing.alias("visible"), nothing.alias("hidden"))
-    regular = links.where(F.col("n_visible") >= min_rows).withColumn("period", period)
-    return with_computed(regular, "calendar", F.sort_array(F.concat("entries", blanks))).select(
-        *_PAIR,
-        "baseline",
-        "weekday_means",
-        F.col("period.first").alias("first_date"),
-        "calendar.visible",
-        "calendar.hidden",
+def _link_calendars(weekly_trips: DataFrame, min_rows: int) -> DataFrame:
+    """Each regular link's means, and its ``measured`` and ``visible`` flux as lists with one entry per day."""
+
+    def visible(day: int) -> Column:
+        return F.when(~F.dayofmonth(F.date_add("week_end", day - 6)).isin(*HIDDEN_DAYS), F.get("flux", day))
+
+    n_visible = F.sum(days_present("visible"))
+    baseline = F.try_divide(F.sum(week_total(on_day("visible"))), n_visible)
+    links = weekly_trips.withColumn("visible", each_day(visible)).repartition(*LINK).groupBy(*LINK).agg(
+        n_visible.alias("n_visible"),
+        baseline.alias("baseline"),
+        day_by_day(lambda flux: F.coalesce(F.avg(flux), baseline), on_day("visible")).alias("weekday_means"),
+        F.map_from_entries(F.collect_list(F.struct("week_end", F.struct("flux", "visible")))).alias("weeks"),
     )
+    sundays = F.sequence(week_end("period.first"), week_end("period.last"), F.expr("INTERVAL 7 DAYS"))
+
+    def calendar(name: str) -> Column:
+        empty_week = F.array_repeat(F.lit(None), 7)
+        return F.flatten(F.transform(sundays, lambda day: F.coalesce(F.try_element_at("weeks", day)[name], empty_week)))
+
+    period = period_of(unpack_weeks(weekly_trips, [], "flux"))
+    return links.where(F.col("n_visible") >= min_rows).withColumn("period", period).withColumns({
+        "first_monday": F.date_sub(week_end("period.first"), 6),
+        "measured": calendar("flux"),
+        "visible": calendar("visible"),
+    })

@@ -38,7 +38,7 @@ FORECAST = Horizon(ahead_days=7, held_out_days=28)
 ALERT_ONSET = Horizon(ahead_days=14, held_out_days=42)
 
 
-def with_features(panel: DataFrame, trips: DataFrame, areas: DataFrame) -> DataFrame:
+def with_features(panel: DataFrame, weekly_trips: DataFrame, areas: DataFrame) -> DataFrame:
     """The panel with :data:`FEATURES`, all on a log scale and all known on the row's own date.
 
     ``level`` is the 7-day incidence without its highest and lowest day, which a backlog cannot move.
@@ -46,9 +46,9 @@ def with_features(panel: DataFrame, trips: DataFrame, areas: DataFrame) -> DataF
     days = by_date("province_id")
     week = days.rowsBetween(-6, 0)
     trimmed = F.sum("cases_new").over(week) - F.max("cases_new").over(week) - F.min("cases_new").over(week)
-    origins = imported_cases(trips, panel).select(F.col("destination").alias("province"), "date", "origin_incidence")
+    origins = imported_cases(weekly_trips, panel).withColumnRenamed("destination", "province")
     levels = (
-        join_large(panel, origins, ["province", "date"], "left")
+        join_large(panel, origins.select("province", "date", "origin_incidence"), ["province", "date"], "left")
         .join(areas.select("province_id", "population"), "province_id")
         .withColumns({
             "row_no": F.row_number().over(days),

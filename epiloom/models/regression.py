@@ -12,6 +12,7 @@ from epiloom.functions.columns import all_of
 from epiloom.functions.numbers import PER_100K, at_least_zero, rate_per_100k
 from epiloom.functions.series import by_date
 from epiloom.operators.risk import imported_cases
+from epiloom.operators.trips import weekly_trips
 from epiloom.workspace import materialize
 
 # A variable counts as determined by the others when less than this share of its variation is its own.
@@ -95,15 +96,16 @@ def fit_poisson(examples: DataFrame, terms: Sequence[str], max_steps: int = 50)
     return None
 
 
-def risk_factors(trips: DataFrame, panel: DataFrame, areas: DataFrame) -> DataFrame:
+def risk_factors(feed: DataFrame, panel: DataFrame, areas: DataFrame) -> DataFrame:
     """Rate ratios of own incidence, imported risk and size on a Sunday for the following week's cases."""
-    days, sunday = by_date("province_id"), F.dayofweek("date") == _SUNDAY
+    days = by_date("province_id")
     next_week = F.when(
         F.datediff(F.lead("date", 7).over(days), "date") == 7,
         at_least_zero(F.lead("cases_acc", 7).over(days) - F.col("cases_acc")),
     )
-    sundays = materialize(panel.withColumn("outcome", next_week).where(sunday))
-    imports = imported_cases(trips.where(sunday), sundays).withColumnRenamed("destination", "province")
+    sundays = materialize(panel.withColumn("outcome", next_week).where(F.dayofweek("date") == _SUNDAY))
+    trips = weekly_trips(feed.where(F.dayofweek("trip_date") == _SUNDAY))
+    imports = imported_cases(trips, sundays).withColumnRenamed("destination", "province")
     terms = {
         "intercept": F.lit(1.0),
         "own": F.log1p(at_least_zero("incidence_14")),

@@ -12,26 +12,32 @@ from pyspark.sql import functions as F
 from epiloom.errors import DataQualityError
 from epiloom.functions.columns import join_large
 from epiloom.functions.numbers import nan_as_null
-from epiloom.operators.trips import TRIP_KEY, between_places, inside_places, join_same_day, keyed_trips
+from epiloom.operators.trips import LINK, between_places, inside_places, join_same_week, keyed_trips
+from epiloom.operators.weeks import pack_weeks, unpack_weeks
 
-DESTINATION_COLUMNS = (
-    "date", "province", "province_id", "region", "region_id", "cases_new", "cases_acc", "cases_inc",
-    "incidence_14", "incidence_7", "flux_intra",
-)
+_NAMES = ("province", "province_id", "region", "region_id")
+_FIGURES = ("cases_new", "cases_acc", "cases_inc", "incidence_14", "incidence_7", "flux_intra")
+DESTINATION_COLUMNS = ("date", *_NAMES, *_FIGURES)
+ORIGIN_COLUMNS = ("flux", "origin_incidence_14", "origin_incidence_7")
 ORIGIN_MEASURES = ("flux", "incidence_14", "incidence_7")
 MAX_WIDE_ORIGINS = 300
 _DAY = ["province", "date"]
 
 
 def distinct_trips(feed: DataFrame) -> DataFrame:
-    """One row per trip key with its greatest flux, which may be null or negative, and its ``n_rows``."""
-    flux = F.max(nan_as_null("flux")).alias("flux")
-    return keyed_trips(feed).groupBy(*TRIP_KEY).agg(flux, F.count("*").alias("n_rows"))
+    """Per link and week, each day's ``n_rows`` in the feed and greatest ``flux``, which may be null or negative."""
+    rows = keyed_trips(feed).withColumns({"flux": nan_as_null("flux"), "n_rows": F.lit(1)})
+    return pack_weeks(rows, LINK, n_rows="sum", flux="max")
+
+
+def trip_days(trips: DataFrame) -> DataFrame:
+    """The :func:`distinct_trips` with one row per day."""
+    return unpack_weeks(trips, LINK, "n_rows", "flux")
 
 
 def repeated_trips(trips: DataFrame) -> DataFrame:
     """The keys of :func:`distinct_trips` that the feed holds more than once."""
-    return trips.where(F.col("n_rows") > 1)
+    return trip_days(trips).where(F.col("n_rows") > 1)
 
 
 def require_unique_trips(trips: DataFrame) -> None:
@@ -42,24 +48,23 @@ def require_unique_trips(trips: DataFrame) -> None:
 
 def inbound_trips(trips: DataFrame, panel: DataFrame) -> DataFrame:
     """Trips into a ``province`` from another one that reported that day, with the incidence there."""
-    known = join_same_day(
-        between_places(trips), "origin", panel, origin_incidence_14="incidence_14", origin_incidence_7="incidence_7"
-    )
-    return known.select(
-        "date", F.col("destination").alias("province"), "origin", "flux", "origin_incidence_14", "origin_incidence_7"
-    )
+    days = unpack_weeks(_inbound_weeks(trips, panel), ["province", "origin"], "n_rows", *ORIGIN_COLUMNS)
+    return days.where(F.col("origin_incidence_14").isNotNull()).select("date", "province", "origin", *ORIGIN_COLUMNS)
 
 
 def destination_days(trips: DataFrame, panel: DataFrame) -> DataFrame:
     """The panel rows of days with an internal trip, whose flux becomes ``flux_intra``."""
-    internal = inside_places(trips).select("date", F.col("origin").alias("province"), F.col("flux").alias("flux_intra"))
+    internal = trip_days(inside_places(trips)).withColumnsRenamed({"origin": "province", "flux": "flux_intra"})
     return join_large(panel, internal, _DAY).select(*DESTINATION_COLUMNS)
 
 
 def long_matrix(trips: DataFrame, panel: DataFrame) -> DataFrame:
     """One row per destination, day and origin. A pair without a trip has no row, never zeros."""
-    matrix = join_large(inbound_trips(trips, panel), destination_days(trips, panel), _DAY)
-    return matrix.select(*DESTINATION_COLUMNS, "origin", "flux", "origin_incidence_14", "origin_incidence_7")
+    destinations = pack_weeks(destination_days(trips, panel), _NAMES, **dict.fromkeys(_FIGURES, "max"))
+    weeks = join_large(_inbound_weeks(trips, panel), destinations, ["province", "week_end"])
+    days = unpack_weeks(weeks, [*_NAMES, "origin"], "n_rows", *_FIGURES, *ORIGIN_COLUMNS)
+    both_reported = F.col("incidence_14").isNotNull() & F.col("origin_incidence_14").isNotNull()
+    return days.where(both_reported).select(*DESTINATION_COLUMNS, "origin", *ORIGIN_COLUMNS)
 
 
 def nested_matrix(trips: DataFrame, panel: DataFrame) -> DataFrame:
@@ -98,8 +103,14 @@ def wide_matrix(mapped: DataFrame, max_origins: int = MAX_WIDE_ORIGINS) -> DataF
     return spread_origins(mapped, sorted(row.origin for row in names))
 
 
+def _inbound_weeks(trips: DataFrame, panel: DataFrame) -> DataFrame:
+    inbound = between_places(trips).withColumnRenamed("destination", "province")
+    incidences = {"origin_incidence_14": "incidence_14", "origin_incidence_7": "incidence_7"}
+    return join_same_week(inbound, "origin", panel, **incidences)
+
+
 def _origin_measures() -> list[Column]:
-    return [F.col("flux"), *(F.col(f"origin_{name}").alias(name) for name in ORIGIN_MEASURES[1:])]
+    return [F.col(column).alias(measure) for column, measure in zip(ORIGIN_COLUMNS, ORIGIN_MEASURES)]
 
 
 def _with_origins(trips: DataFrame, panel: DataFrame, origins: Column) -> DataFrame:

@@ -1,60 +1,62 @@
 """The risk that travel carries: clean trips combined with the incidence where they start.
 
-Joins match on a name and a date, which spreads a hub's trips over the calendar, and sums by
+Joins match on a name and a week, which spreads a hub's trips over the calendar, and sums by
 destination are reduced before they are shuffled.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiloom.functions.columns import join_large
-from epiloom.functions.dates import week_end
 from epiloom.functions.numbers import PER_100K, rate_per_100k
 from epiloom.functions.series import by_date
+from epiloom.operators.travel import daily_departures
 from epiloom.operators.trends import HIGHEST_ALERT
-from epiloom.operators.trips import TRIP_KEY, between_places, join_at, join_same_day
+from epiloom.operators.trips import LINK, TRIP_KEY, between_places, join_at, join_same_day, join_same_week
+from epiloom.operators.weeks import day_by_day, unpack_weeks, week_total
 
 
-def trip_loads(trips: DataFrame, panel: DataFrame) -> DataFrame:
-    """Trips out of a province that reported that day, with ``load``: flux times its 14-day incidence."""
-    known = join_same_day(between_places(trips), "origin", panel, incidence="incidence_14")
-    return known.select(*TRIP_KEY, "flux", (F.col("flux") * F.col("incidence")).alias("load"))
+def imported_cases(weekly_trips: DataFrame, panel: DataFrame) -> DataFrame:
+    """Per destination and day, the arrivals from provinces that reported and the cases they would hold."""
 
+    def known_flux(day: int) -> Column:
+        return F.when(F.get("incidence", day).isNotNull(), F.get("flux", day))
 
-def imported_cases(trips: DataFrame, panel: DataFrame) -> DataFrame:
-    """Per destination and day, the arrivals and how many recently diagnosed people they would hold."""
-    return trip_loads(trips, panel).groupBy("destination", "date").agg(
-        F.count("*").alias("n_origins"),
-        F.sum("flux").alias("inflow"),
-        (F.sum("load") / PER_100K).alias("imported_cases"),
-        F.try_divide(F.sum("load"), F.sum("flux")).alias("origin_incidence"),
+    sums = _with_origin_incidence(weekly_trips, panel).groupBy("destination", "week_end").agg(
+        day_by_day(F.sum, known_flux).alias("inflow"),
+        day_by_day(F.count, _load).alias("n_origins"),
+        day_by_day(F.sum, _load).alias("load"),
+    )
+    return unpack_weeks(sums, ["destination"], "inflow", "n_origins", "load").select(
+        "destination",
+        "date",
+        "n_origins",
+        "inflow",
+        (F.col("load") / PER_100K).alias("imported_cases"),
+        F.try_divide("load", "inflow").alias("origin_incidence"),
     )
 
 
-def import_risk(trips: DataFrame, panel: DataFrame, areas: DataFrame) -> DataFrame:
+def import_risk(weekly_trips: DataFrame, panel: DataFrame, areas: DataFrame) -> DataFrame:
     """:func:`imported_cases` beside the destination's own incidence and relative to its population."""
-    imports = imported_cases(trips, panel)
+    imports = imported_cases(weekly_trips, panel)
     with_own = join_same_day(imports, "destination", panel, "left", own_incidence="incidence_14")
     return join_at(with_own, "destination", areas, "left", population="population").select(
         *imports.columns, "own_incidence", rate_per_100k("imported_cases", "population").alias("risk_100k")
     )
 
 
-def top_origins(trips: DataFrame, panel: DataFrame, k: int = 3) -> DataFrame:
+def top_origins(weekly_trips: DataFrame, panel: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` origins that send each destination the greatest load in a week, with their share.
 
     The total is a separate aggregate, which lets Spark cut every task's rows to ``k`` per destination
     and week before the ranking shuffle.
     """
     group = ["destination", "week_end"]
-    loads = (
-        trip_loads(trips, panel)
-        .groupBy("destination", week_end(), "origin")
-        .agg(F.sum("load").alias("load"))
-        .where(F.col("load") > 0)
-    )
+    loads = _with_origin_incidence(weekly_trips, panel).select(*group, "origin", week_total(_load).alias("load"))
+    loads = loads.where(F.col("load") > 0)
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("load"), "origin"))
     leaders = loads.withColumn("risk_rank", rank).where(F.col("risk_rank") <= k)
     return leaders.join(loads.groupBy(*group).agg(F.sum("load").alias("total")), group).select(
@@ -66,7 +68,7 @@ def top_origins(trips: DataFrame, panel: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-def last_known_incidence(trips: DataFrame, panel: DataFrame, max_age_days: int = 14) -> DataFrame:
+def last_known_incidence(weekly_trips: DataFrame, panel: DataFrame, max_age_days: int = 14) -> DataFrame:
     """Every trip between places with its origin's newest report of at most ``max_age_days`` before.
 
     Each report is repeated for the days on which it is the newest, which turns the as-of lookup into
@@ -76,10 +78,11 @@ def last_known_incidence(trips: DataFrame, panel: DataFrame, max_age_days: int =
     until = F.least(superseded, F.date_add("date", max_age_days))
     reports = panel.withColumn("until", until).withColumnRenamed("date", "reported")
     current = reports.withColumn("date", F.explode(F.sequence("reported", "until")))
-    found = join_same_day(
-        between_places(trips), "origin", current, "left",
+    weeks = join_same_week(
+        between_places(weekly_trips), "origin", current, "left",
         incidence_date="reported", incidence_14="incidence_14", incidence_7="incidence_7",
     )
+    found = unpack_weeks(weeks, LINK, "flux", "incidence_date", "incidence_14", "incidence_7")
     age = F.datediff("date", "incidence_date").alias("age_days")
     return found.select(*TRIP_KEY, "flux", "incidence_date", age, "incidence_14", "incidence_7")
 
@@ -100,7 +103,7 @@ def lag_correlation(imports: DataFrame, panel: DataFrame, lags: Sequence[int] =
 
 
 def travel_around_alerts(
-    trips: DataFrame, panel: DataFrame, threshold: int = HIGHEST_ALERT, n_days: int = 14
+    weekly_trips: DataFrame, panel: DataFrame, threshold: int = HIGHEST_ALERT, n_days: int = 14
 ) -> DataFrame:
     """Mean daily outflow in the ``n_days`` before and after a province's incidence crosses ``threshold``."""
     incidence, offset = F.col("incidence_14"), F.col("offset")
@@ -112,7 +115,7 @@ def travel_around_alerts(
         .withColumn("offset", F.explode(F.sequence(F.lit(-n_days), F.lit(n_days))))
         .withColumn("date", F.date_add("alert_date", offset))
     )
-    outflow = between_places(trips).groupBy("origin", "date").agg(F.sum("flux").alias("outflow"))
+    outflow = daily_departures(between_places(weekly_trips), "outflow")
     before, after = F.when(offset < 0, F.col("outflow")), F.when(offset > 0, F.col("outflow"))
     return join_large(days, outflow, ["origin", "date"], "left").groupBy("province_id", "alert_date").agg(
         F.count(before).alias("days_before"),
@@ -121,3 +124,12 @@ def travel_around_alerts(
         F.avg(after).alias("mean_after"),
         F.try_divide(F.avg(after), F.avg(before)).alias("ratio"),
     )
+
+
+def _with_origin_incidence(weekly_trips: DataFrame, panel: DataFrame) -> DataFrame:
+    return join_same_week(between_places(weekly_trips), "origin", panel, incidence="incidence_14")
+
+
+def _load(day: int) -> Column:
+    """A trip's flux times the 14-day incidence at its origin."""
+    return F.get("flux", day) * F.get("incidence", day)

@@ -3,43 +3,52 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiloom.functions.dates import calendar_frame, week_end
+from epiloom.functions.dates import calendar_frame
 from epiloom.functions.globe import great_circle_km
 from epiloom.functions.numbers import sum_or_zero
-from epiloom.operators.trips import TRIP_KEY, between_places, join_at
+from epiloom.operators.trips import LINK, TRIP_KEY, between_places, join_at
+from epiloom.operators.weeks import day_by_day, days_present, on_day, unpack_weeks, week_total
 
 _UNIFORM_BITS = 53
 
 
-def daily_balance(trips: DataFrame) -> DataFrame:
+def daily_departures(weekly_trips: DataFrame, name: str) -> DataFrame:
+    """The summed flux of each ``origin`` and ``date`` with a trip, as the column ``name``."""
+    sums = weekly_trips.groupBy("origin", "week_end").agg(day_by_day(F.sum, on_day("flux")).alias(name))
+    return unpack_weeks(sums, ["origin"], name)
+
+
+def daily_balance(weekly_trips: DataFrame) -> DataFrame:
     """Each place's daily inflow, outflow and internal travel, from one pass over both ends of each trip."""
 
     def end(place: str, role: str) -> Column:
         return F.struct(F.col(place).alias("place"), F.lit(role).alias("role"))
 
-    def flux(role: str) -> Column:
-        return F.when(F.col("role") == role, F.col("flux"))
+    def total(name: str, role: str) -> Column:
+        return sum_or_zero(F.when(F.col("role") == role, F.col(name)))
 
     one_end, two_ends = F.array(end("origin", "stay")), F.array(end("origin", "out"), end("destination", "in"))
     ends = F.when(F.col("origin") == F.col("destination"), one_end).otherwise(two_ends)
-    balance = trips.select("date", "flux", F.inline(ends)).groupBy("place", "date").agg(
-        sum_or_zero(flux("in")).alias("inflow"),
-        sum_or_zero(flux("out")).alias("outflow"),
-        sum_or_zero(flux("stay")).alias("internal_flux"),
-        F.count(flux("in")).alias("n_origins"),
-        F.count(flux("out")).alias("n_destinations"),
+    roles = weekly_trips.select("week_end", "flux", F.inline(ends)).groupBy("place", "role", "week_end").agg(
+        day_by_day(F.sum, on_day("flux")).alias("people"), day_by_day(F.count, on_day("flux")).alias("n_trips")
     )
-    return balance.withColumns({
+    balance = unpack_weeks(roles.repartition("place"), ["place", "role"], "people", "n_trips").groupBy("place", "date")
+    return balance.agg(
+        total("people", "in").alias("inflow"),
+        total("people", "out").alias("outflow"),
+        total("people", "stay").alias("internal_flux"),
+        total("n_trips", "in").alias("n_origins"),
+        total("n_trips", "out").alias("n_destinations"),
+    ).withColumns({
         "net_inflow": F.col("inflow") - F.col("outflow"),
         "containment": F.try_divide("internal_flux", F.col("internal_flux") + F.col("outflow")),
     })
 
 
-def baseline_index(trips: DataFrame, baseline_days: int = 28) -> DataFrame:
+def baseline_index(weekly_trips: DataFrame, baseline_days: int = 28) -> DataFrame:
     """Each origin's daily travellers as a percentage of its median for that weekday in the first days."""
-    daily = trips.groupBy("origin", "date").agg(F.sum("flux").alias("travellers"))
-    # Asking for the travellers too gives the subquery the same shuffles as the main plan, to reuse.
-    first_day = daily.agg(F.min(F.struct("date", "travellers"))["date"]).scalar()
+    daily = daily_departures(weekly_trips, "travellers")
+    first_day = daily.agg(F.min("date")).scalar()
     early = F.when(F.datediff("date", first_day) < baseline_days, F.col("travellers"))
     baseline = F.median("early").over(Window.partitionBy("origin", F.dayofweek("date")))
     return (
@@ -49,16 +58,16 @@ def baseline_index(trips: DataFrame, baseline_days: int = 28) -> DataFrame:
     )
 
 
-def weekly_links(trips: DataFrame) -> DataFrame:
-    """Flux and days of travel per week and ordered pair of places: a seventh of the rows, to join names on."""
-    return between_places(trips).groupBy(week_end(), "origin", "destination").agg(
-        F.sum("flux").alias("flux"), F.count("*").alias("n_days")
+def weekly_links(weekly_trips: DataFrame) -> DataFrame:
+    """The total ``flux`` and the ``n_days`` with a trip, per week and ordered pair of different places."""
+    return between_places(weekly_trips).select(
+        "week_end", *LINK, week_total(on_day("flux")).alias("flux"), days_present("flux").alias("n_days")
     )
 
 
-def region_flows(trips: DataFrame, provinces: DataFrame) -> DataFrame:
+def region_flows(weekly_trips: DataFrame, provinces: DataFrame) -> DataFrame:
     """The weekly origin-destination matrix between regions, with shares and the week before."""
-    links = join_at(weekly_links(trips), "origin", provinces, origin_region_id="region_id")
+    links = join_at(weekly_links(weekly_trips), "origin", provinces, origin_region_id="region_id")
     links = join_at(links, "destination", provinces, destination_region_id="region_id")
     source, pair = ["week_end", "origin_region_id"], ["origin_region_id", "destination_region_id"]
     flows = links.groupBy("week_end", *pair).agg(F.sum("flux").alias("flux"), F.count("*").alias("n_links"))
@@ -70,9 +79,9 @@ def region_flows(trips: DataFrame, provinces: DataFrame) -> DataFrame:
     )
 
 
-def located_flows(trips: DataFrame, located: DataFrame) -> DataFrame:
+def located_flows(weekly_trips: DataFrame, located: DataFrame) -> DataFrame:
     """Weekly flows between provinces that have a location, with the distance between them."""
-    links = weekly_links(trips)
+    links = weekly_links(weekly_trips)
     for end in ("origin", "destination"):
         links = join_at(links, end, located, **{f"{end}_id": "province_id", f"{end}_lat": "lat", f"{end}_lon": "lon"})
     distance = great_circle_km("origin_lat", "origin_lon", "destination_lat", "destination_lon")

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from epiloom.functions.columns import all_of, first_label, join_large
 from epiloom.functions.numbers import is_finite
+from epiloom.operators.weeks import pack_weeks
 from epiloom.workspace import materialize
 
-TRIP_KEY = ["date", "origin", "destination"]
+LINK = ["origin", "destination"]
+TRIP_KEY = ["date", *LINK]
 
 
 def trip_rows(feed: DataFrame) -> DataFrame:
@@ -35,6 +37,11 @@ def clean_trips(feed: DataFrame) -> DataFrame:
     )
 
 
+def weekly_trips(feed: DataFrame) -> DataFrame:
+    """The clean trips with one row per link and ``week_end``, its ``flux`` packed by day."""
+    return pack_weeks(valid_trips(feed), LINK, flux="max")
+
+
 def rejected_trips(feed: DataFrame) -> DataFrame:
     """The rows that :func:`valid_trips` leaves out, with the ``reason``."""
     reason = first_label({
@@ -70,6 +77,12 @@ def join_same_day(trips: DataFrame, end: str, panel: DataFrame, how: str = "inne
     return join_large(trips, _as_end(panel, end, {"date": "date", **columns}), [end, "date"], how)
 
 
+def join_same_week(trips: DataFrame, end: str, panel: DataFrame, how: str = "inner", **columns: str) -> DataFrame:
+    """:func:`join_same_day` for weekly trips: the added columns are packed by day too."""
+    weeks = pack_weeks(_as_end(panel, end, {"date": "date", **columns}), [end], **dict.fromkeys(columns, "max"))
+    return join_large(trips, weeks, [end, "week_end"], how)
+
+
 def pair_sources(main_feed: DataFrame, survey_feed: DataFrame) -> DataFrame:
     """The clean ``main_flux`` and ``survey_flux`` of every trip in either feed, in one aggregation."""
     main = valid_trips(main_feed).withColumnRenamed("flux", "main_flux")

@@ -13,7 +13,7 @@ from epiloom.operators.census import CENSUS_YEAR, province_population
 from epiloom.operators.coverage import trip_support
 from epiloom.operators.matrix import distinct_trips
 from epiloom.operators.panel import province_panel
-from epiloom.operators.trips import clean_trips, keyed_trips
+from epiloom.operators.trips import clean_trips, keyed_trips, weekly_trips
 from epiloom.sources.sizing import broadcast_if_small, spread_if_small
 from epiloom.sources.tables import read_table
 from epiloom.workspace import materialize, new_folder
@@ -89,6 +89,11 @@ class Inputs:
         """The clean trips of the main mobility source."""
         return clean_trips(self.table("province_flux"))
 
+    @cached_property
+    def weekly_trips(self) -> DataFrame:
+        """The same trips with one row per link and week."""
+        return weekly_trips(self.table("province_flux"))
+
     @cached_property
     def distinct_trips(self) -> DataFrame:
         """The trips of the mobility matrix, in which null and negative flux pass through."""

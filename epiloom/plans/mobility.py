@@ -29,24 +29,24 @@ def merge_flux_sources(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def mobility_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each place's daily inflow, outflow and internal travel."""
-    return travel.daily_balance(Inputs.read(spark, data_dir).trips)
+    return travel.daily_balance(Inputs.read(spark, data_dir).weekly_trips)
 
 
 def mobility_baseline_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Express each place's daily travel as a percentage of its usual level for that weekday."""
-    return travel.baseline_index(Inputs.read(spark, data_dir).trips)
+    return travel.baseline_index(Inputs.read(spark, data_dir).weekly_trips)
 
 
 def region_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll trips up to a weekly origin-destination matrix between regions."""
     inputs = Inputs.read(spark, data_dir)
-    return travel.region_flows(inputs.trips, inputs.provinces)
+    return travel.region_flows(inputs.weekly_trips, inputs.provinces)
 
 
 def flow_map_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the weekly flows and the locations that a flow map shows, and return the flows."""
     inputs, folder = Inputs.read(spark, data_dir), f"{output_folder(spark, out_dir)}/flow_map"
-    flows = materialize(travel.located_flows(inputs.trips, inputs.located))
+    flows = materialize(travel.located_flows(inputs.weekly_trips, inputs.located))
     run_together(
         spark,
         lambda: write_csv(flows, f"{folder}/flows"),
@@ -69,28 +69,28 @@ def approx_active_links(spark: SparkSession, data_dir: str, out_dir: str | None
 def import_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each destination's daily risk of imported cases."""
     inputs = Inputs.read(spark, data_dir)
-    return risk.import_risk(inputs.trips, inputs.panel, inputs.areas)
+    return risk.import_risk(inputs.weekly_trips, inputs.panel, inputs.areas)
 
 
 def top_risk_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the three origins that send each destination the most risk each week."""
     inputs = Inputs.read(spark, data_dir)
-    return risk.top_origins(inputs.trips, inputs.panel)
+    return risk.top_origins(inputs.weekly_trips, inputs.panel)
 
 
 def trips_last_known_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every trip its origin's last known incidence, so that reporting gaps do not drop trips."""
     inputs = Inputs.read(spark, data_dir)
-    return risk.last_known_incidence(inputs.trips, inputs.panel)
+    return risk.last_known_incidence(inputs.weekly_trips, inputs.panel)
 
 
 def risk_case_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well imported risk anticipates a province's own cases up to three weeks later."""
     inputs = Inputs.read(spark, data_dir)
-    return risk.lag_correlation(risk.imported_cases(inputs.trips, inputs.panel), inputs.panel)
+    return risk.lag_correlation(risk.imported_cases(inputs.weekly_trips, inputs.panel), inputs.panel)
 
 
 def mobility_around_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare a province's outbound travel before and after it reaches the highest risk level."""
     inputs = Inputs.read(spark, data_dir)
-    return risk.travel_around_alerts(inputs.trips, inputs.panel)
+    return risk.travel_around_alerts(inputs.weekly_trips, inputs.panel)

@@ -2,10 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epiloom.functions.dates import period_of
 from epiloom.models import curves, imputation, nowcast, outlook, regression, scoring, similarity
 from epiloom.operators.travel import located_flows
-from epiloom.operators.trips import valid_trips
 from epiloom.plans.inputs import Inputs, output_folder
 from epiloom.sources.sinks import write_report, write_table
 
@@ -29,13 +27,13 @@ def predict_alert_onset(spark: SparkSession, data_dir: str, out_dir: str | None
 def risk_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how local incidence, imported risk and population size drive next week's cases."""
     inputs = Inputs.read(spark, data_dir)
-    return regression.risk_factors(inputs.trips, inputs.panel, inputs.areas)
+    return regression.risk_factors(inputs.table("province_flux"), inputs.panel, inputs.areas)
 
 
 def gravity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, week by week, how travel depends on the two populations and on distance."""
     inputs = Inputs.read(spark, data_dir)
-    return regression.gravity_fits(located_flows(inputs.trips, inputs.located), inputs.areas)
+    return regression.gravity_fits(located_flows(inputs.weekly_trips, inputs.located), inputs.areas)
 
 
 def similar_incidence_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +53,7 @@ def cluster_incidence_curves(spark: SparkSession, data_dir: str, out_dir: str |
 def impute_missing_flux(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill in the unmeasured days of regular travel links, and report the error on hidden days."""
     inputs, folder = Inputs.read(spark, data_dir), f"{output_folder(spark, out_dir)}/imputed_flux"
-    period = period_of(valid_trips(inputs.table("province_flux")))
-    imputed = write_table(imputation.impute_flux(inputs.trips, period), f"{folder}/trips")
+    imputed = write_table(imputation.impute_flux(inputs.weekly_trips), f"{folder}/trips")
     write_report(scoring.absolute_errors(imputed), f"{folder}/report")
     return imputed
 
@@ -69,4 +66,4 @@ def nowcast_recent_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _featured_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs.read(spark, data_dir)
-    return outlook.with_features(inputs.stored_panel, inputs.trips, inputs.areas)
+    return outlook.with_features(inputs.stored_panel, inputs.weekly_trips, inputs.areas)

@@ -44,7 +44,7 @@ def earliest_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_hop_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend each province's incidence with that of places up to five trips upstream."""
     inputs = Inputs.read(spark, data_dir)
-    return propagation.network_risk(inputs.trips, inputs.panel)
+    return propagation.network_risk(inputs.weekly_trips, inputs.panel)
 
 
 def calibrate_survey_flux(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,4 +56,4 @@ def calibrate_survey_flux(spark: SparkSession, data_dir: str) -> DataFrame:
 def _network(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The nodes and links, stored so that the trips are read once however many steps follow."""
     inputs = Inputs.read(spark, data_dir)
-    return materialize_all(province_nodes(inputs.provinces), travel_links(inputs.trips, inputs.provinces))
+    return materialize_all(province_nodes(inputs.provinces), travel_links(inputs.weekly_trips, inputs.provinces))

@@ -49,6 +49,6 @@ class StreamJob:
                 self.apply(batch, label)
 
 
-def on_dates_of(batch: DataFrame, date: str = "date") -> Column:
+def on_dates_of(batch: DataFrame, date: str) -> Column:
     """A filter for the dates that ``batch`` holds. As literals they reach the scan of a stored table."""
     return F.col(date).isin(batch.agg(F.collect_set(date)).first()[0])

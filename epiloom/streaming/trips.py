@@ -1,12 +1,13 @@
-"""Results that follow the stream of trips. A batch reads stored trips only on its own dates."""
+"""Results that follow the stream of trips. A batch reads stored trips only on its own days or weeks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiloom.functions.columns import all_of
+from epiloom.functions.columns import all_of, join_large
 from epiloom.functions.dates import week_end
 from epiloom.operators.cases import daily_pcr, dated_cases
-from epiloom.operators.trips import TRIP_KEY, between_places, clean_trips, valid_trips
+from epiloom.operators.trips import LINK, between_places, weekly_trips
+from epiloom.operators.weeks import day_by_day, days_present, on_day, pack_weeks, unpack_weeks, week_total
 from epiloom.sources.store import Store, Table
 from epiloom.sources.tables import SCHEMAS
 from epiloom.streaming.runner import StreamJob, on_dates_of
@@ -14,10 +15,13 @@ from epiloom.workspace import materialize, materialize_all
 
 DISTINCT_ROWS = Table("rows", SCHEMAS["province_flux"], sort_by=["trip_date"])
 UNDATED_ROWS = Table("rejected_rows", f"{SCHEMAS['province_flux']}, reason string")
-# A trip may be stored by several batches; its flux is the greatest of them.
-TRIP_LOG = Table("trips", "date date, origin string, destination string, flux double", sort_by=["date"])
-# A province's count for a day is the sum of its stored rows.
-CASE_LOG = Table("cases", "date date, origin string, population bigint, cases_new bigint", sort_by=["date"])
+# Several batches may store the same week. A day's flux is the greatest of theirs, and its cases their sum.
+TRIP_LOG = Table(
+    "trips", "week_end date, origin string, destination string, flux array<double>", sort_by=["week_end"]
+)
+CASE_LOG = Table(
+    "cases", "week_end date, origin string, population bigint, cases_new array<bigint>", sort_by=["week_end"]
+)
 WINDOWS = Table(
     "windows",
     "destination string, window_end date, inflow double, n_trips bigint, peak_flux double",
@@ -56,15 +60,15 @@ class SlidingInflow(StreamJob):
         self._n_weeks = n_weeks
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        stored = self.store.read(TRIP_LOG).where(on_dates_of(batch.withColumnRenamed("trip_date", "date")))
+        stored = self.store.read(TRIP_LOG).where(on_dates_of(batch.select(week_end("trip_date")), "week_end"))
         raised = materialize(raised_trips(batch, stored))
-        window_ends = F.array(*(F.date_add(week_end(), 7 * week) for week in range(self._n_weeks)))
+        window_ends = F.array(*(F.date_add("week_end", 7 * week) for week in range(self._n_weeks)))
         gains = self._add_up(raised.select(
             "destination",
             F.explode(window_ends).alias("window_end"),
-            (F.col("flux") - F.coalesce("stored_flux", F.lit(0))).alias("inflow"),
-            F.col("stored_flux").isNull().cast("long").alias("n_trips"),
-            F.col("flux").alias("peak_flux"),
+            (week_total(on_day("flux")) - week_total(on_day("stored_flux"))).alias("inflow"),
+            (days_present("flux") - days_present("stored_flux")).alias("n_trips"),
+            F.array_max("flux").alias("peak_flux"),
         ))
         windows = self._add_up(self.read().join(gains, WINDOWS.key, "left_semi").unionByName(gains))
         self.store.commit({TRIP_LOG: raised, WINDOWS: windows}, label)
@@ -80,18 +84,18 @@ class SlidingInflow(StreamJob):
 
 
 def raised_trips(feed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The trips between places to which ``feed`` gives a first or a greater flux, with the ``stored_flux``."""
-    known = stored.withColumnRenamed("flux", "stored_flux")
-    both = between_places(valid_trips(feed)).unionByName(known, allowMissingColumns=True)
-    trips = both.groupBy(*TRIP_KEY).agg(F.max("flux").alias("flux"), F.max("stored_flux").alias("stored_flux"))
-    return trips.where(F.col("flux") > F.coalesce("stored_flux", F.lit(-1)))
+    """The weekly trips between places in which ``feed`` adds or raises a day, with the ``stored_flux``."""
+    known = stored.withColumn("stored_flux", F.col("flux"))
+    both = between_places(weekly_trips(feed)).unionByName(known, allowMissingColumns=True)
+    greatest = [day_by_day(F.max, on_day(name)).alias(name) for name in ("flux", "stored_flux")]
+    return both.groupBy(*LINK, "week_end").agg(*greatest).where(~F.col("flux").eqNullSafe(F.col("stored_flux")))
 
 
 class ImportPressure(StreamJob):
     """How many newly diagnosed people each destination may receive daily, from two streams.
 
     Either side can change a result long after the other arrived, which a stream-stream join cannot
-    take back. So both sides are stored, and a batch computes its destinations and days again from them.
+    take back. So both sides are stored, and a batch computes its weeks again from them.
     """
 
     def __init__(self, path: str, codes: DataFrame, areas: DataFrame):
@@ -105,30 +109,43 @@ class ImportPressure(StreamJob):
         return trip_stream.unionByName(case_stream, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        reported = daily_pcr(dated_cases(batch), self._codes).join(self._areas, "province_id")
+        reported = pack_weeks(daily_pcr(dated_cases(batch), self._codes), ["province_id"], cases_new="sum")
         new_trips, new_cases = materialize_all(
-            TRIP_LOG.conform(between_places(clean_trips(batch))),
-            CASE_LOG.conform(reported.withColumnRenamed("province", "origin")),
+            TRIP_LOG.conform(between_places(weekly_trips(batch))),
+            CASE_LOG.conform(reported.join(self._areas, "province_id").withColumnRenamed("province", "origin")),
         )
-        touched_dates = on_dates_of(new_trips.select("date").union(new_cases.select("date")))
+        touched_weeks = on_dates_of(new_trips.select("week_end").union(new_cases.select("week_end")), "week_end")
 
         def with_stored(new: DataFrame, log: Table) -> DataFrame:
-            stored = self.store.read(log).where(touched_dates)
+            stored = self.store.read(log).where(touched_weeks)
             return new.withColumn("touched", F.lit(True)).union(stored.withColumn("touched", F.lit(False)))
 
-        trips = with_stored(new_trips, TRIP_LOG).groupBy(*TRIP_KEY).agg(
-            F.max("flux").alias("flux"), F.bool_or("touched").alias("trip_touched")
-        )
-        cases = with_stored(new_cases, CASE_LOG).groupBy("origin", "date").agg(
-            (F.sum("cases_new") / F.max("population")).alias("rate"), F.bool_or("touched").alias("cases_touched")
-        )
-        pressure = trips.join(cases, ["origin", "date"]).groupBy(*PRESSURE.key).agg(
-            F.count("*").alias("n_origins"),
-            F.sum("flux").alias("inflow"),
-            F.sum(F.col("flux") * F.col("rate")).alias("pressure"),
-            F.bool_or(F.col("trip_touched") | F.col("cases_touched")).alias("touched"),
-        )
-        self.store.commit({TRIP_LOG: new_trips, CASE_LOG: new_cases, PRESSURE: pressure.where("touched")}, label)
+        pressure = touched_pressure(with_stored(new_trips, TRIP_LOG), with_stored(new_cases, CASE_LOG))
+        self.store.commit({TRIP_LOG: new_trips, CASE_LOG: new_cases, PRESSURE: pressure}, label)
 
     def read(self) -> DataFrame:
         return self.store.read(PRESSURE)
+
+
+def touched_pressure(trip_log: DataFrame, case_log: DataFrame) -> DataFrame:
+    """The daily pressure of each destination's weeks to which a ``touched`` row of either log contributes."""
+    flux, cases_new = on_day("flux"), on_day("cases_new")
+
+    def known_flux(day: int) -> Column:
+        return F.when(cases_new(day).isNotNull(), flux(day))
+
+    trips = trip_log.groupBy(*LINK, "week_end").agg(
+        day_by_day(F.max, flux).alias("flux"), F.bool_or("touched").alias("trips_touched")
+    )
+    cases = case_log.groupBy("origin", "week_end").agg(
+        day_by_day(F.sum, cases_new).alias("cases_new"),
+        F.max("population").alias("population"),
+        F.bool_or("touched").alias("cases_touched"),
+    )
+    weeks = join_large(trips, cases, ["origin", "week_end"]).groupBy("destination", "week_end").agg(
+        day_by_day(F.sum, known_flux).alias("inflow"),
+        day_by_day(F.count, known_flux).alias("n_origins"),
+        day_by_day(F.sum, lambda day: flux(day) * cases_new(day) / F.col("population")).alias("pressure"),
+        F.bool_or(F.col("trips_touched") | F.col("cases_touched")).alias("touched"),
+    )
+    return unpack_weeks(weeks.where("touched"), ["destination"], "inflow", "n_origins", "pressure")

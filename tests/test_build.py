@@ -80,8 +80,14 @@ def test_build_restart_and_dashboard(spark, tmp_path):
     Path(base_dir, "processed/provinces-incidence/_SUCCESS").unlink()
     with pytest.raises(MissingInputError, match="incomplete"):
         build_dashboard(spark, base_dir)
-    assert cli.main(["build", base_dir]) == 0
+    assert cli.main(["build", base_dir, "--wide"]) == 0
     assert summarise_outputs(spark, base_dir).collect() == expected
+    wide = "".join(part.read_text() for part in sorted(Path(base_dir, "processed/mobility-matrix").glob("part-*")))
+    assert [line[10:] for line in csv.reader(wide.splitlines())] == [
+        ["flux intra", "Coruña, A", "Coruña, A", "Coruña, A"],
+        ["", "flux", "incidence 14", "incidence 7"],
+        ["50.0", "5.0", "0", "0"],
+    ]
 
     charts = {row.metric: row for row in build_dashboard(spark, base_dir).collect()}
     assert len(charts) == 11

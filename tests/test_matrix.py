@@ -10,7 +10,7 @@ from epiloom.errors import DataQualityError
 from epiloom.operators import coverage, matrix
 from epiloom.plans import matrix as matrix_jobs
 from epiloom.plans import steps
-from epiloom.sources.matrix_files import write_matrix_files
+from epiloom.sources.matrix_files import write_region_files
 from epiloom.sources.processed import PROVINCE_INCIDENCE
 
 DAY = date(2020, 10, 1)
@@ -66,7 +66,7 @@ def test_both_wide_forms_hold_the_whole_matrix(spark, data_dir, stated, max_orig
 
 def test_a_region_file_is_plain_csv_with_two_headers(trips, panel, tmp_path):
     (tmp_path / "region_id=99").mkdir()
-    write_matrix_files(matrix.inbound_trips(trips, panel), matrix.destination_days(trips, panel), str(tmp_path))
+    write_region_files(matrix.inbound_trips(trips, panel), matrix.destination_days(trips, panel), str(tmp_path))
     assert not (tmp_path / "region_id=99").exists()
     (file,) = tmp_path.glob("region_id=7/part-*")
     with file.open(newline="") as text:

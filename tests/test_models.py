@@ -7,9 +7,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from epiloom.functions.dates import period_of
 from epiloom.models import curves, imputation, nowcast, outlook, regression, similarity
 from epiloom.operators.revisions import revised_pcr
+from epiloom.operators.trips import weekly_trips
 from epiloom.plans import modelling
 from epiloom.plans.inputs import Inputs
 from epiloom.plans.sql import statement
@@ -82,7 +82,9 @@ def test_a_forecast_does_not_see_the_future(spark, data_dir, tmp_path):
         panel = inputs.stored_panel.withColumns(
             {name: F.col(name) * factor for name in ("cases_new", "incidence_7", "incidence_14")}
         )
-        featured = outlook.with_features(panel, inputs.trips.withColumn("flux", F.col("flux") + factor), inputs.areas)
+        surge = F.when(F.col("trip_date") > cutoff, scale).otherwise(0)
+        trips = weekly_trips(inputs.table("province_flux").withColumn("flux", F.col("flux") + surge))
+        featured = outlook.with_features(panel, trips, inputs.areas)
         rows = outlook.forecast_incidence(featured, str(tmp_path)).where(F.col("date") == cutoff)
         return dict(rows.select("province_id", "predicted").collect())
 
@@ -93,7 +95,7 @@ def test_a_forecast_does_not_see_the_future(spark, data_dir, tmp_path):
 def test_a_history_too_short_to_learn_from_still_gets_scores(spark, data_dir, tmp_path):
     inputs = Inputs.read(spark, data_dir)
     featured = outlook.with_features(
-        inputs.stored_panel.where("date < '2020-09-20'"), inputs.trips.limit(0), inputs.areas
+        inputs.stored_panel.where("date < '2020-09-20'"), inputs.weekly_trips.limit(0), inputs.areas
     )
     chances = [row.probability for row in outlook.predict_alert_onset(featured, str(tmp_path)).collect()]
     assert chances and chances == pytest.approx([0.5] * len(chances))
@@ -191,9 +193,9 @@ def test_imputation_beats_the_mean_without_seeing_hidden_days(spark, data_dir):
     assert rows.predicted.between(0, 1e12).all()
     assert (rows.predicted - rows.actual).abs().sum() <= 0.7 * (rows.baseline - rows.actual).abs().sum()
 
-    trips = Inputs.read(spark, data_dir).trips
-    garbled = trips.withColumn("flux", F.when(F.dayofmonth("date") % 10 == 0, 1e9).otherwise(F.col("flux")))
-    again = imputation.impute_flux(garbled, period_of(trips)).orderBy("date", "origin", "destination").toPandas()
+    feed = Inputs.read(spark, data_dir).table("province_flux")
+    garbled = feed.withColumn("flux", F.col("flux") * F.when(F.dayofmonth("trip_date") % 10 == 0, 1e6).otherwise(1))
+    again = imputation.impute_flux(weekly_trips(garbled)).orderBy("date", "origin", "destination").toPandas()
     assert np.allclose(again.predicted, rows.predicted)
 
 
