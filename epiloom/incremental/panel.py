@@ -59,8 +59,8 @@ class StoredPanel:
         Both arguments are complete feeds. Only rows that differ from the stored ones are written.
         """
         revisions = dated_cases(revisions)
-        touched = self._codes.join(revisions.select("code").distinct(), "code").select("province_id")
-        codes = materialize(self._codes.join(touched, "province_id", "left_semi"))
+        touched = revisions.select("code").distinct().join(self._codes, "code").select("province_id").distinct()
+        codes = materialize(touched.join(self._codes, "province_id"))
         daily = revised_pcr(dated_cases(cases.join(codes, "code", "left_semi")), revisions, codes)
         fresh = province_panel(daily, self._areas)
         self.store.commit({PANEL: replacing(self.read().join(codes, "province_id", "left_semi"), fresh, PANEL_KEY)})

@@ -4,7 +4,7 @@ Its main form is long, with one origin per row, because that grows with the trip
 square of the number of provinces. The nested and the wide form derive from it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +13,17 @@ from epiloom.errors import DataQualityError
 from epiloom.functions.columns import join_large
 from epiloom.functions.numbers import nan_as_null
 from epiloom.operators.trips import LINK, between_places, inside_places, join_same_week, keyed_trips
-from epiloom.operators.weeks import pack_weeks, unpack_weeks
+from epiloom.operators.weeks import each_day, pack_weeks, unpack_weeks
+from epiloom.workspace import materialize
 
 _NAMES = ("province", "province_id", "region", "region_id")
-_FIGURES = ("cases_new", "cases_acc", "cases_inc", "incidence_14", "incidence_7", "flux_intra")
-DESTINATION_COLUMNS = ("date", *_NAMES, *_FIGURES)
+_METRICS = ("cases_new", "cases_acc", "cases_inc", "incidence_14", "incidence_7")
+DESTINATION_COLUMNS = ("date", *_NAMES, *_METRICS, "flux_intra")
 ORIGIN_COLUMNS = ("flux", "origin_incidence_14", "origin_incidence_7")
 ORIGIN_MEASURES = ("flux", "incidence_14", "incidence_7")
 MAX_WIDE_ORIGINS = 300
 _DAY = ["province", "date"]
+_WEEK = ["province", "week_end"]
 
 
 def distinct_trips(feed: DataFrame) -> DataFrame:
@@ -30,6 +32,11 @@ def distinct_trips(feed: DataFrame) -> DataFrame:
     return pack_weeks(rows, LINK, n_rows="sum", flux="max")
 
 
+def weekly_panel(panel: DataFrame) -> DataFrame:
+    """The panel in the layout of :func:`distinct_trips`, which is how the functions below take both."""
+    return pack_weeks(panel, _NAMES, **dict.fromkeys(_METRICS, "max"))
+
+
 def trip_days(trips: DataFrame) -> DataFrame:
     """The :func:`distinct_trips` with one row per day."""
     return unpack_weeks(trips, LINK, "n_rows", "flux")
@@ -49,22 +56,21 @@ def require_unique_trips(trips: DataFrame) -> None:
 def inbound_trips(trips: DataFrame, panel: DataFrame) -> DataFrame:
     """Trips into a ``province`` from another one that reported that day, with the incidence there."""
     days = unpack_weeks(_inbound_weeks(trips, panel), ["province", "origin"], "n_rows", *ORIGIN_COLUMNS)
-    return days.where(F.col("origin_incidence_14").isNotNull()).select("date", "province", "origin", *ORIGIN_COLUMNS)
+    return days.dropna(subset="origin_incidence_14").select("date", "province", "origin", *ORIGIN_COLUMNS)
 
 
 def destination_days(trips: DataFrame, panel: DataFrame) -> DataFrame:
     """The panel rows of days with an internal trip, whose flux becomes ``flux_intra``."""
-    internal = trip_days(inside_places(trips)).withColumnsRenamed({"origin": "province", "flux": "flux_intra"})
-    return join_large(panel, internal, _DAY).select(*DESTINATION_COLUMNS)
+    days = unpack_weeks(_destination_weeks(trips, panel), _NAMES, "n_internal", *_METRICS, "flux_intra")
+    return days.dropna(subset="incidence_14").select(*DESTINATION_COLUMNS)
 
 
 def long_matrix(trips: DataFrame, panel: DataFrame) -> DataFrame:
     """One row per destination, day and origin. A pair without a trip has no row, never zeros."""
-    destinations = pack_weeks(destination_days(trips, panel), _NAMES, **dict.fromkeys(_FIGURES, "max"))
-    weeks = join_large(_inbound_weeks(trips, panel), destinations, ["province", "week_end"])
-    days = unpack_weeks(weeks, [*_NAMES, "origin"], "n_rows", *_FIGURES, *ORIGIN_COLUMNS)
-    both_reported = F.col("incidence_14").isNotNull() & F.col("origin_incidence_14").isNotNull()
-    return days.where(both_reported).select(*DESTINATION_COLUMNS, "origin", *ORIGIN_COLUMNS)
+    weeks = join_large(_inbound_weeks(trips, panel), _destination_weeks(trips, panel), _WEEK)
+    days = unpack_weeks(weeks, [*_NAMES, "origin"], "n_rows", "n_internal", *_METRICS, "flux_intra", *ORIGIN_COLUMNS)
+    complete = days.dropna(subset=["n_internal", "incidence_14", "origin_incidence_14"])
+    return complete.select(*DESTINATION_COLUMNS, "origin", *ORIGIN_COLUMNS)
 
 
 def nested_matrix(trips: DataFrame, panel: DataFrame) -> DataFrame:
@@ -72,14 +78,13 @@ def nested_matrix(trips: DataFrame, panel: DataFrame) -> DataFrame:
 
     A list has at most one entry per province, however often the feed repeats a trip.
     """
-    origins = F.sort_array(F.collect_list(F.struct("origin", *_origin_measures())))
-    return _with_origins(trips, panel, origins)
+    return _with_origins(trips, panel, lambda measures: F.struct("origin", *measures))
 
 
 def mapped_matrix(trips: DataFrame, panel: DataFrame) -> DataFrame:
     """One row per destination and day, with ``origins`` mapping each name, in order, to its measures."""
-    entries = F.sort_array(F.collect_list(F.struct("origin", F.struct(*_origin_measures()))))
-    return _with_origins(trips, panel, F.map_from_entries(entries))
+    listed = _with_origins(trips, panel, lambda measures: F.struct("origin", F.struct(*measures)))
+    return listed.withColumn("origins", F.map_from_entries("origins"))
 
 
 def spread_origins(mapped: DataFrame, origins: Sequence[str]) -> DataFrame:
@@ -91,12 +96,13 @@ def spread_origins(mapped: DataFrame, origins: Sequence[str]) -> DataFrame:
     return flat.toDF(*DESTINATION_COLUMNS, *(f"{name}: {measure}" for name in origins for measure in ORIGIN_MEASURES))
 
 
-def wide_matrix(mapped: DataFrame, max_origins: int = MAX_WIDE_ORIGINS) -> DataFrame:
+def wide_matrix(trips: DataFrame, panel: DataFrame, max_origins: int = MAX_WIDE_ORIGINS) -> DataFrame:
     """Three columns for every origin, in name order, while that is a workable schema.
 
     With more than ``max_origins`` origins the cells stay in the ``origins`` map, which holds the same
     values without the empty ones. No origin is left out either way.
     """
+    mapped = materialize(mapped_matrix(trips, panel))
     names = mapped.select(F.explode(F.map_keys("origins")).alias("origin")).distinct().take(max_origins + 1)
     if len(names) > max_origins:
         return mapped
@@ -109,11 +115,21 @@ def _inbound_weeks(trips: DataFrame, panel: DataFrame) -> DataFrame:
     return join_same_week(inbound, "origin", panel, **incidences)
 
 
-def _origin_measures() -> list[Column]:
-    return [F.col(column).alias(measure) for column, measure in zip(ORIGIN_COLUMNS, ORIGIN_MEASURES)]
+def _destination_weeks(trips: DataFrame, panel: DataFrame) -> DataFrame:
+    names = {"destination": "province", "n_rows": "n_internal", "flux": "flux_intra"}
+    return join_large(panel, inside_places(trips).drop("origin").withColumnsRenamed(names), _WEEK)
+
+
+def _with_origins(trips: DataFrame, panel: DataFrame, entry: Callable[[list[Column]], Column]) -> DataFrame:
+    """The destinations' days with a sorted list of one ``entry``, made from its measures, per origin."""
 
+    def origins(day: int) -> Column:
+        measures = [F.get(column, day).alias(measure) for column, measure in zip(ORIGIN_COLUMNS, ORIGIN_MEASURES)]
+        present = F.get("n_rows", day).isNotNull() & F.get("origin_incidence_14", day).isNotNull()
+        return F.sort_array(F.collect_list(F.when(present, entry(measures))))
 
-def _with_origins(trips: DataFrame, panel: DataFrame, origins: Column) -> DataFrame:
     # Lists do not shrink before a shuffle, so they are only gathered after it.
-    inbound = inbound_trips(trips, panel).repartition(*_DAY).groupBy(*_DAY).agg(origins.alias("origins"))
-    return join_large(inbound, destination_days(trips, panel), _DAY).select(*DESTINATION_COLUMNS, "origins")
+    inbound = _inbound_weeks(trips, panel).repartition(*_WEEK).groupBy(*_WEEK).agg(each_day(origins).alias("origins"))
+    weeks = join_large(inbound, _destination_weeks(trips, panel), _WEEK)
+    days = unpack_weeks(weeks, _NAMES, "n_internal", *_METRICS, "flux_intra", "origins")
+    return days.dropna(subset="incidence_14").where(F.size("origins") > 0).select(*DESTINATION_COLUMNS, "origins")

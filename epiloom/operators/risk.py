@@ -14,37 +14,22 @@ from epiloom.functions.numbers import PER_100K, rate_per_100k
 from epiloom.functions.series import by_date
 from epiloom.operators.travel import daily_departures
 from epiloom.operators.trends import HIGHEST_ALERT
-from epiloom.operators.trips import LINK, TRIP_KEY, between_places, join_at, join_same_day, join_same_week
-from epiloom.operators.weeks import day_by_day, unpack_weeks, week_total
+from epiloom.operators.trips import LINK, TRIP_KEY, between_places, join_at, join_same_week
+from epiloom.operators.weeks import day_by_day, pack_weeks, unpack_weeks, week_total
 
 
 def imported_cases(weekly_trips: DataFrame, panel: DataFrame) -> DataFrame:
     """Per destination and day, the arrivals from provinces that reported and the cases they would hold."""
-
-    def known_flux(day: int) -> Column:
-        return F.when(F.get("incidence", day).isNotNull(), F.get("flux", day))
-
-    sums = _with_origin_incidence(weekly_trips, panel).groupBy("destination", "week_end").agg(
-        day_by_day(F.sum, known_flux).alias("inflow"),
-        day_by_day(F.count, _load).alias("n_origins"),
-        day_by_day(F.sum, _load).alias("load"),
-    )
-    return unpack_weeks(sums, ["destination"], "inflow", "n_origins", "load").select(
-        "destination",
-        "date",
-        "n_origins",
-        "inflow",
-        (F.col("load") / PER_100K).alias("imported_cases"),
-        F.try_divide("load", "inflow").alias("origin_incidence"),
-    )
+    return _daily_imports(_weekly_imports(weekly_trips, panel))
 
 
 def import_risk(weekly_trips: DataFrame, panel: DataFrame, areas: DataFrame) -> DataFrame:
     """:func:`imported_cases` beside the destination's own incidence and relative to its population."""
-    imports = imported_cases(weekly_trips, panel)
-    with_own = join_same_day(imports, "destination", panel, "left", own_incidence="incidence_14")
-    return join_at(with_own, "destination", areas, "left", population="population").select(
-        *imports.columns, "own_incidence", rate_per_100k("imported_cases", "population").alias("risk_100k")
+    imports = _weekly_imports(weekly_trips, panel)
+    imports = join_same_week(imports, "destination", _weekly_incidence(panel), "left", own_incidence="incidence_14")
+    daily = _daily_imports(imports, "own_incidence")
+    return join_at(daily, "destination", areas, "left", population="population").select(
+        *daily.columns, rate_per_100k("imported_cases", "population").alias("risk_100k")
     )
 
 
@@ -74,27 +59,26 @@ def last_known_incidence(weekly_trips: DataFrame, panel: DataFrame, max_age_days
     Each report is repeated for the days on which it is the newest, which turns the as-of lookup into
     an equi-join and spares sorting a hub's trips in one task.
     """
-    superseded = F.date_sub(F.lead("date").over(by_date("province_id")), 1)
-    until = F.least(superseded, F.date_add("date", max_age_days))
-    reports = panel.withColumn("until", until).withColumnRenamed("date", "reported")
-    current = reports.withColumn("date", F.explode(F.sequence("reported", "until")))
-    weeks = join_same_week(
-        between_places(weekly_trips), "origin", current, "left",
-        incidence_date="reported", incidence_14="incidence_14", incidence_7="incidence_7",
+    until_next = F.datediff(F.lead("date").over(by_date("province_id")), "date") - 1
+    current = (
+        panel.withColumn("last_age", F.least(until_next, F.lit(max_age_days)))
+        .withColumn("age_days", F.explode(F.sequence(F.lit(0), "last_age")))
+        .withColumn("date", F.date_add("date", "age_days"))
+    )
+    known = ["age_days", "incidence_14", "incidence_7"]
+    reports = pack_weeks(current, ["province"], **dict.fromkeys(known, "max")).withColumnRenamed("province", "origin")
+    weeks = join_large(between_places(weekly_trips), reports, ["origin", "week_end"], "left")
+    return unpack_weeks(weeks, LINK, "flux", *known).select(
+        *TRIP_KEY, "flux", F.date_sub("date", "age_days").alias("incidence_date"), *known
     )
-    found = unpack_weeks(weeks, LINK, "flux", "incidence_date", "incidence_14", "incidence_7")
-    age = F.datediff("date", "incidence_date").alias("age_days")
-    return found.select(*TRIP_KEY, "flux", "incidence_date", age, "incidence_14", "incidence_7")
 
 
 def lag_correlation(imports: DataFrame, panel: DataFrame, lags: Sequence[int] = (0, 7, 14, 21)) -> DataFrame:
     """Per province and lag, Pearson's coefficient between imported cases and its cases that much later."""
     lagged = panel.withColumn("lag_days", F.explode(F.lit(list(lags))))
     shifted = lagged.withColumn("date", F.date_sub("date", "lag_days"))
-    pairs = join_same_day(
-        imports, "destination", shifted, province_id="province_id", lag_days="lag_days", cases="cases_new"
-    )
-    x, y = F.col("imported_cases"), F.col("cases")
+    pairs = join_large(imports.withColumnRenamed("destination", "province"), shifted, ["province", "date"])
+    x, y = F.col("imported_cases"), F.col("cases_new")
     defined = (F.count("*") >= 3) & (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     return pairs.groupBy("province_id", "lag_days").agg(
@@ -126,8 +110,35 @@ def travel_around_alerts(
     )
 
 
+def _weekly_incidence(panel: DataFrame) -> DataFrame:
+    return pack_weeks(panel, ["province"], incidence_14="max")
+
+
 def _with_origin_incidence(weekly_trips: DataFrame, panel: DataFrame) -> DataFrame:
-    return join_same_week(between_places(weekly_trips), "origin", panel, incidence="incidence_14")
+    return join_same_week(between_places(weekly_trips), "origin", _weekly_incidence(panel), incidence="incidence_14")
+
+
+def _weekly_imports(weekly_trips: DataFrame, panel: DataFrame) -> DataFrame:
+    def known_flux(day: int) -> Column:
+        return F.when(F.get("incidence", day).isNotNull(), F.get("flux", day))
+
+    return _with_origin_incidence(weekly_trips, panel).groupBy("destination", "week_end").agg(
+        day_by_day(F.sum, known_flux).alias("inflow"),
+        day_by_day(F.count, _load).alias("n_origins"),
+        day_by_day(F.sum, _load).alias("load"),
+    )
+
+
+def _daily_imports(weekly_imports: DataFrame, *more: str) -> DataFrame:
+    return unpack_weeks(weekly_imports, ["destination"], "inflow", "n_origins", "load", *more).select(
+        "destination",
+        "date",
+        "n_origins",
+        "inflow",
+        (F.col("load") / PER_100K).alias("imported_cases"),
+        F.try_divide("load", "inflow").alias("origin_incidence"),
+        *more,
+    )
 
 
 def _load(day: int) -> Column:

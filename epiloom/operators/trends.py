@@ -30,7 +30,8 @@ def roll_up(panel: DataFrame, areas: DataFrame) -> DataFrame:
         return totals.withColumn("area_id", F.coalesce("region_id", F.lit(0))).drop("region_id")
 
     daily = by_level(panel, ["date"], F.count("*").alias("n_reporting"), F.sum("cases_new").alias("cases_new"))
-    inhabitants = by_level(areas.join(panel, "province_id", "left_semi"), [], F.sum("population").alias("population"))
+    reporting = panel.select("province_id").distinct().join(areas, "province_id")
+    inhabitants = by_level(reporting, [], F.sum("population").alias("population"))
     area = ["level", "area_id"]
     return (
         daily.withColumn("cases_14", F.sum("cases_new").over(calendar_frame(area, -13, 0)))

@@ -72,15 +72,9 @@ def join_at(trips: DataFrame, end: str, provinces: DataFrame, how: str = "inner"
     return trips.join(_as_end(provinces, end, columns), end, how)
 
 
-def join_same_day(trips: DataFrame, end: str, panel: DataFrame, how: str = "inner", **columns: str) -> DataFrame:
-    """Like :func:`join_at`, in a table by province and ``date`` whose date must be the trip's."""
-    return join_large(trips, _as_end(panel, end, {"date": "date", **columns}), [end, "date"], how)
-
-
-def join_same_week(trips: DataFrame, end: str, panel: DataFrame, how: str = "inner", **columns: str) -> DataFrame:
-    """:func:`join_same_day` for weekly trips: the added columns are packed by day too."""
-    weeks = pack_weeks(_as_end(panel, end, {"date": "date", **columns}), [end], **dict.fromkeys(columns, "max"))
-    return join_large(trips, weeks, [end, "week_end"], how)
+def join_same_week(trips: DataFrame, end: str, weeks: DataFrame, how: str = "inner", **columns: str) -> DataFrame:
+    """Like :func:`join_at` for weekly trips, in a table by province and ``week_end``."""
+    return join_large(trips, _as_end(weeks, end, {"week_end": "week_end", **columns}), [end, "week_end"], how)
 
 
 def pair_sources(main_feed: DataFrame, survey_feed: DataFrame) -> DataFrame:

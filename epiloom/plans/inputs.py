@@ -11,7 +11,7 @@ from epiloom.operators.areas import code_lookup, located_provinces, populated_ar
 from epiloom.operators.cases import daily_pcr, dated_cases
 from epiloom.operators.census import CENSUS_YEAR, province_population
 from epiloom.operators.coverage import trip_support
-from epiloom.operators.matrix import distinct_trips
+from epiloom.operators.matrix import distinct_trips, weekly_panel
 from epiloom.operators.panel import province_panel
 from epiloom.operators.trips import clean_trips, keyed_trips, weekly_trips
 from epiloom.sources.sizing import broadcast_if_small, spread_if_small
@@ -95,9 +95,9 @@ class Inputs:
         return weekly_trips(self.table("province_flux"))
 
     @cached_property
-    def distinct_trips(self) -> DataFrame:
-        """The trips of the mobility matrix, in which null and negative flux pass through."""
-        return distinct_trips(self.table("province_flux"))
+    def matrix_inputs(self) -> tuple[DataFrame, DataFrame]:
+        """The trips and the panel as the mobility matrix takes them. It reads the panel twice, so that is stored."""
+        return distinct_trips(self.table("province_flux")), materialize(weekly_panel(self.panel))
 
     @cached_property
     def trip_support(self) -> DataFrame:

@@ -138,20 +138,17 @@ def trips_inside_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inbound_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips between places whose origin reported that day, with its incidence."""
-    inputs = Inputs.read(spark, data_dir)
-    return matrix.inbound_trips(inputs.distinct_trips, inputs.panel)
+    return matrix.inbound_trips(*Inputs.read(spark, data_dir).matrix_inputs)
 
 
 def destination_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel rows that have an internal trip, with its flux."""
-    inputs = Inputs.read(spark, data_dir)
-    return matrix.destination_days(inputs.distinct_trips, inputs.panel)
+    return matrix.destination_days(*Inputs.read(spark, data_dir).matrix_inputs)
 
 
 def matrix_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inbound trips attached to their destination's day."""
-    inputs = Inputs.read(spark, data_dir)
-    return matrix.long_matrix(inputs.distinct_trips, inputs.panel)
+    return matrix.long_matrix(*Inputs.read(spark, data_dir).matrix_inputs)
 
 
 def sorted_matrix_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,8 +158,7 @@ def sorted_matrix_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def origin_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix with each destination's day on one row, its measures keyed by origin."""
-    inputs = Inputs.read(spark, data_dir)
-    return matrix.mapped_matrix(inputs.distinct_trips, inputs.panel)
+    return matrix.mapped_matrix(*Inputs.read(spark, data_dir).matrix_inputs)
 
 
 def matrix_file_columns(spark: SparkSession, data_dir: str) -> DataFrame:

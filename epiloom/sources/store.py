@@ -91,13 +91,20 @@ class Store:
             changes = changes.withColumn("age", age).where(F.col("age") == 1)
         return _apply(table, self._scan(table, batches[:1]), changes)
 
-    def commit(self, changes: Mapping[Table, DataFrame], label: str | None = None) -> None:
-        """Write ``changes``, which may be computed from this store's tables, as the next batch."""
+    def stage(self, changes: Mapping[Table, DataFrame]) -> list[DataFrame]:
+        """Write appended rows of the next batch and return them as written, to compute the rest from."""
         number = len(self._batches)
-        snapshots = [table.name for table in changes if self._snapshot_is_due(table)]
-        writes = [partial(self._write, table, rows, number, table.name in snapshots) for table, rows in changes.items()]
-        run_together(self.spark, *writes)
-        batch = _Batch(number, [table.name for table in changes], snapshots, label or "unlabelled")
+        run_together(self.spark, *(partial(self._write, table, rows, number) for table, rows in changes.items()))
+        return [table.conform(self._scan(table, [number])) for table in changes]
+
+    def commit(
+        self, changes: Mapping[Table, DataFrame], label: str | None = None, staged: Sequence[Table] = ()
+    ) -> None:
+        """Write ``changes``, which may be computed from this store's tables, and publish them with the ``staged``."""
+        number, tables = len(self._batches), [*staged, *changes]
+        run_together(self.spark, *(partial(self._write, table, rows, number) for table, rows in changes.items()))
+        snapshots = [table.name for table in tables if self._snapshot_is_due(table)]
+        batch = _Batch(number, [table.name for table in tables], snapshots, label or "unlabelled")
         filesystem.create_marker(self.spark, f"{self.path}/_commits/{batch.marker()}")
         self._batches.append(batch)
 
@@ -110,15 +117,15 @@ class Store:
     def _snapshot_is_due(self, table: Table) -> bool:
         return bool(table.key) and not 0 < len(self._live_batches(table)) < table.snapshot_every
 
-    def _write(self, table: Table, rows: DataFrame, number: int, in_full: bool) -> None:
+    def _write(self, table: Table, rows: DataFrame, number: int) -> None:
         if table.key:
             rows = table.conform(rows, F.col(DELETED) if DELETED in rows.columns else F.lit(False).alias(DELETED))
         else:
             rows = table.conform(rows)
-        if in_full:
+        if self._snapshot_is_due(table):
             rows = _apply(table, self.read(table), rows)
         if table.distinct:
-            rows = rows.distinct().subtract(self.read(table))
+            rows = rows.subtract(self.read(table))
         if table.partition_by:
             rows = rows.hint("rebalance", *table.partition_by)
         if table.sort_by:

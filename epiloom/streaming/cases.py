@@ -106,7 +106,7 @@ class FeedMonitor(StreamJob):
             F.count("*").alias("n_reports"), F.max("date").alias("last_date")
         )
         status = self._status(self.read().unionByName(arrived.join(self._codes, "code"), allowMissingColumns=True))
-        self.store.commit({FEED_STATUS: materialize(status)}, label)
+        self.store.commit({FEED_STATUS: status}, label)
 
     def read(self) -> DataFrame:
         stored = self.store.read(FEED_STATUS)

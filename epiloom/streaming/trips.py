@@ -11,14 +11,12 @@ from epiloom.operators.weeks import day_by_day, days_present, on_day, pack_weeks
 from epiloom.sources.store import Store, Table
 from epiloom.sources.tables import SCHEMAS
 from epiloom.streaming.runner import StreamJob, on_dates_of
-from epiloom.workspace import materialize, materialize_all
 
 DISTINCT_ROWS = Table("rows", SCHEMAS["province_flux"], sort_by=["trip_date"])
 UNDATED_ROWS = Table("rejected_rows", f"{SCHEMAS['province_flux']}, reason string")
 # Several batches may store the same week. A day's flux is the greatest of theirs, and its cases their sum.
-TRIP_LOG = Table(
-    "trips", "week_end date, origin string, destination string, flux array<double>", sort_by=["week_end"]
-)
+TRIP_LOG = Table("trips", "week_end date, origin string, destination string, flux array<double>", sort_by=["week_end"])
+RAISED_TRIPS = Table("raised_trips", f"{TRIP_LOG.schema}, inflow double, n_trips bigint", sort_by=["week_end"])
 CASE_LOG = Table(
     "cases", "week_end date, origin string, population bigint, cases_new array<bigint>", sort_by=["week_end"]
 )
@@ -60,35 +58,33 @@ class SlidingInflow(StreamJob):
         self._n_weeks = n_weeks
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        stored = self.store.read(TRIP_LOG).where(on_dates_of(batch.select(week_end("trip_date")), "week_end"))
-        raised = materialize(raised_trips(batch, stored))
+        stored = self.store.read(RAISED_TRIPS).where(on_dates_of(batch.select(week_end("trip_date")), "week_end"))
+        (raised,) = self.store.stage({RAISED_TRIPS: raised_trips(batch, stored)})
         window_ends = F.array(*(F.date_add("week_end", 7 * week) for week in range(self._n_weeks)))
-        gains = self._add_up(raised.select(
-            "destination",
-            F.explode(window_ends).alias("window_end"),
-            (week_total(on_day("flux")) - week_total(on_day("stored_flux"))).alias("inflow"),
-            (days_present("flux") - days_present("stored_flux")).alias("n_trips"),
-            F.array_max("flux").alias("peak_flux"),
-        ))
-        windows = self._add_up(self.read().join(gains, WINDOWS.key, "left_semi").unionByName(gains))
-        self.store.commit({TRIP_LOG: raised, WINDOWS: windows}, label)
+        gains = raised.withColumn("window_end", F.explode(window_ends)).withColumn("peak_flux", F.array_max("flux"))
+        before = self.read().where(on_dates_of(gains, "window_end"))
+        windows = before.unionByName(gains, allowMissingColumns=True).groupBy(*WINDOWS.key).agg(
+            F.sum("inflow").alias("inflow"),
+            F.sum("n_trips").alias("n_trips"),
+            F.max("peak_flux").alias("peak_flux"),
+            F.count("week_end").alias("n_gains"),
+        )
+        self.store.commit({WINDOWS: windows.where(F.col("n_gains") > 0)}, label, staged=[RAISED_TRIPS])
 
     def read(self) -> DataFrame:
         return self.store.read(WINDOWS)
 
-    @staticmethod
-    def _add_up(parts: DataFrame) -> DataFrame:
-        return parts.groupBy(*WINDOWS.key).agg(
-            F.sum("inflow").alias("inflow"), F.sum("n_trips").alias("n_trips"), F.max("peak_flux").alias("peak_flux")
-        )
-
 
 def raised_trips(feed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The weekly trips between places in which ``feed`` adds or raises a day, with the ``stored_flux``."""
-    known = stored.withColumn("stored_flux", F.col("flux"))
+    """The weekly trips in which ``feed`` adds or raises a day, with the ``inflow`` and ``n_trips`` gained."""
+    known = stored.select(*LINK, "week_end", "flux", F.col("flux").alias("stored_flux"))
     both = between_places(weekly_trips(feed)).unionByName(known, allowMissingColumns=True)
     greatest = [day_by_day(F.max, on_day(name)).alias(name) for name in ("flux", "stored_flux")]
-    return both.groupBy(*LINK, "week_end").agg(*greatest).where(~F.col("flux").eqNullSafe(F.col("stored_flux")))
+    weeks = both.groupBy(*LINK, "week_end").agg(*greatest)
+    return weeks.where(~F.col("flux").eqNullSafe(F.col("stored_flux"))).withColumns({
+        "inflow": week_total(on_day("flux")) - week_total(on_day("stored_flux")),
+        "n_trips": days_present("flux") - days_present("stored_flux"),
+    })
 
 
 class ImportPressure(StreamJob):
@@ -110,10 +106,10 @@ class ImportPressure(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         reported = pack_weeks(daily_pcr(dated_cases(batch), self._codes), ["province_id"], cases_new="sum")
-        new_trips, new_cases = materialize_all(
-            TRIP_LOG.conform(between_places(weekly_trips(batch))),
-            CASE_LOG.conform(reported.join(self._areas, "province_id").withColumnRenamed("province", "origin")),
-        )
+        new_trips, new_cases = self.store.stage({
+            TRIP_LOG: between_places(weekly_trips(batch)),
+            CASE_LOG: reported.join(self._areas, "province_id").withColumnRenamed("province", "origin"),
+        })
         touched_weeks = on_dates_of(new_trips.select("week_end").union(new_cases.select("week_end")), "week_end")
 
         def with_stored(new: DataFrame, log: Table) -> DataFrame:
@@ -121,7 +117,7 @@ class ImportPressure(StreamJob):
             return new.withColumn("touched", F.lit(True)).union(stored.withColumn("touched", F.lit(False)))
 
         pressure = touched_pressure(with_stored(new_trips, TRIP_LOG), with_stored(new_cases, CASE_LOG))
-        self.store.commit({TRIP_LOG: new_trips, CASE_LOG: new_cases, PRESSURE: pressure}, label)
+        self.store.commit({PRESSURE: pressure}, label, staged=[TRIP_LOG, CASE_LOG])
 
     def read(self) -> DataFrame:
         return self.store.read(PRESSURE)

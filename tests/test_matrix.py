@@ -20,9 +20,8 @@ B = 'B, "La"'
 @pytest.fixture(scope="module")
 def panel(frame):
     provinces = [(1, "Á", 10, 20), (2, B, 30, 40), (3, "C", 50, 60)]
-    return frame(
-        PROVINCE_INCIDENCE.schema, *((i, name, 7, "R", DAY, 1, 1, 0.0, i7, i14) for i, name, i7, i14 in provinces)
-    )
+    rows = [(number, name, 7, "R", DAY, 1, 1, 0.0, week, fortnight) for number, name, week, fortnight in provinces]
+    return matrix.weekly_panel(frame(PROVINCE_INCIDENCE.schema, *rows))
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +41,7 @@ def trips(frame):
 
 
 def test_wide_matrix_leaves_absent_pairs_empty(trips, panel):
-    wide = matrix.wide_matrix(matrix.mapped_matrix(trips, panel))
+    wide = matrix.wide_matrix(trips, panel)
     assert wide.columns[11:] == [f"{name}: {measure}" for name in (B, "C", "Á") for measure in matrix.ORIGIN_MEASURES]
     assert {row.province: tuple(row)[10:] for row in wide.collect()} == {
         "Á": (100, 5, 40, 30, None, 60, 50, None, None, None),
