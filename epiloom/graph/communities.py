@@ -6,6 +6,7 @@ the network then shrinks to one node per community. Many can join one neighbour
 number of levels is about logarithmic even around a hub.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,7 @@ def functional_areas(nodes: DataFrame, links: DataFrame) -> DataFrame:
     Merging is a heuristic, so the travel basins are scored too and the better partition is returned.
     """
 
-    def scored(divide) -> tuple[float, DataFrame]:
+    def scored(divide: Callable[[], DataFrame]) -> tuple[float, DataFrame]:
         members = divide()
         return modularity(members, links), members
 
@@ -40,10 +41,11 @@ def functional_areas(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 def merge_communities(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``nodes`` with their ``component``, merged until no two neighbours would gain by merging."""
-    network, moves, members = LoopState(), LoopState(), LoopState()
+    network, applications, moves, members = LoopState(), LoopState(), LoopState(), LoopState()
     total = network.advance(_add_weights(both_ways(links)), total=F.sum("weight"))["total"]
     labelled = nodes.select("node", F.col("node").alias("component"))
-    while total and moves.advance(_choose_moves(network.rows, total), n_moves=F.count("*"))["n_moves"]:
+    while total and applications.advance(_applications(network.rows, total), n_rows=F.count("*"))["n_rows"]:
+        moves.advance(_admissions(applications.rows, total))
         shrunk = _add_weights(_follow(_follow(network.rows, "source", moves.rows), "target", moves.rows))
         relabelled = _follow(labelled, "component", moves.rows)
         run_together(nodes.sparkSession, partial(network.advance, shrunk), partial(members.advance, relabelled))
@@ -61,11 +63,11 @@ def modularity(members: DataFrame, links: DataFrame) -> float:
     return components.agg(F.sum("inside") / total - F.sum(F.col("volume") ** 2) / total**2).first()[0] or 0.0
 
 
-def _choose_moves(network: DataFrame, total: float) -> DataFrame:
-    """The communities (``node``) that join another (``joins``) at this level."""
+def _applications(network: DataFrame, total: float) -> DataFrame:
+    """Each community (``source``) whose best merge is with a larger neighbour (``target``), and its ``gain``."""
     volumes = network.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("volume"))
     gain = F.col("weight") - F.col("volume") * F.col("host_volume") / total
-    applications = (
+    return (
         network.where(F.col("source") != F.col("target"))
         .join(at_end(volumes, "source", volume="volume"), "source")
         .join(at_end(volumes, "target", host_volume="volume"), "target")
@@ -75,16 +77,29 @@ def _choose_moves(network: DataFrame, total: float) -> DataFrame:
         .select("source", "volume", "best.*")
         .where(_size_order("host_volume", "target") > _size_order("volume", "source"))
     )
-    # A host must stay where it is. Guests also merge with each other, and each must pay its half of
-    # what that costs, except the best, which ensures progress.
-    hosts = applications.groupBy("target").agg(
+
+
+def _admissions(applications: DataFrame, total: float) -> DataFrame:
+    """The communities (``node``) that join another (``joins``) at this level.
+
+    A host must stay where it is, so in a chain of applications only the last would succeed. Half of
+    those that wait therefore withdraw and can be hosts themselves. Guests also merge with each other,
+    and each must gain its half of what that costs, except the best, which ensures progress.
+    """
+
+    def applying(rows: DataFrame) -> DataFrame:
+        return rows.select(F.col("source").alias("target"), F.lit(True).alias("waits"))
+
+    persists = F.col("waits").isNull() | (F.xxhash64("source", "target") > 0)
+    standing = applications.join(applying(applications), "target", "left").where(persists).drop("waits")
+    hosts = standing.groupBy("target").agg(
         F.sum("volume").alias("guests"), F.max(F.struct("gain", "source")).alias("best")
     )
-    staying = hosts.join(applications.select(F.col("source").alias("target")), "target", "left_anti")
     crowding = F.col("volume") * (F.col("guests") - F.col("volume")) / (2 * total)
-    admitted = (F.col("gain") > crowding) | (F.col("source") == F.col("best.source"))
-    return applications.join(staying, "target").where(admitted).select(
-        F.col("source").alias("node"), F.col("target").alias("joins")
+    return (
+        standing.join(hosts.join(applying(standing), "target", "left_anti"), "target")
+        .where((F.col("gain") > crowding) | (F.col("source") == F.col("best.source")))
+        .select(F.col("source").alias("node"), F.col("target").alias("joins"))
     )
 
 

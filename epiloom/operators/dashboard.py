@@ -94,7 +94,7 @@ def colour_classes(latest: DataFrame, n_classes: int = COLOUR_CLASSES) -> DataFr
     values = stack_metrics(latest.withColumn("incidence_rel", per_inhabitant), ["codigo"], MUNICIPAL_METRICS)
     n_values = F.col("n_below") + F.col("n_equal") + F.col("n_above")
     colour = (F.floor(n_classes * F.col("n_below") / n_values) + 1).cast("int").alias("colour_class")
-    positions = value_positions(values, "metric", "metric_value")
+    positions = value_positions(values, ["metric"], "metric_value")
     return values.join(positions, ["metric", "metric_value"], "left").select(*values.columns, colour)
 
 

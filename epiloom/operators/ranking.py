@@ -3,35 +3,37 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epiloom.functions.columns import join_large
+
 _BANDS_PER_DOUBLING = 1024
 # Below the base-2 logarithm of the smallest positive double.
 _LEAST_EXPONENT = -1100
 
 
-def value_positions(rows: DataFrame, group: str, value: str) -> DataFrame:
+def value_positions(rows: DataFrame, group: list[str], value: str) -> DataFrame:
     """For each distinct non-null value of a group: ``n_below``, ``n_equal`` and ``n_above`` rows.
 
     Equal values collapse before the shuffle. The distinct ones are cut into narrow bands that are
     sorted independently, and only the bands' totals are accumulated across the group.
     """
+    band = [*group, "band"]
     counts = (
         rows.where(F.col(value).isNotNull())
-        .groupBy(group, value)
+        .groupBy(*group, value)
         .agg(F.count("*").alias("n_equal"))
         .withColumn("band", _band(F.col(value)))
-        .repartition(group, "band")
+        .repartition(*band)
     )
-    bands = Window.partitionBy(group).orderBy("band")
-    offsets = counts.groupBy(group, "band").agg(F.sum("n_equal").alias("n_band")).select(
-        group,
-        "band",
-        (F.sum("n_band").over(bands) - F.col("n_band")).alias("n_before"),
-        F.sum("n_band").over(Window.partitionBy(group)).alias("n_total"),
+    in_group = Window.partitionBy(*group)
+    offsets = counts.groupBy(*band).agg(F.sum("n_equal").alias("n_band")).select(
+        *band,
+        (F.sum("n_band").over(in_group.orderBy("band")) - F.col("n_band")).alias("n_before"),
+        F.sum("n_band").over(in_group).alias("n_total"),
     )
-    in_band = F.sum("n_equal").over(Window.partitionBy(group, "band").orderBy(value))
+    in_band = F.sum("n_equal").over(Window.partitionBy(*band).orderBy(value))
     up_to = F.col("n_before") + F.col("in_band")
-    return counts.withColumn("in_band", in_band).join(offsets, [group, "band"]).select(
-        group,
+    return counts.withColumn("in_band", in_band).join(offsets, band).select(
+        *group,
         value,
         (up_to - F.col("n_equal")).alias("n_below"),
         "n_equal",
@@ -39,6 +41,17 @@ def value_positions(rows: DataFrame, group: str, value: str) -> DataFrame:
     )
 
 
+def with_rank(rows: DataFrame, name: str, group: list[str], value: str, small_groups: bool = False) -> DataFrame:
+    """Add as ``name`` 1 plus the number of rows in the group with a greater ``value``, which is never null.
+
+    A plain window is cheaper, and is used if the caller has checked that all groups are small.
+    """
+    if small_groups:
+        return rows.withColumn(name, F.rank().over(Window.partitionBy(*group).orderBy(F.desc(value))).cast("long"))
+    ranks = value_positions(rows, group, value).select(*group, value, (F.col("n_above") + 1).alias(name))
+    return join_large(rows, ranks, [*group, value])
+
+
 def _band(value: Column) -> Column:
     """A number that never decreases with ``value``; the values of one band differ by under 0.07%."""
     magnitude = (F.log2(F.abs(value.cast("double"))) - _LEAST_EXPONENT) * _BANDS_PER_DOUBLING

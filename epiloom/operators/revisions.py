@@ -7,6 +7,7 @@ from epiloom.functions.numbers import sum_or_zero
 from epiloom.functions.series import running_total
 from epiloom.operators.cases import merge_codes, sum_by_code_day
 from epiloom.sources.tables import CASE_COUNTS
+from epiloom.workspace import materialize
 
 CASE_KEY = ["code", "date"]
 
@@ -71,10 +72,13 @@ def published_changes(cases: DataFrame, revisions: DataFrame) -> DataFrame:
 
 
 def release_windows(revisions: DataFrame, n_days: int) -> DataFrame:
-    """Every ``release_date`` with each ``date`` among the ``n_days`` before it."""
+    """Every ``release_date`` with each ``date`` among the ``n_days`` before it.
+
+    It is stored so that Spark sees how small it is and spares the counts a shuffle by date.
+    """
     releases = revisions.select(F.to_date("published_at").alias("release_date")).distinct()
     days = F.sequence(F.date_sub("release_date", n_days), F.date_sub("release_date", 1))
-    return releases.withColumn("date", F.explode(days))
+    return materialize(releases.withColumn("date", F.explode(days)))
 
 
 def known_at_release() -> Column:

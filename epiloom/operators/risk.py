@@ -13,7 +13,7 @@ from epiloom.functions.columns import join_large
 from epiloom.functions.numbers import PER_100K, rate_per_100k
 from epiloom.functions.series import by_date
 from epiloom.operators.travel import daily_departures
-from epiloom.operators.trends import HIGHEST_ALERT
+from epiloom.operators.trends import HIGHEST_ALERT, alert_level
 from epiloom.operators.trips import LINK, TRIP_KEY, between_places, join_at, join_same_week
 from epiloom.operators.weeks import day_by_day, pack_weeks, unpack_weeks, week_total
 
@@ -33,6 +33,20 @@ def import_risk(weekly_trips: DataFrame, panel: DataFrame, areas: DataFrame) ->
     )
 
 
+def current_risk(provinces: DataFrame, panel: DataFrame, risks: DataFrame) -> DataFrame:
+    """Every province's newest incidence, risk level and :func:`import_risk`, each with the date it is from."""
+    reports = panel.groupBy("province_id").agg(
+        F.max("date").alias("incidence_date"), F.max_by("incidence_14", "date").alias("incidence_14")
+    )
+    imports = risks.groupBy(F.col("destination").alias("province")).agg(
+        F.max("date").alias("risk_date"), F.max_by("risk_100k", "date").alias("risk_100k")
+    )
+    level = alert_level().alias("alert_level")
+    return provinces.join(reports, "province_id", "left").join(imports, "province", "left").select(
+        "province_id", "province", "incidence_date", "incidence_14", level, "risk_date", "risk_100k"
+    )
+
+
 def top_origins(weekly_trips: DataFrame, panel: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` origins that send each destination the greatest load in a week, with their share.
 

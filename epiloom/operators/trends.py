@@ -13,7 +13,8 @@ from epiloom.functions.columns import first_label, with_computed
 from epiloom.functions.dates import calendar_frame, days_between, week_end
 from epiloom.functions.numbers import at_least_zero, rate_per_100k
 from epiloom.functions.series import by_date, rolling_sum, running_total
-from epiloom.operators.ranking import value_positions
+from epiloom.operators.ranking import with_rank
+from epiloom.workspace import materialize, run_together
 
 # The 14-day incidences at which risk levels 1 to 4 begin.
 ALERT_THRESHOLDS = (25, 50, 150, 250)
@@ -41,13 +42,17 @@ def roll_up(panel: DataFrame, areas: DataFrame) -> DataFrame:
     )
 
 
+def alert_level(thresholds: Sequence[int] = ALERT_THRESHOLDS) -> Column:
+    """The risk level of a row: how many of the ``thresholds`` its 14-day incidence reaches."""
+    return sum((F.col("incidence_14") >= threshold).cast("int") for threshold in thresholds)
+
+
 def alert_spells(panel: DataFrame, thresholds: Sequence[int] = ALERT_THRESHOLDS) -> DataFrame:
-    """Each run of a province's rows at one risk level, the level being the number of thresholds reached."""
+    """Each run of a province's rows at one risk level; missing days do not end it."""
     days = by_date("province_id")
-    level = sum((F.col("incidence_14") >= threshold).cast("int") for threshold in thresholds)
     changed = ~F.col("alert_level").eqNullSafe(F.lag("alert_level").over(days))
     spells = (
-        panel.withColumn("alert_level", level)
+        panel.withColumn("alert_level", alert_level(thresholds))
         .withColumn("spell", running_total(changed.cast("int"), days))
         .groupBy("province_id", "spell", "alert_level")
         .agg(
@@ -65,16 +70,22 @@ def alert_spells(panel: DataFrame, thresholds: Sequence[int] = ALERT_THRESHOLDS)
     )
 
 
-def daily_ranks(panel: DataFrame) -> DataFrame:
-    """Each province's daily rank by 14-day incidence in the country and its region, and its weekly change."""
-    national = value_positions(panel, "date", "incidence_14").withColumn("national_rank", F.col("n_above") + 1)
-    in_region = Window.partitionBy("region_id", "date").orderBy(F.desc("incidence_14"))
-    week_before = F.max("national_rank").over(calendar_frame(["province_id"], -7, -7))
-    return panel.join(national, ["date", "incidence_14"]).select(
-        "province_id", "date", "incidence_14", "national_rank",
-        F.rank().over(in_region).cast("long").alias("region_rank"),
-        (week_before - F.col("national_rank")).alias("places_risen"),
+def daily_ranks(panel: DataFrame, provinces: DataFrame, sortable_rows: int = 100_000) -> DataFrame:
+    """Each province's daily rank by 14-day incidence in the country and its region, and its weekly change.
+
+    A region's day is sorted in one task only if no region has more than ``sortable_rows`` provinces.
+    """
+    large_regions = provinces.groupBy("region_id").count().where(F.col("count") > sortable_rows)
+    days, all_small = run_together(
+        panel.sparkSession,
+        lambda: materialize(panel.select("province_id", "region_id", "date", "incidence_14")),
+        large_regions.isEmpty,
     )
+    ranked = with_rank(days, "national_rank", ["date"], "incidence_14")
+    ranked = with_rank(ranked, "region_rank", ["region_id", "date"], "incidence_14", small_groups=all_small)
+    week_before = F.max("national_rank").over(calendar_frame(["province_id"], -7, -7))
+    risen = (week_before - F.col("national_rank")).alias("places_risen")
+    return ranked.select("province_id", "date", "incidence_14", "national_rank", "region_rank", risen)
 
 
 def daily_quantiles(panel: DataFrame, accuracy: int = 2000) -> DataFrame:

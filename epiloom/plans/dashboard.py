@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from epiloom.geo.features import with_properties
-from epiloom.operators import dashboard
+from epiloom.geo.outlines import province_outlines
+from epiloom.operators import dashboard, risk
 from epiloom.plans.inputs import Inputs, output_folder
 from epiloom.plans.municipal import municipal_incidence
 from epiloom.sources.processed import MUNICIPAL_INCIDENCE, MUNICIPAL_METRICS, PROVINCE_INCIDENCE, PROVINCE_METRICS
@@ -55,6 +56,14 @@ def choropleth_layer(
     return dashboard.map_layers(municipal_incidence(spark, data_dir, out_dir), features, [metric]).drop("metric")
 
 
+def province_risk_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each province's shape its newest incidence, risk level and risk of imported cases."""
+    inputs = Inputs.read(spark, data_dir)
+    panel = inputs.stored_panel
+    values = risk.current_risk(inputs.provinces, panel, risk.import_risk(inputs.weekly_trips, panel, inputs.areas))
+    return values.join(province_outlines(inputs.features).select("province_id", "geometry_json"), "province_id")
+
+
 def province_metric_long(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the five province metrics by name, each in its own folder."""
     panel = Inputs.read(spark, data_dir).panel

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from epiloom.models import curves, imputation, nowcast, outlook, regression, scoring, similarity
+from epiloom.models.reproduction import reproduction_numbers, serial_interval
+from epiloom.operators.panel import calendar_panel
 from epiloom.operators.travel import located_flows
 from epiloom.plans.inputs import Inputs, output_folder
 from epiloom.sources.sinks import write_report, write_table
@@ -30,6 +32,12 @@ def risk_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.risk_factors(inputs.table("province_flux"), inputs.panel, inputs.areas)
 
 
+def reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate for each province and day how many people a case infects, with a 95% interval."""
+    inputs = Inputs.read(spark, data_dir)
+    return reproduction_numbers(calendar_panel(inputs.daily, inputs.areas), serial_interval())
+
+
 def gravity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, week by week, how travel depends on the two populations and on distance."""
     inputs = Inputs.read(spark, data_dir)

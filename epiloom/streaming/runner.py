@@ -1,5 +1,7 @@
 """Reading feeds as streams and applying their micro-batches to a store exactly once."""
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,18 +17,18 @@ def read_feed(spark: SparkSession, table: str, folder: str, files_per_batch: int
     return spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, **limit).parquet(folder)
 
 
-class StreamJob:
+class StreamJob(ABC):
     """A stored result that follows a stream. Subclasses say what one batch changes."""
 
     store: Store
 
+    @abstractmethod
     def apply(self, batch: DataFrame, label: str) -> None:
         """Commit the effect of one micro-batch to the store, under ``label``."""
-        raise NotImplementedError
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The result as of the last committed batch."""
-        raise NotImplementedError
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow ``stream`` at the interval ``every``, such as ``"5 minutes"``, or else until it is drained.

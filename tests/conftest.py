@@ -24,7 +24,6 @@ def spark(tmp_path_factory):
     session = local_session(4, {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.driver.memory": "6g",
     })
     session.sparkContext.setLogLevel("OFF")
     return session

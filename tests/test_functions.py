@@ -103,6 +103,6 @@ def test_distances_and_tiles(evaluate):
 @given(st.lists(st.floats(allow_nan=False) | st.sampled_from([1.0, 1.0001, 1.0002, -1.0]), min_size=30))
 def test_value_positions_are_exact(frame, values):
     rows = frame("g int, v double", *((1, value) for value in [*values, None]), (2, 0.5))
-    for row in value_positions(rows, "g", "v").where("g = 1").collect():
+    for row in value_positions(rows, ["g"], "v").where("g = 1").collect():
         assert row.n_below == sum(value < row.v for value in values)
         assert row.n_above == sum(value > row.v for value in values)

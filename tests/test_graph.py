@@ -4,6 +4,7 @@ import heapq
 import math
 import random
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -127,6 +128,16 @@ def test_communities_are_connected_and_about_as_good_as_louvain(spark, data_dir,
     assert least == community
 
 
+def test_a_uniform_road_merges_in_few_levels(graph, monkeypatch):
+    names = [f"n{i:03d}" for i in range(200)]
+    links = dict.fromkeys(zip(names, names[1:]), 1.0)
+    admissions = Mock(wraps=communities._admissions)
+    monkeypatch.setattr(communities, "_admissions", admissions)
+    found = dict(communities.merge_communities(*graph(names, links)).collect())
+    assert admissions.call_count <= 15
+    assert modularity(links, found) >= modularity(links, louvain(links)) - 0.05
+
+
 def test_a_network_without_links(graph):
     empty = graph(["b", "a"], {})
     assert sorted(communities.functional_areas(*empty).collect()) == [("a", "a", 1, 0), ("b", "b", 1, 0)]

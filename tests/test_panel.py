@@ -8,10 +8,12 @@ from pathlib import Path
 import pytest
 
 from epiloom.errors import DataQualityError
-from epiloom.operators import cases, census, dashboard
+from epiloom.operators import cases, census, dashboard, trends
 from epiloom.operators.panel import province_panel
 from epiloom.plans import incidence
 from epiloom.plans.inputs import Inputs
+from epiloom.plans.sql import statement
+from tests.comparing import assert_matches_sql
 
 AREAS = "province_id bigint, province string, region_id bigint, region string, population bigint"
 
@@ -108,3 +110,9 @@ def test_row_order_and_partitions_do_not_matter(spark, data_dir):
     inputs = Inputs.read(spark, data_dir)
     shuffled = Inputs(lambda name: inputs.table(name).repartition(7))
     assert sorted(shuffled.panel.collect()) == sorted(inputs.panel.collect())
+
+
+def test_regions_too_large_to_sort_get_the_same_ranks(spark, data_dir):
+    inputs = Inputs.read(spark, data_dir)
+    ranks = trends.daily_ranks(inputs.panel, inputs.provinces, sortable_rows=1)
+    assert_matches_sql(ranks, statement("daily_incidence_rank"), data_dir)
