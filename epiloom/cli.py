@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     pairs = {"type": _pair, "action": "append", "default": []}
 
-    def command(name: str, action, summary: str) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable[..., DataFrame] | None, summary: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(action=action)
         return subparser

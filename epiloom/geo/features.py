@@ -4,17 +4,20 @@ A usable geometry becomes ``polygons``: a list of polygons, each a list of rings
 ``[lon, lat]`` positions. A Polygon is a list of one.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.functions.columns import first_label, with_computed
+from epiloom.functions.json_text import json_object
 from epiloom.functions.numbers import is_finite
 
 # The properties that hold a municipality's code and name.
 CODE_PROPERTY, NAME_PROPERTY = "COD_INE", "NOMBRE"
 
+SEGMENT = ["lon_a", "lat_a", "lon_b", "lat_b"]
 _POLYGON = "array<array<array<double>>>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def with_properties(boundaries: DataFrame) -> DataFrame:
@@ -24,7 +27,7 @@ def with_properties(boundaries: DataFrame) -> DataFrame:
         value = F.col("properties")[name]
         return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
-    properties = _json_object("properties_json", f"{CODE_PROPERTY}: variant, {NAME_PROPERTY}: variant")
+    properties = json_object("properties_json", f"{CODE_PROPERTY}: variant, {NAME_PROPERTY}: variant")
     parsed = with_computed(boundaries, "properties", properties)
     return parsed.withColumns({"code": text(CODE_PROPERTY), "area_name": text(NAME_PROPERTY)}).drop("properties")
 
@@ -33,13 +36,13 @@ def with_polygons(boundaries: DataFrame) -> DataFrame:
     """Add ``geometry_type`` and ``polygons``, both null unless every polygon has rings and all are closed."""
 
     def coordinates(schema: str) -> Column:
-        return _json_object("geometry_json", f"coordinates: {schema}")["coordinates"]
+        return json_object("geometry_json", f"coordinates: {schema}")["coordinates"]
 
     kind = F.col("geometry_type")
     nested = F.when(kind == "Polygon", F.array(coordinates(_POLYGON))).when(
         kind == "MultiPolygon", coordinates(f"array<{_POLYGON}>")
     )
-    parsed = with_computed(boundaries, "geometry_type", _json_object("geometry_json", "type: string")["type"])
+    parsed = with_computed(boundaries, "geometry_type", json_object("geometry_json", "type: string")["type"])
     parsed = with_computed(parsed, "nested", nested)
     usable = _each(F.col("nested"), 1, lambda polygon: _each(polygon, 1, _is_ring))
     checked = with_computed(parsed, "polygons", F.when(usable, F.col("nested"))).drop("nested")
@@ -96,9 +99,6 @@ def ring_steps(ring: Column) -> Column:
     return F.arrays_zip(F.slice(ring, 1, n_steps).alias("start"), F.slice(ring, 2, n_steps).alias("end"))
 
 
-SEGMENT = ["lon_a", "lat_a", "lon_b", "lat_b"]
-
-
 def segments(features: DataFrame, *keep: str) -> DataFrame:
     """One row per step between two different positions of any ring, its lesser end first."""
     rings = features.select(*keep, F.explode(F.flatten("polygons")).alias("ring"))
@@ -116,16 +116,7 @@ def to_geojson(geometry_type: Column, polygons: Column) -> Column:
     return F.when(geometry_type == "Polygon", text(F.get(polygons, 0))).otherwise(text(polygons))
 
 
-def _json_object(column: str, fields: str) -> Column:
-    """The ``fields`` of a text that is exactly one JSON object, else null.
-
-    Spark ignores whatever follows the first value, so the text is parsed as the first of two list items.
-    """
-    items = F.from_json(F.concat(F.lit("["), column, F.lit(",{}]")), f"array<struct<{fields}>>", _STRICT_JSON)
-    return F.get(F.transform(F.array(items), lambda parsed: F.when(F.size(parsed) == 2, parsed[0])), 0)
-
-
-def _each(items: Column, at_least: int, holds) -> Column:
+def _each(items: Column, at_least: int, holds: Callable[[Column], Column]) -> Column:
     return (F.size(items) >= at_least) & F.forall(items, holds)
 
 

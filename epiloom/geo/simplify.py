@@ -24,14 +24,14 @@ def simplify_features(features: DataFrame, tolerance: float = TOLERANCE_DEGREES)
     shapes = materialize(features.dropna(subset="polygons").select("feature_id", "geometry_type", "polygons"))
     corners = _corners(shapes)
     junctions = materialize(_junctions(corners))
-    anchors = junctions.union(_props(corners, junctions))
+    anchors = junctions.union(_extra_anchors(corners, junctions))
     pinned = corners.join(anchors, _POSITION, "left_semi").groupBy("feature_id").agg(
         F.flatten(F.collect_list(F.array(*_POSITION))).alias("anchors")
     )
 
-    def thin_all(shapes: pa.Array, anchors: pa.Array) -> pa.Array:
-        pairs = zip(shapes.to_pylist(), anchors.to_pylist())
-        return pa.array([_thin_polygons(polygons, fixed, tolerance) for polygons, fixed in pairs], shapes.type)
+    def thin_all(geometries: pa.Array, positions: pa.Array) -> pa.Array:
+        pairs = zip(geometries.to_pylist(), positions.to_pylist())
+        return pa.array([_thin_polygons(polygons, fixed, tolerance) for polygons, fixed in pairs], geometries.type)
 
     thinned = F.arrow_udf(thin_all, shapes.schema["polygons"].dataType)("polygons", "anchors")
     return shapes.join(pinned, "feature_id").withColumn("thinned", thinned).select(
@@ -51,7 +51,8 @@ def douglas_peucker(line: np.ndarray, tolerance: float) -> np.ndarray:
         first, last = spans.pop()
         if last - first > 1:
             chord, inner = line[last] - line[first], line[first + 1 : last] - line[first]
-            distances = np.abs(inner - chord * (inner / chord).real.clip(0, 1) if chord else inner)
+            along = (inner / chord).real.clip(0, 1) if chord else 0
+            distances = np.abs(inner - along * chord)
             if distances.max() > tolerance:
                 split = first + 1 + distances.argmax()
                 keep[split] = True
@@ -89,8 +90,8 @@ def _junctions(corners: DataFrame) -> DataFrame:
     return corners.groupBy(*_POSITION).agg(is_junction.alias("is_junction")).where("is_junction").select(*_POSITION)
 
 
-def _props(corners: DataFrame, junctions: DataFrame) -> DataFrame:
-    """Three far-apart positions of each ring with fewer junctions, which keep it from collapsing."""
+def _extra_anchors(corners: DataFrame, junctions: DataFrame) -> DataFrame:
+    """Three far-apart positions of each ring with fewer than three junctions, which keep it from collapsing."""
     marked = corners.join(junctions.withColumn("is_junction", F.lit(True)), _POSITION, "left")
     rings = marked.groupBy(*_RING_KEY).agg(F.collect_set(F.struct("is_junction", *_POSITION)).alias("corners"))
     rings = rings.where(F.size(F.filter("corners", lambda corner: corner["is_junction"])) < 3)
@@ -114,6 +115,7 @@ def _thin_polygons(polygons: list, anchors: list[float], tolerance: float) -> li
 
 
 def _thin_ring(ring: list[list[float]], anchors: set[complex], tolerance: float) -> list[list[float]]:
+    """The ring from its first anchor on, each stretch thinned from its lesser end."""
     loop = [complex(*position) for position, following in zip(ring, ring[1:]) if position != following]
     stops = [index for index, point in enumerate(loop) if point in anchors]
     if len(stops) < 3:

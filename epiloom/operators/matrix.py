@@ -4,7 +4,7 @@ Its main form is long, with one origin per row, because that grows with the trip
 square of the number of provinces. The nested and the wide form derive from it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from epiloom.errors import DataQualityError
 from epiloom.functions.columns import join_large
 from epiloom.functions.numbers import nan_as_null
 from epiloom.operators.trips import LINK, between_places, inside_places, join_same_week, keyed_trips
-from epiloom.operators.weeks import each_day, pack_weeks, unpack_weeks
+from epiloom.operators.weeks import pack_weeks, unpack_weeks
 from epiloom.workspace import materialize
 
 _NAMES = ("province", "province_id", "region", "region_id")
@@ -78,12 +78,12 @@ def nested_matrix(trips: DataFrame, panel: DataFrame) -> DataFrame:
 
     A list has at most one entry per province, however often the feed repeats a trip.
     """
-    return _with_origins(trips, panel, lambda measures: F.struct("origin", *measures))
+    return _with_origins(trips, panel, F.struct("origin", *_origin_measures()))
 
 
 def mapped_matrix(trips: DataFrame, panel: DataFrame) -> DataFrame:
     """One row per destination and day, with ``origins`` mapping each name, in order, to its measures."""
-    listed = _with_origins(trips, panel, lambda measures: F.struct("origin", F.struct(*measures)))
+    listed = _with_origins(trips, panel, F.struct("origin", F.struct(*_origin_measures())))
     return listed.withColumn("origins", F.map_from_entries("origins"))
 
 
@@ -120,16 +120,13 @@ def _destination_weeks(trips: DataFrame, panel: DataFrame) -> DataFrame:
     return join_large(panel, inside_places(trips).drop("origin").withColumnsRenamed(names), _WEEK)
 
 
-def _with_origins(trips: DataFrame, panel: DataFrame, entry: Callable[[list[Column]], Column]) -> DataFrame:
-    """The destinations' days with a sorted list of one ``entry``, made from its measures, per origin."""
+def _origin_measures() -> list[Column]:
+    return [F.col(column).alias(measure) for column, measure in zip(ORIGIN_COLUMNS, ORIGIN_MEASURES)]
 
-    def origins(day: int) -> Column:
-        measures = [F.get(column, day).alias(measure) for column, measure in zip(ORIGIN_COLUMNS, ORIGIN_MEASURES)]
-        present = F.get("n_rows", day).isNotNull() & F.get("origin_incidence_14", day).isNotNull()
-        return F.sort_array(F.collect_list(F.when(present, entry(measures))))
 
+def _with_origins(trips: DataFrame, panel: DataFrame, entry: Column) -> DataFrame:
+    """The destinations' days with a sorted list of one ``entry`` per origin."""
+    origins = F.sort_array(F.collect_list(entry)).alias("origins")
     # Lists do not shrink before a shuffle, so they are only gathered after it.
-    inbound = _inbound_weeks(trips, panel).repartition(*_WEEK).groupBy(*_WEEK).agg(each_day(origins).alias("origins"))
-    weeks = join_large(inbound, _destination_weeks(trips, panel), _WEEK)
-    days = unpack_weeks(weeks, _NAMES, "n_internal", *_METRICS, "flux_intra", "origins")
-    return days.dropna(subset="incidence_14").where(F.size("origins") > 0).select(*DESTINATION_COLUMNS, "origins")
+    inbound = inbound_trips(trips, panel).repartition(*_DAY).groupBy(*_DAY).agg(origins)
+    return join_large(inbound, destination_days(trips, panel), _DAY).select(*DESTINATION_COLUMNS, "origins")

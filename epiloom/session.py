@@ -44,5 +44,9 @@ def cluster_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def local_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session on this machine, by default with all its cores."""
     cores = cores or os.cpu_count()
-    sized = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    sized = {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+    }
     return cluster_session({**LOCAL_SETTINGS, **sized, **(settings or {})})

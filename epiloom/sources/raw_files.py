@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from epiloom.errors import DataQualityError
 from epiloom.functions.columns import any_of, named, with_computed
-from epiloom.sources.sinks import CSV_OPTIONS, write_csv
+from epiloom.sources.sinks import CSV_OPTIONS, ROWS_PER_FILE, write_csv
 from epiloom.sources.tables import SCHEMAS
 
 # With a null marker that no text equals, an empty field is null while a quoted empty one is text.
@@ -77,9 +77,9 @@ class CsvFormat:
         fields = dict(zip(wanted, declared)) | {label: as_text[label] for label in labels if label not in wanted}
         return ParsedFile(self._typed(lines, fields))
 
-    def write(self, rows: DataFrame, path: str) -> int:
+    def write(self, rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> int:
         """Export the table in this format."""
-        return write_csv(rows, path, dict(zip(rows.columns, self.header)), self.separator)
+        return write_csv(rows, path, dict(zip(rows.columns, self.header)), self.separator, rows_per_file)
 
     def _typed(self, lines: DataFrame, fields: dict[str, StructField]) -> DataFrame:
         values = {label: named(label).try_cast(field.dataType) for label, field in fields.items()}

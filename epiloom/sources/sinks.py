@@ -17,14 +17,20 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A file that may hold quoted line breaks is read by one task, so none grows beyond this.
+ROWS_PER_FILE = 2_000_000
 
 
 def write_csv(
-    rows: DataFrame, path: str, labels: Mapping[str, str] | None = None, separator: str = ","
+    rows: DataFrame,
+    path: str,
+    labels: Mapping[str, str] | None = None,
+    separator: str = ",",
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> int:
     """Write a folder of CSV files, each with a header that shows columns under their ``labels``."""
-    labelled = rows.withColumnsRenamed(dict(labels or {}))
-    return _write(labelled, path, lambda writer: writer.options(**CSV_OPTIONS).csv(path, sep=separator))
+    options = {**CSV_OPTIONS, "sep": separator, "maxRecordsPerFile": rows_per_file}
+    return _write(rows.withColumnsRenamed(dict(labels or {})), path, lambda writer: writer.options(**options).csv(path))
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
