@@ -31,7 +31,7 @@ class _Rays:
     def __init__(self, segments: np.ndarray):
         self._segments = segments
         lats = np.sort(segments[:, 1::2])
-        self._borders = np.unique(lats)[:: math.isqrt(len(segments)) + 1]
+        self._borders = np.unique(np.sort(lats, axis=None)[:: math.isqrt(len(segments)) + 1])
         self._spans = np.searchsorted(self._borders, lats)
         self._bands: dict[int, np.ndarray] = {}
 

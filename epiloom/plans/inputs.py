@@ -95,9 +95,9 @@ class Inputs:
         return weekly_trips(self.table("province_flux"))
 
     @cached_property
-    def matrix_inputs(self) -> tuple[DataFrame, DataFrame]:
-        """The trips and the panel as the mobility matrix takes them. It reads the panel twice, so that is stored."""
-        return distinct_trips(self.table("province_flux")), materialize(weekly_panel(self.panel))
+    def matrix_inputs(self) -> list[DataFrame]:
+        """The weekly trips and panel of the mobility matrix, stored because it reads each twice."""
+        return materialize_all(distinct_trips(self.table("province_flux")), weekly_panel(self.panel))
 
     @cached_property
     def trip_support(self) -> DataFrame:

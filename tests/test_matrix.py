@@ -65,7 +65,7 @@ def test_both_wide_forms_hold_the_whole_matrix(spark, data_dir, stated, max_orig
 
 def test_a_region_file_is_plain_csv_with_two_headers(trips, panel, tmp_path):
     (tmp_path / "region_id=99").mkdir()
-    write_region_files(matrix.inbound_trips(trips, panel), matrix.destination_days(trips, panel), str(tmp_path))
+    write_region_files(matrix.long_matrix(trips, panel), matrix.destination_days(trips, panel), str(tmp_path))
     assert not (tmp_path / "region_id=99").exists()
     (file,) = tmp_path.glob("region_id=7/part-*")
     with file.open(newline="") as text:
