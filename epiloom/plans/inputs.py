@@ -16,7 +16,7 @@ from epiloom.operators.panel import province_panel
 from epiloom.operators.trips import clean_trips, keyed_trips, weekly_trips
 from epiloom.sources.sizing import broadcast_if_small, spread_if_small
 from epiloom.sources.tables import read_table
-from epiloom.workspace import materialize, new_folder
+from epiloom.workspace import materialize, materialize_all, new_folder
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:

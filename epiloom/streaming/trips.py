@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiloom.functions.columns import all_of, join_large
+from epiloom.functions.columns import join_large
 from epiloom.functions.dates import week_end
 from epiloom.operators.cases import daily_pcr, dated_cases
 from epiloom.operators.trips import LINK, between_places, weekly_trips
@@ -40,11 +40,12 @@ class DistinctTrips(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         undated = F.col("trip_date").isNull()
-        arrived = batch.where(~undated).distinct()
-        stored = self.read().where(on_dates_of(batch, "trip_date"))
-        seen = all_of(arrived[name].eqNullSafe(stored[name]) for name in stored.columns)
+        stored = self.read().where(on_dates_of(batch, "trip_date")).withColumn("stored", F.lit(True))
+        # One aggregation drops both the batch's own copies and the stored rows, and takes nulls as equal.
+        copies = batch.where(~undated).unionByName(stored, allowMissingColumns=True).groupBy(*batch.columns)
+        new = copies.agg(F.count("stored").alias("n_stored")).where(F.col("n_stored") == 0)
         rejected = batch.where(undated).withColumn("reason", F.lit("null_date"))
-        self.store.commit({DISTINCT_ROWS: arrived.join(stored, seen, "left_anti"), UNDATED_ROWS: rejected}, label)
+        self.store.commit({DISTINCT_ROWS: new, UNDATED_ROWS: rejected}, label)
 
     def read(self) -> DataFrame:
         return self.store.read(DISTINCT_ROWS)
