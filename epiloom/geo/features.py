@@ -9,7 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.functions.columns import first_label, with_computed
+from epiloom.functions.columns import first_label
+from epiloom.functions.frames import with_computed
 from epiloom.functions.json_text import json_object
 from epiloom.functions.numbers import is_finite
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.functions.columns import with_computed
+from epiloom.functions.frames import with_computed
 from epiloom.geo.features import to_geojson
 from epiloom.workspace import materialize
 

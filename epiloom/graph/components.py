@@ -18,8 +18,9 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     edges = materialize(both_ways(proper).distinct())
     state = LoopState()
     state.advance(edges.groupBy(F.col("target").alias("node")).agg(F.min(F.least("source", "target")).alias("parent")))
-    while state.advance(_adopt(state.rows, edges), n_changed=F.count_if("changed"))["n_changed"]:
-        continue
+    changed = True
+    while changed:
+        changed = state.advance(_adopt(state.rows, edges), changed=F.bool_or("changed"))["changed"]
     labelled = nodes.join(state.rows.select("node", "parent"), "node", "left")
     return labelled.withColumn("component", F.coalesce("parent", "node")).drop("parent")
 

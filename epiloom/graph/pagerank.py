@@ -28,17 +28,10 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleranc
     loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
     moves = materialize(shares.unionByName(loops, allowMissingColumns=True))
 
-    newest = f"rank_{_PASSES_PER_CYCLE}"
-    residuals = [f"(rank_{i + 1} - rank_{i})" for i in range(_PASSES_PER_CYCLE)]
-    products = F.array(*(F.expr(f"sum({residuals[i]} * {residuals[j]} / {newest})") for i, j in _PAIRS))
-    state, ranks, error = LoopState(), nodes.select("node", F.lit(1.0).alias("rank_0")), np.inf
+    iterates, ranks, error = LoopState(), nodes.select("node", F.lit(1.0).alias("rank_0")), np.inf
     while error > tolerance:
-        state.advance(_cycle(ranks, moves))
-        weights = _least_residual_weights(state.rows.agg(products).first()[0])
-        blend = sum(weight * F.col(f"rank_{i + 1}") for i, weight in enumerate(weights))
-        residual = sum(weight * F.expr(residuals[i]) for i, weight in enumerate(weights))
-        ranks = state.rows.select("node", F.greatest(blend, F.lit(1.0)).alias("rank_0"))
-        error = state.rows.agg(F.max(F.abs(residual) / F.col(newest))).first()[0] or 0
+        iterates.advance(_cycle(ranks, moves))
+        ranks, error = _extrapolate(iterates.rows)
     return ranks.select("node", (F.col("rank_0") / ranks.agg(F.sum("rank_0")).scalar()).alias("score"))
 
 
@@ -60,6 +53,18 @@ def _cycle(ranks: DataFrame, moves: DataFrame) -> DataFrame:
     return ranks
 
 
+def _extrapolate(iterates: DataFrame) -> tuple[DataFrame, float]:
+    """The best blend of a cycle's iterates as the next ``rank_0``, and its greatest relative residual."""
+    newest = f"rank_{_PASSES_PER_CYCLE}"
+    residuals = [f"(rank_{i + 1} - rank_{i})" for i in range(_PASSES_PER_CYCLE)]
+    products = F.array(*(F.expr(f"sum({residuals[i]} * {residuals[j]} / {newest})") for i, j in _PAIRS))
+    weights = _least_residual_weights(iterates.agg(products).first()[0])
+    blend = sum(weight * F.col(f"rank_{i + 1}") for i, weight in enumerate(weights))
+    residual = sum(weight * F.expr(residuals[i]) for i, weight in enumerate(weights))
+    error = iterates.agg(F.max(F.abs(residual) / F.col(newest))).first()[0]
+    return iterates.select("node", F.greatest(blend, F.lit(1.0)).alias("rank_0")), error or 0.0
+
+
 def _least_residual_weights(products: list[float | None]) -> list[float]:
     """The weights, summing to 1, that make the weighted sum of the residuals shortest."""
     gram = np.zeros((_PASSES_PER_CYCLE, _PASSES_PER_CYCLE))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.functions.columns import join_large
+from epiloom.functions.frames import join_large
 from epiloom.operators.trips import TRIP_KEY, between_places, common_trips
 from epiloom.operators.weeks import each_day, on_day, pack_weeks, unpack_weeks
 from epiloom.workspace import materialize, materialize_all

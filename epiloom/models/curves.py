@@ -8,8 +8,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiloom.functions.columns import with_computed
 from epiloom.functions.dates import week_end
+from epiloom.functions.frames import with_computed
 from epiloom.functions.numbers import rate_per_100k
 from epiloom.workspace import materialize, run_together
 

@@ -10,8 +10,9 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.functions.columns import ColumnOrName, join_large
+from epiloom.functions.columns import ColumnOrName
 from epiloom.functions.dates import calendar_frame
+from epiloom.functions.frames import join_large
 from epiloom.functions.numbers import at_least_zero, rate_per_100k
 from epiloom.functions.series import by_date
 from epiloom.operators.panel import PANEL_KEY

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know nothing about where data is kept."""
+"""Transformations from DataFrames to DataFrames. They read no input and write no output themselves."""

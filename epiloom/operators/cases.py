@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.errors import DataQualityError
-from epiloom.functions.columns import first_label, with_computed
+from epiloom.functions.columns import first_label
 from epiloom.functions.dates import iso_date
+from epiloom.functions.frames import with_computed
 from epiloom.functions.numbers import sum_or_zero
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from epiloom.functions.dates import day_first_date, week_end
 from epiloom.functions.numbers import is_finite, nan_as_null
+from epiloom.labels import MUNICIPAL_METRICS, PROVINCE_METRICS
 from epiloom.operators.municipal import is_placeholder
 from epiloom.operators.ranking import value_positions
-from epiloom.sources.processed import MUNICIPAL_METRICS, PROVINCE_METRICS
 
 DEFAULT_LINE_METRIC = "incidence 14"
 DEFAULT_MAP_METRIC = "incidence 100k"

@@ -4,13 +4,15 @@ Its main form is long, with one origin per row, because that grows with the trip
 square of the number of provinces. The nested and the wide form derive from it.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from epiloom.errors import DataQualityError
-from epiloom.functions.columns import join_large
+from epiloom.functions.frames import join_large
 from epiloom.functions.numbers import nan_as_null
 from epiloom.operators.trips import LINK, between_places, inside_places, join_same_week, keyed_trips
 from epiloom.operators.weeks import pack_weeks, unpack_weeks
@@ -88,12 +90,18 @@ def mapped_matrix(trips: DataFrame, panel: DataFrame) -> DataFrame:
 
 
 def spread_origins(mapped: DataFrame, origins: Sequence[str]) -> DataFrame:
-    """Give each of the named origins three columns, such as ``Name: flux``, null without a trip."""
-    cells = [F.try_element_at("origins", F.lit(name)).alias(f"cell_{i}") for i, name in enumerate(origins)]
-    flat = mapped.select(*DESTINATION_COLUMNS, *cells).select(
-        *DESTINATION_COLUMNS, *(f"cell_{i}.*" for i in range(len(origins)))
-    )
-    return flat.toDF(*DESTINATION_COLUMNS, *(f"{name}: {measure}" for name in origins for measure in ORIGIN_MEASURES))
+    """Give each of the named origins three columns, such as ``origin_2_Sta_Ana_flux``, null without a trip.
+
+    Place names make poor identifiers, so the exact name is in each column's metadata under ``origin``.
+    """
+    fields = list(mapped.select(*DESTINATION_COLUMNS).schema)
+    for number, name in enumerate(origins, start=1):
+        prefix = re.sub(r"\W+", "_", f"origin {number} {name} ")
+        for measure in mapped.schema["origins"].dataType.valueType:
+            fields.append(StructField(prefix + measure.name, measure.dataType, metadata={"origin": name}))
+    cells = {f"cell_{i}": F.try_element_at("origins", F.lit(name)) for i, name in enumerate(origins)}
+    flat = mapped.withColumns(cells).select(*DESTINATION_COLUMNS, *(f"{cell}.*" for cell in cells))
+    return flat.toDF(*(field.name for field in fields)).to(StructType(fields))
 
 
 def wide_matrix(trips: DataFrame, panel: DataFrame, max_origins: int = MAX_WIDE_ORIGINS) -> DataFrame:

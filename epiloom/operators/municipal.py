@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiloom.functions.columns import ColumnOrName, first_label, named, with_computed
+from epiloom.functions.columns import ColumnOrName, first_label, named
 from epiloom.functions.dates import day_first_date, days_between
+from epiloom.functions.frames import with_computed
 from epiloom.functions.numbers import PER_100K, rate_per_100k, signed_ratio
 from epiloom.functions.series import by_date
 from epiloom.sources.tables import MUNICIPAL_COUNTS

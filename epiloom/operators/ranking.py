@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiloom.functions.columns import join_large
+from epiloom.functions.frames import join_large
 
 _BANDS_PER_DOUBLING = 1024
 # Below the base-2 logarithm of the smallest positive double.

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiloom.functions.columns import join_large
+from epiloom.functions.frames import join_large
 from epiloom.functions.numbers import PER_100K, rate_per_100k
 from epiloom.functions.series import by_date
 from epiloom.operators.travel import daily_departures

@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiloom.functions.columns import first_label, with_computed
+from epiloom.functions.columns import first_label
 from epiloom.functions.dates import calendar_frame, days_between, week_end
+from epiloom.functions.frames import with_computed
 from epiloom.functions.numbers import at_least_zero, rate_per_100k
 from epiloom.functions.series import by_date, rolling_sum, running_total
 from epiloom.operators.ranking import with_rank

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.functions.columns import all_of, first_label, join_large
+from epiloom.functions.columns import all_of, first_label
+from epiloom.functions.frames import join_large
 from epiloom.functions.numbers import is_finite
 from epiloom.operators.weeks import pack_weeks
 from epiloom.workspace import materialize

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epiloom.geo.features import with_properties
 from epiloom.geo.outlines import province_outlines
+from epiloom.labels import MUNICIPAL_METRICS, PROVINCE_METRICS
 from epiloom.operators import dashboard, risk
 from epiloom.plans.inputs import Inputs, output_folder
 from epiloom.plans.municipal import municipal_incidence
-from epiloom.sources.processed import MUNICIPAL_INCIDENCE, MUNICIPAL_METRICS, PROVINCE_INCIDENCE, PROVINCE_METRICS
+from epiloom.sources.processed import MUNICIPAL_INCIDENCE, PROVINCE_INCIDENCE
 from epiloom.sources.sinks import write_table
 from epiloom.sources.tables import read_table
 from epiloom.workspace import run_together

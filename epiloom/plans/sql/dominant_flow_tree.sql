@@ -1,7 +1,9 @@
 -- uses: travel_links
 WITH RECURSIVE pulls AS (
-    SELECT provincia AS province, (SELECT coalesce(sum(weight), 0) FROM travel_links WHERE destination = provincia) AS pull,
-           (SELECT first(destination ORDER BY weight DESC, destination) FROM travel_links WHERE origin = provincia) AS main
+    SELECT provincia AS province,
+           (SELECT coalesce(sum(weight), 0) FROM travel_links WHERE destination = provincia) AS pull,
+           (SELECT first(destination ORDER BY weight DESC, destination) FROM travel_links WHERE origin = provincia)
+               AS main
     FROM provinces
 ), parents AS (
     SELECT p.province, if(m.pull > p.pull, p.main, NULL) AS parent FROM pulls p LEFT JOIN pulls m ON m.province = p.main

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from epiloom.functions.dates import iso_date, week_end
 from epiloom.functions.numbers import grouped_integer, leading_id, rounded_incidence
 from epiloom.geo.features import with_properties
+from epiloom.labels import MUNICIPAL_METRICS, PROVINCE_METRICS
 from epiloom.operators import cases, census, coverage, dashboard, matrix, municipal, trips
 from epiloom.operators.panel import PANEL_KEY, with_totals
 from epiloom.operators.trends import HIGHEST_ALERT
 from epiloom.plans.inputs import Inputs, output_folder
 from epiloom.sources.matrix_files import origin_columns
-from epiloom.sources.processed import COVERAGE_REPORT, MUNICIPAL_METRICS, PROVINCE_INCIDENCE, PROVINCE_METRICS
+from epiloom.sources.processed import COVERAGE_REPORT, PROVINCE_INCIDENCE
 from epiloom.sources.tables import CASE_COUNTS, read_table
 from epiloom.workspace import materialize
 

@@ -10,9 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.functions.columns import all_of, any_of, first_label, with_computed
+from epiloom.functions.columns import all_of, any_of, first_label
 from epiloom.functions.dates import iso_date
 from epiloom.functions.delimited import split_fields
+from epiloom.functions.frames import with_computed
 from epiloom.functions.numbers import strict_decimal, strict_integer
 from epiloom.sources.tables import CASE_COUNTS
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from epiloom.errors import DataQualityError
-from epiloom.functions.columns import any_of, named, with_computed
+from epiloom.functions.columns import any_of, named
+from epiloom.functions.frames import with_computed
 from epiloom.sources.sinks import CSV_OPTIONS, ROWS_PER_FILE, write_csv
 from epiloom.sources.tables import SCHEMAS
 

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiloom.functions.columns import join_large
 from epiloom.functions.dates import week_end
+from epiloom.functions.frames import join_large
 from epiloom.operators.cases import daily_pcr, dated_cases
 from epiloom.operators.trips import LINK, between_places, weekly_trips
 from epiloom.operators.weeks import day_by_day, days_present, on_day, pack_weeks, unpack_weeks, week_total

@@ -42,7 +42,8 @@ def trips(frame):
 
 def test_wide_matrix_leaves_absent_pairs_empty(trips, panel):
     wide = matrix.wide_matrix(trips, panel)
-    assert wide.columns[11:] == [f"{name}: {measure}" for name in (B, "C", "Á") for measure in matrix.ORIGIN_MEASURES]
+    origins = ("origin_1_B_La", "origin_2_C", "origin_3_Á")
+    assert wide.columns[11:] == [f"{origin}_{measure}" for origin in origins for measure in matrix.ORIGIN_MEASURES]
     assert {row.province: tuple(row)[10:] for row in wide.collect()} == {
         "Á": (100, 5, 40, 30, None, 60, 50, None, None, None),
         B: (200, None, None, None, None, None, None, 7, 20, 10),
@@ -52,12 +53,13 @@ def test_wide_matrix_leaves_absent_pairs_empty(trips, panel):
 @pytest.mark.parametrize("max_origins", [matrix.MAX_WIDE_ORIGINS, 2])
 def test_both_wide_forms_hold_the_whole_matrix(spark, data_dir, stated, max_origins):
     cells = defaultdict(list)
-    for row in matrix_jobs.mobility_matrix_wide(spark, data_dir, max_origins).collect():
-        for name, value in list(row.asDict().items())[11:]:
-            if name == "origins":
+    wide = matrix_jobs.mobility_matrix_wide(spark, data_dir, max_origins)
+    for row in wide.collect():
+        for field, value in zip(wide.schema[11:], row[11:]):
+            if field.name == "origins":
                 cells |= {(row.province, row.date, origin): list(measures) for origin, measures in value.items()}
             else:
-                cells[row.province, row.date, name.rpartition(": ")[0]].append(value)
+                cells[row.province, row.date, field.metadata["origin"]].append(value)
     assert {key: values for key, values in cells.items() if values != [None] * 3} == {
         (row["province"], row["date"], row["origin"]): list(row.values())[-3:] for row in stated("mobility_incidence")
     }
