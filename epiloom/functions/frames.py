@@ -14,8 +14,30 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def join_large(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
-    """Join two tables that both grow with the data by sort-merge, which spills and splits skewed keys.
+    """Join two tables that both grow with the data by sort-merge, which spills.
 
     Left alone, Spark broadcasts millions of rows when they compress to a few megabytes.
     """
     return left.join(right.hint("merge"), on, how)
+
+
+def join_hot(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join on keys of which one may hold much of ``left``, so that adaptive execution can split that key.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle and no later step relies
+    on the join's partitioning. A side that was aggregated or joined on the same keys breaks the first
+    rule, and a later aggregation the second. One more join key, which follows from the others and is
+    dropped afterwards, restores both.
+    """
+    keys = [on] if isinstance(on, str) else on
+    name = unused_name("route", left, right)
+    route = F.hash(*(F.col(key).cast(left.schema[key].dataType) for key in keys))
+    return left.withColumn(name, route).join(right.withColumn(name, route), [*keys, name], how).drop(name)
+
+
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """``name``, with as many leading underscores as it takes to clash with no column of ``tables``."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

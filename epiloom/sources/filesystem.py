@@ -37,6 +37,13 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file that the calling job has just written its final name."""
+    system, location = _resolve(spark, path)
+    if not system.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Remove a scratch folder that the calling job created itself."""
     system, location = _resolve(spark, path)

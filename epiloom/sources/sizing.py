@@ -19,8 +19,12 @@ def broadcast_if_small(lookup: DataFrame, source: DataFrame) -> DataFrame:
     give a true bound. Beyond the session's broadcast threshold, or without files to measure, the
     lookup stays unmarked and joins by shuffle.
     """
-    threshold = _byte_setting(source, "spark.sql.autoBroadcastJoinThreshold")
-    return F.broadcast(lookup) if _fits(source, threshold) else lookup
+    return F.broadcast(lookup) if may_broadcast(source) else lookup
+
+
+def may_broadcast(table: DataFrame) -> bool:
+    """Whether the files behind ``table`` are within the session's broadcast threshold."""
+    return _fits(table, _byte_setting(table, "spark.sql.autoBroadcastJoinThreshold"))
 
 
 def spread_if_small(table: DataFrame) -> DataFrame:
