@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.functions.columns import first_label
+from epiloom.functions.frames import join_hot
 from epiloom.functions.numbers import rate_per_100k
 from epiloom.geo.features import SEGMENT, segments
 from epiloom.graph.components import connected_components
@@ -26,6 +27,11 @@ def neighbours(features: DataFrame) -> DataFrame:
     )
 
 
+def neighbours_among(areas: DataFrame, features: DataFrame) -> DataFrame:
+    """The :func:`neighbours` whose codes are both in ``areas``; other features are dropped before any pairing."""
+    return neighbours(join_hot(features, areas.select(F.col("codigo").alias("code")), "code", "left_semi"))
+
+
 def inhabited(latest: DataFrame) -> DataFrame:
     """The latest cases, population and rate of the municipalities that have a rate."""
     return latest.where(F.col("population") > 0).select("codigo", "casos", "population", "incidence_100k")
@@ -82,13 +88,13 @@ def outbreak_zones(areas: DataFrame, features: DataFrame, excess: float = 1.2) -
     overall = areas.agg(rate_per_100k(F.sum("casos"), F.sum("population"))).scalar()
     high = materialize(areas.where(F.col("incidence_100k") > excess * overall).withColumnRenamed("codigo", "node"))
     borders = segments(features.withColumnRenamed("code", "node").join(high, "node", "left_semi"), "node")
-    links = borders.join(borders.groupBy(*SEGMENT).agg(F.min("node").alias("target")), SEGMENT)
+    links = join_hot(borders, borders.groupBy(*SEGMENT).agg(F.min("node").alias("target")), SEGMENT)
     clustered = connected_components(high, links.select(F.col("node").alias("source"), "target"))
     clusters = clustered.groupBy("component").agg(
         F.count("*").alias("n_areas"),
         F.sum("casos").alias("cluster_cases"),
         F.sum("population").alias("cluster_population"),
     )
-    return clustered.join(clusters, "component").select(
+    return join_hot(clustered, clusters, "component").select(
         F.col("node").alias("codigo"), F.col("component").alias("cluster_code"), *clusters.columns[1:]
     )

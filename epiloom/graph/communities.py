@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epiloom.functions.frames import join_hot
 from epiloom.functions.numbers import sum_or_zero
 from epiloom.graph.components import connected_components, strong_links
 from epiloom.graph.links import at_end, both_ways
@@ -34,7 +35,7 @@ def functional_areas(nodes: DataFrame, links: DataFrame) -> DataFrame:
     communities = members.groupBy("component").agg(
         F.min("node").alias("community"), F.count("*").alias("community_size")
     )
-    return members.join(communities, "component").select(
+    return join_hot(members, communities, "component").select(
         F.col("node").alias("province"), "community", "community_size", F.lit(score).alias("modularity")
     )
 
@@ -55,8 +56,8 @@ def merge_communities(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 def modularity(members: DataFrame, links: DataFrame) -> float:
     """The share of weight inside components, less the share that chance would put there; 0 without links."""
-    ends = both_ways(links).join(at_end(members, "source", own="component"), "source")
-    ends = ends.join(at_end(members, "target", other="component"), "target")
+    ends = join_hot(both_ways(links), at_end(members, "source", own="component"), "source")
+    ends = join_hot(ends, at_end(members, "target", other="component"), "target")
     inside = sum_or_zero(F.when(F.col("own") == F.col("other"), F.col("weight")))
     components = ends.groupBy("own").agg(F.sum("weight").alias("volume"), inside.alias("inside"))
     total = F.sum("volume")
@@ -67,10 +68,10 @@ def _applications(network: DataFrame, total: float) -> DataFrame:
     """Each community (``source``) whose best merge is with a larger neighbour (``target``), and its ``gain``."""
     volumes = network.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("volume"))
     gain = F.col("weight") - F.col("volume") * F.col("host_volume") / total
+    proper = network.where(F.col("source") != F.col("target"))
+    sized = join_hot(proper, at_end(volumes, "source", volume="volume"), "source")
     return (
-        network.where(F.col("source") != F.col("target"))
-        .join(at_end(volumes, "source", volume="volume"), "source")
-        .join(at_end(volumes, "target", host_volume="volume"), "target")
+        join_hot(sized, at_end(volumes, "target", host_volume="volume"), "target")
         .where(gain > 0)
         .groupBy("source", "volume")
         .agg(F.max(F.struct(gain.alias("gain"), "host_volume", "target")).alias("best"))
@@ -91,13 +92,13 @@ def _admissions(applications: DataFrame, total: float) -> DataFrame:
         return rows.select(F.col("source").alias("target"), F.lit(True).alias("waits"))
 
     persists = F.col("waits").isNull() | (F.xxhash64("source", "target") > 0)
-    standing = applications.join(applying(applications), "target", "left").where(persists).drop("waits")
+    standing = join_hot(applications, applying(applications), "target", "left").where(persists).drop("waits")
     hosts = standing.groupBy("target").agg(
         F.sum("volume").alias("guests"), F.max(F.struct("gain", "source")).alias("best")
     )
     crowding = F.col("volume") * (F.col("guests") - F.col("volume")) / (2 * total)
     return (
-        standing.join(hosts.join(applying(standing), "target", "left_anti"), "target")
+        join_hot(standing, hosts.join(applying(standing), "target", "left_anti"), "target")
         .where((F.col("gain") > crowding) | (F.col("source") == F.col("best.source")))
         .select(F.col("source").alias("node"), F.col("target").alias("joins"))
     )
@@ -108,7 +109,7 @@ def _size_order(volume: str, name: str) -> Column:
 
 
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    moved = rows.join(at_end(moves, column, joins="joins"), column, "left")
+    moved = join_hot(rows, at_end(moves, column, joins="joins"), column, "left")
     return moved.withColumn(column, F.coalesce("joins", column)).select(*rows.columns)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epiloom.functions.frames import join_hot
 from epiloom.graph.links import at_end, both_ways, with_outflow
 from epiloom.workspace import LoopState, materialize
 
@@ -27,7 +28,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 def with_size(members: DataFrame, group: str, name: str) -> DataFrame:
     """Add the number of rows in each row's ``group``, which may hold most of them."""
-    return members.join(members.groupBy(group).agg(F.count("*").alias(name)), group).select(*members.columns, name)
+    sizes = members.groupBy(group).agg(F.count("*").alias(name))
+    return join_hot(members, sizes, group).select(*members.columns, name)
 
 
 def strong_links(links: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epiloom.functions.frames import join_hot
 from epiloom.operators.travel import weekly_links
 from epiloom.operators.trips import between_places, join_at
 
@@ -27,7 +28,7 @@ def travel_links(weekly_trips: DataFrame, provinces: DataFrame) -> DataFrame:
 
 def with_outflow(links: DataFrame) -> DataFrame:
     """Add ``outflow``, the summed weight of all links from the same source."""
-    return links.join(links.groupBy("source").agg(F.sum("weight").alias("outflow")), "source")
+    return join_hot(links, links.groupBy("source").agg(F.sum("weight").alias("outflow")), "source")
 
 
 def both_ways(links: DataFrame) -> DataFrame:

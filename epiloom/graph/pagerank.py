@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epiloom.functions.frames import join_hot
 from epiloom.graph.links import with_outflow
 from epiloom.workspace import LoopState, materialize
 
@@ -48,7 +49,7 @@ def _cycle(ranks: DataFrame, moves: DataFrame) -> DataFrame:
     for i in range(_PASSES_PER_CYCLE):
         earlier = [F.expr(f"sum(if(share IS NULL, rank_{j}, 0)) AS rank_{j}") for j in range(i + 1)]
         following = F.expr(f"1 + coalesce(sum(share * rank_{i}), 0) AS rank_{i + 1}")
-        sent = moves.join(ranks.withColumnRenamed("node", "source"), "source")
+        sent = join_hot(moves, ranks.withColumnRenamed("node", "source"), "source")
         ranks = sent.groupBy(F.col("target").alias("node")).agg(*earlier, following)
     return ranks
 

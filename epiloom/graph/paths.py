@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epiloom.functions.frames import join_hot
 from epiloom.graph.links import at_end, between_provinces, with_outflow
 from epiloom.operators.trips import LINK
 from epiloom.operators.weeks import pack_weeks
@@ -20,7 +21,7 @@ def least_costs(starts: DataFrame, links: DataFrame, extend: Callable[[Column],
     state, rows = LoopState(), starts.withColumn("improved", F.lit(True))
     while state.advance(rows, n_improved=F.count_if("improved"))["n_improved"]:
         frontier = at_end(state.rows.where("improved"), "source", so_far="cost")
-        offers = links.join(frontier, "source").select("target", extend(F.col("so_far"))).toDF("node", "offer")
+        offers = join_hot(links, frontier, "source").select("target", extend(F.col("so_far"))).toDF("node", "offer")
         best = F.least(F.min("cost"), F.min("offer"))
         rows = (
             state.rows.unionByName(offers.dropna(subset="offer"), allowMissingColumns=True)

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.functions.frames import join_large
-from epiloom.operators.trips import TRIP_KEY, between_places, common_trips
+from epiloom.functions.frames import join_hot, join_large
+from epiloom.operators.trips import TRIP_KEY, between_places, common_trips, join_same_week
 from epiloom.operators.weeks import each_day, on_day, pack_weeks, unpack_weeks
 from epiloom.workspace import materialize, materialize_all
 
@@ -28,7 +28,7 @@ def network_risk(weekly_trips: DataFrame, panel: DataFrame, n_hops: int = 5) ->
     blended = each_day(lambda day: (incidence(day) + F.coalesce(F.get("upstream", day), incidence(day))) / 2)
 
     def one_pass(scores: DataFrame) -> DataFrame:
-        sent = join_large(links, scores.withColumnRenamed("province", "origin"), ["origin", "week_end"])
+        sent = join_same_week(links, "origin", scores, network_risk="network_risk")
         received = sent.groupBy(F.col("destination").alias("province"), "week_end").agg(upstream)
         return join_large(own, received, province_week, "left").select(*own.columns, blended.alias("network_risk"))
 
@@ -54,11 +54,11 @@ def calibrate_to_margins(main_feed: DataFrame, survey_feed: DataFrame, n_passes:
 
     departures = fit("origin", cells.withColumn("factor", F.lit(1.0)))
     for _ in range(n_passes - 1):
-        arrivals = fit("destination", cells.join(departures, ["date", "origin"]))
-        departures = fit("origin", cells.join(arrivals, ["date", "destination"]))
-    scaled = cells.join(materialize(departures), ["date", "origin"])
+        arrivals = fit("destination", join_hot(cells, departures, ["date", "origin"]))
+        departures = fit("origin", join_hot(cells, arrivals, ["date", "destination"]))
+    scaled = join_hot(cells, materialize(departures), ["date", "origin"])
     arrivals = fit("destination", scaled).withColumnRenamed("factor", "arrival_factor")
     calibrated = F.col("survey_flux") * F.col("factor") * F.col("arrival_factor")
-    return scaled.join(arrivals, ["date", "destination"]).select(
+    return join_hot(scaled, arrivals, ["date", "destination"]).select(
         *TRIP_KEY, "survey_flux", "main_flux", calibrated.alias("calibrated_flux")
     )

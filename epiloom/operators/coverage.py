@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from epiloom.functions.columns import first_label
 from epiloom.functions.dates import days_between, period_of
+from epiloom.functions.frames import join_hot
 from epiloom.functions.series import by_date
+from epiloom.operators.weeks import week_total
 from epiloom.workspace import materialize
 
 _MASK_DAYS = 64
@@ -17,27 +19,13 @@ def trip_support(trips: DataFrame, panel: DataFrame) -> DataFrame:
     Only existence matters, so the matrix is never built. Each link's days collapse into 64-bit masks
     before the first shuffle, and the joins that follow see a fraction of the trips.
     """
-    reported = _day_masks(panel, "province").withColumnRenamed("days", "reported")
-    origins = reported.withColumnRenamed("province", "origin")
-    inbound = F.col("origin") != F.col("destination")
-    masks = {
-        "has_internal": F.when(~inbound, F.col("days")),
-        "has_inbound": F.when(inbound, F.col("days")),
-        "has_known_origin": F.when(inbound, F.col("days").bitwiseAND(F.col("reported"))),
-    }
-    found = (
-        _day_masks(trips, "origin", "destination")
-        .join(origins, ["origin", "block"], "left")
-        .groupBy(F.col("destination").alias("province"), "block")
-        .agg(*(F.bit_or(mask).alias(name) for name, mask in masks.items()))
-    )
-    flags = [F.bit_get(name, "bit").eqNullSafe(1).alias(name) for name in masks]
-    return (
-        reported.join(found, ["province", "block"], "left")
-        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_MASK_DAYS - 1))))
-        .where(F.bit_get("reported", "bit") == 1)
-        .select("province", F.date_from_unix_date(F.col("block") + F.col("bit")).alias("date"), *flags)
-    )
+    return _support(_day_masks(trips, "origin", "destination"), _day_masks(panel, "province"), _MASK_DAYS)
+
+
+def weekly_trip_support(trips: DataFrame, panel: DataFrame) -> DataFrame:
+    """:func:`trip_support` from the matrix's weekly trips and panel, whose rows turn into masks as they are."""
+    links = _week_masks(trips, "n_rows", "origin", "destination")
+    return _support(links, _week_masks(panel, "cases_new", "province"), 7)
 
 
 def lost_rows(support: DataFrame) -> DataFrame:
@@ -99,9 +87,37 @@ def reporting_gaps(reported: DataFrame, provinces: DataFrame) -> DataFrame:
     )
 
 
+def _support(links: DataFrame, reports: DataFrame, mask_days: int) -> DataFrame:
+    reported = reports.withColumnRenamed("days", "reported")
+    origins = reported.withColumnRenamed("province", "origin")
+    inbound = F.col("origin") != F.col("destination")
+    masks = {
+        "has_internal": F.when(~inbound, F.col("days")),
+        "has_inbound": F.when(inbound, F.col("days")),
+        "has_known_origin": F.when(inbound, F.col("days").bitwiseAND(F.col("reported"))),
+    }
+    found = (
+        join_hot(links, origins, ["origin", "block"], "left")
+        .groupBy(F.col("destination").alias("province"), "block")
+        .agg(*(F.bit_or(mask).alias(name) for name, mask in masks.items()))
+    )
+    flags = [F.bit_get(name, "bit").eqNullSafe(1).alias(name) for name in masks]
+    return (
+        reported.join(found, ["province", "block"], "left")
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(mask_days - 1))))
+        .where(F.bit_get("reported", "bit") == 1)
+        .select("province", F.date_from_unix_date(F.col("block") + F.col("bit")).alias("date"), *flags)
+    )
+
+
 def _day_masks(rows: DataFrame, *keys: str) -> DataFrame:
     """Per key and ``block`` of days, named by its first day's number, the ``days`` that have rows as bits."""
     day = F.unix_date("date")
     bit = F.pmod(day, F.lit(_MASK_DAYS))
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
     return rows.groupBy(*keys, (day - bit).alias("block")).agg(F.bit_or(mask).alias("days"))
+
+
+def _week_masks(weeks: DataFrame, measure: str, *keys: str) -> DataFrame:
+    days = week_total(lambda day: F.when(F.get(measure, day).isNotNull(), 1 << day))
+    return weeks.select(*keys, (F.unix_date("week_end") - 6).alias("block"), days.alias("days"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiloom.functions.frames import join_large
+from epiloom.functions.frames import join_hot
 
 _BANDS_PER_DOUBLING = 1024
 # Below the base-2 logarithm of the smallest positive double.
@@ -41,15 +41,14 @@ def value_positions(rows: DataFrame, group: list[str], value: str) -> DataFrame:
     )
 
 
-def with_rank(rows: DataFrame, name: str, group: list[str], value: str, small_groups: bool = False) -> DataFrame:
+def with_rank(rows: DataFrame, name: str, group: list[str], value: str, among: DataFrame | None = None) -> DataFrame:
     """Add as ``name`` 1 plus the number of rows in the group with a greater ``value``, which is never null.
 
-    A plain window is cheaper, and is used if the caller has checked that all groups are small.
+    ``among`` may give the same rows in a form that is cheaper to read again.
     """
-    if small_groups:
-        return rows.withColumn(name, F.rank().over(Window.partitionBy(*group).orderBy(F.desc(value))).cast("long"))
-    ranks = value_positions(rows, group, value).select(*group, value, (F.col("n_above") + 1).alias(name))
-    return join_large(rows, ranks, [*group, value])
+    positions = value_positions(rows if among is None else among, group, value)
+    ranks = positions.select(*group, value, (F.col("n_above") + 1).alias(name))
+    return join_hot(rows, ranks.hint("merge"), [*group, value])
 
 
 def _band(value: Column) -> Column:

@@ -1,6 +1,6 @@
 """The risk that travel carries: clean trips combined with the incidence where they start.
 
-Joins match on a name and a week, which spreads a hub's trips over the calendar, and sums by
+Joins match on a name and a week in a form that lets Spark split a hub's trips, and sums by
 destination are reduced before they are shuffled.
 """
 
@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiloom.functions.frames import join_large
+from epiloom.functions.frames import join_hot, join_large
 from epiloom.functions.numbers import PER_100K, rate_per_100k
 from epiloom.functions.series import by_date
 from epiloom.operators.travel import daily_departures
@@ -25,8 +25,8 @@ def imported_cases(weekly_trips: DataFrame, panel: DataFrame) -> DataFrame:
 
 def import_risk(weekly_trips: DataFrame, panel: DataFrame, areas: DataFrame) -> DataFrame:
     """:func:`imported_cases` beside the destination's own incidence and relative to its population."""
-    imports = _weekly_imports(weekly_trips, panel)
-    imports = join_same_week(imports, "destination", _weekly_incidence(panel), "left", own_incidence="incidence_14")
+    own = _weekly_incidence(panel).withColumnsRenamed({"province": "destination", "incidence_14": "own_incidence"})
+    imports = join_large(_weekly_imports(weekly_trips, panel), own, ["destination", "week_end"], "left")
     daily = _daily_imports(imports, "own_incidence")
     return join_at(daily, "destination", areas, "left", population="population").select(
         *daily.columns, rate_per_100k("imported_cases", "population").alias("risk_100k")
@@ -81,7 +81,7 @@ def last_known_incidence(weekly_trips: DataFrame, panel: DataFrame, max_age_days
     )
     known = ["age_days", "incidence_14", "incidence_7"]
     reports = pack_weeks(current, ["province"], **dict.fromkeys(known, "max")).withColumnRenamed("province", "origin")
-    weeks = join_large(between_places(weekly_trips), reports, ["origin", "week_end"], "left")
+    weeks = join_hot(between_places(weekly_trips), reports.hint("merge"), ["origin", "week_end"], "left")
     return unpack_weeks(weeks, LINK, "flux", *known).select(
         *TRIP_KEY, "flux", F.date_sub("date", "age_days").alias("incidence_date"), *known
     )

@@ -15,7 +15,7 @@ from epiloom.functions.frames import with_computed
 from epiloom.functions.numbers import at_least_zero, rate_per_100k
 from epiloom.functions.series import by_date, rolling_sum, running_total
 from epiloom.operators.ranking import with_rank
-from epiloom.workspace import materialize, run_together
+from epiloom.workspace import materialize
 
 # The 14-day incidences at which risk levels 1 to 4 begin.
 ALERT_THRESHOLDS = (25, 50, 150, 250)
@@ -71,19 +71,11 @@ def alert_spells(panel: DataFrame, thresholds: Sequence[int] = ALERT_THRESHOLDS)
     )
 
 
-def daily_ranks(panel: DataFrame, provinces: DataFrame, sortable_rows: int = 100_000) -> DataFrame:
-    """Each province's daily rank by 14-day incidence in the country and its region, and its weekly change.
-
-    A region's day is sorted in one task only if no region has more than ``sortable_rows`` provinces.
-    """
-    large_regions = provinces.groupBy("region_id").count().where(F.col("count") > sortable_rows)
-    days, all_small = run_together(
-        panel.sparkSession,
-        lambda: materialize(panel.select("province_id", "region_id", "date", "incidence_14")),
-        large_regions.isEmpty,
-    )
+def daily_ranks(panel: DataFrame) -> DataFrame:
+    """Each province's daily rank by 14-day incidence in the country and its region, and its weekly change."""
+    days = materialize(panel.select("province_id", "region_id", "date", "incidence_14"))
     ranked = with_rank(days, "national_rank", ["date"], "incidence_14")
-    ranked = with_rank(ranked, "region_rank", ["region_id", "date"], "incidence_14", small_groups=all_small)
+    ranked = with_rank(ranked, "region_rank", ["region_id", "date"], "incidence_14", among=days)
     week_before = F.max("national_rank").over(calendar_frame(["province_id"], -7, -7))
     risen = (week_before - F.col("national_rank")).alias("places_risen")
     return ranked.select("province_id", "date", "incidence_14", "national_rank", "region_rank", risen)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.functions.columns import all_of, first_label
-from epiloom.functions.frames import join_large
+from epiloom.functions.frames import join_hot
 from epiloom.functions.numbers import is_finite
 from epiloom.operators.weeks import pack_weeks
 from epiloom.workspace import materialize
@@ -70,12 +70,13 @@ def join_at(trips: DataFrame, end: str, provinces: DataFrame, how: str = "inner"
 
     ``columns`` maps the names to add to that table's columns.
     """
-    return trips.join(_as_end(provinces, end, columns), end, how)
+    return join_hot(trips, _as_end(provinces, end, columns), end, how)
 
 
 def join_same_week(trips: DataFrame, end: str, weeks: DataFrame, how: str = "inner", **columns: str) -> DataFrame:
-    """Like :func:`join_at` for weekly trips, in a table by province and ``week_end``."""
-    return join_large(trips, _as_end(weeks, end, {"week_end": "week_end", **columns}), [end, "week_end"], how)
+    """Like :func:`join_at` for weekly trips, in a table by province and ``week_end``. A hub's trips are split."""
+    lookup = _as_end(weeks, end, {"week_end": "week_end", **columns})
+    return join_hot(trips, lookup.hint("merge"), [end, "week_end"], how)
 
 
 def pair_sources(main_feed: DataFrame, survey_feed: DataFrame) -> DataFrame:

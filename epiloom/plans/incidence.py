@@ -75,7 +75,7 @@ def alert_level_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_incidence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank provinces by 14-day incidence each day, in the country and in their region."""
     inputs = Inputs.read(spark, data_dir)
-    return trends.daily_ranks(inputs.panel, inputs.provinces)
+    return trends.daily_ranks(inputs.panel)
 
 
 def approx_incidence_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epiloom.geo.neighbourhoods import hotspots, inhabited, neighbours, outbreak_zones, smoothed_rates
+from epiloom.geo.neighbourhoods import hotspots, inhabited, neighbours_among, outbreak_zones, smoothed_rates
 from epiloom.operators import municipal
 from epiloom.plans.inputs import Inputs, output_folder
 from epiloom.sources.processed import MUNICIPAL_INCIDENCE
+from epiloom.workspace import materialize
 
 
 def municipal_incidence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -23,13 +24,15 @@ def municipal_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 def smoothed_municipal_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Steady the rates of small municipalities by pooling each with its neighbours."""
     inputs = Inputs.read(spark, data_dir)
-    return smoothed_rates(inhabited(inputs.latest), neighbours(inputs.features))
+    areas = materialize(inhabited(inputs.latest))
+    return smoothed_rates(areas, neighbours_among(areas, inputs.features))
 
 
 def municipal_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each municipality by how unusually high or low the rates around it are."""
     inputs = Inputs.read(spark, data_dir)
-    return hotspots(inhabited(inputs.latest), neighbours(inputs.features))
+    areas = materialize(inhabited(inputs.latest))
+    return hotspots(areas, neighbours_among(areas, inputs.features))
 
 
 def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

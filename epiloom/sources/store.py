@@ -129,7 +129,7 @@ class Store:
         if table.partition_by:
             rows = rows.hint("rebalance", *table.partition_by)
         if table.sort_by:
-            rows = rows.sortWithinPartitions(*table.sort_by)
+            rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
         rows.write.mode("overwrite").parquet(self._folder(table, number), partitionBy=list(table.partition_by))
 
     def _scan(self, table: Table, batches: Sequence[int]) -> DataFrame:

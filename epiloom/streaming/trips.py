@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.functions.dates import week_end
-from epiloom.functions.frames import join_large
+from epiloom.functions.frames import join_hot
 from epiloom.operators.cases import daily_pcr, dated_cases
 from epiloom.operators.trips import LINK, between_places, weekly_trips
 from epiloom.operators.weeks import day_by_day, days_present, on_day, pack_weeks, unpack_weeks, week_total
@@ -12,13 +12,16 @@ from epiloom.sources.store import Store, Table
 from epiloom.sources.tables import SCHEMAS
 from epiloom.streaming.runner import StreamJob, on_dates_of
 
-DISTINCT_ROWS = Table("rows", SCHEMAS["province_flux"], sort_by=["trip_date"])
+_BY_WEEK = ["week_end"]
+DISTINCT_ROWS = Table(
+    "rows", f"{SCHEMAS['province_flux']}, week_end date", partition_by=_BY_WEEK, sort_by=["trip_date"]
+)
 UNDATED_ROWS = Table("rejected_rows", f"{SCHEMAS['province_flux']}, reason string")
 # Several batches may store the same week. A day's flux is the greatest of theirs, and its cases their sum.
-TRIP_LOG = Table("trips", "week_end date, origin string, destination string, flux array<double>", sort_by=["week_end"])
-RAISED_TRIPS = Table("raised_trips", f"{TRIP_LOG.schema}, inflow double, n_trips bigint", sort_by=["week_end"])
+TRIP_LOG = Table("trips", "week_end date, origin string, destination string, flux array<double>", partition_by=_BY_WEEK)
+RAISED_TRIPS = Table("raised_trips", f"{TRIP_LOG.schema}, inflow double, n_trips bigint", partition_by=_BY_WEEK)
 CASE_LOG = Table(
-    "cases", "week_end date, origin string, population bigint, cases_new array<bigint>", sort_by=["week_end"]
+    "cases", "week_end date, origin string, population bigint, cases_new array<bigint>", partition_by=_BY_WEEK
 )
 WINDOWS = Table(
     "windows",
@@ -40,15 +43,22 @@ class DistinctTrips(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         undated = F.col("trip_date").isNull()
-        stored = self.read().where(on_dates_of(batch, "trip_date")).withColumn("stored", F.lit(True))
+        stored = self.read_near(batch).withColumn("stored", F.lit(True))
         # One aggregation drops both the batch's own copies and the stored rows, and takes nulls as equal.
         copies = batch.where(~undated).unionByName(stored, allowMissingColumns=True).groupBy(*batch.columns)
         new = copies.agg(F.count("stored").alias("n_stored")).where(F.col("n_stored") == 0)
+        new = new.withColumn("week_end", week_end("trip_date"))
         rejected = batch.where(undated).withColumn("reason", F.lit("null_date"))
         self.store.commit({DISTINCT_ROWS: new, UNDATED_ROWS: rejected}, label)
 
     def read(self) -> DataFrame:
-        return self.store.read(DISTINCT_ROWS)
+        return self.store.read(DISTINCT_ROWS).drop("week_end")
+
+    def read_near(self, batch: DataFrame) -> DataFrame:
+        """The stored rows of the batch's days; only the files of their weeks are opened."""
+        days, weeks = batch.agg(F.collect_set("trip_date"), F.collect_set(week_end("trip_date"))).first()
+        in_weeks = self.store.read(DISTINCT_ROWS).where(F.col("week_end").isin(weeks))
+        return in_weeks.where(F.col("trip_date").isin(days)).drop("week_end")
 
 
 class SlidingInflow(StreamJob):
@@ -139,7 +149,7 @@ def touched_pressure(trip_log: DataFrame, case_log: DataFrame) -> DataFrame:
         F.max("population").alias("population"),
         F.bool_or("touched").alias("cases_touched"),
     )
-    weeks = join_large(trips, cases, ["origin", "week_end"]).groupBy("destination", "week_end").agg(
+    weeks = join_hot(trips, cases.hint("merge"), ["origin", "week_end"]).groupBy("destination", "week_end").agg(
         day_by_day(F.sum, known_flux).alias("inflow"),
         day_by_day(F.count, known_flux).alias("n_origins"),
         day_by_day(F.sum, lambda day: flux(day) * cases_new(day) / F.col("population")).alias("pressure"),
