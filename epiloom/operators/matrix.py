@@ -12,18 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from epiloom.errors import DataQualityError
-from epiloom.functions.frames import join_large
+from epiloom.functions.frames import join_hot, join_large
 from epiloom.functions.numbers import nan_as_null
 from epiloom.operators.trips import LINK, between_places, inside_places, join_same_week, keyed_trips
 from epiloom.operators.weeks import pack_weeks, unpack_weeks
-from epiloom.workspace import materialize
 
 _NAMES = ("province", "province_id", "region", "region_id")
 _METRICS = ("cases_new", "cases_acc", "cases_inc", "incidence_14", "incidence_7")
 DESTINATION_COLUMNS = ("date", *_NAMES, *_METRICS, "flux_intra")
 ORIGIN_COLUMNS = ("flux", "origin_incidence_14", "origin_incidence_7")
 ORIGIN_MEASURES = ("flux", "incidence_14", "incidence_7")
-MAX_WIDE_ORIGINS = 300
 _DAY = ["province", "date"]
 _WEEK = ["province", "week_end"]
 
@@ -69,7 +67,7 @@ def destination_days(trips: DataFrame, panel: DataFrame) -> DataFrame:
 
 def long_matrix(trips: DataFrame, panel: DataFrame) -> DataFrame:
     """One row per destination, day and origin. A pair without a trip has no row, never zeros."""
-    weeks = join_large(_inbound_weeks(trips, panel), _destination_weeks(trips, panel), _WEEK)
+    weeks = join_hot(_inbound_weeks(trips, panel), _destination_weeks(trips, panel).hint("merge"), _WEEK)
     days = unpack_weeks(weeks, [*_NAMES, "origin"], "n_rows", "n_internal", *_METRICS, "flux_intra", *ORIGIN_COLUMNS)
     complete = days.dropna(subset=["n_internal", "incidence_14", "origin_incidence_14"])
     return complete.select(*DESTINATION_COLUMNS, "origin", *ORIGIN_COLUMNS)
@@ -104,19 +102,6 @@ def spread_origins(mapped: DataFrame, origins: Sequence[str]) -> DataFrame:
     return flat.toDF(*(field.name for field in fields)).to(StructType(fields))
 
 
-def wide_matrix(trips: DataFrame, panel: DataFrame, max_origins: int = MAX_WIDE_ORIGINS) -> DataFrame:
-    """Three columns for every origin, in name order, while that is a workable schema.
-
-    With more than ``max_origins`` origins the cells stay in the ``origins`` map, which holds the same
-    values without the empty ones. No origin is left out either way.
-    """
-    mapped = materialize(mapped_matrix(trips, panel))
-    names = mapped.select(F.explode(F.map_keys("origins")).alias("origin")).distinct().take(max_origins + 1)
-    if len(names) > max_origins:
-        return mapped
-    return spread_origins(mapped, sorted(row.origin for row in names))
-
-
 def _inbound_weeks(trips: DataFrame, panel: DataFrame) -> DataFrame:
     inbound = between_places(trips).withColumnRenamed("destination", "province")
     incidences = {"origin_incidence_14": "incidence_14", "origin_incidence_7": "incidence_7"}

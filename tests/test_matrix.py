@@ -5,12 +5,13 @@ from collections import defaultdict
 from datetime import date
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from epiloom.errors import DataQualityError
 from epiloom.operators import coverage, matrix
 from epiloom.plans import matrix as matrix_jobs
 from epiloom.plans import steps
-from epiloom.sources.matrix_files import write_region_files
+from epiloom.sources.matrix_files import read_region_files, write_region_files
 from epiloom.sources.processed import PROVINCE_INCIDENCE
 
 DAY = date(2020, 10, 1)
@@ -41,7 +42,7 @@ def trips(frame):
 
 
 def test_wide_matrix_leaves_absent_pairs_empty(trips, panel):
-    wide = matrix.wide_matrix(trips, panel)
+    wide = matrix.spread_origins(matrix.mapped_matrix(trips, panel), [B, "C", "Á"])
     origins = ("origin_1_B_La", "origin_2_C", "origin_3_Á")
     assert wide.columns[11:] == [f"{origin}_{measure}" for origin in origins for measure in matrix.ORIGIN_MEASURES]
     assert {row.province: tuple(row)[10:] for row in wide.collect()} == {
@@ -50,10 +51,44 @@ def test_wide_matrix_leaves_absent_pairs_empty(trips, panel):
     }
 
 
-@pytest.mark.parametrize("max_origins", [matrix.MAX_WIDE_ORIGINS, 2])
-def test_both_wide_forms_hold_the_whole_matrix(spark, data_dir, stated, max_origins):
-    cells = defaultdict(list)
-    wide = matrix_jobs.mobility_matrix_wide(spark, data_dir, max_origins)
+def star(frame, names: list[str]) -> list:
+    """The weekly trips and panel of provinces that all send travellers to the first of them."""
+    rows = [(number, name, 7, "R", DAY, 1, 1, 0.0, number, 2 * number) for number, name in enumerate(names)]
+    flows = [(DAY, name, None, names[0], None, number + 0.5) for number, name in enumerate(names)]
+    panel = frame(PROVINCE_INCIDENCE.schema, *rows)
+    return [matrix.distinct_trips(frame("province_flux", *flows)), matrix.weekly_panel(panel)]
+
+
+def test_the_wide_matrix_has_one_schema_for_any_number_of_origins(spark, data_dir, frame):
+    for n_origins in (3, 400):
+        names = [f"P{number}" for number in range(n_origins + 1)]
+        wide = matrix.mapped_matrix(*star(frame, names))
+        assert wide.dtypes == matrix_jobs.mobility_matrix_wide(spark, data_dir).dtypes and len(wide.columns) == 12
+        assert wide.selectExpr("map_keys(origins)").collect() == [(sorted(names[1:]),)]
+
+
+def test_names_with_line_breaks_survive_the_region_files(spark, frame, tmp_path):
+    names = ['Hub\r\n"old"', "A\r\nB", "C", 'D\r\n\r\n,"']
+    weekly = star(frame, names)
+    write_region_files(matrix.long_matrix(*weekly), matrix.destination_days(*weekly), str(tmp_path))
+    assert sorted(read_region_files(spark, str(tmp_path)).collect()) == [
+        (7, 1, 9 + 3 * n, names[0], DAY, 0.5, names[n], n + 0.5, 2 * n, n) for n in (1, 2, 3)
+    ]
+
+
+@pytest.mark.parametrize("line", ["2020-10-01,cut short", "2020-10-01,P,1,R,7,1,1,0,0,0,5,,,,1.0,2,3"])
+def test_a_line_that_does_not_fit_its_header_fails_the_read(spark, tmp_path, line):
+    # The file is made up, and damaged on purpose.
+    (tmp_path / "region_id=7").mkdir()
+    (tmp_path / "region_id=7/part-0.txt").write_bytes(f"{',' * 11}A,A,A\r\nmeasures\r\n{line}\r\n".encode())
+    with pytest.raises(SparkRuntimeException, match="line 1 of region 7 does not fit"):
+        read_region_files(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("listed", [False, True])
+def test_both_wide_forms_hold_the_whole_matrix(spark, data_dir, stated, listed):
+    cells, origins = defaultdict(list), sorted({row["origin"] for row in stated("mobility_incidence")})
+    wide = matrix_jobs.mobility_matrix_wide(spark, data_dir, origins if listed else None)
     for row in wide.collect():
         for field, value in zip(wide.schema[11:], row[11:]):
             if field.name == "origins":
