@@ -7,3 +7,11 @@ class MissingInputError(FileNotFoundError):
 
 class DataQualityError(ValueError):
     """A job that runs in strict mode met a row that it would otherwise set aside."""
+
+
+class ChangedFeedError(DataQualityError):
+    """A store was started from another feed than the one it is now given."""
+
+
+class ConvergenceError(ArithmeticError):
+    """An iterative fit ran out of steps before it could tell whether a solution exists."""

@@ -13,6 +13,9 @@ from epiloom.functions.frames import with_computed
 from epiloom.functions.numbers import rate_per_100k
 from epiloom.workspace import materialize, run_together
 
+# K-means has converged when no centre moves further than this; shapes have length 1.
+_CENTRE_TOLERANCE = 1e-4
+
 
 def weekly_curves(daily: DataFrame, areas: DataFrame) -> DataFrame:
     """Each province's ``curve``: its cases per 100,000 in every week that any province has, 0 without rows."""
@@ -51,7 +54,8 @@ def _assign(shapes: DataFrame, k: int, n_starts: int) -> DataFrame:
     """Add ``cluster``. With at most ``k`` distinct shapes, each is its own."""
     if len(shapes.select("shape").distinct().take(k + 1)) <= k:
         return shapes.withColumn("cluster", F.col("shape"))
-    starts = [KMeans(k=k, seed=seed, maxIter=15, predictionCol="cluster") for seed in range(n_starts)]
+    until_settled = {"tol": _CENTRE_TOLERANCE, "maxIter": 2**31 - 1}
+    starts = [KMeans(k=k, seed=seed, predictionCol="cluster", **until_settled) for seed in range(n_starts)]
     models = run_together(shapes.sparkSession, *(partial(start.fit, shapes) for start in starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return fill_empty_clusters(best.transform(shapes), k - sum(size > 0 for size in best.summary.clusterSizes))

@@ -1,54 +1,87 @@
 """Where the newest, still incomplete case counts will settle."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.functions.numbers import at_least_zero
-from epiloom.operators.revisions import known_at_release, published_changes, release_windows
+from epiloom.functions.numbers import at_least_zero, sum_or_zero
+from epiloom.operators.revisions import published_changes
 from epiloom.workspace import materialize
 
+_DAY = ["province_id", "date"]
+_N_QUANTILES = 200
+
 
 def nowcast_cases(
     cases: DataFrame,
     revisions: DataFrame,
     codes: DataFrame,
     n_days: int = 21,
-    settle_days: int = 28,
+    settle_days: int = 42,
     coverage: float = 0.9,
 ) -> DataFrame:
-    """Each province's PCR count in the ``n_days`` before the last release, with its expected final value.
+    """Each province's PCR counts in the ``n_days`` up to the newest case day, and where they will settle.
 
-    Every release at least ``settle_days`` old shows how counts of a given age went on to change. The
-    ``nowcast`` scales a count by their pooled growth (the chain-ladder method). ``lower`` and ``upper``
-    enclose the share ``coverage`` of their relative changes, and always the nowcast. Without such
-    releases a count stays as reported.
+    Days at least ``settle_days`` old show, for each age, the ``revision_chance`` of a count, and apart from
+    that how large a revision is relative to the count. ``nowcast`` is the median outcome, which has the
+    least absolute error and stays as reported unless most such counts move one way. ``expected`` is the
+    mean, the figure to add up. ``lower`` and ``upper`` enclose the reported count and, should it be revised,
+    the share ``coverage`` of the outcomes. Without past revisions all of them are the reported count.
     """
-    changes = published_changes(cases, revisions).join(codes, "code").join(release_windows(revisions, n_days), "date")
-    was_known = F.bool_or(F.coalesce(F.col("known_on") <= F.col("release_date"), F.lit(True)))
-    counts = changes.groupBy("release_date", "province_id", "date").agg(
-        known_at_release().alias("reported"), F.sum("change").alias("final"), was_known.alias("was_known")
-    )
-    last_release = revisions.agg(F.max(F.to_date("published_at"))).scalar()
-    counts = materialize(counts.where("was_known").withColumns({
-        "age_days": F.datediff("release_date", "date"),
-        "release_age": F.datediff(last_release, "release_date"),
-        "scale": F.abs("reported") + 1,
-    }))
-
-    tails = [(1 - coverage) / 2, (1 + coverage) / 2]
-    relative_change = (F.col("final") - F.col("reported")) / F.col("scale")
-    lessons = counts.where(F.col("release_age") >= settle_days).groupBy("age_days").agg(
-        F.try_divide(F.sum("final"), F.sum("reported")).alias("growth"),
-        F.percentile_approx(relative_change, tails).alias("tails"),
-    )
-    nowcast = at_least_zero(F.col("reported") * F.coalesce("growth", F.lit(1.0)))
-    lower, upper = (F.col("reported") + F.col("tails")[i] * F.col("scale") for i in (0, 1))
-    return counts.where(F.col("release_age") == 0).join(lessons, "age_days", "left").select(
-        "province_id",
-        "date",
+    changes = materialize(published_changes(cases, revisions).join(codes, "code").drop("code"))
+    newest, today = changes.agg(F.max("date"), F.max(F.greatest("date", "known_on"))).first()
+    least_age = (today - newest).days if newest else 0
+    ages = range(least_age, least_age + n_days)
+    aged = changes.withColumn("age_days", F.datediff(F.lit(today), "date"))
+    lessons = _lessons(aged.where(F.col("age_days") >= settle_days), ages)
+    recent = aged.where(F.col("age_days") <= ages[-1]).groupBy(*_DAY, "age_days").agg(F.sum("change").alias("reported"))
+
+    def revised_by(relative_change: Column) -> Column:
+        moved = at_least_zero(F.col("reported") + relative_change * _scale())
+        return F.when(relative_change.isNotNull(), moved).otherwise(F.col("reported")).cast("double")
+
+    def quantile(share: Column) -> Column:
+        return F.get("quantiles", F.round(share * _N_QUANTILES).cast("int"))
+
+    chance = F.col("rises") + F.col("falls")
+    median_place = F.when(F.col("rises") > 0.5, 1 - 0.5 / chance).when(F.col("falls") > 0.5, 0.5 / chance)
+    nowcast = revised_by(quantile(median_place))
+    lower, upper = (revised_by(quantile(F.lit(share))) for share in ((1 - coverage) / 2, (1 + coverage) / 2))
+    # There is one lesson per age, so at most n_days rows are broadcast.
+    return recent.join(F.broadcast(lessons), "age_days", "left").select(
+        *_DAY,
         "age_days",
         "reported",
         nowcast.alias("nowcast"),
-        at_least_zero(F.least(lower, nowcast)).alias("lower"),
-        F.greatest(upper, nowcast).alias("upper"),
+        F.least(lower, nowcast, "reported").alias("lower"),
+        F.greatest(upper, nowcast, "reported").alias("upper"),
+        F.coalesce(chance, F.lit(0.0)).alias("revision_chance"),
+        revised_by(chance * F.col("mean_change")).alias("expected"),
+    )
+
+
+def _lessons(settled: DataFrame, ages: range) -> DataFrame:
+    """Per age, the shares of counts that still rose or fell, and the relative size of those changes.
+
+    Only the days that were ever revised are replayed age by age; the others are just counted.
+    """
+    revised = settled.join(settled.dropna(subset="known_on"), _DAY, "left_semi")
+    replayed = revised.withColumn("age_days", F.explode(F.lit(list(ages))))
+    was_known = F.col("known_on").isNull() | (F.datediff("known_on", "date") <= F.col("age_days"))
+    states = replayed.groupBy(*_DAY, "age_days").agg(
+        F.sum(F.when(was_known, F.col("change"))).alias("reported"),
+        sum_or_zero(F.when(~was_known, F.col("change"))).alias("to_come"),
     )
+    change = F.when(F.col("reported").isNotNull() & (F.col("to_come") != 0), F.col("to_come"))
+    lessons = states.groupBy("age_days").agg(
+        F.count_if(change > 0).alias("rises"),
+        F.count_if(change < 0).alias("falls"),
+        F.count_if(F.col("reported").isNull()).alias("n_unreported"),
+        (F.sum(change) / F.sum(F.when(change.isNotNull(), _scale()))).alias("mean_change"),
+        F.percentile_approx(change / _scale(), [n / _N_QUANTILES for n in range(_N_QUANTILES + 1)]).alias("quantiles"),
+    )
+    n_counts = settled.agg(F.count_distinct(*_DAY)).scalar() - F.col("n_unreported")
+    return lessons.withColumns({name: F.try_divide(name, n_counts) for name in ("rises", "falls")})
+
+
+def _scale() -> Column:
+    return F.abs("reported") + 1

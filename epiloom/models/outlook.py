@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from epiloom.functions.columns import ColumnOrName
 from epiloom.functions.dates import calendar_frame
-from epiloom.functions.frames import join_large
 from epiloom.functions.numbers import at_least_zero, rate_per_100k
 from epiloom.functions.series import by_date
 from epiloom.operators.panel import PANEL_KEY
 from epiloom.operators.risk import imported_cases
 from epiloom.operators.trends import HIGHEST_ALERT
+from epiloom.operators.trips import join_at
 from epiloom.workspace import materialize
 
 FEATURES = ("level", "growth_3", "growth_7", "growth_14", "spike", "origin_excess", "origin_growth")
@@ -47,9 +47,12 @@ def with_features(panel: DataFrame, weekly_trips: DataFrame, areas: DataFrame) -
     days = by_date("province_id")
     week = days.rowsBetween(-6, 0)
     trimmed = F.sum("cases_new").over(week) - F.max("cases_new").over(week) - F.min("cases_new").over(week)
-    origins = imported_cases(weekly_trips, panel).withColumnRenamed("destination", "province")
+    imports = join_at(imported_cases(weekly_trips, panel), "destination", areas, province_id="province_id")
+    # Stacked rather than joined, the imports reach their panel rows in the one shuffle that all windows share.
+    stacked = panel.unionByName(imports.select(*PANEL_KEY, "origin_incidence"), allowMissingColumns=True)
     levels = (
-        join_large(panel, origins.select("province", "date", "origin_incidence"), ["province", "date"], "left")
+        stacked.withColumn("origin_incidence", F.max("origin_incidence").over(days.rangeBetween(0, 0)))
+        .dropna(subset="cases_new")
         .join(areas.select("province_id", "population"), "province_id")
         .withColumns({
             "row_no": F.row_number().over(days),
@@ -116,6 +119,6 @@ def _learn_and_score(
         array_to_vector(F.array_repeat(F.lit(0.0), len(FEATURES))), "col"
     )
     training = examples.where("learnable").select(features, label.alias("label")).union(prior)
-    model = GeneralizedLinearRegression(family=family, regParam=1e-4, tol=1e-2).fit(training)
+    model = GeneralizedLinearRegression(family=family, regParam=1e-4, tol=1e-6, maxIter=1000).fit(training)
     model.write().overwrite().save(model_path)
     return GeneralizedLinearRegressionModel.load(model_path).transform(examples.where("held_out").select("*", features))

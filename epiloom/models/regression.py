@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epiloom.errors import ConvergenceError
 from epiloom.functions.columns import all_of
 from epiloom.functions.numbers import PER_100K, at_least_zero, rate_per_100k
 from epiloom.functions.series import by_date
@@ -67,11 +68,12 @@ def gravity_fits(flows: DataFrame, areas: DataFrame, min_pairs: int = 10) -> Dat
     return least_squares(logged, "week_end", "flux", predictors, min_pairs).withColumnRenamed("n_rows", "n_pairs")
 
 
-def fit_poisson(examples: DataFrame, terms: Sequence[str], max_steps: int = 50) -> list[float] | None:
+def fit_poisson(examples: DataFrame, terms: Sequence[str], max_steps: int = 1000) -> list[float] | None:
     """Maximum-likelihood coefficients for an ``outcome`` with mean ``exposure`` * exp(coefficients . terms).
 
-    Each Newton step is one aggregation. The result is None if the terms are collinear or the
-    coefficients run off to infinity, which a library solver would hide by regularising.
+    Each Newton step is one aggregation. The result is None only if no fit exists: the terms are collinear,
+    or the coefficients keep running while the likelihood gains nothing, which a library solver would hide
+    by regularising. A fit that is merely unfinished after ``max_steps`` raises :class:`ConvergenceError`.
     """
     pairs = list(combinations_with_replacement(range(len(terms)), 2))
     sums = [F.array(*(F.sum(F.col("mean") * F.col(terms[i]) * F.col(terms[j])) for i, j in pairs))]
@@ -79,21 +81,28 @@ def fit_poisson(examples: DataFrame, terms: Sequence[str], max_steps: int = 50)
     # The first step is a weighted regression of the log rates, which lands close to the solution.
     mean = F.col("outcome") + 0.5
     pull = mean * F.log(mean / F.col("exposure"))
-    coefficients = np.zeros(len(terms))
+    coefficients, step = np.zeros(len(terms)), np.zeros(len(terms))
     for step_no in range(max_steps):
         products, gradient = examples.withColumns({"mean": mean, "pull": pull}).agg(*sums).first()
         information = np.zeros((len(terms), len(terms)))
         for (i, j), product in zip(pairs, products):
             information[i, j] = information[j, i] = product or 0
-        if _is_singular(information):
+        if step_no and not np.isfinite(information).all():
+            # The last step overshot until the means overflowed, so half of it is taken back.
+            step /= 2
+            coefficients -= step
+        elif _is_singular(information):
             return None
-        step = np.linalg.solve(information, gradient)
-        coefficients += step
-        if step_no and np.abs(step).max() < 1e-6:
-            return coefficients.tolist()
+        else:
+            step = np.linalg.solve(information, gradient)
+            coefficients += step
+            if step_no and np.abs(step).max() < 1e-6:
+                return coefficients.tolist()
+            if step_no and np.abs(step).max() > 1e-2 and step @ gradient < 1e-10:
+                return None
         mean = F.col("exposure") * F.exp(sum(value * F.col(term) for value, term in zip(coefficients.tolist(), terms)))
         pull = F.col("outcome") - mean
-    return None
+    raise ConvergenceError(f"The Poisson fit has not settled after {max_steps} steps")
 
 
 def risk_factors(feed: DataFrame, panel: DataFrame, areas: DataFrame) -> DataFrame:

@@ -19,11 +19,11 @@ def absolute_errors(predictions: DataFrame) -> DataFrame:
 
 
 def roc_areas(predictions: DataFrame, outcome: str, *scores: str) -> DataFrame:
-    """The area under the ROC curve of each score for the boolean ``outcome``."""
+    """The exact area under the ROC curve of each score for the boolean ``outcome``."""
 
     def area(score: str) -> float:
         pairs = predictions.select(F.col(score).cast("double"), F.col(outcome).cast("double")).toDF("score", "label")
-        return BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(pairs)
+        return BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(pairs)
 
     spark = predictions.sparkSession
     areas = run_together(spark, *(partial(area, score) for score in scores))

@@ -1,77 +1,138 @@
 """Each curve's nearest other curves, without comparing all pairs.
 
-About the square root of the curves serve as pivots, and every curve belongs to the cell of its
-nearest pivot. A first search inside the cell tells how far a curve's matches are at most. A second
-visits the cells whose border lies within a share of that radius (after Lu et al., 2012).
+A crowded cell takes some of its curves as pivots and hands each curve down to the cell of the nearest,
+for as many levels as the number of curves needs. A first search, in the curve's own cell and among the
+pivots above it, finds enough matches to tell how far the best are at most. A second visits the cells
+whose border lies within a share of that radius (after Lu et al., 2012).
 
-A crowded cell is cut into shards of candidates and slices of seekers. One shard with one slice is a
-tile, the unit that a task compares.
+A cell that cannot be split, or that many visit, is cut into shards of candidates and slices of seekers.
+One shard with one slice is a tile, the unit that a task compares.
 """
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epiloom.functions.frames import join_hot
+from epiloom.graph.components import with_size
 from epiloom.workspace import materialize
 
-# The pivots travel with every task, so their number has a fixed bound.
-_MAX_PIVOTS = 2048
+_FAN_OUT = 256
 _CHUNK_ROWS = 256
 _TILE = ["cell", "shard", "slice"]
 
 
-def nearest_curves(curves: DataFrame, k: int = 5, reach: float = 0.5, tile_rows: int = 10_000) -> DataFrame:
+def nearest_curves(
+    curves: DataFrame, k: int = 5, reach: float = 0.5, cell_rows: int = 500, tile_rows: int = 10_000
+) -> DataFrame:
     """For each province, ``k`` others with the closest curves, numbered by their true Euclidean distance.
 
-    With ``reach`` 1 the matches are exact; the default finds about 98% of them for a third of the work.
+    ``reach`` decides only which matches are found, never how many: with 1 they are exact, and the default
+    finds about 98% of those for a fraction of the work. Cells of more than ``cell_rows`` curves are split.
     No tile holds much more than ``tile_rows`` seekers and as many candidates, however alike the curves are.
     """
-    pivots = _choose_pivots(curves)
-
-    def home_cell(curve: pa.Array) -> pa.Array:
-        points = _matrix(curve)
-        nearest = [_squared_distances(points[rows], pivots).argmin(axis=1) for rows in _chunks(points)]
-        return pa.array(np.concatenate(nearest))
-
-    def cells_in_reach(curve: pa.Array, radius: pa.Array) -> pa.Array:
-        return _cells_in_reach(_matrix(curve), radius.fill_null(math.inf).to_numpy(), pivots, k, reach)
-
-    placed = materialize(curves.withColumn("cell", F.arrow_udf(home_cell, "bigint")("curve")))
-    shards = _count_parts(placed, tile_rows, "n_shards")
-    candidates = placed.join(shards, "cell").withColumn("shard", _own_part("n_shards"))
-    residents = candidates.withColumn("slice", F.lit(0))
-    at_home = materialize(_search_tiles(residents, residents, k))
-
-    radii = at_home.groupBy("province_id").agg(F.when(F.count("*") >= k, F.max("distance")).alias("radius"))
-    cells = F.arrow_udf(cells_in_reach, "array<bigint>")("curve", "radius")
-    routes = materialize(placed.join(radii, "province_id", "left").withColumn("cells", cells))
-    visitors = routes.withColumn("cell", F.explode("cells"))
-    slices = _count_parts(visitors, tile_rows, "n_slices")
-    seekers = visitors.join(slices, "cell").withColumn("slice", _own_part("n_slices"))
-    abroad = _search_tiles(
-        seekers.join(shards, "cell").withColumn("shard", _every_part("n_shards")),
-        candidates.join(slices, "cell").withColumn("slice", _every_part("n_slices")),
-        k,
+    placed, levels = _grow_cells(curves, k, cell_rows, tile_rows)
+    candidates = placed.withColumn("n_shards", F.ceil(F.col("size") / tile_rows))
+    candidates = candidates.withColumns({"shard": _own_part("n_shards"), "slice": F.lit(0)})
+    nearby = _search_tiles(candidates, candidates, k)
+    if levels:
+        lonely = placed.where(F.col("size") <= k).withColumn("cell", F.explode("path"))
+        pivots = reduce(DataFrame.union, levels).withColumns({"shard": F.lit(0), "n_shards": F.lit(1)})
+        nearby = nearby.union(_search_cells(lonely, pivots, k, tile_rows))
+    nearby = materialize(_ranked(nearby, k))
+
+    radii = nearby.where(F.col("match_no") == k).select("province_id", F.col("distance").alias("radius"))
+    seeking = curves.join(radii, "province_id", "left").fillna(math.inf, "radius").where(F.col("radius") > 0)
+    visits = [seeking.withColumn("cell", _root())]
+    for pivots in levels:
+        visits.append(materialize(_descend(visits[-1], pivots, reach, tile_rows)))
+    farther = _search_cells(reduce(DataFrame.unionByName, visits), candidates, k, tile_rows)
+    return _ranked(nearby.drop("match_no").union(farther), k)
+
+
+def _grow_cells(curves: DataFrame, k: int, cell_rows: int, tile_rows: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The curves with their final ``cell``, its ``size`` and the ``path`` of cells above; and each level's pivots."""
+    above = {"path": F.array().cast("array<bigint>"), "parent_size": F.lit(None).cast("bigint")}
+    pending = curves.withColumns({"cell": _root(), "radius": F.lit(0.0), **above})
+    # A cell as large as its parent holds curves that cannot be told apart.
+    is_crowded = (F.col("size") > cell_rows) & ~F.col("size").eqNullSafe(F.col("parent_size"))
+    settled, levels = [], []
+    while True:
+        sized = materialize(with_size(pending, "cell", "size"))
+        settled.append(sized.where(~is_crowded))
+        crowded = sized.where(is_crowded)
+        if crowded.isEmpty():
+            return reduce(DataFrame.unionByName, settled), levels
+        levels.append(materialize(_choose_pivots(crowded, k, cell_rows)))
+        leaving = crowded.withColumns({"path": F.array_append("path", F.col("cell")), "parent_size": F.col("size")})
+        pending = materialize(_descend(leaving.drop("size"), levels[-1], 0, tile_rows))
+
+
+def _choose_pivots(crowded: DataFrame, k: int, cell_rows: int) -> DataFrame:
+    """Distinct curves of each cell: enough to bound a radius, and for cells of a quarter of ``cell_rows``."""
+    distinct = crowded.groupBy("cell", "size", "curve").agg(F.min("province_id").alias("province_id"))
+    drawn = distinct.withColumn("draw", F.row_number().over(Window.partitionBy("cell").orderBy(F.xxhash64("curve"))))
+    wanted = F.greatest(4 * F.col("size") / cell_rows, F.lit(k + 1))
+    return drawn.where((F.col("draw") <= _FAN_OUT) & (F.col("draw") <= wanted)).select("cell", "province_id", "curve")
+
+
+def _descend(rows: DataFrame, pivots: DataFrame, reach: float, tile_rows: int) -> DataFrame:
+    """Move the rows of split cells to the child of the nearest pivot, and copy them to the others in reach."""
+    slices = _count_slices(rows, tile_rows)
+    sliced = join_hot(rows, slices, "cell").withColumn("slice", _own_part("n_slices"))
+    copied = pivots.join(slices, "cell").withColumn("slice", _every_part("n_slices"))
+
+    def route(movers: pa.Table, targets: pa.Table) -> pa.Table:
+        mover = target = np.empty(0, np.int64)
+        if movers.num_rows and targets.num_rows:
+            targets = targets.sort_by("province_id")
+            mover, target = _cells_in_reach(_matrix(movers), movers["radius"].to_numpy(), _matrix(targets), reach)
+        return movers.take(mover).append_column("pivot_id", targets["province_id"].take(target))
+
+    schema = sliced.withColumn("pivot_id", F.lit(None).cast("bigint")).schema
+    left, right = (side.toDF(*side.columns).groupBy("cell", "slice") for side in (sliced, copied))
+    routed = left.cogroup(right).applyInArrow(route, schema)
+    return routed.withColumn("cell", F.xxhash64("cell", "pivot_id")).select(*rows.columns)
+
+
+def _search_cells(visitors: DataFrame, candidates: DataFrame, k: int, tile_rows: int) -> DataFrame:
+    """Compare the visitors of each cell with all shards of its candidates."""
+    slices, shards = _count_slices(visitors, tile_rows), candidates.select("cell", "n_shards").distinct()
+    seekers = join_hot(visitors, slices.join(shards, "cell"), "cell").withColumn("slice", _own_part("n_slices"))
+    offered = join_hot(candidates, slices, "cell").withColumn("slice", _every_part("n_slices"))
+    return _search_tiles(seekers.withColumn("shard", _every_part("n_shards")), offered, k)
+
+
+def _search_tiles(seekers: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """Each seeker's ``k`` best matches in every tile that it is sent to."""
+
+    def search(seeking: pa.Table, offered: pa.Table) -> pa.Table:
+        return _best_matches(seeking, offered, k)
+
+    columns = [*(F.col(name).cast("bigint") for name in _TILE), "province_id", "curve"]
+    left, right = (
+        side.select(*columns).toDF(*_TILE, "province_id", "curve").groupBy(*_TILE) for side in (seekers, candidates)
     )
+    return left.cogroup(right).applyInArrow(search, "province_id bigint, match_id bigint, distance double")
+
 
-    # Both searches may find a match, so ranks are dense and repeats are dropped afterwards.
+def _ranked(matches: DataFrame, k: int) -> DataFrame:
+    """Several searches may find a match, so ranks are dense and repeats are dropped afterwards."""
     match_no = F.dense_rank().over(Window.partitionBy("province_id").orderBy("distance", "match_id"))
-    ranked = at_home.union(abroad).select("province_id", match_no.alias("match_no"), "match_id", "distance")
+    ranked = matches.select("province_id", match_no.alias("match_no"), "match_id", "distance")
     return ranked.where(F.col("match_no") <= k).distinct()
 
 
-def _choose_pivots(curves: DataFrame) -> np.ndarray:
-    n_pivots = min(math.isqrt(curves.count()), _MAX_PIVOTS)
-    chosen = curves.orderBy(F.xxhash64("province_id")).limit(n_pivots).collect()
-    return np.unique([row.curve for row in chosen] or [[0.0]], axis=0)
+def _root() -> Column:
+    return F.lit(0).cast("bigint")
 
 
-def _count_parts(rows: DataFrame, tile_rows: int, name: str) -> DataFrame:
-    """Into how many parts each cell's rows are cut. There are no more cells than pivots, so it is broadcast."""
-    return F.broadcast(rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(name)))
+def _count_slices(rows: DataFrame, tile_rows: int) -> DataFrame:
+    return rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("n_slices"))
 
 
 def _own_part(n_parts: str) -> Column:
@@ -82,36 +143,28 @@ def _every_part(n_parts: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(n_parts) - 1))
 
 
-def _search_tiles(seekers: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """Each seeker's ``k`` best matches in every tile that it is sent to."""
-
-    def search(seeking: pa.Table, offered: pa.Table) -> pa.Table:
-        return _best_matches(seeking, offered, k)
+def _cells_in_reach(curves: np.ndarray, radii: np.ndarray, pivots: np.ndarray, reach: float) -> np.ndarray:
+    """Pairs of a curve and a pivot: the nearest, and those whose border is within ``reach`` times the radius.
 
-    columns = [*_TILE, "province_id", "curve"]
-    left, right = (side.select(*columns).toDF(*columns).groupBy(*_TILE) for side in (seekers, candidates))
-    return left.cogroup(right).applyInArrow(search, "province_id bigint, match_id bigint, distance double")
-
-
-def _cells_in_reach(curves: np.ndarray, radii: np.ndarray, pivots: np.ndarray, k: int, reach: float) -> pa.Array:
-    """Per curve, the cells whose border with its own cell is nearer than ``reach`` times its radius."""
+    A curve that has no radius yet, for want of matches, goes everywhere.
+    """
     spacing = np.sqrt(_squared_distances(pivots, pivots)).clip(min=1e-12)
-    visits = []
+    limits = np.multiply(reach, radii, out=radii.copy(), where=np.isfinite(radii))
+    pairs = []
     for rows in _chunks(curves):
-        squared, radius = _squared_distances(curves[rows], pivots), radii[rows]
-        if len(pivots) > k:
-            # Pivots are curves too, so they bound the radius of a curve that is alone in its cell.
-            radius = np.minimum(radius, np.sqrt(np.partition(squared, k, axis=1)[:, k]))
-        to_border = (squared - squared.min(axis=1, keepdims=True)) / (2 * spacing[squared.argmin(axis=1)])
-        visits += [np.flatnonzero(near) for near in to_border < reach * radius[:, None]]
-    return pa.array(visits, pa.list_(pa.int64()))
+        squared = _squared_distances(curves[rows], pivots)
+        nearest = squared.argmin(axis=1)
+        near = (squared - squared.min(axis=1, keepdims=True)) / (2 * spacing[nearest]) < limits[rows, None]
+        near[np.arange(len(near)), nearest] = True
+        pairs.append(np.argwhere(near) + (rows.start, 0))
+    return np.concatenate(pairs).T
 
 
 def _best_matches(seeking: pa.Table, offered: pa.Table, k: int) -> pa.Table:
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if seeking.num_rows and offered.num_rows:
-        ids, curves = seeking["province_id"].to_numpy(), _matrix(seeking["curve"].combine_chunks())
-        other_ids, others = offered["province_id"].to_numpy(), _matrix(offered["curve"].combine_chunks())
+        ids, curves = seeking["province_id"].to_numpy(), _matrix(seeking)
+        other_ids, others = offered["province_id"].to_numpy(), _matrix(offered)
         n_best = min(k, len(others))
         for rows in _chunks(curves):
             squared = np.where(ids[rows, None] == other_ids, np.inf, _squared_distances(curves[rows], others))
@@ -123,8 +176,8 @@ def _best_matches(seeking: pa.Table, offered: pa.Table, k: int) -> pa.Table:
     return matches.filter(province_id != match_id)
 
 
-def _matrix(curves: pa.Array) -> np.ndarray:
-    return curves.flatten().to_numpy().reshape(len(curves), -1)
+def _matrix(rows: pa.Table) -> np.ndarray:
+    return rows["curve"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
 
 
 def _chunks(rows: np.ndarray) -> list[slice]:

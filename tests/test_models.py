@@ -1,13 +1,15 @@
 """Models against direct solutions, and on data that they have not seen."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from epiloom.errors import ConvergenceError
 from epiloom.models import curves, imputation, nowcast, outlook, regression, similarity
+from epiloom.operators.cases import dated_cases
 from epiloom.operators.revisions import revised_pcr
 from epiloom.operators.trips import weekly_trips
 from epiloom.plans import modelling
@@ -71,7 +73,7 @@ def test_the_alert_model_beats_incidence_alone(spark, learning_dir, tmp_path):
     rows = result.toPandas()
     areas = [roc_area(rows.reached, rows[name]) for name in ("probability", "incidence_14")]
     assert rows.probability.between(0, 1).all() and areas[0] > areas[1]
-    assert list(spark.read.parquet(f"{tmp_path}/alert_onset/report").first()) == pytest.approx(areas, abs=0.002)
+    assert list(spark.read.parquet(f"{tmp_path}/alert_onset/report").first()) == pytest.approx(areas)
 
 
 def test_a_forecast_does_not_see_the_future(spark, data_dir, tmp_path):
@@ -158,10 +160,23 @@ def test_similar_curves_are_nearly_always_the_nearest(spark, learning_dir, true_
 def test_full_reach_is_exact_even_when_a_third_of_the_curves_are_equal(frame, n_points):
     points = pd.DataFrame(np.random.default_rng(3).normal(size=(n_points, 4)))
     points.iloc[: n_points // 3] = 0
-    matches = similarity.nearest_curves(frame(CURVES, *enumerate(points.to_numpy().tolist())), reach=1, tile_rows=8)
+    rows = frame(CURVES, *enumerate(points.to_numpy().tolist()))
+    matches = similarity.nearest_curves(rows, reach=1, cell_rows=20, tile_rows=8)
     assert share_of_true_matches(matches.toPandas(), points) == 1
 
 
+@pytest.mark.parametrize(("reach", "least_share"), [(0.5, 0.9), (0, 0)])
+def test_far_outliers_get_all_their_matches_at_any_reach(frame, reach, least_share):
+    """Each of many draws has curves of very uneven heights, and lies far from the other draws."""
+    draws = [np.random.default_rng(seed) for seed in range(25)]
+    clouds = [draw.lognormal(0, 1.5, (120, 1)) * draw.random((120, 6)) + 1e4 * draw.random(6) for draw in draws]
+    points = pd.DataFrame(np.vstack(clouds))
+    rows = frame(CURVES, *enumerate(points.to_numpy().tolist()))
+    matches = similarity.nearest_curves(rows, reach=reach, cell_rows=40).toPandas()
+    assert matches.groupby("province_id").match_id.nunique().tolist() == [5] * len(points)
+    assert share_of_true_matches(matches, points) >= least_share
+
+
 def test_clusters_are_about_as_tight_as_the_best_k_means(spark, learning_dir, true_curves, tmp_path):
     shapes = true_curves.div(np.linalg.norm(true_curves, axis=1), axis=0).dropna()
     result = modelling.cluster_incidence_curves(spark, learning_dir, str(tmp_path)).toPandas()
@@ -199,11 +214,42 @@ def test_imputation_beats_the_mean_without_seeing_hidden_days(spark, data_dir):
     assert np.allclose(again.predicted, rows.predicted)
 
 
-def test_a_past_nowcast_anticipates_the_later_revisions(spark, learning_dir):
+@pytest.mark.parametrize("today", ["2020-11-29", "2020-12-10", "2020-12-20"])
+def test_a_past_nowcast_is_no_worse_than_the_reports(spark, learning_dir, today, record_property):
     inputs = Inputs.read(spark, learning_dir)
-    then = nowcast.nowcast_cases(inputs.cases, inputs.revisions.where("published_at < '2020-12-20'"), inputs.codes)
+    known = inputs.cases.where(f"date < '{today}'"), inputs.revisions.where(f"published_at < '{today}'")
     settled = revised_pcr(inputs.cases, inputs.revisions, inputs.codes)
+    then = nowcast.nowcast_cases(*known, inputs.codes)
     rows = then.join(settled, ["province_id", "date"], "left").fillna(0).toPandas()
-    assert rows.age_days.between(1, 21).all() and rows.nowcast.between(rows.lower, rows.upper).all()
-    assert rows.cases_new.between(rows.lower, rows.upper).mean() >= 0.88
-    assert abs((rows.nowcast - rows.cases_new).sum()) < abs((rows.reported - rows.cases_new).sum())
+    assert rows.date.max() == date.fromisoformat(today) - timedelta(1) and rows.date.nunique() == 21
+    assert rows.nowcast.between(rows.lower, rows.upper).all()
+    assert (rows.nowcast - rows.cases_new).abs().mean() <= (rows.reported - rows.cases_new).abs().mean()
+    assert abs((rows.expected - rows.cases_new).sum()) < abs((rows.reported - rows.cases_new).sum())
+    covered, changed = rows.cases_new.between(rows.lower, rows.upper), rows.cases_new != rows.reported
+    record_property("coverage_of_changed_counts", covered[changed].mean())
+    assert covered.mean() >= 0.9 and covered[changed].mean() >= 0.7
+
+
+def test_a_nowcast_follows_revisions_that_are_the_rule_and_stays_without_any(frame):
+    days = [date(2020, 9, 1) + timedelta(n) for n in range(60)]
+    cases = dated_cases(frame("daily_cases", *(("A", str(day), 9, 9) for day in days)))
+    doubled = [
+        (n, datetime.combine(day + timedelta(3), time()), "A", str(day), 19, 19, 0, 0, 0, 0, False)
+        for n, day in enumerate(days[:-3])
+    ]
+
+    def newest(*revisions: tuple) -> list:
+        codes = frame("code string, province_id bigint", ("A", 1))
+        found = nowcast.nowcast_cases(cases, dated_cases(frame("case_revisions", *revisions)), codes, n_days=4)
+        return [row[2:] for row in found.orderBy("age_days").collect()]
+
+    assert newest(*doubled) == [*((age, 9, 19, 9, 19, 1, 19) for age in range(3)), (3, 19, 19, 19, 19, 0, 19)]
+    assert newest() == [(age, 9, 9, 9, 9, 0, 9) for age in range(4)]
+
+
+def test_an_unfinished_poisson_fit_is_not_mistaken_for_a_missing_one(frame):
+    rows = [(0, 1, 1, 0), (3, 1, 1, 0), (0, 1, 1, 1), (40, 1, 1, 1)]
+    examples = frame("outcome bigint, exposure double, one double, x double", *rows)
+    assert np.exp(regression.fit_poisson(examples, ["one", "x"])) == pytest.approx([1.5, 20 / 1.5])
+    with pytest.raises(ConvergenceError):
+        regression.fit_poisson(examples, ["one", "x"], max_steps=2)
