@@ -4,6 +4,8 @@ Spark cancels the inner borders by counting segments. Only what is left of a pro
 shape that its result row holds, is gathered to be strung into rings.
 """
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,10 +13,9 @@ from pyspark.sql import functions as F
 
 from epiloom.geo.features import SEGMENT, segments, to_geojson
 from epiloom.geo.rings import assemble_polygons
+from epiloom.geo.runs import as_geometries
 from epiloom.operators.municipal import province_of
 
-_POLYGONS = pa.list_(pa.list_(pa.list_(pa.list_(pa.float64()))))
-
 
 def province_outlines(features: DataFrame) -> DataFrame:
     """Per province, the segments that occur an odd number of times in its rings, as a MultiPolygon."""
@@ -36,5 +37,10 @@ def province_outlines(features: DataFrame) -> DataFrame:
 
 
 def _assemble_all(outlines: pa.Array) -> pa.Array:
-    shapes = [assemble_polygons(np.reshape(outline or [], (-1, 4))) for outline in outlines.to_pylist()]
-    return pa.array(shapes, _POLYGONS)
+    all_segments = outlines.flatten().to_numpy().view(complex).reshape(-1, 2)
+    ends = np.cumsum(outlines.value_lengths().fill_null(0).to_numpy()) // 4
+    shapes = [assemble_polygons(outline) for outline in np.split(all_segments, ends)[:-1]]
+    polygons = list(chain.from_iterable(shapes))
+    rings = list(chain.from_iterable(polygons))
+    lengths = (list(map(len, level)) for level in (rings, polygons, shapes))
+    return as_geometries(np.concatenate([np.empty(0, complex), *rings]), *lengths)

@@ -1,18 +1,13 @@
-"""Stringing the segments of one outline into polygons."""
+"""Stringing the segments of one outline into polygons. Positions are complex numbers."""
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator
 
 import numpy as np
 
-Position = tuple[float, float]
-Ring = list[Position]
 
-
-def assemble_polygons(outline: np.ndarray) -> list[list[Ring]]:
+def assemble_polygons(outline: np.ndarray) -> list[list[np.ndarray]]:
     """Polygons that use each segment (a row of two positions) once, holes under the ring around them."""
-    rings = list(_trace_rings(outline))
+    rings = _trace_rings(outline) if len(outline) else []
     if len(rings) < 2:
         return [[ring] for ring in rings]
     around = _enclosing_rings(rings)
@@ -30,63 +25,72 @@ class _Rays:
 
     def __init__(self, segments: np.ndarray):
         self._segments = segments
-        lats = np.sort(segments[:, 1::2])
+        lats = np.sort(segments.imag)
         self._borders = np.unique(np.sort(lats, axis=None)[:: math.isqrt(len(segments)) + 1])
         self._spans = np.searchsorted(self._borders, lats)
         self._bands: dict[int, np.ndarray] = {}
 
-    def crossed(self, lon: float, lat: float) -> np.ndarray:
+    def crossed(self, position: complex) -> np.ndarray:
         """The indices of the segments that a ray going west from just north of the position crosses."""
-        band = np.searchsorted(self._borders, lat)
+        band = np.searchsorted(self._borders, position.imag)
         if band not in self._bands:
             self._bands[band] = np.flatnonzero((self._spans[:, 0] <= band) & (band <= self._spans[:, 1]))
         nearby = self._bands[band]
-        x0, y0, x1, y1 = (self._segments[nearby] - (lon, lat, lon, lat)).T
-        return nearby[((y0 > 0) != (y1 > 0)) & ((x0 * y1 - x1 * y0) * (y1 - y0) < 0)]
+        a, b = (self._segments[nearby] - position).T
+        return nearby[((a.imag > 0) != (b.imag > 0)) & ((a.real * b.imag - b.real * a.imag) * (b - a).imag < 0)]
 
 
-def _enclosing_rings(rings: list[Ring]) -> list[list[int]]:
+def _enclosing_rings(rings: list[np.ndarray]) -> list[list[int]]:
     """For each ring, the others that a ray from the middle of its first segment crosses an odd number of times."""
-    rays = _Rays(np.vstack([np.hstack([ring[:-1], ring[1:]]) for ring in rings]))
+    rays = _Rays(np.vstack([np.column_stack([ring[:-1], ring[1:]]) for ring in rings]))
     owners = np.repeat(np.arange(len(rings)), [len(ring) - 1 for ring in rings])
     enclosing = []
     for index, ring in enumerate(rings):
-        others, n_crossings = np.unique(owners[rays.crossed(*np.mean(ring[:2], axis=0))], return_counts=True)
+        others, n_crossings = np.unique(owners[rays.crossed(ring[:2].mean())], return_counts=True)
         enclosing.append(others[(n_crossings % 2 == 1) & (others != index)].tolist())
     return enclosing
 
 
-def _trace_rings(outline: np.ndarray) -> Iterator[Ring]:
-    """Walk the segments, closing a ring whenever the walk returns to a position."""
-    onward = _pair_segments(outline)
-    while onward:
-        (_, current), following = onward.popitem()
-        path = {current: None}
-        while following is not None:
-            onward.pop((following, current), None)
-            previous, current = current, following
-            if current in path:
-                ring = [current]
-                while (position := path.popitem()[0]) != current:
-                    ring.append(position)
-                yield [*ring, current]
-            path[current] = None
-            following = onward.pop((previous, current), None)
-
-
-def _pair_segments(outline: np.ndarray) -> dict[tuple[Position, Position], Position]:
-    """Where a walk goes on after each step. Where shapes touch, it keeps to one of them so that no rings cross."""
-    adjacent = defaultdict(list)
-    for lon_a, lat_a, lon_b, lat_b in outline.tolist():
-        adjacent[lon_a, lat_a].append((lon_b, lat_b))
-        adjacent[lon_b, lat_b].append((lon_a, lat_a))
-    rays, onward = _Rays(outline), {}
-    for (lon, lat), ends in adjacent.items():
-        if len(ends) > 2:
-            # Going anticlockwise from the west, the wedges between segments are inside and outside in turn.
-            ends.sort(key=lambda end: math.atan2(lat - end[1], lon - end[0]) % math.tau)
-            if len(rays.crossed(lon, lat)) % 2:
-                ends.append(ends.pop(0))
-        for one, other in zip(ends[::2], ends[1::2]):
-            onward[one, (lon, lat)], onward[other, (lon, lat)] = other, one
-    return onward
+def _trace_rings(outline: np.ndarray) -> list[np.ndarray]:
+    """Follow all walks at once by pointer jumping. Segment i has the ends 2i and 2i + 1, one per direction."""
+    ends, own = outline.ravel(), np.arange(outline.size)
+    # Each end learns the least end of its walk, and how many steps ahead that lies.
+    least, steps, ahead = own, np.zeros_like(own), _partners(outline)[own ^ 1]
+    for doubling in range(len(outline).bit_length()):
+        is_beyond = least[ahead] < least
+        least, steps = np.minimum(least, least[ahead]), np.where(is_beyond, steps[ahead] + (1 << doubling), steps)
+        ahead = ahead[ahead]
+    forward = own[least % 2 == 0]
+    forward = forward[np.lexsort((-steps[forward], least[forward]))]
+    walks = np.split(ends[forward], np.flatnonzero(np.diff(least[forward])) + 1)
+    return [np.append(loop, loop[0]) for walk in walks for loop in _simple_loops(walk)]
+
+
+def _partners(outline: np.ndarray) -> np.ndarray:
+    """The end by which a walk goes on from each end. Where shapes touch, it keeps to one so that no rings cross."""
+    ends, inward = outline.ravel(), (outline - outline[:, ::-1]).ravel()
+    order = np.lexsort((np.angle(inward) % math.tau, ends.imag, ends.real))
+    firsts = np.flatnonzero(np.diff(ends[order], prepend=np.nan))
+    degrees = np.diff(firsts, append=len(ends))
+    if degrees.max() > 2:
+        rays = _Rays(outline)
+        # Going anticlockwise from the west, the wedges between segments are inside and outside in turn.
+        for first, degree in zip(firsts[degrees > 2], degrees[degrees > 2]):
+            if len(rays.crossed(ends[order[first]])) % 2:
+                order[first : first + degree] = np.roll(order[first : first + degree], -1)
+    partners = np.empty_like(order)
+    partners[order] = order.reshape(-1, 2)[:, ::-1].ravel()
+    return partners
+
+
+def _simple_loops(walk: np.ndarray) -> list[np.ndarray]:
+    """Cut a loop out of a closed walk wherever it returns to a position; only such positions are visited."""
+    _, position, n_visits = np.unique(walk, return_inverse=True, return_counts=True)
+    is_left, last_visit, loops = np.ones(len(walk), bool), {}, []
+    for index in np.flatnonzero(n_visits[position] > 1):
+        earlier = last_visit.get(position[index])
+        if earlier is not None and is_left[earlier]:
+            loops.append(walk[earlier:index][is_left[earlier:index]])
+            is_left[earlier:index] = False
+        last_visit[position[index]] = index
+    return [*loops, walk[is_left]]

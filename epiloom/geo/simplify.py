@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from epiloom.functions.frames import with_computed
 from epiloom.geo.features import to_geojson
+from epiloom.geo.runs import as_geometries, run_members, run_starts
 from epiloom.workspace import materialize
 
 TOLERANCE_DEGREES = 0.003
@@ -30,8 +31,7 @@ def simplify_features(features: DataFrame, tolerance: float = TOLERANCE_DEGREES)
     )
 
     def thin_all(geometries: pa.Array, positions: pa.Array) -> pa.Array:
-        pairs = zip(geometries.to_pylist(), positions.to_pylist())
-        return pa.array([_thin_polygons(polygons, fixed, tolerance) for polygons, fixed in pairs], geometries.type)
+        return _thin_geometries(geometries, positions, tolerance)
 
     thinned = F.arrow_udf(thin_all, shapes.schema["polygons"].dataType)("polygons", "anchors")
     return shapes.join(pinned, "feature_id").withColumn("thinned", thinned).select(
@@ -42,21 +42,25 @@ def simplify_features(features: DataFrame, tolerance: float = TOLERANCE_DEGREES)
     )
 
 
-def douglas_peucker(line: np.ndarray, tolerance: float) -> np.ndarray:
-    """Which points of a line, given as complex numbers, must stay for the rest to lie within ``tolerance``."""
-    keep = np.zeros(len(line), dtype=bool)
-    keep[[0, -1]] = True
-    spans = [(0, len(line) - 1)]
-    while spans:
-        first, last = spans.pop()
-        if last - first > 1:
-            chord, inner = line[last] - line[first], line[first + 1 : last] - line[first]
-            along = (inner / chord).real.clip(0, 1) if chord else 0
-            distances = np.abs(inner - along * chord)
-            if distances.max() > tolerance:
-                split = first + 1 + distances.argmax()
-                keep[split] = True
-                spans += [(first, split), (split, last)]
+def douglas_peucker(points: np.ndarray, first: np.ndarray, last: np.ndarray, tolerance: float) -> np.ndarray:
+    """Which complex ``points`` must stay for the rest of all stretches to lie within ``tolerance``.
+
+    A stretch runs from ``first`` to ``last``, in either direction. All are split together, a level a step.
+    """
+    keep = np.zeros(len(points), dtype=bool)
+    keep[first] = keep[last] = True
+    while (is_open := np.abs(last - first) > 1).any():
+        first, last = first[is_open], last[is_open]
+        n_inner = np.abs(last - first) - 1
+        stretch, place = run_members(n_inner)
+        inner = first[stretch] + np.sign(last - first)[stretch] * (place + 1)
+        squares = _squared_offsets(points[inner] - points[first][stretch], (points[last] - points[first])[stretch])
+        greatest = np.maximum.reduceat(squares, run_starts(n_inner))
+        peaks = np.flatnonzero((squares == greatest[stretch]) & (squares > tolerance**2))
+        cut, first_peak = np.unique(stretch[peaks], return_index=True)
+        split = inner[peaks[first_peak]]
+        keep[split] = True
+        first, last = np.concatenate([first[cut], split]), np.concatenate([split, last[cut]])
     return keep
 
 
@@ -109,23 +113,42 @@ def _extra_anchors(corners: DataFrame, junctions: DataFrame) -> DataFrame:
     return rings.select(F.inline(F.array("first", "second", farthest_from("first", "second")))).select(*_POSITION)
 
 
-def _thin_polygons(polygons: list, anchors: list[float], tolerance: float) -> list:
-    fixed = set(np.array(anchors).view(complex).tolist())
-    return [[_thin_ring(ring, fixed, tolerance) for ring in polygon] for polygon in polygons]
-
-
-def _thin_ring(ring: list[list[float]], anchors: set[complex], tolerance: float) -> list[list[float]]:
-    """The ring from its first anchor on, each stretch thinned from its lesser end."""
-    loop = [complex(*position) for position, following in zip(ring, ring[1:]) if position != following]
-    stops = [index for index, point in enumerate(loop) if point in anchors]
-    if len(stops) < 3:
-        return ring
-    line = np.array(loop[stops[0] :] + loop[: stops[0] + 1])
-    cuts = [stop - stops[0] for stop in stops] + [len(loop)]
-    keep = np.ones(len(line), dtype=bool)
-    for first, last in zip(cuts, cuts[1:]):
-        if last - first > 1:
-            stretch = line[first : last + 1]
-            step = 1 if (stretch[0], stretch[1]) <= (stretch[-1], stretch[-2]) else -1
-            keep[first : last + 1] = douglas_peucker(stretch[::step], tolerance)[::step]
-    return line[keep].view(float).reshape(-1, 2).tolist()
+def _thin_geometries(geometries: pa.Array, anchors: pa.Array, tolerance: float) -> pa.Array:
+    """Every ring from its first anchor on, each stretch thinned from its lesser end."""
+    polygons = geometries.flatten()
+    rings = polygons.flatten()
+    points = rings.flatten().flatten().to_numpy().view(complex)
+    is_anchor = np.isin(points, anchors.flatten().to_numpy().view(complex))
+    ring, index, is_stop = _from_first_anchors(points, rings.value_lengths().to_numpy(), is_anchor)
+    line, stops = points[index], np.flatnonzero(is_stop)
+    start, end = (side[ring[stops[:-1]] == ring[stops[1:]]] for side in (stops[:-1], stops[1:]))
+    is_forward = (line[start] < line[end]) | (line[start] == line[end]) & (line[start + 1] <= line[end - 1])
+    keep = douglas_peucker(line, np.where(is_forward, start, end), np.where(is_forward, end, start), tolerance)
+    lengths = (np.bincount(ring[keep]), *(level.value_lengths().to_numpy() for level in (polygons, geometries)))
+    return as_geometries(line[keep], *lengths)
+
+
+def _from_first_anchors(points: np.ndarray, lengths: np.ndarray, is_anchor: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The ring, the index and the stops of every ring's positions, without repeats, from its first anchor round.
+
+    A ring with fewer than three anchors has next to no area, and stays as it is: all stops.
+    """
+    ring, place = run_members(lengths)
+    moves = np.flatnonzero((place < lengths[ring] - 1) & (points != np.roll(points, -1)))
+    anchored = np.flatnonzero(is_anchor[moves])
+    n_moves, n_anchors = (np.bincount(ring[chosen], minlength=len(lengths)) for chosen in (moves, moves[anchored]))
+    is_thinned = n_anchors >= 3
+    ring, place = run_members(np.where(is_thinned, n_moves + 1, lengths))
+    index, turned = run_starts(lengths)[ring] + place, is_thinned[ring]
+    own = ring[turned]
+    first_move, first_anchor = run_starts(n_moves)[own], anchored[run_starts(n_anchors)[own]]
+    index[turned] = moves[first_move + (first_anchor - first_move + place[turned]) % n_moves[own]]
+    return ring, index, is_anchor[index] | ~turned
+
+
+def _squared_offsets(points: np.ndarray, chords: np.ndarray) -> np.ndarray:
+    """From each point to the segment from 0 to its chord, in real arithmetic, which rounds alike everywhere."""
+    squared_length = chords.real**2 + chords.imag**2
+    projection = points.real * chords.real + points.imag * chords.imag
+    along = np.divide(projection, squared_length, out=np.zeros(len(points)), where=squared_length > 0).clip(0, 1)
+    return (points.real - along * chords.real) ** 2 + (points.imag - along * chords.imag) ** 2

@@ -77,7 +77,8 @@ def test_dissolved_cells_cover_exactly_those_cells(seed):
     draw = random.Random(seed)
     cells = {(x, y) for x in range(9) for y in range(9) if draw.random() < 0.35 + seed / 100}
     outline = Counter({edge: 1 for edge, n in segment_counts(square(*cell) for cell in cells).items() if n % 2})
-    polygons = assemble_polygons(np.array(list(outline), dtype=float).reshape(-1, 4))
+    assembled = assemble_polygons(np.array(list(outline), dtype=float).view(complex).reshape(-1, 2))
+    polygons = [[list(zip(ring.real, ring.imag)) for ring in shape] for shape in assembled]
     rings = sum(polygons, [])
     assert segment_counts(rings) == outline
     assert all(ring[0] == ring[-1] and len(set(ring)) == len(ring) - 1 for ring in rings)
