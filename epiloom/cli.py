@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epiloom.errors import DataQualityError, MissingInputError
 from epiloom.operators.census import CENSUS_YEAR
-from epiloom.plans.build import LAYOUT, build_dashboard, build_outputs
+from epiloom.plans.build import LAYOUT, build_dashboard, build_outputs, refresh_outputs
 from epiloom.plans.catalog import JOBS, STEPS
 from epiloom.plans.streams import STREAMS
 from epiloom.session import cluster_session, local_session
+from epiloom.sources.extracts import LEVELS, Extract, read_extract
 from epiloom.sources.raw_files import FORMATS
 from epiloom.sources.sinks import write_table
-from epiloom.sources.spain import spanish_province_codes
+from epiloom.sources.spain import CODE_ALIASES, spanish_province_codes
 from epiloom.streaming.files import LandingFolder
 from epiloom.streaming.runner import read_feed
 from epiloom.workspace import scratch_scope
@@ -47,9 +48,26 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return build_outputs(spark, args.base_dir, strict=args.strict, wide=args.wide, **_folder_options(spark, args))
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return refresh_outputs(spark, args.base_dir, **_folder_options(spark, args))
+
+
+def _folder_options(spark: SparkSession, args: argparse.Namespace) -> dict[str, object]:
     codes = FORMATS["province_codes"].read(spark, args.codes).rows if args.codes else spanish_province_codes(spark)
-    options = {name: getattr(args, name) for name in ("strict", "census_year", "multi_line", "wide")}
-    return build_outputs(spark, args.base_dir, codes, dict(args.input), **options)
+    return {
+        "province_codes": codes,
+        "aliases": ({} if args.codes else CODE_ALIASES) | dict(args.alias),
+        "layout": dict(args.input),
+        "census_year": args.census_year,
+        "multi_line": args.multi_line,
+    }
+
+
+def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return getattr(read_extract(spark, args.out_dir, args.level, args.area_id), args.table)
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -92,13 +110,16 @@ def _parser() -> argparse.ArgumentParser:
     command("list", None, "name all jobs, steps and streams")
     build = command("build", _build, "turn raw/ and external/ into processed/")
     dashboard = command("dashboard", _dashboard, "turn processed/ and the boundaries into dashboard/")
-    for each in (build, dashboard):
+    refresh = command("refresh", _refresh, "apply revisions and landed files to the results in store/")
+    for each in (build, refresh, dashboard):
         each.add_argument("base_dir")
         each.add_argument("--input", metavar="NAME=PATH", help=f"another place for one of {', '.join(LAYOUT)}", **pairs)
-    build.add_argument("--codes", help="CSV file with the columns code and province (default: Spain's codes)")
+    for each in (build, refresh):
+        each.add_argument("--codes", help="CSV file with the columns code and province (default: Spain's codes)")
+        each.add_argument("--alias", metavar="ALIAS=CODE", help="a further code for a province", **pairs)
+        each.add_argument("--census-year", type=int, default=CENSUS_YEAR)
+        each.add_argument("--multi-line", action="store_true", help="allow line breaks in quoted fields")
     build.add_argument("--strict", action="store_true", help="fail on unknown codes, bad dates and repeated trips")
-    build.add_argument("--census-year", type=int, default=CENSUS_YEAR)
-    build.add_argument("--multi-line", action="store_true", help="allow line breaks in quoted fields")
     build.add_argument("--wide", action="store_true", help="also write the matrix with three columns per origin")
 
     run = command("run", _run, "run one job or step on a folder of Parquet tables")
@@ -107,6 +128,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("out_dir")
     run.add_argument("--set", metavar="NAME=VALUE", help="a parameter of the job, such as strict=true", **pairs)
 
+    extract = command("extract", _extract, "show one area of what publish_area_extracts wrote to OUT_DIR")
+    extract.add_argument("out_dir")
+    extract.add_argument("level", choices=LEVELS)
+    extract.add_argument("area_id", type=int)
+    extract.add_argument("--table", choices=Extract._fields, default="panel")
+
     stream = command("stream", _stream, "follow Parquet files that arrive in FEED_DIR/TABLE")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("data_dir")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.functions.dates import week_end
+from epiloom.incremental.feeds import starting_label
 from epiloom.operators.cases import dated_cases, sum_by_code_day, unkeyed_cases
 from epiloom.operators.revisions import CASE_KEY, revision_order, winning_revisions
 from epiloom.sources.store import DELETED, Store, Table, newer_rows
@@ -36,11 +37,12 @@ class RevisedCounts:
         return self.store.read(COUNTS).where(~F.col("withdrawn")).drop("published_at", "withdrawn")
 
     def initialize(self, cases: DataFrame) -> None:
-        """Start from the unrevised feed, unless the table exists."""
+        """Start from the unrevised feed, unless the table exists. Another feed than the first is refused."""
+        label = starting_label(self.store, cases)
         if self.store.is_empty:
             unrevised = {"revision_id": F.lit(None), "published_at": F.lit(None), "withdrawn": F.lit(False)}
             counts = sum_by_code_day(dated_cases(cases), CASE_COUNTS)
-            self._commit(counts.withColumns(unrevised), unkeyed_cases(cases).withColumns(unrevised), "initial")
+            self._commit(counts.withColumns(unrevised), unkeyed_cases(cases).withColumns(unrevised), label)
 
     def merge(self, revisions: DataFrame, label: str | None = None) -> None:
         """Apply the revisions that are newer than the stored rows. A known ``label`` skips the batch."""

@@ -13,10 +13,23 @@ from epiloom.sources.store import Store, Table, replacing
 from epiloom.sources.tables import SCHEMAS
 from epiloom.workspace import materialize
 
-PANEL = Table("panel", PROVINCE_INCIDENCE.schema, key=PANEL_KEY)
+# Provinces are dealt over this many folders, so that a batch reads only the folders of its own.
+N_PARTS = 16
+PANEL = Table("panel", f"{PROVINCE_INCIDENCE.schema}, part int", key=["part", *PANEL_KEY], partition_by=["part"])
 REJECTED_ROWS = Table("rejected_rows", f"{SCHEMAS['daily_cases']}, reason string")
 
 
+def with_part(rows: DataFrame) -> DataFrame:
+    """Add the ``part`` of the stored panel that holds each row's province."""
+    return rows.withColumn("part", F.pmod(F.hash("province_id"), F.lit(N_PARTS)))
+
+
+def faulty_case_lines(parsed: DataFrame, codes: DataFrame) -> DataFrame:
+    """The delivered case lines that are not ok or have an unknown code."""
+    unknown = parsed.where(F.col("status") == deliveries.OK).join(codes, "code", "left_anti")
+    return deliveries.rejected(parsed.unionByName(unknown.withColumn("status", F.lit("unknown_code"))))
+
+
 class StoredPanel:
     """The panel of the populated ``areas``, kept current as cases are added or revised."""
 
@@ -27,11 +40,16 @@ class StoredPanel:
 
     def read(self) -> DataFrame:
         """The current panel."""
-        return self.store.read(PANEL)
+        return self.store.read(PANEL).drop("part")
 
     def read_initial(self) -> DataFrame:
         """The panel as it was first stored."""
-        return self.store.read(PANEL, n_batches=1)
+        return self.store.read(PANEL, n_batches=1).drop("part")
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The parts of the current panel that hold the provinces of ``rows``; no other file is opened."""
+        parts = with_part(rows).agg(F.collect_set("part")).first()[0]
+        return self.store.read(PANEL).where(F.col("part").isin(parts)).drop("part")
 
     def add_cases(self, cases: DataFrame, label: str) -> None:
         """Count raw feed rows, unless the batch with this ``label`` is counted already."""
@@ -45,28 +63,24 @@ class StoredPanel:
         if lines.isEmpty():
             return
         parsed = materialize(deliveries.CASES.parse(lines))
-        unknown = parsed.where(F.col("status") == deliveries.OK).join(self._codes, "code", "left_anti")
-        faulty = parsed.unionByName(unknown.withColumn("status", F.lit("unknown_code")))
         self.store.commit({
             PANEL: self._additions(deliveries.accepted(parsed)),
-            REJECTED_LINES: deliveries.rejected(faulty),
+            REJECTED_LINES: faulty_case_lines(parsed, self._codes),
             LOADED_FILES: file_audit(lines, parsed),
         })
 
     def apply_revisions(self, cases: DataFrame, revisions: DataFrame) -> None:
-        """Bring the provinces that ``revisions`` mention in line with the revised feed.
+        """Bring the panel in line with the revised feed, writing only the rows that differ.
 
-        Both arguments are complete feeds. Only rows that differ from the stored ones are written.
+        Both arguments are complete feeds, and either may have gained or lost rows since the last run.
         """
-        revisions = dated_cases(revisions)
-        touched = revisions.select("code").distinct().join(self._codes, "code").select("province_id").distinct()
-        codes = materialize(touched.join(self._codes, "province_id"))
-        daily = revised_pcr(dated_cases(cases.join(codes, "code", "left_semi")), revisions, codes)
-        fresh = province_panel(daily, self._areas)
-        self.store.commit({PANEL: replacing(self.read().join(codes, "province_id", "left_semi"), fresh, PANEL_KEY)})
+        daily = revised_pcr(dated_cases(cases), dated_cases(revisions), self._codes)
+        fresh = with_part(province_panel(daily, self._areas))
+        self.store.commit({PANEL: replacing(self.store.read(PANEL), fresh, PANEL.key)})
 
     def _additions(self, dated: DataFrame) -> DataFrame:
         daily = daily_pcr(dated, self._codes)
         if self.store.is_empty:
-            return province_panel(daily, self._areas)
-        return panel_additions(self.read(), daily, self._areas)
+            return with_part(province_panel(daily, self._areas))
+        daily = materialize(daily)
+        return with_part(panel_additions(self.read_near(daily), daily, self._areas))

@@ -4,6 +4,8 @@ These tables grow with the country, so no operator asks for them to be broadcast
 callers who know their size, and to Spark's own measurements.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,13 @@ def code_lookup(province_codes: DataFrame, provinces: DataFrame) -> DataFrame:
     return province_codes.join(provinces, "province").select("code", "province_id")
 
 
+def with_aliases(province_codes: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+    """The code table in which every alias names the province of the code that it stands for."""
+    code = F.col("code")
+    names = [F.when(~code.isin(*aliases), code), *(F.when(code == main, alias) for alias, main in aliases.items())]
+    return province_codes.withColumn("code", F.explode(F.array_compact(F.array(*names)))) if aliases else province_codes
+
+
 def populated_areas(provinces: DataFrame, population: DataFrame) -> DataFrame:
     """The provinces for which a rate can be given, each with its positive ``population``."""
     return provinces.join(population.where(F.col("population") > 0), "province_id")

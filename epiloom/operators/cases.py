@@ -1,6 +1,6 @@
 """From the raw case feed to daily counts by province."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +18,9 @@ def dated_cases(cases: DataFrame) -> DataFrame:
     return dated.where(F.col("code").isNotNull() & F.col("date").isNotNull())
 
 
-def merge_aliases(cases: DataFrame, codes: DataFrame) -> DataFrame:
-    """The rows with every known code replaced by the least code of its province, such as ``NC`` by ``NA``."""
-    main_codes = codes.join(codes.groupBy("province_id").agg(F.min("code").alias("main_code")), "province_id")
-    aliases = main_codes.where(F.col("code") != F.col("main_code")).drop("province_id")
-    recoded = cases.join(aliases, "code", "left").withColumn("code", F.coalesce("main_code", "code"))
-    return recoded.select(*cases.columns)
+def merge_aliases(cases: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+    """The rows with every code that is an alias replaced by the code that it stands for."""
+    return cases.replace(dict(aliases), subset="code") if aliases else cases
 
 
 def sum_by_code_day(dated: DataFrame, counts: Sequence[str]) -> DataFrame:

@@ -23,6 +23,7 @@ class Placeholder:
 
 # The common land that would otherwise be a hole in the map.
 COMMON_LAND = Placeholder("39000", "Comunidad Campoo-Cabuerniga")
+MAPPED_REGION = "Cantabria"
 
 
 def municipality_list(census: DataFrame) -> DataFrame:
@@ -56,6 +57,11 @@ def first_snapshot_date(rates: DataFrame) -> DataFrame:
     return rates.agg(first["fecha"].alias("fecha"))
 
 
+def map_title(fecha: ColumnOrName, region: str = MAPPED_REGION) -> Column:
+    """The title of the map of a snapshot; the brackets stay empty if it has no date."""
+    return F.concat(F.lit(f"Covid Cases in {region} ("), F.coalesce(fecha, F.lit("")), F.lit(")"))
+
+
 def add_placeholder(rates: DataFrame, area: Placeholder = COMMON_LAND) -> DataFrame:
     """Add one row of zeros for ``area``, because a map draws nothing where the value is missing."""
     given = {"fecha": F.col("fecha"), "codigo": F.lit(area.code), "municipality": F.lit(area.name)}

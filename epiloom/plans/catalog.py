@@ -15,6 +15,7 @@ from epiloom.plans import (
     modelling,
     municipal,
     network,
+    publishing,
     quality,
     revisions,
     steps,
@@ -36,6 +37,7 @@ def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
 
 
 JOBS = _jobs_in(
-    incidence, matrix, municipal, dashboard, quality, mobility, updates, revisions, boundaries, network, modelling
+    incidence, matrix, municipal, dashboard, quality, mobility, updates, revisions, boundaries, network, modelling,
+    publishing,
 )
 STEPS = _jobs_in(steps)

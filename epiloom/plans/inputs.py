@@ -1,13 +1,13 @@
 """The input tables of a job and the derived tables that many jobs start from."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from epiloom.geo.features import mappable, parse_features
 from epiloom.operators import municipal
-from epiloom.operators.areas import code_lookup, located_provinces, populated_areas, province_list
+from epiloom.operators.areas import code_lookup, located_provinces, populated_areas, province_list, with_aliases
 from epiloom.operators.cases import daily_pcr, dated_cases
 from epiloom.operators.census import CENSUS_YEAR, province_population
 from epiloom.operators.coverage import trip_support
@@ -18,6 +18,8 @@ from epiloom.sources.sizing import broadcast_if_small, spread_if_small
 from epiloom.sources.tables import read_table
 from epiloom.workspace import materialize, materialize_all, new_folder
 
+Aliases = Mapping[str, str]
+
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """``out_dir``, or else a new folder in the shared workspace."""
@@ -25,16 +27,24 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 
 class Inputs:
-    """Lazy DataFrames over the input tables, which ``table`` returns by name."""
+    """Lazy DataFrames over the input tables, which ``table`` returns by name.
+
+    ``aliases`` maps further codes of the case feed to those of the code table.
+    """
 
-    def __init__(self, table: Callable[[str], DataFrame], census_year: int = CENSUS_YEAR):
+    def __init__(
+        self, table: Callable[[str], DataFrame], census_year: int = CENSUS_YEAR, aliases: Aliases | None = None
+    ):
         self.table = cache(table)
         self._census_year = census_year
+        self._aliases = aliases or {}
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, census_year: int = CENSUS_YEAR) -> "Inputs":
+    def read(
+        cls, spark: SparkSession, data_dir: str, census_year: int = CENSUS_YEAR, aliases: Aliases | None = None
+    ) -> "Inputs":
         """The Parquet tables in ``data_dir``."""
-        return cls(partial(read_table, spark, data_dir), census_year)
+        return cls(partial(read_table, spark, data_dir), census_year, aliases)
 
     @cached_property
     def provinces(self) -> DataFrame:
@@ -45,7 +55,7 @@ class Inputs:
     def codes(self) -> DataFrame:
         """The province of every known feed code."""
         listed = self.table("province_codes")
-        return broadcast_if_small(code_lookup(listed, self.provinces), listed)
+        return broadcast_if_small(code_lookup(with_aliases(listed, self._aliases), self.provinces), listed)
 
     @cached_property
     def areas(self) -> DataFrame:

@@ -1,4 +1 @@
--- uses: known_codes
-SELECT d.* REPLACE (coalesce(main_code, d.code) AS code)
-FROM daily_cases d
-LEFT JOIN (SELECT code, min(code) OVER (PARTITION BY province_id) AS main_code FROM known_codes) USING (code)
+SELECT * REPLACE (if(code = 'NC', 'NA', code) AS code) FROM daily_cases

@@ -3,6 +3,8 @@
 When a published figure is in doubt, these show the step at which it took its value or a row was lost.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,10 @@ from epiloom.operators import cases, census, coverage, dashboard, matrix, munici
 from epiloom.operators.panel import PANEL_KEY, with_totals
 from epiloom.operators.trends import HIGHEST_ALERT
 from epiloom.plans.inputs import Inputs, output_folder
+from epiloom.sources.extracts import area_column
 from epiloom.sources.matrix_files import origin_columns
 from epiloom.sources.processed import COVERAGE_REPORT, PROVINCE_INCIDENCE
+from epiloom.sources.spain import CODE_ALIASES
 from epiloom.sources.tables import CASE_COUNTS, read_table
 from epiloom.workspace import materialize
 
@@ -52,10 +56,9 @@ def case_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.table("daily_cases").join(inputs.table("province_codes"), "code", "left")
 
 
-def cases_under_main_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The case feed with one code per province."""
-    inputs = Inputs.read(spark, data_dir)
-    return cases.merge_aliases(inputs.table("daily_cases"), inputs.codes)
+def cases_under_main_code(spark: SparkSession, data_dir: str, aliases: Mapping[str, str] = CODE_ALIASES) -> DataFrame:
+    """The case feed with each of the ``aliases`` replaced by the code that it stands for."""
+    return cases.merge_aliases(read_table(spark, data_dir, "daily_cases"), aliases)
 
 
 def pcr_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,9 +180,12 @@ def median_day_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.median_days(matrix_day_counts(spark, data_dir))
 
 
-def coverage_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coverage report as printable lines."""
-    return coverage.coverage_report(matrix_day_counts(spark, data_dir)).select("label")
+def display_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The texts that people are shown: the coverage report's printable lines and the map's dated title."""
+    report = coverage.coverage_report(matrix_day_counts(spark, data_dir))
+    lines = report.select(F.lit("coverage").alias("kind"), "label")
+    dated = municipal.first_snapshot_date(Inputs.read(spark, data_dir).municipal_rates)
+    return lines.union(dated.select(F.lit("title"), municipal.map_title("fecha")))
 
 
 def published_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -238,6 +244,15 @@ def region_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return provinces.groupBy("region_id").agg(F.min_by("region", "province_id").alias("region"))
 
 
+def area_panel(spark: SparkSession, data_dir: str, level: str = "region", area_id: int | None = None) -> DataFrame:
+    """The panel of the one region or province with ``area_id``; by default, of the one with the most cases."""
+    inputs, key = Inputs.read(spark, data_dir), area_column(level)
+    if area_id is None:
+        totals = inputs.daily.join(inputs.areas, "province_id").groupBy(key).agg(F.sum("cases_new").alias("cases"))
+        area_id, _ = totals.orderBy(F.desc("cases"), key).first() or (None, None)
+    return inputs.panel.where(F.col(key) == area_id)
+
+
 def regions_on_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel cut down to the regions in which some province reached the highest risk level."""
     panel = Inputs.read(spark, data_dir).panel

@@ -1,11 +1,15 @@
 """Jobs that load deliveries and keep stored tables current. Run again on an ``out_dir``, they resume."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.functions.dates import day_first_date
 from epiloom.incremental.counts import RevisedCounts
+from epiloom.incremental.feeds import starting_label
 from epiloom.incremental.files import FileLoader
+from epiloom.incremental.matrix import StoredMatrix
 from epiloom.incremental.panel import StoredPanel
 from epiloom.incremental.snapshots import LatestSnapshots
 from epiloom.operators.panel import PANEL_KEY
@@ -30,9 +34,10 @@ def ingest_municipal_files(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def weekly_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bring the stored panel up to date with revised case counts."""
+    """Bring the stored panel up to date with the case feed and its revisions, however both have changed."""
     inputs = Inputs.read(spark, data_dir)
-    panel = _initial_panel(inputs, f"{output_folder(spark, out_dir)}/revised_panel")
+    panel = StoredPanel(f"{output_folder(spark, out_dir)}/revised_panel", inputs.codes, inputs.areas)
+    panel.add_cases(inputs.table("daily_cases"), "initial")
     panel.apply_revisions(inputs.table("daily_cases"), inputs.table("case_revisions"))
     return panel.read()
 
@@ -40,13 +45,27 @@ def weekly_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def append_new_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extend the stored panel with delivered case files; ``is_new`` marks the days that they added."""
     inputs = Inputs.read(spark, data_dir)
-    panel = _initial_panel(inputs, f"{output_folder(spark, out_dir)}/extended_panel")
+    panel = StoredPanel(f"{output_folder(spark, out_dir)}/extended_panel", inputs.codes, inputs.areas)
+    panel.add_cases(inputs.table("daily_cases"), starting_label(panel.store, inputs.table("daily_cases")))
     panel.add_files(inputs.table("landed_lines"))
     before = panel.read_initial().select(*PANEL_KEY, F.lit(True).alias("existed"))
     current = panel.read()
     return current.join(before, PANEL_KEY, "left").select(*current.columns, F.col("existed").isNull().alias("is_new"))
 
 
+def refresh_mobility_matrix(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, aliases: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Apply revisions, and then delivered files, to the stored panel, matrix and coverage report together."""
+    inputs = Inputs.read(spark, data_dir, aliases=aliases)
+    feeds = inputs.table("daily_cases"), inputs.table("province_flux")
+    stored = StoredMatrix(f"{output_folder(spark, out_dir)}/refreshed_matrix", inputs.codes, inputs.areas, *feeds)
+    stored.start()
+    stored.refresh(revisions=inputs.table("case_revisions"))
+    stored.refresh(landed=inputs.table("landed_lines"))
+    return stored.matrix_with_states()
+
+
 def upsert_case_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the past releases of revisions, and then the newest, into a stored table of daily counts."""
     counts = RevisedCounts(spark, f"{output_folder(spark, out_dir)}/revised_counts")
@@ -71,12 +90,6 @@ def _ingest(spark: SparkSession, data_dir: str, out_dir: str | None, kind: deliv
     return loader.line_report(kind)
 
 
-def _initial_panel(inputs: Inputs, path: str) -> StoredPanel:
-    panel = StoredPanel(path, inputs.codes, inputs.areas)
-    panel.add_cases(inputs.table("daily_cases"), "initial")
-    return panel
-
-
 def _backlog_and_newest(rows: DataFrame, date: Column) -> list[DataFrame]:
     is_newest = date.eqNullSafe(F.lit(rows.agg(F.max(date)).first()[0]))
     return [rows.where(~is_newest), rows.where(is_newest)]

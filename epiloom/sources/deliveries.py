@@ -29,6 +29,10 @@ _PARSERS: dict[str, Callable[[str], Column]] = {
 }
 
 
+def _as_assignment(label: Column, cell: Column) -> Column:
+    return F.concat(label, F.lit("="), cell)
+
+
 @dataclass(frozen=True)
 class Field:
     """A typed column and where a line holds it: under a header name, or at a position from 1."""
@@ -57,8 +61,11 @@ class Delivery:
         """The landed lines of this kind of file."""
         return landed.where(F.col("file_name").startswith(f"{self.kind}/"))
 
-    def parse(self, landed: DataFrame) -> DataFrame:
-        """Every non-empty data line with its ``status``, typed values if that is ok, and ``line_text``."""
+    def parse(self, landed: DataFrame, extra: Callable[[Column, Column], Column] = _as_assignment) -> DataFrame:
+        """Every non-empty data line with its ``status``, typed values if that is ok, and ``line_text``.
+
+        ``extra`` makes an entry of ``extras`` from the name and the text of a field that the feed adds.
+        """
         lines = self.lines(landed).withColumn("text", F.regexp_replace("line_text", r"\r\z", ""))
         body = lines.where((F.col("line_no") > 1) & (F.col("text") != ""))
         if self._labels:
@@ -68,7 +75,7 @@ class Delivery:
         body = body.withColumns({field.name: _PARSERS[field.type](f"{field.name}_text") for field in self.fields})
         values = {field.name: F.col(field.name) for field in self.fields}
         if self.keeps_extras:
-            values["extras"] = self._extras()
+            values["extras"] = self._extras(extra)
         shown = [F.when(F.col("status") == OK, value).alias(name) for name, value in values.items()]
         return with_computed(body, "status", self._status()).select(*LINE_KEY, "status", *shown, "line_text")
 
@@ -100,8 +107,8 @@ class Delivery:
         return first_label(faults, OK)
 
     @staticmethod
-    def _extras() -> Column:
-        pairs = F.zip_with("header", "cells", lambda label, cell: F.concat(label, F.lit("="), cell))
+    def _extras(extra: Callable[[Column, Column], Column]) -> Column:
+        pairs = F.zip_with("header", "cells", extra)
         return F.filter(pairs, lambda _, index: ~F.array_contains("positions", index + 1))
 
 

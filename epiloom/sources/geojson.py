@@ -1,31 +1,46 @@
 """GeoJSON files as a table of boundaries."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Read as text, an object keeps its JSON, so one column holds polygons and multipolygons alike.
 _FEATURE = "properties string, geometry string"
 _COLLECTION = "features array<struct<properties: string, geometry: string>>"
 _COLUMNS = ("feature_id", "properties_json", "geometry_json")
+# The customary suffixes of files with one feature per line.
+_LINE_SUFFIXES = (".geojsonl", ".jsonl", ".ndjson")
+
+
+def read_features(spark: SparkSession, path: str) -> DataFrame:
+    """The features at ``path``, a file or a folder, in the layout that its suffix names."""
+    return (read_feature_lines if path.endswith(_LINE_SUFFIXES) else read_feature_collections)(spark, path)
 
 
 def read_feature_collections(spark: SparkSession, path: str) -> DataFrame:
     """One row per feature of the FeatureCollection file or files at ``path``.
 
-    ``feature_id`` counts a file's features on from a base derived from the file's name. A collection
+    ``feature_id`` counts a file's features on from a base derived from the file's path. A collection
     is one JSON value, so one task reads it: deliver large boundary sets as many files, or as lines
     for :func:`read_feature_lines`.
     """
     files = spark.read.schema(_COLLECTION).json(path, multiLine=True, mode="FAILFAST")
-    base = F.shiftrightunsigned(F.xxhash64("_metadata.file_name"), 2).alias("base")
-    features = files.select(base, F.posexplode("features").alias("position", "feature"))
+    features = files.select(_id_base(), F.posexplode("features").alias("position", "feature"))
     return _as_boundaries(features.select((F.col("base") + F.col("position")).alias("feature_id"), "feature.*"))
 
 
 def read_feature_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of newline-delimited GeoJSON features, a format that splits among tasks."""
-    features = spark.read.schema(_FEATURE).json(path)
-    return _as_boundaries(features.withColumn("feature_id", F.monotonically_increasing_id()))
+    """One row per line of newline-delimited GeoJSON features, a format that splits among tasks.
+
+    ``feature_id`` derives from the file's path and the feature's text, so it does not depend on the splits.
+    """
+    features = spark.read.schema(_FEATURE).json(path).withColumn("base", _id_base("properties", "geometry"))
+    distinct = features.groupBy("base", "properties", "geometry").count()
+    ids = F.explode(F.sequence("base", F.col("base") + F.col("count") - 1))
+    return _as_boundaries(distinct.withColumn("feature_id", ids))
+
+
+def _id_base(*more: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64("_metadata.file_path", *more), 2).alias("base")
 
 
 def _as_boundaries(features: DataFrame) -> DataFrame:

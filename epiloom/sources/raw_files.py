@@ -96,6 +96,7 @@ FORMATS = {
     csv.table: csv
     for csv in (
         CsvFormat("daily_cases", ","),
+        CsvFormat("case_revisions", ","),
         CsvFormat("province_codes", ",", ("code", "province")),
         CsvFormat("provinces", ";", ("id provincia", "provincia", "id auto", "autonomia")),
         CsvFormat("province_census", ";", ("Provincias", "Sexo", "Periodo", "Total")),

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from epiloom.sources.tables import SCHEMAS
 
 # ISO 3166-2:ES province codes with the statistics office's spelling of each name.
-# The feed also files Navarra's cases under NC, the code of its region.
 PROVINCE_CODES = {
     "C": "Coruña, A",
     "VI": "Araba/Álava",
@@ -44,7 +43,6 @@ PROVINCE_CODES = {
     "ML": "Melilla",
     "MU": "Murcia",
     "NA": "Navarra",
-    "NC": "Navarra",
     "OR": "Ourense",
     "P": "Palencia",
     "PO": "Pontevedra",
@@ -61,6 +59,8 @@ PROVINCE_CODES = {
     "ZA": "Zamora",
     "Z": "Zaragoza",
 }
+# The feed also files Navarra's cases under NC, the code of its region.
+CODE_ALIASES = {"NC": "NA"}
 
 
 def spanish_province_codes(spark: SparkSession) -> DataFrame:

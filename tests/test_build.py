@@ -8,9 +8,12 @@ import pytest
 
 from epiloom import cli
 from epiloom.errors import DataQualityError, MissingInputError
+from epiloom.incremental.matrix import MATRIX
 from epiloom.plans.build import LAYOUT, build_dashboard, summarise_outputs
 from epiloom.sources import geojson
+from epiloom.sources.processed import MUNICIPAL_INCIDENCE
 from epiloom.sources.raw_files import FORMATS
+from epiloom.sources.store import Store
 from epiloom.sources.tables import read_table
 from tests.comparing import assert_matches_sql
 from tests.odd_rows import polygon, square
@@ -75,6 +78,10 @@ def test_build_restart_and_dashboard(spark, tmp_path):
     parts = Path(base_dir, "processed/municipal-incidence").glob("*.csv")
     published = [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
     assert {row["Codigo"]: row["U.C.I."] for row in published} == {"39014": "2", "39000": "0"}
+    with_extras = MUNICIPAL_INCIDENCE.read_with_extras(spark, base_dir)
+    assert dict(with_extras.select("codigo", "extras").collect()) == {
+        "39014": [("U.C.I.", "2")], "39000": [("U.C.I.", "0")]
+    }
 
     # A run that stopped while writing leaves parts without the marker of completion.
     Path(base_dir, "processed/provinces-incidence/_SUCCESS").unlink()
@@ -93,6 +100,26 @@ def test_build_restart_and_dashboard(spark, tmp_path):
     assert len(charts) == 11
     assert (charts["incidence 100k"].n_points, charts["incidence 100k"].highest) == (2, 500)
     assert (charts["cases new (pcr)"].lowest, charts["cases new (pcr)"].highest) == (3, 4)
+    Path(base_dir, "shapes.geojsonl").write_text("\n".join(map(json.dumps, FEATURES)))
+    from_lines = build_dashboard(spark, base_dir, {"municipal_boundaries": "shapes.geojsonl"})
+    assert {row.metric: row for row in from_lines.collect()} == charts
+
+
+def test_a_refresh_takes_the_published_folder_with_revisions_files_and_aliases(spark, tmp_path):
+    base_dir = lay_out(tmp_path, ("municipal_cases", "municipal_boundaries"))
+    assert Path(base_dir, "raw/casos_tecnica_provincias.csv").exists()
+    news = {
+        "raw/case_revisions.csv": "h\n1,2020-03-09T08:00:00,NC,2020-03-02,5,5,0,0,0,0,false\n",
+        "landing/cases/late.csv": "h\nNA,2020-03-02,100,100,0,0,0,0\n",
+    }
+    for name, text in news.items():
+        Path(base_dir, name).parent.mkdir(parents=True, exist_ok=True)
+        Path(base_dir, name).write_text(text)
+    assert cli.main(["refresh", base_dir, "--alias", "ZZ=NA"]) == 0
+    stored = Store(spark, f"{base_dir}/store")
+    assert [stored.read(MATRIX, n).select("province", "origin", "cases_new").collect() for n in (1, 2)] == [
+        [("Navarra", "Coruña, A", 1 + 2 + 9)], [("Navarra", "Coruña, A", 1 + 5 + 9 + 100)]
+    ]
 
 
 def test_a_strict_build_publishes_nothing(spark, tmp_path, capsys):
@@ -128,6 +155,21 @@ def test_both_geojson_layouts_give_the_same_features(spark, tmp_path):
     (tmp_path / "lines.json").write_text("\n".join(map(json.dumps, FEATURES)))
     readers = {"collection.json": geojson.read_feature_collections, "lines.json": geojson.read_feature_lines}
     for name, read in readers.items():
-        rows = read(spark, str(tmp_path / name)).orderBy("feature_id").collect()
+        rows = read(spark, str(tmp_path / name)).orderBy("geometry_json").collect()
         parsed = [(json.loads(row.properties_json), json.loads(row.geometry_json)) for row in rows]
         assert parsed == [(feature["properties"], feature["geometry"]) for feature in FEATURES]
+
+
+def test_feature_ids_differ_between_folders_and_do_not_depend_on_splits(spark, tmp_path):
+    for folder in ("one", "two"):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "shapes.geojson").write_text(FILES["municipal_boundaries"])
+        (tmp_path / folder / "shapes.ndjson").write_text("\n".join(map(json.dumps, FEATURES * 3)))
+    finely_split = spark.newSession()
+    finely_split.conf.set("spark.sql.files.maxPartitionBytes", "300")
+
+    def ids(session, name: str) -> set[int]:
+        return {row.feature_id for row in geojson.read_features(session, f"{tmp_path}/*/{name}").collect()}
+
+    assert len(ids(spark, "shapes.geojson")) == 4 and len(ids(spark, "shapes.ndjson")) == 12
+    assert ids(spark, "shapes.ndjson") == ids(finely_split, "shapes.ndjson")

@@ -1,8 +1,12 @@
 """Stored results end up the same however their input is split, ordered, repeated or interrupted."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
+from epiloom.errors import ChangedFeedError
+from epiloom.incremental import matrix
 from epiloom.incremental.counts import RevisedCounts
 from epiloom.incremental.files import REJECTED_LINES
 from epiloom.incremental.panel import PANEL, StoredPanel
@@ -12,7 +16,9 @@ from epiloom.plans.inputs import Inputs
 from epiloom.plans.sql import statement
 from epiloom.sources import filesystem
 from epiloom.sources.store import Store
+from epiloom.streaming.trips import DistinctTrips
 from tests.comparing import assert_matches_sql
+from tests.executed_plans import n_files_read
 
 
 def thirds(rows, *columns):
@@ -64,7 +70,71 @@ def test_a_job_resumes_after_a_stop_and_may_run_again(spark, data_dir, tmp_path,
         patch.setattr(filesystem, "create_marker", stop_before_commit)
         run(spark, data_dir, str(tmp_path))
     if n_commits:
-        earlier = Store(spark, str(next(tmp_path.iterdir()))).read(PANEL)
+        earlier = Store(spark, str(next(tmp_path.iterdir()))).read(PANEL).drop("part")
         assert_matches_sql(earlier, statement("province_incidence"), data_dir)
     for _ in range(2):
         assert_matches_sql(run(spark, data_dir, str(tmp_path)), statement(job), data_dir)
+
+
+@pytest.fixture(scope="module")
+def week_before(spark, data_dir, tmp_path_factory) -> str:
+    """The tables without their last week of cases, and with a revision that is dropped later."""
+    folder, inputs = tmp_path_factory.mktemp("week_before"), Inputs.read(spark, data_dir)
+    shutil.copytree(data_dir, folder, ignore=shutil.ignore_patterns("daily_cases*", "case_rev*"), dirs_exist_ok=True)
+    inputs.table("daily_cases").where("case_date < '2021-01-20'").write.parquet(f"{folder}/daily_cases.parquet")
+    dropped = spark.sql("SELECT -1L, timestamp_ntz'2021-01-01', 'NA', '2020-08-01', 9L, 9L, 0L, 0L, 0L, 0L, false")
+    inputs.table("case_revisions").limit(0).union(dropped).write.parquet(f"{folder}/case_revisions.parquet")
+    return str(folder)
+
+
+def test_a_second_weekly_refresh_follows_new_days_and_a_dropped_revision(spark, data_dir, week_before, tmp_path):
+    for folder in (week_before, data_dir, week_before):
+        assert_matches_sql(updates.weekly_refresh(spark, folder, str(tmp_path)), statement("weekly_refresh"), folder)
+
+
+@pytest.mark.parametrize("job", [updates.append_new_days, updates.upsert_case_revisions])
+def test_a_store_that_adds_to_its_first_feed_refuses_another(spark, data_dir, week_before, tmp_path, job):
+    job(spark, week_before, str(tmp_path))
+    with pytest.raises(ChangedFeedError):
+        job(spark, data_dir, str(tmp_path))
+
+
+def test_a_small_batch_reads_a_fraction_of_the_stored_files(spark, test_data, tmp_path):
+    inputs = Inputs.read(spark, str(test_data / "sf0.01"))
+    panel = StoredPanel(f"{tmp_path}/panel", inputs.codes, inputs.areas)
+    trips = DistinctTrips(spark, f"{tmp_path}/trips")
+    panel.add_cases(inputs.table("daily_cases"), "initial")
+    trips.apply(inputs.table("province_flux"), "initial")
+    assert 0 < n_files_read(panel.read_near(inputs.daily.limit(1))) <= n_files_read(panel.read()) / 10
+    one_day = inputs.table("province_flux").where("trip_date = '2020-11-03'")
+    assert 0 < n_files_read(trips.read_near(one_day)) <= n_files_read(trips.read()) / 10
+
+
+def test_the_three_stored_results_survive_any_order_a_stop_and_a_changed_feed(spark, data_dir, tmp_path, monkeypatch):
+    inputs = Inputs.read(spark, data_dir)
+    revisions, files = thirds(inputs.table("case_revisions")), thirds(inputs.table("landed_lines"), "file_name")
+
+    def opened(trip_filter: str = "true") -> matrix.StoredMatrix:
+        feeds = inputs.table("daily_cases"), inputs.table("province_flux").where(trip_filter)
+        return matrix.StoredMatrix(str(tmp_path), inputs.codes, inputs.areas, *feeds)
+
+    def stop(session, path):
+        raise InterruptedError
+
+    opened().start()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(filesystem, "create_marker", stop)
+        opened().refresh(revisions[0], files[0])
+    tables = (matrix.PANEL, matrix.MATRIX, matrix.COVERAGE)
+    for table, name in zip(tables, ("province_incidence", "mobility_incidence", "coverage_report")):
+        assert_matches_sql(opened().store.read(table), statement(name), data_dir)
+
+    opened("trip_date <> '2020-09-03'").refresh(revisions[1], files[0])
+    opened().refresh(revisions[0], inputs.table("landed_lines"))
+    final, refreshed = opened(), statement("refresh_mobility_matrix")
+    assert_matches_sql(final.matrix_with_states(), refreshed, data_dir)
+    assert_matches_sql(final.store.read(matrix.PANEL), statement("refreshed_panel"), data_dir)
+    day_counts = f"SELECT province, count(DISTINCT date) AS n_rows FROM ({refreshed}) GROUP BY province"
+    assert_matches_sql(final.store.read(matrix.COVERAGE).select("province", "n_rows"), day_counts, data_dir)
+    assert {"bad_shape", "unknown_code"} <= {row.status for row in final.store.read(REJECTED_LINES).collect()}
+    assert {row.reason for row in final.store.read(matrix.REJECTED_ROWS).collect()} == {"bad_date", "unknown_code"}
