@@ -1,6 +1,7 @@
 """A web page as block elements and blocks of text, each with its role: the path of elements above it."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -9,8 +10,9 @@ from xxhash import xxh3_64_intdigest
 
 ROOT = 0
 TEXT = "#text"
-# What an element's tag or names declare it to be.
-PLAIN, CONTENT, FURNITURE = range(3)
+# What an element's tag or names declare it to be. A box without any name is known by its number instead.
+PLAIN, CONTENT, FURNITURE, NUMBERED = range(4)
+_MAX_NUMBER = 8
 
 # HTML elements by kind: those that hold running text, those that arrange a page, and those without visible text.
 PROSE_TAGS = frozenset(
@@ -61,7 +63,7 @@ def page_tokens(html: str | None) -> list[Token]:
     space in a block made single. Missing end tags are implied and stray ones ignored.
     """
     tokens, open_elements = [], [Token(ROOT, ROOT, "")]
-    n_open = dict.fromkeys(_BLOCK_TAGS, 0)
+    n_open, n_seen = dict.fromkeys(_BLOCK_TAGS, 0), Counter()
     for text, link_chars, tag, attributes in _blocks(html or ""):
         parent = open_elements[-1].key
         if text:
@@ -69,8 +71,12 @@ def page_tokens(html: str | None) -> list[Token]:
         if tag in _BLOCK_TAGS:
             while open_elements[-1].tag == "p" or open_elements[-1].tag in _IMPLIED_ENDS.get(tag, ()):
                 n_open[open_elements.pop().tag] -= 1
-            open_elements.append(_element(open_elements[-1].key, tag, attributes))
-            tokens.append(open_elements[-1])
+            element = _element(open_elements[-1].key, tag, attributes)
+            if element.label == NUMBERED:
+                n_seen[element.key] += 1
+                element = element._replace(key=_key(element.key, str(min(n_seen[element.key], _MAX_NUMBER))))
+            open_elements.append(element)
+            tokens.append(element)
             n_open[tag] += 1
         elif n_open.get(tag[1:]):
             remaining = n_open[tag[1:]] - 1
@@ -107,8 +113,10 @@ def _element(parent: int, tag: str, attributes: str) -> Token:
         label = CONTENT
     elif tag in _FURNITURE_TAGS or any(_FURNITURE_WORDS.intersection(name) or name == ["header"] for name in words):
         label = FURNITURE
+    elif ["main"] in words or ["article"] in words:
+        label = CONTENT
     else:
-        label = CONTENT if ["main"] in words or ["article"] in words else PLAIN
+        label = PLAIN if words or tag in PROSE_TAGS else NUMBERED
     return Token(_key(parent, ".".join([tag, *words[0]]) if words else tag), parent, tag, label)
 
 

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from epiloom.llm.html_tokens import CONTENT, FURNITURE, PROSE_TAGS, ROOT, TEXT, Token
+from epiloom.llm.html_tokens import CONTENT, FURNITURE, NUMBERED, PROSE_TAGS, ROOT, TEXT, Token
 
 # The share of an element's slot text that one child must hold to be taken for the article's container.
 _DOMINANT_SHARE = 0.6
@@ -41,9 +41,13 @@ def deduce_template(members: Iterable[Member]) -> Template:
         by_vector[member.vector].append(member)
     classes = [valid for tokens in by_vector.values() if (valid := _nested_part(tokens, elements))]
     fixed = [member for tokens in classes for member in tokens if member.tag == TEXT]
-    slot_chars = Counter({key: element.chars for key, element in elements.items()})
+    all_chars = Counter({key: element.chars for key, element in elements.items()})
+    slot_chars = all_chars.copy()
     for member in fixed:
         slot_chars[member.parent] -= member.chars
+    if not any(slot_chars[key] for key in (ROOT, *_visible(elements, all_chars))):
+        # The pages are copies of one article, so repetition says nothing about them.
+        return Template(*_article_place(elements, all_chars), [])
     worded = [tokens for tokens in classes if any(member.tag == TEXT for member in tokens)]
     return Template(*_article_place(elements, slot_chars), [[member.key for member in tokens] for tokens in worded])
 
@@ -138,17 +142,22 @@ def _furniture(elements: dict[int, Member | Token], slot_chars: Counter) -> set[
     return {key for key, element in elements.items() if element.label == FURNITURE and key not in wrappers}
 
 
+def _visible(elements: dict[int, Member], slot_chars: Counter) -> list[int]:
+    """The elements that neither are furniture nor lie in any, parents first."""
+    order, hidden = _top_down(elements)[0], _furniture(elements, slot_chars)
+    for key in order:
+        if elements[key].parent in hidden:
+            hidden.add(key)
+    return [key for key in order if key not in hidden]
+
+
 def _article_place(elements: dict[int, Member], slot_chars: Counter) -> tuple[int, list[int]]:
     """Descend while one child, not repeated on a page, dominates the slot text or is declared the content.
 
     Returns where that ends, and the varying headlines that were passed on the way.
     """
-    order, children = _top_down(elements)
-    hidden = _furniture(elements, slot_chars)
-    for key in order:
-        if elements[key].parent in hidden:
-            hidden.add(key)
-    visible = [key for key in order if key not in hidden]
+    visible = _visible(elements, slot_chars)
+    _, children = _top_down({key: elements[key] for key in visible})
     weight, declared = Counter(slot_chars), Counter()
     for key in reversed(visible):
         element = elements[key]
@@ -159,7 +168,7 @@ def _article_place(elements: dict[int, Member], slot_chars: Counter) -> tuple[in
 
     container = ROOT
     while container == ROOT or elements[container].tag != "article":
-        options = [key for key in children[container] if key not in hidden and _may_contain_article(elements[key])]
+        options = _possible_containers([elements[key] for key in children[container]], children)
         best = max(options, key=lambda key: weight[key] + 3 * declared[key], default=None)
         if best is None or weight[best] + 3 * declared[best] <= _DOMINANT_SHARE * weight[container]:
             break
@@ -167,5 +176,16 @@ def _article_place(elements: dict[int, Member], slot_chars: Counter) -> tuple[in
     return container, [key for key in visible if elements[key].tag == "h1" and weight[key] > 0]
 
 
-def _may_contain_article(element: Member) -> bool:
-    return element.tag not in PROSE_TAGS and element.occurrences < 2 * element.pages
+def _possible_containers(siblings: list[Member], children: dict[int, list[int]]) -> list[int]:
+    """The boxes that have a fixed place. Those that repeat or vary in number are parts of one whole."""
+    supports = defaultdict(list)
+    for element in siblings:
+        if element.label == NUMBERED:
+            supports[element.tag].append(element.pages)
+
+    def is_part(element: Member) -> bool:
+        alike = supports[element.tag] if element.label == NUMBERED else []
+        is_one_of_many = len(alike) > 1 and (min(alike) < max(alike) or not children[element.key])
+        return is_one_of_many or element.tag in PROSE_TAGS or element.occurrences >= 2 * element.pages
+
+    return [element.key for element in siblings if not is_part(element)]
