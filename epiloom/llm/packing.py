@@ -12,14 +12,14 @@ from epiloom.llm.packing_plan import Layout, plan_layouts
 _PLACE_COLUMNS = ("length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset")
 
 
-def pack(pieces: DataFrame, capacity: int = 1024, n_groups: int = 256, small_share: float = 1 / 16) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 1024, n_groups: int = 256) -> DataFrame:
     """Give each piece a ``sequence_id`` and its gapless ``offset`` there, using as few sequences as it can.
 
-    Pieces longer than ``small_share`` of the capacity are rounded up within ``n_groups`` groups of equal
-    cardinality, the configurations of those few sizes are optimised, actual lengths take the rounded
-    places, and best fit adds the small pieces to the true gaps. Only the number of pieces per length is
-    collected. The plan's size follows from ``capacity`` alone, and each piece finds its place in it by
-    its rank among the pieces of its length.
+    Large pieces are rounded up within ``n_groups`` groups of equal cardinality, the configurations of
+    those few sizes are optimised, actual lengths take the rounded places, and best fit adds the small
+    pieces to the true gaps. Only the number of pieces per length is collected. The size of the plan, which
+    is broadcast, follows from ``capacity`` alone, and each piece finds its place in it by its rank among
+    the pieces of its length.
 
     ``pieces`` needs ``doc_id``, ``piece`` and ``length``; other columns are carried along, and earlier
     ``sequence_id`` or ``offset`` columns are replaced. Repeated rows each get a place, equal lengths are
@@ -32,7 +32,7 @@ def pack(pieces: DataFrame, capacity: int = 1024, n_groups: int = 256, small_sha
     histogram = dict(n_per_length.collect())
     if capacity + 1 in histogram:
         raise ValueError(f"{histogram[capacity + 1]} pieces are longer than the capacity of {capacity}")
-    places = _places(pieces.sparkSession, plan_layouts(histogram, capacity, n_groups, small_share))
+    places = _places(pieces.sparkSession, plan_layouts(histogram, capacity, n_groups))
 
     ranked = with_shuffled_offset(items, ["length"], F.xxhash64("item.doc_id", "item.piece"), F.lit(1), "rank")
     nth = F.col("rank") - F.col("first_rank")

@@ -11,6 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+# The shares of the capacity up to which a piece may count as small.
+SMALL_SHARES = (1 / 6, 1 / 4, 1 / 3)
 _TOLERANCE = 1e-7
 _OPTIMALITY_GAP = 1e-4
 
@@ -23,8 +25,17 @@ class Layout(NamedTuple):
     count: int
 
 
-def plan_layouts(histogram: Mapping[int, int], capacity: int, n_groups: int, small_share: float) -> list[Layout]:
-    """Layouts that hold exactly ``histogram[length]`` pieces of each length."""
+def plan_layouts(histogram: Mapping[int, int], capacity: int, n_groups: int) -> list[Layout]:
+    """Layouts that hold exactly ``histogram[length]`` pieces of each length.
+
+    The more pieces count as large, the more the optimisation can gain and the more the rounding loses.
+    So the scheme runs for each of a few limits, and the plan with the fewest sequences wins.
+    """
+    plans = [_plan(histogram, capacity, n_groups, small_share) for small_share in SMALL_SHARES]
+    return min(plans, key=lambda layouts: sum(layout.count for layout in layouts))
+
+
+def _plan(histogram: Mapping[int, int], capacity: int, n_groups: int, small_share: float) -> list[Layout]:
     large = {length: count for length, count in histogram.items() if capacity * small_share < length < capacity}
     groups = linear_groups(large, n_groups)
     layouts = []
