@@ -1,4 +1,4 @@
-"""Reading and writing web pages as Zstandard WARC archives, on any storage that Spark reaches."""
+"""Reading and writing web pages as Zstandard WARC archives."""
 
 import re
 from collections.abc import Iterator
@@ -7,6 +7,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -39,7 +40,13 @@ _DICTIONARY_BYTES = 64 << 10
 _DICTIONARY_SAMPLE_BYTES = 2 << 20
 
 
-def read_warc(spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = 256 << 20) -> DataFrame:
+def read_warc(
+    spark: SparkSession,
+    path: str,
+    strict: bool = True,
+    max_record_bytes: int = 256 << 20,
+    max_loaded_bytes: int = 64 << 20,
+) -> DataFrame:
     """A row per record of the ``.warc.zst`` files at or under ``path``.
 
     An archive's dictionary comes from its leading skippable frame, and each further frame must hold
@@ -47,16 +54,21 @@ def read_warc(spark: SparkSession, path: str, strict: bool = True, max_record_by
     validated. A fault fails the job if ``strict``. Otherwise it gives a row with only ``path``, ``offset``
     and ``error``, and the records after it are still read. Empty files and folders give no rows.
 
-    A task holds one compressed archive, which Spark limits to 2 GB, and a few megabytes of its records.
+    Spark hands a task each archive of up to ``max_loaded_bytes``. A larger one gives the same rows, but
+    is streamed through PyArrow's file systems, so that memory does not follow its size.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                yield from _record_batches(name, warc_format.read_archive(content.as_py(), max_record_bytes), strict)
+            for name, length, content in zip(batch["path"].to_pylist(), batch["length"].to_pylist(), batch["content"]):
+                with pa.BufferReader(content.as_buffer()) if content.is_valid else _open(name) as file:
+                    records = warc_format.read_archive(warc_format.FileBytes(file, length), max_record_bytes)
+                    yield from _record_batches(name, records, strict)
 
     files = spark.read.format("binaryFile").options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True).load(path)
-    return files.select("path", "content").mapInArrow(decode, from_arrow_schema(RECORD_SCHEMA))
+    loaded = files.where(F.col("length") <= max_loaded_bytes).select("path", "length", "content")
+    streamed = files.where(F.col("length") > max_loaded_bytes).select("path", "length")
+    return loaded.unionByName(streamed, allowMissingColumns=True).mapInArrow(decode, from_arrow_schema(RECORD_SCHEMA))
 
 
 def write_warc(
@@ -96,6 +108,11 @@ def page_id_of(record_id: Column) -> Column:
     return F.regexp_extract(record_id, _RECORD_ID.format(r"(-?\d+)"), 1).try_cast("bigint")
 
 
+def _open(hadoop_path: str) -> pa.NativeFile:
+    system, path = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", hadoop_path), safe=":/@"))
+    return system.open_input_file(path)
+
+
 def _record_batches(path: str, records: Iterator[warc_format.Record], strict: bool) -> Iterator[pa.RecordBatch]:
     rows, n_bytes = [], 0
     for record in records:

@@ -5,7 +5,7 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterator, Mapping
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 import zstandard
 
@@ -40,6 +40,31 @@ class Record(NamedTuple):
     error: str | None = None
 
 
+class FileBytes:
+    """A file that is sliced and searched like ``bytes``, with only a window of it in memory."""
+
+    def __init__(self, file: BinaryIO, length: int, window_bytes: int = 8 << 20) -> None:
+        self._file, self._length, self._window_bytes = file, length, window_bytes
+        self._start, self._window = 0, b""
+
+    def __len__(self) -> int:
+        return self._length
+
+    def __getitem__(self, stretch: slice) -> bytes:
+        start, end, _ = stretch.indices(self._length)
+        if start < self._start or end > self._start + len(self._window):
+            self._file.seek(start)
+            self._start, self._window = start, self._file.read(max(end - start, self._window_bytes))
+        return self._window[start - self._start : end - self._start]
+
+    def find(self, wanted: bytes, start: int) -> int:
+        """The first offset from ``start`` on at which ``wanted`` stands, or -1."""
+        for offset in range(start, self._length, _FEED_BYTES):
+            if (found := self[offset : offset + _FEED_BYTES + len(wanted) - 1].find(wanted)) >= 0:
+                return offset + found
+        return -1
+
+
 def sha1_base32(content: bytes) -> str:
     """The digest that WARC files customarily carry."""
     return base64.b32encode(hashlib.sha1(content).digest()).decode()
@@ -56,7 +81,7 @@ def skippable_header(n_bytes: int, magic: int = SKIPPABLE_FRAMES[0]) -> bytes:
     return struct.pack("<II", magic, n_bytes)
 
 
-def read_archive(archive: bytes, max_record_bytes: int) -> Iterator[Record]:
+def read_archive(archive: bytes | FileBytes, max_record_bytes: int) -> Iterator[Record]:
     """Every record of an archive. After a damaged frame, reading goes on at the next frame's magic number."""
     try:
         decoder = _decoder(archive)
@@ -82,12 +107,14 @@ def read_archive(archive: bytes, max_record_bytes: int) -> Iterator[Record]:
         offset = end
 
 
-def _decoder(archive: bytes) -> zstandard.ZstdDecompressor:
+def _decoder(archive: bytes | FileBytes) -> zstandard.ZstdDecompressor:
     """A decoder with the dictionary of the leading skippable frame, which may be compressed or absent."""
     plain = zstandard.ZstdDecompressor()
     if int.from_bytes(archive[:4], "little") != DICTIONARY_FRAME:
         return plain
-    dictionary = archive[_SKIPPABLE_HEADER_BYTES : _end_of_skippable(archive, 0)]
+    if (end := _end_of_skippable(archive, 0)) > _SKIPPABLE_HEADER_BYTES + _MAX_DICTIONARY_BYTES:
+        raise WarcError(f"it holds more than {_MAX_DICTIONARY_BYTES} bytes")
+    dictionary = archive[_SKIPPABLE_HEADER_BYTES:end]
     if dictionary.startswith(FRAME_MAGIC):
         dictionary, _ = _decode_frame(plain, dictionary, 0, _MAX_DICTIONARY_BYTES)
     if not dictionary.startswith(DICTIONARY_MAGIC):
@@ -95,7 +122,7 @@ def _decoder(archive: bytes) -> zstandard.ZstdDecompressor:
     return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
 
 
-def _end_of_skippable(archive: bytes, offset: int) -> int | None:
+def _end_of_skippable(archive: bytes | FileBytes, offset: int) -> int | None:
     if int.from_bytes(archive[offset : offset + 4], "little") not in SKIPPABLE_FRAMES:
         return None
     end = offset + _SKIPPABLE_HEADER_BYTES + int.from_bytes(archive[offset + 4 : offset + 8], "little")
@@ -104,7 +131,9 @@ def _end_of_skippable(archive: bytes, offset: int) -> int | None:
     return end
 
 
-def _decode_frame(decoder: zstandard.ZstdDecompressor, data: bytes, offset: int, limit: int) -> tuple[bytes, int]:
+def _decode_frame(
+    decoder: zstandard.ZstdDecompressor, data: bytes | FileBytes, offset: int, limit: int
+) -> tuple[bytes, int]:
     """The content of the frame at ``offset``, with its checksum verified, and where the frame ends."""
     frame, content = decoder.decompressobj(), bytearray()
     while not frame.eof:

@@ -12,7 +12,7 @@ from pyspark.errors import PythonException
 from epiloom.llm import queries
 from epiloom.llm.tables import SCHEMAS, read_table
 from epiloom.llm.warc import page_id_of, read_warc, write_warc
-from epiloom.llm.warc_format import read_archive
+from epiloom.llm.warc_format import FileBytes, read_archive
 from tests.llm.samples import prose, with_clashing_columns
 
 DATE = "2024-05-01T12:00:00Z"
@@ -31,7 +31,9 @@ def archive_of(*records: bytes, compress_dictionary: bool = False) -> bytes:
 
 
 def outcomes(archive: bytes) -> list:
-    return [each.error or each.payload for each in read_archive(archive, 1 << 20)]
+    records = list(read_archive(archive, 1 << 20))
+    assert list(read_archive(FileBytes(io.BytesIO(archive), len(archive), window_bytes=50), 1 << 20)) == records
+    return [each.error or each.payload for each in records]
 
 
 @pytest.mark.parametrize("compress_dictionary", [False, True])
@@ -121,6 +123,14 @@ def test_written_archives_are_bounded_and_plain_zstandard(spark, corpus_dir, tmp
     assert len(files) > 1 and n_records == pages.count()
 
 
+def test_large_archives_are_streamed_to_the_same_rows(spark, tmp_path):
+    for n_records in (2, 200):
+        (tmp_path / f"a {n_records}%.warc.zst").write_bytes(archive_of(*(record(b"%d" % n) for n in range(n_records))))
+    loaded, streamed = (read_warc(spark, str(tmp_path), max_loaded_bytes=limit) for limit in (1 << 20, 3000))
+    assert loaded.count() == 202
+    assert loaded.orderBy("path", "offset").collect() == streamed.orderBy("path", "offset").collect()
+
+
 def test_the_job_reports_each_payload(spark, corpus_dir):
     payloads = {row.page_id: row.html.encode() for row in read_table(spark, corpus_dir, "pages").collect()}
     expected = [
