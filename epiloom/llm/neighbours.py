@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator
-from itertools import groupby, islice
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -93,16 +93,15 @@ def leaves_for_recall(index: ForestIndex, queries: DataFrame, k: int, recall: fl
             needed += [n_visited for leaves in missing if leaf in leaves]
             if not (missing := [leaves for leaves in missing if leaf not in leaves]):
                 break
-    # With fewer than k candidates, each of them is wanted.
-    share = recall if len(needed) == k * len(ids) else 1
-    return int(np.quantile(needed or [1], share, method="higher"))
+    return int(np.quantile(needed or [1], recall, method="higher"))
 
 
 def search(index: ForestIndex, queries: DataFrame, k: int, n_leaves: int, tile_rows: int = 8192) -> DataFrame:
     """Rerank exactly all rows in the first ``n_leaves`` leaves that the queue gives for each query.
 
-    A cell with more than ``tile_rows`` rows or queries is cut into a grid of tiles, so one much-repeated
-    vector neither fills a task nor loses a candidate.
+    A query goes on beyond those if they might hold fewer than ``k`` others. A cell with more than
+    ``tile_rows`` rows or queries is cut into a grid of tiles, so one much-repeated vector neither fills a
+    task nor loses a candidate.
     """
     forest, leaves_per_cell, dimension = index.forest, index.leaves_per_cell, index.forest.normal.shape[2]
 
@@ -112,7 +111,7 @@ def search(index: ForestIndex, queries: DataFrame, k: int, n_leaves: int, tile_r
                 (query, cell, list(leaves))
                 for query, point in enumerate(_matrix(part["vector"], dimension))
                 for cell, leaves in groupby(
-                    sorted(islice(forest.leaves_by_promise(point), n_leaves)), lambda leaf: leaf // leaves_per_cell
+                    sorted(forest.best_leaves(point, n_leaves, k + 1)), lambda leaf: leaf // leaves_per_cell
                 )
             ]
             query, cell, leaves = map(pa.array, zip(*visits))

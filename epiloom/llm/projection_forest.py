@@ -1,6 +1,7 @@
 """A forest of random-projection trees, and the order in which one priority queue visits its leaves."""
 
 import heapq
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -13,11 +14,12 @@ class Forest(NamedTuple):
     """Complete trees of one depth. Node i has the children 2i + 1 and 2i + 2.
 
     A vector goes right where its projection on the node's unit ``normal`` exceeds its ``offset``.
-    Leaves are numbered through all trees, from left to right.
+    Leaves are numbered through all trees, from left to right, and ``sampled`` counts the sample's rows in each.
     """
 
     normal: np.ndarray
     offset: np.ndarray
+    sampled: np.ndarray
 
     @property
     def leaves_per_tree(self) -> int:
@@ -48,11 +50,23 @@ class Forest(NamedTuple):
                 node = 2 * node + 1 + (margin > 0)
             yield tree * (n_inner + 1) + node - n_inner
 
+    def best_leaves(self, query: np.ndarray, n_leaves: int, n_rows: int) -> list[int]:
+        """The first ``n_leaves`` by promise, and more until those of one tree are sure to hold ``n_rows`` rows."""
+        chosen, held, is_enough = [], Counter(), False
+        for leaf in self.leaves_by_promise(query):
+            chosen.append(leaf)
+            held[leaf // self.leaves_per_tree] += self.sampled[leaf]
+            is_enough = is_enough or held[leaf // self.leaves_per_tree] >= n_rows
+            if is_enough and len(chosen) >= n_leaves:
+                break
+        return chosen
+
 
 def grow_forest(sample: np.ndarray, n_trees: int, depth: int, seed: int) -> Forest:
     """Halve the sample at every node, along the widest of a few directions between random pairs of points."""
     random, n_inner = np.random.default_rng(seed), 2**depth - 1
-    forest = Forest(np.zeros((n_trees, n_inner, sample.shape[1]), np.float32), np.zeros((n_trees, n_inner)))
+    normal, offset = np.zeros((n_trees, n_inner, sample.shape[1]), np.float32), np.zeros((n_trees, n_inner))
+    sampled = []
     for tree in range(n_trees):
         waiting = {0: np.arange(len(sample))}
         for node in range(n_inner):
@@ -60,12 +74,13 @@ def grow_forest(sample: np.ndarray, n_trees: int, depth: int, seed: int) -> Fore
             goes_right = np.zeros(0, bool)
             if len(members):
                 points = sample[members]
-                forest.normal[tree, node] = _direction(points, random)
-                projection = points @ forest.normal[tree, node]
-                forest.offset[tree, node] = np.median(np.unique(projection))
-                goes_right = projection > forest.offset[tree, node]
+                normal[tree, node] = _direction(points, random)
+                projection = points @ normal[tree, node]
+                offset[tree, node] = np.median(np.unique(projection))
+                goes_right = projection > offset[tree, node]
             waiting[2 * node + 1], waiting[2 * node + 2] = members[~goes_right], members[goes_right]
-    return forest
+        sampled += map(len, waiting.values())
+    return Forest(normal, offset, np.array(sampled))
 
 
 def _direction(points: np.ndarray, random: np.random.Generator) -> np.ndarray:

@@ -66,6 +66,12 @@ def test_tiles_lose_nothing_when_a_third_of_the_vectors_are_equal(frame):
     assert recall_of(everywhere, table) == 1
 
 
+def test_a_narrow_search_of_small_leaves_still_gives_ten_neighbours(frame):
+    table = frame(SCHEMA, *enumerate(np.random.default_rng(4).normal(size=(300, 4)).tolist()))
+    found = search(build_index(table, leaf_rows=2), table.where("vec_id < 30"), 10, n_leaves=1)
+    assert found.count() == 300 and recall_of(found, table) > 0.5
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(frame):
     usable = [(0, [1.0, 0.0]), (5, [1.0, 1.0]), (3, [1.0, -1.0]), (3, [1.0, -1.0]), (9, [1.0, 0.0])]
     odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
