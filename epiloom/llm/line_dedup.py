@@ -17,15 +17,16 @@ _N_SUMS = 8
 # A block key has this many bits more than it takes to number the lines, so chance meetings stay rare.
 _SPARE_KEY_BITS = 3
 _LINES_PER_TILE = 4096
-# What normalising strips from both ends of a word.
-_WORD_EDGES = ".,;:!?\"'()\r"
+_SHORT_WORD_BYTES = 3
+# What normalising removes.
+_PUNCTUATION = ".,;:!?\"'()\r"
 
 
 def dedup_lines(docs: DataFrame, min_similarity: float = 0.9, max_distance: int = 3) -> DataFrame:
     """``docs`` with only the first occurrence of every group of similar lines left in ``text``.
 
-    Lines end at line feeds. They are normalised to lower-case words without the punctuation around
-    them. Two lines are linked if their 64-bit SimHashes differ in at most ``max_distance`` bits and their
+    Lines end at line feeds. They are normalised to single-spaced lower-case words without
+    punctuation. Two lines are linked if their 64-bit SimHashes differ in at most ``max_distance`` bits and their
     edit similarity, 1 - distance / longer length, is at least ``min_similarity``. Of each connected
     group the occurrence with the least ``doc_id`` and line number stays. Equal lines are recognised by
     a 64-bit hash. ``removed_lines`` lists the numbers, from 0, of the lines that went.
@@ -103,12 +104,13 @@ def _doc_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _raw_words(lowered_line: Column) -> Column:
-    return F.split(F.replace(lowered_line, F.lit("\t"), F.lit(" ")), " ")
+def _plain(text: Column) -> Column:
+    """In lower case, with spaces for tabs and without punctuation."""
+    return F.translate(F.lower(text), f"\t{_PUNCTUATION}", " ")
 
 
-def _bare(word: Column) -> Column:
-    return F.btrim(word, F.lit(_WORD_EDGES))
+def _single_spaced(line: Column) -> Column:
+    return F.trim(F.when(line.contains("  "), F.regexp_replace(line, "  +", " ")).otherwise(line))
 
 
 def _distance(one: str, other: str) -> Column:
@@ -125,37 +127,33 @@ def _fingerprinted_lines(docs: DataFrame) -> DataFrame:
     The votes for 64 bits are counted in eight sums of eight byte-wide lanes each. A line with more words
     than a byte can count gets lanes two or four times as wide, and as many parts.
     """
-    lines = docs.select("doc_id", _doc_key().alias("doc"), "text").select(
-        "doc_id", "doc", F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "line")
+    lines = docs.select("doc_id", _doc_key().alias("doc"), "text").sortWithinPartitions("doc").select(
+        "doc_id", "doc", F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("line_no", "line")
     )
-    place = ["doc_id", "doc", "line_no", "node"]
-    # The serial number keeps repeated rows from voting in the same lanes.
-    serial = F.monotonically_increasing_id().alias("serial")
-    split = lines.select("*", F.xxhash64("line").alias("node"), serial, _raw_words(F.col("line")).alias("words"))
-    width = F.when(F.size("words") <= 2**7 - 2, 8).when(F.size("words") <= 2**15 - 2, 16).otherwise(32)
-    parts = split.withColumn("width", width).select(
-        "*", F.explode(F.sequence(F.lit(0), F.col("width") - 1, F.lit(_N_SUMS))).alias("part")
-    )
-    keys = ["serial", *place, "width", "part"]
-    words = parts.select(*keys, F.explode("words").alias("word")).select(*keys, _bare(F.col("word")).alias("word"))
-    is_word = F.octet_length("word") > 0
-    hashed = F.when(is_word, F.call_function("shiftright", F.xxhash64("word"), F.col("part"))).otherwise(0)
-    votes = words.select(*keys, is_word.cast("int").alias("n"), hashed.alias("hash"), _lanes().alias("lanes"))
-    sums = [F.sum(F.shiftright("hash", n).bitwiseAND(F.col("lanes"))).alias(f"sum_{n}") for n in range(_N_SUMS)]
-    counted = votes.groupBy(keys).agg(F.sum("n").alias("n"), *sums).where(F.col("n") > 0)
+    worded = lines.where(F.trim("line") != "").withColumn("line", _single_spaced(F.col("line")))
+    split = worded.select("*", F.xxhash64("line").alias("node"), F.split("line", " ").alias("words"))
+    width = F.when(F.col("n") <= 2**7 - 2, 8).when(F.col("n") <= 2**15 - 2, 16).otherwise(32)
+    ones = {size: sum(1 << bit for bit in range(0, _BITS, size)) for size in (8, 16, 32)}
+    lanes = F.when(width == 8, ones[8]).when(width == 16, ones[16]).otherwise(ones[32])
+    part = F.explode(F.sequence(F.lit(0), width - 1, F.lit(_N_SUMS))).alias("part")
+    parts = split.withColumn("n", F.size("words")).select("*", part)
+    # A serial number is a cheaper key than the line's place, and keeps repeated rows from voting together.
+    # Thanks to the sort above, a task that runs again gives the same numbers.
+    numbered = parts.withColumns({"serial": F.monotonically_increasing_id(), "lanes": lanes})
+    words = numbered.select("*", F.posexplode("words").alias("position", "word"))
+
+    # Short words are so common that they would draw all fingerprints together, so each votes with its successor.
+    successor = F.when(F.octet_length("word") <= _SHORT_WORD_BYTES, F.get("words", F.col("position") + 1))
+    votes = words.withColumn("vote", F.call_function("shiftright", F.xxhash64("word", successor), F.col("part")))
+    sums = [F.sum(F.shiftright("vote", n).bitwiseAND(F.col("lanes"))).alias(f"sum_{n}") for n in range(_N_SUMS)]
+    place = ["doc_id", "doc", "line_no", "node", "part"]
+    counted = votes.groupBy("serial").agg(*(F.first(name).alias(name) for name in [*place, "n"]), *sums)
 
     # With this added, a lane's second highest bit is set exactly if more than half of the words voted for it.
-    flag = F.col("width") - 2
-    bias = (F.call_function("shiftleft", F.lit(1), flag) - 1 - F.shiftright("n", 1)) * _lanes()
-    won = [F.call_function("shiftright", F.col(f"sum_{n}") + bias, flag).bitwiseAND(_lanes()) for n in range(_N_SUMS)]
+    bias = (F.call_function("shiftleft", F.lit(1), width - 2) - 1 - F.shiftright("n", 1)) * lanes
+    won = [F.call_function("shiftright", F.col(f"sum_{n}") + bias, width - 2).bitwiseAND(lanes) for n in range(_N_SUMS)]
     bits = reduce(lambda joined, n: joined.bitwiseOR(F.shiftleft(won[n], n)), range(1, _N_SUMS), won[0])
-    return counted.select(*place, "part", F.call_function("shiftleft", bits, F.col("part")).alias("bits"))
-
-
-def _lanes() -> Column:
-    """A one in the lowest bit of every lane."""
-    ones = {width: sum(1 << bit for bit in range(0, _BITS, width)) for width in (8, 16, 32)}
-    return F.when(F.col("width") == 8, ones[8]).when(F.col("width") == 16, ones[16]).otherwise(ones[32])
+    return counted.select(*place, F.call_function("shiftleft", bits, F.col("part")).alias("bits"))
 
 
 def _distinct_lines(occurrences: DataFrame) -> DataFrame:
@@ -172,11 +170,9 @@ def _block_members(lines: DataFrame, max_distance: int) -> DataFrame:
     entries = counted.select(F.explode(F.array_repeat("fingerprint", F.col("entries"))).alias("node"))
     fingerprints = entries.select("node", F.explode(masks).alias("mask"))
     keyed = fingerprints.select(F.xxhash64("mask", F.col("node").bitwiseAND(F.col("mask"))).alias("bucket"), "node")
-    crowded = with_company(keyed).where(F.col("partner").isNull() | (_distance("node", "partner") <= max_distance))
-    # Two fingerprints that are alone under several masks need only one bucket.
-    pair = F.xxhash64(F.least("node", "partner"), F.greatest("node", "partner"))
-    bucket = F.when(F.col("partner").isNull(), F.col("bucket")).otherwise(pair)
-    buckets = crowded.select(bucket.alias("bucket"), F.col("node").alias("fingerprint")).distinct()
+    n_close = F.size(F.filter("peers", lambda peer: F.bit_count(peer.bitwiseXOR(F.col("node"))) <= max_distance))
+    crowded = with_company(keyed).where(F.col("peers").isNull() | (n_close > 1))
+    buckets = crowded.select("bucket", F.col("node").alias("fingerprint")).distinct()
     return join_hot(lines.select("node", "fingerprint"), buckets, "fingerprint").withColumn("weight", F.lit(1))
 
 
@@ -186,8 +182,8 @@ def _normalised_texts(docs: DataFrame, rivals: DataFrame) -> DataFrame:
     wanted = homes.groupBy("at.doc").agg(F.collect_list(F.struct("node", "fingerprint", "at.line_no")).alias("wanted"))
     holders = docs.select(_doc_key().alias("doc"), "text").join(as_lookup(wanted), "doc")
     found = holders.select("wanted", F.split("text", "\n").alias("lines")).select("lines", F.inline("wanted"))
-    words = F.transform(_raw_words(F.lower(F.get("lines", "line_no"))), _bare)
-    return found.select("node", "fingerprint", F.array_join(F.array_remove(words, ""), " ").alias("text")).distinct()
+    plain = found.select("node", "fingerprint", _plain(F.get("lines", "line_no")).alias("text"))
+    return plain.withColumn("text", _single_spaced(F.col("text"))).distinct()
 
 
 def _rivals(occurrences: DataFrame, lines: DataFrame, members: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from epiloom.llm.frames import store
 _SAMPLED_ONE_IN = 256
 _HOT_SAMPLE_COUNT = 16
 _MAX_SALTED_BUCKETS = 100_000
+_MAX_PEERS = 32
 
 
 class Comparer(Protocol):
@@ -34,18 +35,23 @@ class Comparer(Protocol):
 def with_company(members: DataFrame) -> DataFrame:
     """Drop the rows of ``bucket`` and ``node`` that are alone in their bucket, in one shuffle.
 
-    A sample tells the largest buckets, whose rows are spread out and all kept, so it affects the plan
-    but not the result. ``partner`` is the other node where a bucket has just two, and null otherwise.
+    A small bucket lists its nodes as ``peers`` and is renamed after them, so that buckets of the same nodes
+    become repeated rows. A sample tells the largest buckets, whose rows are spread out and all kept.
     """
     sampled = members.where(F.pmod(F.xxhash64("node"), F.lit(_SAMPLED_ONE_IN)) == 0).groupBy("bucket").count()
     hot = sampled.where(F.col("count") >= _HOT_SAMPLE_COUNT).orderBy(F.desc("count"), "bucket")
-    salt = F.pmod(F.hash("node"), F.col("count")).alias("salt")
-    salted = members.join(F.broadcast(hot.limit(_MAX_SALTED_BUCKETS)), "bucket", "left").select("bucket", "node", salt)
-    bucket = Window.partitionBy("bucket", "salt")
-    counted = salted.withColumns({"size": F.count("*").over(bucket), "both": F.bit_xor("node").over(bucket)})
-    is_whole = F.col("salt").isNull()
-    partner = F.when(is_whole & (F.col("size") == 2), F.col("both").bitwiseXOR(F.col("node")))
-    return counted.where(~is_whole | (F.col("size") > 1)).select("bucket", "node", partner.alias("partner"))
+    is_hot = F.col("count").isNotNull()
+    salted = members.join(F.broadcast(hot.limit(_MAX_SALTED_BUCKETS)), "bucket", "left").select(
+        F.when(is_hot, F.xxhash64("bucket", "node")).otherwise(F.col("bucket")).alias("key"),
+        F.when(is_hot, F.col("bucket")).alias("hot_bucket"),
+        "node",
+    )
+    together = Window.partitionBy("key")
+    crowded = salted.withColumn("size", F.count("*").over(together)).where("size > 1 OR hot_bucket IS NOT NULL")
+    is_small = F.col("hot_bucket").isNull() & (F.col("size") <= _MAX_PEERS)
+    peers = F.when(is_small, F.sort_array(F.collect_list(F.when(is_small, F.col("node"))).over(together)))
+    bucket = F.when(is_small, F.xxhash64("peers")).otherwise(F.coalesce("hot_bucket", "key"))
+    return crowded.withColumn("peers", peers).select(bucket.alias("bucket"), "node", "peers")
 
 
 def similar_groups(members: DataFrame, comparer: Comparer, tile_weight: int) -> DataFrame:

@@ -44,7 +44,7 @@ def near_duplicates(
     distinct = sketches.withColumnRenamed("doc_id", "node").join(representatives, ["digest", "node"], "semi")
     banded = distinct.dropDuplicates(["digest", "node"]).select(F.explode("bands").alias("bucket"), "node")
     weights = sketches.groupBy(F.col("doc_id").alias("node")).agg(F.max("weight").alias("weight"))
-    members = store(with_company(banded).drop("partner").join(weights, "node"))
+    members = store(with_company(banded).drop("peers").distinct().join(weights, "node"))
 
     wanted = as_lookup(members.select("node").distinct())
     comparer = _TextComparer(store(texts.toDF("node", "text").join(wanted, "node", "semi")), threshold, shingle_words)
