@@ -80,7 +80,7 @@ def equivalence_classes(pages: DataFrame, min_pages: int = 3, min_support: float
     weight = F.shiftright(F.xxhash64("page_id", "url"), 64 - _PAGE_WEIGHT_BITS).alias("weight")
     occurrences = pages.select(_host(), weight, "html").dropna().mapInArrow(count, _MEMBER_SCHEMA)
     sums = [F.sum(name).alias(name) for name in ("vector", "pages", "occurrences", "position", "chars")]
-    tokens = occurrences.groupBy("host", "key", "parent", "tag", "label").agg(*sums)
+    tokens = occurrences.groupBy("host", "key", "parent", "tag", "label", "role").agg(*sums)
     repeated = store(tokens.where(F.col("pages") >= min_pages))
     hosts = repeated.where(F.col("key") == ROOT).select("host", F.col("pages").alias("host_pages"))
     frequent = join_hot(repeated, hosts, "host").where(F.col("pages") >= min_support * F.col("host_pages"))

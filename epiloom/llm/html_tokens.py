@@ -10,8 +10,9 @@ from xxhash import xxh3_64_intdigest
 
 ROOT = 0
 TEXT = "#text"
-# What an element's tag or names declare it to be. A box without any name is known by its number instead.
-PLAIN, CONTENT, FURNITURE, NUMBERED = range(4)
+# What an element's tag or names declare it to be.
+PLAIN, CONTENT, FURNITURE = range(3)
+# Plain boxes of one role are told apart by their position, up to this many.
 _MAX_NUMBER = 8
 
 # HTML elements by kind: those that hold running text, those that arrange a page, and those without visible text.
@@ -46,12 +47,16 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Token(NamedTuple):
-    """An element, or a block of text inside ``parent``. Equal ``key``s are one token, on any page."""
+    """An element, or a block of text inside ``parent``. Equal ``key``s are one token, on any page.
+
+    An element's ``role`` is its key without its position among its like.
+    """
 
     key: int
     parent: int
     tag: str
     label: int = PLAIN
+    role: int = ROOT
     text: str = ""
     link_chars: int = 0
 
@@ -67,12 +72,12 @@ def page_tokens(html: str | None) -> list[Token]:
     for text, link_chars, tag, attributes in _blocks(html or ""):
         parent = open_elements[-1].key
         if text:
-            tokens.append(Token(_key(parent, f">{text}"), parent, TEXT, PLAIN, text, min(link_chars, len(text))))
+            tokens.append(Token(_key(parent, f">{text}"), parent, TEXT, text=text, link_chars=link_chars))
         if tag in _BLOCK_TAGS:
             while open_elements[-1].tag == "p" or open_elements[-1].tag in _IMPLIED_ENDS.get(tag, ()):
                 n_open[open_elements.pop().tag] -= 1
             element = _element(open_elements[-1].key, tag, attributes)
-            if element.label == NUMBERED:
+            if element.label == PLAIN and tag not in PROSE_TAGS:
                 n_seen[element.key] += 1
                 element = element._replace(key=_key(element.key, str(min(n_seen[element.key], _MAX_NUMBER))))
             open_elements.append(element)
@@ -97,7 +102,8 @@ def _blocks(html: str) -> Iterator[tuple[str, int, str, str]]:
             continue
         tag = tag.lower()
         if tag.removeprefix("/") in _BLOCK_TAGS or tag == "hr":
-            yield " ".join("".join(pieces).split()) if pieces else "", link_chars, tag, attributes
+            text = " ".join("".join(pieces).split())
+            yield text, min(link_chars, len(text)), tag, attributes
             pieces, link_chars = [], 0
         elif tag in ("a", "/a"):
             in_link = tag == "a"
@@ -113,11 +119,10 @@ def _element(parent: int, tag: str, attributes: str) -> Token:
         label = CONTENT
     elif tag in _FURNITURE_TAGS or any(_FURNITURE_WORDS.intersection(name) or name == ["header"] for name in words):
         label = FURNITURE
-    elif ["main"] in words or ["article"] in words:
-        label = CONTENT
     else:
-        label = PLAIN if words or tag in PROSE_TAGS else NUMBERED
-    return Token(_key(parent, ".".join([tag, *words[0]]) if words else tag), parent, tag, label)
+        label = CONTENT if ["main"] in words or ["article"] in words else PLAIN
+    role = _key(parent, f"{tag} {label} {words[:1]}")
+    return Token(role, parent, tag, label, role)
 
 
 def _key(parent: int, name: str) -> int:

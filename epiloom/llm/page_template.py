@@ -2,12 +2,14 @@
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable
+from itertools import chain
 from typing import NamedTuple
 
-from epiloom.llm.html_tokens import CONTENT, FURNITURE, NUMBERED, PROSE_TAGS, ROOT, TEXT, Token
+from epiloom.llm.html_tokens import CONTENT, FURNITURE, PROSE_TAGS, ROOT, TEXT, Token
 
 # The share of an element's slot text that one child must hold to be taken for the article's container.
 _DOMINANT_SHARE = 0.6
+_MENU_LINK_SHARE = 0.7
 
 
 class Member(NamedTuple):
@@ -17,6 +19,7 @@ class Member(NamedTuple):
     parent: int
     tag: str
     label: int
+    role: int
     vector: int
     pages: int
     occurrences: int
@@ -25,7 +28,10 @@ class Member(NamedTuple):
 
 
 class Template(NamedTuple):
-    """Where a host's pages hold their article, and the valid classes that have fixed text, each in its order."""
+    """Where a host's pages hold their article, and the valid classes that have fixed text, each in its order.
+
+    ``container`` is a key where the template has several boxes of that role, and the role itself otherwise.
+    """
 
     container: int
     headlines: list[int]
@@ -40,13 +46,11 @@ def deduce_template(members: Iterable[Member]) -> Template:
     for member in members:
         by_vector[member.vector].append(member)
     classes = [valid for tokens in by_vector.values() if (valid := _nested_part(tokens, elements))]
-    fixed = [member for tokens in classes for member in tokens if member.tag == TEXT]
     all_chars = Counter({key: element.chars for key, element in elements.items()})
     slot_chars = all_chars.copy()
-    for member in fixed:
-        slot_chars[member.parent] -= member.chars
-    if not any(slot_chars[key] for key in (ROOT, *_visible(elements, all_chars))):
-        # The pages are copies of one article, so repetition says nothing about them.
+    for member in chain.from_iterable(classes):
+        slot_chars[member.parent] -= member.chars if member.tag == TEXT else 0
+    if _are_copies(elements, all_chars, slot_chars):
         return Template(*_article_place(elements, all_chars), [])
     worded = [tokens for tokens in classes if any(member.tag == TEXT for member in tokens)]
     return Template(*_article_place(elements, slot_chars), [[member.key for member in tokens] for tokens in worded])
@@ -62,7 +66,7 @@ def page_members(tokens: list[Token]) -> list[Member]:
             chars[token.key] += len(token.text) - token.link_chars
             chars[token.parent] += len(token.text) - token.link_chars
     return [
-        Member(key, token.parent, token.tag, token.label, counts[key], 1, counts[key], position, chars[key])
+        Member(key, token.parent, token.tag, token.label, token.role, counts[key], 1, counts[key], position, chars[key])
         for key, (position, token) in first.items()
     ]
 
@@ -70,50 +74,60 @@ def page_members(tokens: list[Token]) -> list[Member]:
 def article_blocks(tokens: list[Token], template: Template | None) -> list[str]:
     """The text in the slots of a page's article.
 
-    A page without a template, or without the template's container, is searched on its own. Fixed text
-    goes only where it is the lesser part of the article, so pages that copy each other keep theirs.
+    A page without a template, or without the template's container, is searched on its own.
     """
-    position = {}
-    for token in tokens:
-        position.setdefault(token.key, len(position))
+    position = {key: place for place, key in enumerate(dict.fromkeys(token.key for token in tokens))}
     fixed = {key for keys in template.classes if _is_in_order(keys, position) for key in keys} if template else set()
     elements = {token.key: token for token in tokens if token.tag != TEXT}
+    slots = [token for token in tokens if token.text and token.key not in fixed]
     slot_chars = Counter()
-    for token in tokens:
-        if token.key not in fixed:
-            slot_chars[token.parent] += len(token.text) - token.link_chars
-    if template and template.container in elements:
-        roots = {template.container, *template.headlines}
+    for slot in slots:
+        slot_chars[slot.parent] += len(slot.text) - slot.link_chars
+    fits = template and any(template.container in (key, element.role) for key, element in elements.items())
+    if fits:
+        container, headlines = template.container, template.headlines
     else:
         own = {member.key: member for member in page_members(tokens) if member.tag != TEXT}
         container, headlines = _article_place(own, slot_chars)
-        roots = {container, *headlines}
 
-    furniture, inside = _furniture(elements, slot_chars), roots & {ROOT}
+    inside, left_out = {container, *headlines}, _furniture(elements, slot_chars) | _menus(elements, tokens)
     for key, element in elements.items():
-        if key in roots or element.parent in inside and key not in furniture:
+        if element.role == container or (element.parent in inside and key not in left_out):
             inside.add(key)
-    blocks = [token for token in tokens if token.text and token.parent in inside]
-    is_mostly_fixed = sum(len(block.text) * (1 if block.key in fixed else -1) for block in blocks) > 0
-    return [block.text for block in blocks if is_mostly_fixed or block.key not in fixed]
+    blocks = [slot.text for slot in slots if slot.parent in inside]
+    # A layout of its own that holds only fixed text belongs to a much-copied article.
+    return article_blocks(tokens, None) if fixed and not fits and not blocks else blocks
 
 
 def _nested_part(tokens: list[Member], elements: dict[int, Member]) -> list[Member]:
     """What is valid of a class: its elements, and the text that has a place of its own among them.
 
-    Text under an element that repeats a varying number of times, as paragraphs do, would cut through
+    Text in only some of the repeats of an element, such as one of an article's paragraphs, would cut through
     that element's class. It is content that pages happen to share, as is a class without elements.
     """
-    if all(member.tag == TEXT for member in tokens):
-        return []
+    own, class_chars = {member.key for member in tokens}, Counter()
+    for member in tokens:
+        class_chars[member.parent] += member.chars if member.tag == TEXT else 0
 
     def has_place(text: Member) -> bool:
-        parent = elements.get(text.parent)
-        return parent is not None and parent.vector == text.vector
+        if text.parent not in own:
+            return False
+        parent = elements[text.parent]
+        return parent.occurrences <= text.occurrences or class_chars[parent.key] == parent.chars
 
     return [member for member in tokens if member.tag != TEXT or has_place(member)]
 
 
+def _are_copies(elements: dict[int, Member], all_chars: Counter, slot_chars: Counter) -> bool:
+    """Whether nothing varies, or the declared content hardly does. Repetition says nothing about such pages."""
+    visible, content = _visible(elements, all_chars), set()
+    for key in visible:
+        if elements[key].label == CONTENT or elements[key].parent in content:
+            content.add(key)
+    is_content_fixed = sum(4 * slot_chars[key] - all_chars[key] for key in content) < 0
+    return is_content_fixed or not any(slot_chars[key] for key in (ROOT, *visible))
+
+
 def _is_in_order(keys: list[int], position: dict[int, int]) -> bool:
     places = [position.get(key) for key in keys if key != ROOT]
     return None not in places and places == sorted(places)
@@ -142,6 +156,18 @@ def _furniture(elements: dict[int, Member | Token], slot_chars: Counter) -> set[
     return {key for key, element in elements.items() if element.label == FURNITURE and key not in wrappers}
 
 
+def _menus(elements: dict[int, Token], tokens: list[Token]) -> set[int]:
+    """The lists and boxes whose text is nearly all links."""
+    surplus = Counter()
+    for token in tokens:
+        surplus[token.parent] += token.link_chars - _MENU_LINK_SHARE * len(token.text)
+    for key, element in reversed(elements.items()):
+        # A paragraph or a heading that is one link does not make a menu of the box around it.
+        surplus[element.parent] += min(surplus[key], 0) if element.tag in ("p", "h1") else surplus[key]
+    boxes = (key for key, element in elements.items() if element.tag in ("ul", "ol") or element.tag not in PROSE_TAGS)
+    return {key for key in boxes if surplus[key] > 0 and elements[key].tag not in ("td", "tr")}
+
+
 def _visible(elements: dict[int, Member], slot_chars: Counter) -> list[int]:
     """The elements that neither are furniture nor lie in any, parents first."""
     order, hidden = _top_down(elements)[0], _furniture(elements, slot_chars)
@@ -154,7 +180,7 @@ def _visible(elements: dict[int, Member], slot_chars: Counter) -> list[int]:
 def _article_place(elements: dict[int, Member], slot_chars: Counter) -> tuple[int, list[int]]:
     """Descend while one child, not repeated on a page, dominates the slot text or is declared the content.
 
-    Returns where that ends, and the varying headlines that were passed on the way.
+    Returns where that ends and, unless it has a headline of its own, those that were passed on the way.
     """
     visible = _visible(elements, slot_chars)
     _, children = _top_down({key: elements[key] for key in visible})
@@ -166,25 +192,29 @@ def _article_place(elements: dict[int, Member], slot_chars: Counter) -> tuple[in
         weight[element.parent] += weight[key]
         declared[element.parent] += declared[key]
 
-    container = ROOT
+    container = place = ROOT
     while container == ROOT or elements[container].tag != "article":
-        options = _possible_containers([elements[key] for key in children[container]], children)
+        siblings = [elements[key] for key in children[container]]
+        options = _possible_containers(siblings, children)
         best = max(options, key=lambda key: weight[key] + 3 * declared[key], default=None)
         if best is None or weight[best] + 3 * declared[best] <= _DOMINANT_SHARE * weight[container]:
             break
-        container = best
-    return container, [key for key in visible if elements[key].tag == "h1" and weight[key] > 0]
+        container, role = best, elements[best].role
+        place = best if sum(sibling.role == role for sibling in siblings) > 1 else role
+    headlines, below = [key for key in visible if elements[key].tag == "h1" and weight[key] > 0], [container]
+    for key in below:
+        below += children[key]
+    return place, headlines if set(below).isdisjoint(headlines) else []
 
 
 def _possible_containers(siblings: list[Member], children: dict[int, list[int]]) -> list[int]:
     """The boxes that have a fixed place. Those that repeat or vary in number are parts of one whole."""
     supports = defaultdict(list)
     for element in siblings:
-        if element.label == NUMBERED:
-            supports[element.tag].append(element.pages)
+        supports[element.role].append(element.pages)
 
     def is_part(element: Member) -> bool:
-        alike = supports[element.tag] if element.label == NUMBERED else []
+        alike = supports[element.role]
         is_one_of_many = len(alike) > 1 and (min(alike) < max(alike) or not children[element.key])
         return is_one_of_many or element.tag in PROSE_TAGS or element.occurrences >= 2 * element.pages
 

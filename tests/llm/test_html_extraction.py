@@ -16,6 +16,7 @@ from epiloom.llm.tables import SCHEMAS, read_table
 from tests.llm.samples import prose, with_clashing_columns
 
 SMALL_PRINT = prose(999, 400)
+APPEAL = "Tell a friend. " * 20
 QUOTATION = "A sentence that many articles quote."
 
 
@@ -32,7 +33,7 @@ def unlabelled_page(page: int) -> str:
     offer = "<div class=k>Try us for a month</div>" * (page % 2)
     return (
         f"<div class=a><div>Home</div><div>About us</div></div><div class=b>{SMALL_PRINT}</div>"
-        f"<div class='c post-{page}'>{as_html(paragraphs(page))}{offer}<div class=d>Tell a friend</div></div>"
+        f"<div class='c post-{page}'>{as_html(paragraphs(page))}{offer}<div class=d>{APPEAL}</div></div>"
         f"<div class=e>Visitor {page}</div>"
     )
 
@@ -47,6 +48,13 @@ def labelled_page(page: int) -> str:
     )
 
 
+def grid_page(page: int) -> str:
+    """Three columns of one name; on one page the article comes in two parts."""
+    parts = "".join(f"<div class=part>{as_html(paragraphs(page))}</div>" for _ in range(1 + (page == 7)))
+    columns = [f"<div class=col-2><p>{prose(-page - 1, 9)}", f"<div class=col-8>{parts}", "<div class='col-2 side'>Hi"]
+    return "</div>".join(columns)
+
+
 def alone(html: str) -> list[str]:
     return article_blocks(page_tokens(html), None)
 
@@ -57,6 +65,8 @@ def extracted(frame):
     pages += [(100 + page, f"http://news.example:80/{page}", labelled_page(page)) for page in range(12)]
     pages += [(200 + page, f"http://q.example/{page}", as_html([QUOTATION, *paragraphs(page)])) for page in range(8)]
     pages += [(300 + page, f"http://mirror.example/{page}", labelled_page(3)) for page in range(5)]
+    pages += [(600 + page, f"http://edits.example/{page}", as_html([*paragraphs(3), f"v{page}"])) for page in range(4)]
+    pages += [(500 + page, f"http://grid.example/{page}", grid_page(page)) for page in range(24)]
     pages += [
         (400, "http://single.example/", labelled_page(2)),
         (401, "https://plain.example/other", "<section><p>Another layout</p></section>"),
@@ -79,9 +89,14 @@ def test_labelled_furniture_and_comments_go_with_or_without_a_template(extracted
     assert extracted[400] == ["Story 2", *paragraphs(2)]
 
 
+def test_boxes_of_one_name_are_told_apart_by_position_but_an_article_may_have_more_parts(extracted):
+    assert all(extracted[500 + page] == paragraphs(page) * (1 + (page == 7)) for page in range(24))
+
+
 def test_text_that_articles_share_is_not_template(extracted):
     assert all(extracted[200 + page] == [QUOTATION, *paragraphs(page)] for page in range(8))
     assert all(extracted[300 + page] == ["Story 3", *paragraphs(3)] for page in range(5))
+    assert all(extracted[600 + page] == [*paragraphs(3), f"v{page}"] for page in range(4))
 
 
 def test_odd_pages_have_defined_results(extracted, frame):
@@ -104,6 +119,8 @@ def test_classes_are_the_tokens_with_one_occurrence_vector(frame):
     ("<ul><li>one<li>two</ul></div>tail 1 < 2", ["one", "two", "tail 1 < 2"]),
     ("<article><p>kept<div class=share>no</div><table><tr><td>x<td>y</table>", ["kept", "x", "y"]),
     ("<h1>Title</h1><div>tiny</div><div><p>" + "word " * 30, ["Title", " ".join(["word"] * 30)]),
+    ("<div><h1>Site</h1></div><article><h1>Story</h1><p>text</article>", ["Story", "text"]),
+    ("<article><p>text<ul><li><a>More</a><li><a>Most</a></ul><div><p><a>source</a></div>", ["text", "source"]),
     ("<nav>menu</nav><article></article><footer>end</footer>", []),
 ])
 def test_markup_is_read_as_browsers_read_it(html, blocks):
