@@ -77,7 +77,8 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 def words_of(texts: pa.Array) -> Parts:
     """The lower-cased words between white space."""
-    return hashed_parts(pc.utf8_split_whitespace(pc.utf8_lower(texts)))
+    # Untrimmed, the white space that ends an array's last text sometimes comes back from Arrow as a word.
+    return hashed_parts(pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(texts))))
 
 
 def hashed_parts(parts: pa.ListArray) -> Parts:
