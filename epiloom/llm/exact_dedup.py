@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.functions.frames import join_hot
-from epiloom.llm.frames import as_lookup, store
+from epiloom.llm.frames import fetch, store
 from epiloom.llm.tables import or_empty
 
 
@@ -31,8 +31,8 @@ def exact_duplicates(docs: DataFrame, n_salts: int = 256, digest: Callable[[Colu
     repeated = digests.groupBy("digest").count().where(F.col("count") > 1)
     # A hash of the id stands in for it, as null ids would not join.
     id_hash = F.xxhash64("doc_id").alias("id_hash")
-    suspect_ids = as_lookup(join_hot(digests, repeated, "digest", "semi").select(id_hash).distinct())
-    suspects = texts.select("*", id_hash).join(suspect_ids, "id_hash", "semi")
+    suspect_ids = join_hot(digests, repeated, "digest", "semi").select(id_hash).distinct()
+    suspects = fetch(texts.select("*", id_hash), suspect_ids, "id_hash")
 
     groups = store(_combine(suspects, n_salts).drop("text"))
     collisions = groups.groupBy("digest").count().where(F.col("count") > 1)

@@ -9,6 +9,8 @@ from epiloom.workspace import materialize
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BANDS_PER_PARTITION = 4
+# A Bloom filter has at most two to this power words of 64 bits.
+_FILTER_WORD_BITS = 20
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -34,6 +36,26 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return stored.hint("broadcast" if may_broadcast(stored) else "shuffle_hash")
 
 
+def fetch(texts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Join ``texts`` to a narrow table whose unique ``key`` only some of them have, moving few of the others.
+
+    If that table is too large to broadcast, a Bloom filter of its keys drops texts before the shuffle. The
+    filter has a fixed largest size, beyond which it merely lets more texts through.
+    """
+    stored = store(wanted)
+    if may_broadcast(stored):
+        return texts.join(F.broadcast(stored), key)
+    word, bits = unused_name("word", texts), unused_name("bits", texts)
+    drawn = F.xxhash64(key)
+    place = F.shiftrightunsigned(drawn, 64 - _FILTER_WORD_BITS).alias(word)
+    positions = (F.shiftright(drawn, shift).bitwiseAND(63).cast("int") for shift in (0, 6))
+    one, other = (F.call_function("shiftleft", F.lit(1).cast("bigint"), position) for position in positions)
+    mask = one.bitwiseOR(other)
+    bloom = F.broadcast(stored.groupBy(place).agg(F.bit_or(mask).alias(bits)))
+    likely = texts.select("*", place).join(bloom, word).where(F.col(bits).bitwiseAND(mask) == mask)
+    return likely.drop(word, bits).join(stored.hint("shuffle_hash"), key)
+
+
 def with_shuffled_offset(rows: DataFrame, group: list[str], draw: Column, size: Column, name: str) -> DataFrame:
     """Lay each group's rows end to end, in the order of the 64-bit hash ``draw``; add where each starts.
 

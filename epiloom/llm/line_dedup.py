@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.functions.frames import join_hot, unused_name, with_computed
-from epiloom.llm.frames import as_lookup, store
+from epiloom.llm.frames import as_lookup, fetch, store
 from epiloom.llm.linking import similar_groups, with_both_ends, with_company
 
 _BITS = 64
@@ -180,7 +180,7 @@ def _normalised_texts(docs: DataFrame, rivals: DataFrame) -> DataFrame:
     """The ``text`` and ``fingerprint`` of each line in a bucket, read from one document that holds it."""
     homes = rivals.where("in_bucket").groupBy("node", "fingerprint").agg(F.min(F.struct("doc", "line_no")).alias("at"))
     wanted = homes.groupBy("at.doc").agg(F.collect_list(F.struct("node", "fingerprint", "at.line_no")).alias("wanted"))
-    holders = docs.select(_doc_key().alias("doc"), "text").join(as_lookup(wanted), "doc")
+    holders = fetch(docs.select(_doc_key().alias("doc"), "text"), wanted, "doc")
     found = holders.select("wanted", F.split("text", "\n").alias("lines")).select("lines", F.inline("wanted"))
     plain = found.select("node", "fingerprint", _plain(F.get("lines", "line_no")).alias("text"))
     return plain.withColumn("text", _single_spaced(F.col("text"))).distinct()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from epiloom.functions.frames import join_hot
 from epiloom.llm.arrays import SLICE_BYTES, bounded_ranges, in_slices, text_sizes
-from epiloom.llm.frames import as_lookup, store
+from epiloom.llm.frames import as_lookup, fetch, store
 from epiloom.llm.linking import similar_groups, with_both_ends, with_company
 from epiloom.llm.probminhash import Shingles, band_keys, probability_jaccard, shingles_of, signatures
 from epiloom.llm.tables import or_empty
@@ -46,8 +46,8 @@ def near_duplicates(
     weights = sketches.groupBy(F.col("doc_id").alias("node")).agg(F.max("weight").alias("weight"))
     members = store(with_company(banded).drop("peers").distinct().join(weights, "node"))
 
-    wanted = as_lookup(members.select("node").distinct())
-    comparer = _TextComparer(store(texts.toDF("node", "text").join(wanted, "node", "semi")), threshold, shingle_words)
+    candidates = store(fetch(texts.toDF("node", "text"), members.select("node").distinct(), "node"))
+    comparer = _TextComparer(candidates, threshold, shingle_words)
     groups = representatives.join(similar_groups(members, comparer, tile_bytes), "node", "left")
     classes = groups.select("digest", F.coalesce("group", "node").alias("class_id"))
     class_id = F.when(F.col("doc_id").isNotNull(), F.col("class_id"))

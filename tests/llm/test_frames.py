@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from epiloom.llm.arrays import in_slices, words_of
-from epiloom.llm.frames import store, with_shuffled_offset
+from epiloom.llm.frames import fetch, store, with_shuffled_offset
 from epiloom.llm.linking import similar_groups, with_company
 from tests.llm.samples import least_connected
 
@@ -38,6 +38,15 @@ def test_shuffled_offsets_equal_one_window_over_the_group(spark):
     assert placed.where("offset = plain AND band = 0").count() == 3000
 
 
+def test_a_fetch_gives_the_same_rows_through_its_filter(spark):
+    unbroadcast = spark.newSession()
+    unbroadcast.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for session in (spark, unbroadcast):
+        texts = session.range(5000).selectExpr("nullif(id % 2500, 0) AS key", "id AS word")
+        found = fetch(texts, session.range(0, 9000, 7).selectExpr("id AS key", "-id AS value"), "key")
+        assert sorted(found.collect()) == [(key, key + more, -key) for key in range(7, 2500, 7) for more in (0, 2500)]
+
+
 def test_only_rows_with_company_stay_even_in_a_salted_bucket(spark):
     members = spark.range(20_004).selectExpr("CASE WHEN id < 4 THEN greatest(id, 1) ELSE 0 END AS bucket", "id AS node")
     kept = with_company(members).collect()
