@@ -8,6 +8,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epiloom.functions.columns import any_of
 from epiloom.functions.frames import join_hot, unused_name, with_computed
 from epiloom.llm.frames import as_lookup, fetch, store
 from epiloom.llm.linking import similar_groups, with_both_ends, with_company
@@ -18,6 +19,7 @@ _N_SUMS = 8
 _SPARE_KEY_BITS = 3
 _LINES_PER_TILE = 4096
 _SHORT_WORD_BYTES = 3
+_STRETCHES = (256, 2048, 16_384)
 # What normalising removes.
 _PUNCTUATION = ".,;:!?\"'()\r"
 
@@ -81,17 +83,31 @@ class _LineComparer:
         """Equal words at the start and at the end add nothing to an edit distance, so they are cut off first."""
         texts = with_both_ends(pairs, self.lines, "text")
         longer = F.greatest(F.length("source_text"), F.length("target_text"))
-        allowed = F.floor(longer * (1 - self.min_similarity) + 1e-9).cast("int")
-        rows = texts.withColumn("allowed", allowed)
+        rows = texts.withColumn("allowed", F.floor(longer * (1 - self.min_similarity) + 1e-9).cast("int"))
         rows = with_computed(rows, "words", F.array(F.split("source_text", " "), F.split("target_text", " ")))
         for before, after in (("words", "backwards"), ("backwards", "core")):
             equal = F.zip_with(F.col(before)[0], F.col(before)[1], lambda one, other: one.eqNullSafe(other))
             # The last equal word stays, so that neither side loses the space after it.
             rows = with_computed(rows, f"{before}_from", F.greatest(F.array_position(equal, False) - 1, F.lit(1)))
             rows = with_computed(rows, after, F.array(*_reversed_tails(before, F.col(f"{before}_from").cast("int"))))
-        cores = (F.array_join(F.col("core")[side], " ") for side in (0, 1))
-        is_equal = F.col("source_text") == F.col("target_text")
-        return rows.where(is_equal | (F.call_function("levenshtein", *cores, F.col("allowed")) >= 0))
+        rows = with_computed(rows, "ends", F.transform("core", lambda words: F.array_join(words, " ")))
+        one, other, allowed = F.col("ends")[0], F.col("ends")[1], F.col("allowed")
+        shortcuts = [
+            (F.length(one) > 4 * size) & (_distance_by_stretches(one, other, size) <= allowed) for size in _STRETCHES
+        ]
+        return rows.where(any_of([one == other, *shortcuts, F.call_function("levenshtein", one, other, allowed) >= 0]))
+
+
+def _distance_by_stretches(one: Column, other: Column, size: int) -> Column:
+    """An upper bound on the edit distance in linear time: the sum over stretches of ``size`` characters."""
+
+    def bound(first: Column, second: Column) -> Column:
+        distance = F.levenshtein(F.coalesce(first, F.lit("")), F.coalesce(second, F.lit("")), size // 4)
+        # Beyond the threshold the distance reads -1, which this turns into the whole stretch.
+        return F.pmod(distance, F.lit(size + 1))
+
+    stretches = (F.regexp_extract_all(text, F.lit(f"(?s).{{1,{size}}}"), 0) for text in (one, other))
+    return F.aggregate(F.zip_with(*stretches, bound), F.lit(0), lambda total, part: total + part)
 
 
 def _reversed_tails(pair: str, start: Column) -> Iterator[Column]:

@@ -90,7 +90,7 @@ def test_odd_rows_have_defined_results(docs_of):
     long = prose(1, 30_000)
     docs = docs_of(
         (1, None), (2, ""), (3, "Hello there\n\nhello, THERE.\n\nend"), (4, "end"), (5, "twice"), (5, "twice"),
-        (None, "first"), (6, "first\nown"), (7, long), (8, edited(long, 15_000) + "\nrest"), (9, "x\n" * 20_000),
+        (None, "first"), (6, "first\nown"), (7, long), (8, edited(long, 10, 29_000) + "\nrest"), (9, "x\n" * 20_000),
     )
     found = dedup_lines(with_clashing_columns(docs)).collect()
     assert all(row[name] == "mine" for row in found for name in CLASHING_NAMES)
