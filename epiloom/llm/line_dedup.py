@@ -18,6 +18,7 @@ _N_SUMS = 8
 # A block key has this many bits more than it takes to number the lines, so chance meetings stay rare.
 _SPARE_KEY_BITS = 3
 _LINES_PER_TILE = 4096
+_SHORT_LINE_BYTES = 126
 _SHORT_WORD_BYTES = 3
 _STRETCHES = (256, 2048, 16_384)
 # What normalising removes.
@@ -27,11 +28,12 @@ _PUNCTUATION = ".,;:!?\"'()\r"
 def dedup_lines(docs: DataFrame, min_similarity: float = 0.9, max_distance: int = 3) -> DataFrame:
     """``docs`` with only the first occurrence of every group of similar lines left in ``text``.
 
-    Lines end at line feeds. They are normalised to single-spaced lower-case words without
-    punctuation. Two lines are linked if their 64-bit SimHashes differ in at most ``max_distance`` bits and their
-    edit similarity, 1 - distance / longer length, is at least ``min_similarity``. Of each connected
-    group the occurrence with the least ``doc_id`` and line number stays. Equal lines are recognised by
-    a 64-bit hash. ``removed_lines`` lists the numbers, from 0, of the lines that went.
+    Lines end at line feeds. They are normalised to single-spaced lower-case words without punctuation and
+    with 0 for every digit. The features of a line's 64-bit SimHash are its words or, if it is short, its
+    character trigrams. Two lines are linked if their SimHashes differ in at most ``max_distance`` bits and
+    their edit similarity, 1 - distance / longer length, is at least ``min_similarity``. Of each connected
+    group the occurrence with the least ``doc_id`` and line number stays. Equal lines are recognised by a
+    64-bit hash. ``removed_lines`` lists the numbers, from 0, of the lines that went.
 
     Lines without words always stay, so null and empty texts are unchanged, and a document may end up
     empty. A null id counts as the least. Rows with equal id and text are one document and get the same
@@ -121,8 +123,8 @@ def _doc_key() -> Column:
 
 
 def _plain(text: Column) -> Column:
-    """In lower case, with spaces for tabs and without punctuation."""
-    return F.translate(F.lower(text), f"\t{_PUNCTUATION}", " ")
+    """In lower case, with spaces for tabs and 0 for digits, and without punctuation."""
+    return F.translate(F.lower(text), f"\t123456789{_PUNCTUATION}", " 000000000")
 
 
 def _single_spaced(line: Column) -> Column:
@@ -140,32 +142,35 @@ def _signed(bits: int) -> int:
 def _fingerprinted_lines(docs: DataFrame) -> DataFrame:
     """Every line that has words, with its hash as ``node`` and its SimHash as ``bits``, in one or more ``part``s.
 
-    The votes for 64 bits are counted in eight sums of eight byte-wide lanes each. A line with more words
+    The votes for 64 bits are counted in eight sums of eight byte-wide lanes each. A line with more features
     than a byte can count gets lanes two or four times as wide, and as many parts.
     """
     lines = docs.select("doc_id", _doc_key().alias("doc"), "text").sortWithinPartitions("doc").select(
         "doc_id", "doc", F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("line_no", "line")
     )
     worded = lines.where(F.trim("line") != "").withColumn("line", _single_spaced(F.col("line")))
-    split = worded.select("*", F.xxhash64("line").alias("node"), F.split("line", " ").alias("words"))
+    is_short = F.octet_length("line") <= _SHORT_LINE_BYTES
+    units = F.when(is_short, F.split("line", "")).otherwise(F.split("line", " "))
+    split = worded.withColumns({"node": F.xxhash64("line"), "is_short": is_short, "units": units})
     width = F.when(F.col("n") <= 2**7 - 2, 8).when(F.col("n") <= 2**15 - 2, 16).otherwise(32)
     ones = {size: sum(1 << bit for bit in range(0, _BITS, size)) for size in (8, 16, 32)}
     lanes = F.when(width == 8, ones[8]).when(width == 16, ones[16]).otherwise(ones[32])
     part = F.explode(F.sequence(F.lit(0), width - 1, F.lit(_N_SUMS))).alias("part")
-    parts = split.withColumn("n", F.size("words")).select("*", part)
+    parts = split.withColumn("n", F.size("units")).select("*", part)
     # A serial number is a cheaper key than the line's place, and keeps repeated rows from voting together.
     # Thanks to the sort above, a task that runs again gives the same numbers.
     numbered = parts.withColumns({"serial": F.monotonically_increasing_id(), "lanes": lanes})
-    words = numbered.select("*", F.posexplode("words").alias("position", "word"))
+    voters = numbered.select("*", F.posexplode("units").alias("position", "unit"))
 
     # Short words are so common that they would draw all fingerprints together, so each votes with its successor.
-    successor = F.when(F.octet_length("word") <= _SHORT_WORD_BYTES, F.get("words", F.col("position") + 1))
-    votes = words.withColumn("vote", F.call_function("shiftright", F.xxhash64("word", successor), F.col("part")))
+    second = F.when(F.octet_length("unit") <= _SHORT_WORD_BYTES, F.get("units", F.col("position") + 1))
+    third = F.when(F.col("is_short"), F.get("units", F.col("position") + 2))
+    votes = voters.withColumn("vote", F.call_function("shiftright", F.xxhash64("unit", second, third), F.col("part")))
     sums = [F.sum(F.shiftright("vote", n).bitwiseAND(F.col("lanes"))).alias(f"sum_{n}") for n in range(_N_SUMS)]
     place = ["doc_id", "doc", "line_no", "node", "part"]
     counted = votes.groupBy("serial").agg(*(F.first(name).alias(name) for name in [*place, "n"]), *sums)
 
-    # With this added, a lane's second highest bit is set exactly if more than half of the words voted for it.
+    # With this added, a lane's second highest bit is set exactly if more than half of the votes are for it.
     bias = (F.call_function("shiftleft", F.lit(1), width - 2) - 1 - F.shiftright("n", 1)) * lanes
     won = [F.call_function("shiftright", F.col(f"sum_{n}") + bias, width - 2).bitwiseAND(lanes) for n in range(_N_SUMS)]
     bits = reduce(lambda joined, n: joined.bitwiseOR(F.shiftleft(won[n], n)), range(1, _N_SUMS), won[0])

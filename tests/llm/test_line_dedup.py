@@ -2,7 +2,8 @@
 
 import random
 import re
-from itertools import combinations, pairwise
+from functools import reduce
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -14,15 +15,14 @@ from tests.llm.samples import CLASHING_NAMES, edited, least_connected, prose, wi
 
 
 def normalised(line: str) -> str:
-    return " ".join(re.sub("[.,;:!?\"'()]", "", line.lower()).split())
+    return " ".join(re.sub("[.,;:!?\"'()]", "", re.sub("[0-9]", "0", line.lower())).split())
 
 
 def simhash(line: str) -> int:
-    def vote(word: str, successor: str | None) -> int:
-        own = xxh64_intdigest(word, 42)
-        return xxh64_intdigest(successor, own) if successor and len(word) <= 3 else own
-
-    hashes = np.array([vote(*pair) for pair in pairwise([*line.split(" "), None])], np.uint64)
+    words = line.split(" ")
+    trigrams = [line[start : start + 3] for start in range(len(line))] if len(line) <= 126 else []
+    features = trigrams or [words[start : start + 1 + (len(word) <= 3)] for start, word in enumerate(words)]
+    hashes = np.uint64([reduce(lambda seed, unit: xxh64_intdigest(unit, seed), each, 42) for each in features])
     return sum(1 << bit for bit in range(64) if 2 * int((hashes >> bit & 1).sum()) > len(hashes))
 
 
@@ -69,14 +69,14 @@ def test_fingerprints_are_simhashes_at_every_lane_width(docs_of):
 
 
 def test_the_result_is_that_of_comparing_all_pairs(docs_of):
-    draw, bases = random.Random(5), [prose(seed, size) for seed, size in enumerate([6, 30, 90, 150, 150, 200])]
+    draw, bases = random.Random(5), [prose(seed, size) for seed, size in enumerate([6, 17, 30, 90, 150, 150, 200])]
 
     def variant() -> str:
         base = draw.choice(bases)
         words = base.split()
         return draw.choice([
             base, f"  {base.upper()}!\r", "", "...", prose(draw.randrange(10**6), 8),
-            " ".join(draw.sample(words, len(words))), " ".join(words[1:]), f"{base} more",
+            " ".join(draw.sample(words, len(words))), " ".join(words[1:]), f"{base} more", base[:-1], base[1:],
             *(edited(base, draw.randrange(len(words)), word=word) for word in ("one", "two", "three")),
         ])
 
@@ -89,13 +89,13 @@ def test_the_result_is_that_of_comparing_all_pairs(docs_of):
 def test_odd_rows_have_defined_results(docs_of):
     long = prose(1, 30_000)
     docs = docs_of(
-        (1, None), (2, ""), (3, "Hello there\n\nhello, THERE.\n\nend"), (4, "end"), (5, "twice"), (5, "twice"),
+        (1, None), (2, ""), (3, "Hello 2019\n\nHELLO, 2020.\n\nend"), (4, "end"), (5, "twice"), (5, "twice"),
         (None, "first"), (6, "first\nown"), (7, long), (8, edited(long, 10, 29_000) + "\nrest"), (9, "x\n" * 20_000),
     )
     found = dedup_lines(with_clashing_columns(docs)).collect()
     assert all(row[name] == "mine" for row in found for name in CLASHING_NAMES)
     assert sorted(((row.doc_id, row.text, row.removed_lines) for row in found), key=lambda row: row[0] or 0) == [
-        (None, "first", []), (1, None, []), (2, "", []), (3, "Hello there\n\n\nend", [2]), (4, "", [0]),
+        (None, "first", []), (1, None, []), (2, "", []), (3, "Hello 2019\n\n\nend", [2]), (4, "", [0]),
         (5, "twice", []), (5, "twice", []), (6, "own", [0]), (7, long, []), (8, "rest", [0]),
         (9, "x\n", list(range(1, 20_000))),
     ]
