@@ -20,7 +20,7 @@ from epiloom.llm.tokens import Encoder, token_pieces, tokenizer_path
 from tests.llm.samples import prose, with_clashing_columns
 
 FRAGMENTS = [
-    "a", "The", "é", " ", "  ", "\n", "\t", " ", " ", "　", "\x85", "\x1c", ".", ",", "'s", "'", "12",
+    "a", "The", "é", " ", "  ", "\n", "\t", "\xa0", " ", "　", "\x85", "\x1c", ".", ",", "'s", "'", "12",
     "漢", "😀", "́", "<|endoftext|>",
 ]
 
