@@ -30,6 +30,8 @@ LOCAL_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "512k",
+    # Beyond this many groups, Spark sorts a task's rows before it gathers them into lists.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "100000",
     "spark.buffer.pageSize": "2m",
     "spark.driver.memory": "8g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
