@@ -23,7 +23,7 @@ def exact_duplicates(docs: DataFrame, n_salts: int = 256, digest: Callable[[Colu
     only equal texts merge. So no task gets more than a salt's share of a much-copied text, and a weak
     ``digest`` costs time but never merges different texts.
 
-    A null text equals the empty one. Repeated rows all count in ``group_size`` and share their verdict.
+    A null text equals the empty one. Repeated rows all count in ``group_size`` and stay or go together.
     A null id loses to any other. An empty table gives no rows.
     """
     texts = docs.select("doc_id", or_empty("text").alias("text")).withColumn("digest", digest(F.col("text")))

@@ -1,6 +1,9 @@
 """DataFrame steps that several corpus operators share."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiloom.functions.frames import unused_name
@@ -13,18 +16,24 @@ _BANDS_PER_PARTITION = 4
 _FILTER_WORD_BITS = 20
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` into the shared folder, and let Spark release the shuffle files behind them.
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark release the shuffle files of every write that completes inside.
 
     Those files can be as large as the corpus, and would otherwise stay until a garbage collection.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` into the shared folder, and release the shuffle files behind them."""
+    with releasing_shuffles(rows.sparkSession):
+        return materialize(rows)
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
@@ -39,12 +48,10 @@ def as_lookup(rows: DataFrame) -> DataFrame:
 def fetch(texts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Join ``texts`` to a narrow table whose unique ``key`` only some of them have, moving few of the others.
 
-    If that table is too large to broadcast, a Bloom filter of its keys drops texts before the shuffle. The
-    filter has a fixed largest size, beyond which it merely lets more texts through.
+    That table grows with the corpus, so it is never broadcast. A Bloom filter of its keys is, and drops texts
+    before the shuffle. The filter has a fixed largest size, beyond which it merely lets more texts through.
     """
     stored = store(wanted)
-    if may_broadcast(stored):
-        return texts.join(F.broadcast(stored), key)
     word, bits = unused_name("word", texts), unused_name("bits", texts)
     drawn = F.xxhash64(key)
     place = F.shiftrightunsigned(drawn, 64 - _FILTER_WORD_BITS).alias(word)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from epiloom.functions.columns import any_of
 from epiloom.functions.frames import join_hot, unused_name, with_computed
-from epiloom.llm.frames import as_lookup, fetch, store
+from epiloom.llm.frames import fetch, store
 from epiloom.llm.linking import similar_groups, with_both_ends, with_company
 
 _BITS = 64
@@ -227,7 +227,8 @@ def _repeats(rivals: DataFrame, groups: DataFrame) -> DataFrame:
 def _without(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     key, lines = unused_name("doc", docs), unused_name("lines", docs)
     keyed = docs.drop("removed_lines").withColumn(key, _doc_key())
-    marked = keyed.join(as_lookup(repeats.withColumnRenamed("doc", key)), key, "left")
+    # Many documents of any corpus lose a line, so this is never a broadcast; hashing spares sorting the texts.
+    marked = keyed.join(store(repeats.withColumnRenamed("doc", key)).hint("shuffle_hash"), key, "left")
     is_changed = F.col("removed_lines").isNotNull()
     split = with_computed(marked, lines, F.when(is_changed, F.split("text", "\n")))
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")

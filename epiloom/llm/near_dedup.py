@@ -35,7 +35,7 @@ def near_duplicates(
     the default bands, a pair at 0.8 shares one with probability 0.997, and a pair at 0.85 with 0.99996.
 
     A text shorter than a shingle matches only texts of the same words; null, empty and blank texts are
-    one class. Repeated rows share their verdict. A row without an id has no class and is kept. Texts
+    one class. Repeated rows stay or go together. A row without an id has no class and is kept. Texts
     under one id count as versions of one document. An empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))

@@ -4,7 +4,8 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pyarrow as pa
-from hypothesis import given
+import pytest
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -38,13 +39,12 @@ def test_shuffled_offsets_equal_one_window_over_the_group(spark):
     assert placed.where("offset = plain AND band = 0").count() == 3000
 
 
-def test_a_fetch_gives_the_same_rows_through_its_filter(spark):
-    unbroadcast = spark.newSession()
-    unbroadcast.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    for session in (spark, unbroadcast):
-        texts = session.range(5000).selectExpr("nullif(id % 2500, 0) AS key", "id AS word")
-        found = fetch(texts, session.range(0, 9000, 7).selectExpr("id AS key", "-id AS value"), "key")
-        assert sorted(found.collect()) == [(key, key + more, -key) for key in range(7, 2500, 7) for more in (0, 2500)]
+@pytest.mark.parametrize("word_bits", [20, 1], ids=["roomy", "saturated"])
+def test_a_fetch_gives_the_rows_of_a_join_however_full_its_filter(spark, monkeypatch, word_bits):
+    monkeypatch.setattr("epiloom.llm.frames._FILTER_WORD_BITS", word_bits)
+    texts = spark.range(5000).selectExpr("nullif(id % 2500, 0) AS key", "id AS word")
+    found = fetch(texts, spark.range(0, 9000, 7).selectExpr("id AS key", "-id AS value"), "key")
+    assert sorted(found.collect()) == [(key, key + more, -key) for key in range(7, 2500, 7) for more in (0, 2500)]
 
 
 def test_only_rows_with_company_stay_even_in_a_salted_bucket(spark):
@@ -72,6 +72,7 @@ def test_a_bucket_of_copies_takes_one_comparison_per_member(spark):
     assert comparer.n_compared == 1999
 
 
+@settings(max_examples=1000, deadline=None)
 @given(st.lists(st.none() | st.text("aAbé \n\t", max_size=12), max_size=6))
 def test_words_hash_alike_exactly_when_they_are_equal(texts):
     words = words_of(pa.array(["skipped", *texts], pa.string())[1:])
