@@ -1,9 +1,10 @@
 """Removing lines that repeat, exactly or nearly, anywhere in the corpus. Only DataFrame functions are used."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,18 @@ from epiloom.llm.frames import fetch, store
 from epiloom.llm.linking import similar_groups, with_both_ends, with_company
 
 _BITS = 64
-_N_SUMS = 8
-# A block key has this many bits more than it takes to number the lines, so chance meetings stay rare.
-_SPARE_KEY_BITS = 3
+_HALVES = ("low", "high")
+# A plane is the same bit of all eight bytes of one half. Plane p belongs to block p modulo the number of blocks.
+_PLANES_PER_HALF = 8
+_PLANES = range(len(_HALVES) * _PLANES_PER_HALF)
+_N_BLOCKS = 5
+_BLOCK_PAIRS = list(combinations(range(_N_BLOCKS), 2))
+# With fewer votes than these, a pair of blocks is often the same in unrelated lines.
+_MIN_WORD_VOTES = 3
+_MIN_TRIGRAM_VOTES = 8
+# By the width of a lane, the number that has a 1 in each.
+_ONES = {width: sum(1 << bit for bit in range(0, _BITS, width)) for width in (8, 16, 32)}
+_SIGN_BIT = -(1 << _BITS - 1)
 _LINES_PER_TILE = 4096
 _SHORT_LINE_BYTES = 126
 _SHORT_WORD_BYTES = 3
@@ -25,15 +35,18 @@ _STRETCHES = (256, 2048, 16_384)
 _PUNCTUATION = ".,;:!?\"'()\r"
 
 
-def dedup_lines(docs: DataFrame, min_similarity: float = 0.9, max_distance: int = 3) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_similarity: float = 0.9, max_distance: int = 20) -> DataFrame:
     """``docs`` with only the first occurrence of every group of similar lines left in ``text``.
 
     Lines end at line feeds. They are normalised to single-spaced lower-case words without punctuation and
-    with 0 for every digit. The features of a line's 64-bit SimHash are its words or, if it is short, its
-    character trigrams. Two lines are linked if their SimHashes differ in at most ``max_distance`` bits and
-    their edit similarity, 1 - distance / longer length, is at least ``min_similarity``. Of each connected
-    group the occurrence with the least ``doc_id`` and line number stays. Equal lines are recognised by a
-    64-bit hash. ``removed_lines`` lists the numbers, from 0, of the lines that went.
+    with 0 for every digit. The features of a line's 128-bit SimHash are its distinct words or, if it is short,
+    character trigrams. The SimHash has five blocks, and each feature votes in only one of them. Changing a word
+    that occurs once therefore alters at most three, and by the pigeonhole principle leaves two to join on.
+
+    Two lines are linked if they agree in two blocks that have enough votes, or in all, differ in at most
+    ``max_distance`` bits, and their edit similarity, 1 - distance / longer length, is at least
+    ``min_similarity``. Of each connected group the occurrence with the least ``doc_id`` and line number stays.
+    Equal lines are recognised by a 64-bit hash. ``removed_lines`` lists the numbers, from 0, of those that went.
 
     Lines without words always stay, so null and empty texts are unchanged, and a document may end up
     empty. A null id counts as the least. Rows with equal id and text are one document and get the same
@@ -41,24 +54,12 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.9, max_distance: int
     """
     occurrences = store(_fingerprinted_lines(docs))
     lines = store(_distinct_lines(occurrences))
-    members = store(_block_members(lines, max_distance))
+    members = store(_block_members(lines))
     rivals = store(_rivals(occurrences, lines, members))
     comparer = _LineComparer(store(_normalised_texts(docs, rivals)), min_similarity, max_distance)
     return _without(docs, _repeats(rivals, similar_groups(members, comparer, _LINES_PER_TILE)))
 
 
-def pigeonhole_masks(n_lines: int, max_distance: int) -> list[int]:
-    """Bit masks under at least one of which any two fingerprints within ``max_distance`` agree.
-
-    More lines get more and finer blocks, and so longer keys (Manku, Jain and Das Sarma, 2007). Which
-    pairs are found does not depend on that.
-    """
-    key_bits = min(n_lines.bit_length() + _SPARE_KEY_BITS, _BITS * 2 // 3)
-    n_blocks = max(max_distance + 1, -(-_BITS * max_distance // (_BITS - key_bits)))
-    blocks = [sum(1 << bit for bit in range(block, _BITS, n_blocks)) for block in range(n_blocks)]
-    return [_signed(sum(chosen)) for chosen in combinations(blocks, n_blocks - max_distance)]
-
-
 @dataclass(frozen=True)
 class _LineComparer:
     """Compares ``lines``, which has each ``node`` with its ``fingerprint`` and normalised ``text``."""
@@ -132,69 +133,110 @@ def _single_spaced(line: Column) -> Column:
 
 
 def _distance(one: str, other: str) -> Column:
-    return F.bit_count(F.col(one).bitwiseXOR(F.col(other)))
+    return reduce(add, (F.bit_count(F.col(one)[half].bitwiseXOR(F.col(other)[half])) for half in _HALVES))
+
 
+def _all_bits(values: Iterable[Column]) -> Column:
+    return reduce(lambda joined, value: joined.bitwiseOR(value), values)
 
-def _signed(bits: int) -> int:
-    return bits - (bits >> _BITS - 1 << _BITS)
+
+def _by_lane_width(value: Callable[[int], int]) -> Column:
+    """The ``value`` for the narrowest lanes that can hold the balance of ``n`` votes."""
+    return F.when(F.col("n") < 2**7 - 1, value(8)).when(F.col("n") < 2**15 - 1, value(16)).otherwise(value(32))
 
 
 def _fingerprinted_lines(docs: DataFrame) -> DataFrame:
-    """Every line that has words, with its hash as ``node`` and its SimHash as ``bits``, in one or more ``part``s.
+    """Every line that has words, with its hash as ``node`` and the halves of its SimHash, in one or more ``part``s.
 
-    The votes for 64 bits are counted in eight sums of eight byte-wide lanes each. A line with more features
-    than a byte can count gets lanes two or four times as wide, and as many parts.
+    The votes of +1 and -1 for the bits of a plane are counted in one sum of eight byte-wide lanes. A line with
+    more features than a byte can count gets lanes two or four times as wide, and as many parts.
+    ``telling`` has a bit for each pair of blocks, set if that pair has enough votes.
     """
+
+    def balance(plane: int) -> Column:
+        in_favour = F.shiftright("vote", plane // _N_BLOCKS).bitwiseAND(F.col("ones"))
+        takes_part = -(F.col("block") == plane % _N_BLOCKS).cast("bigint")
+        return F.sum((F.shiftleft(in_favour, 1) - F.col("ones")).bitwiseAND(takes_part)).alias(f"balance_{plane}")
+
+    def won(plane: int) -> Column:
+        # The bias sets a lane's top bit exactly if its balance is positive. Flipping the sign avoids an overflow.
+        bias = _by_lane_width(lambda width: (2 ** (width - 1) - 1) * _ONES[width] + _SIGN_BIT)
+        biased = (F.col(f"balance_{plane}") + bias).bitwiseXOR(_SIGN_BIT)
+        top_bits = F.call_function("shiftright", biased, _by_lane_width(lambda width: width - 1))
+        return F.shiftleft(top_bits.bitwiseAND(_by_lane_width(_ONES.get)), plane % _PLANES_PER_HALF)
+
+    def half(number: int) -> Column:
+        bits = _all_bits(won(plane) for plane in _PLANES if plane // _PLANES_PER_HALF == number)
+        return F.call_function("shiftleft", bits, F.col("part")).alias(_HALVES[number])
+
+    place = ["doc_id", "doc", "line_no", "node", "part"]
+    carried = (F.first(name).alias(name) for name in [*place, "n", "is_short"])
+    turnouts = (F.count_if(F.col("block") == block).alias(f"turnout_{block}") for block in range(_N_BLOCKS))
+    counted = _votes(docs).groupBy("serial").agg(*carried, *turnouts, *map(balance, _PLANES))
+    needed = F.when(F.col("is_short"), _MIN_TRIGRAM_VOTES).otherwise(_MIN_WORD_VOTES)
+    telling = _all_bits(
+        F.when(F.col(f"turnout_{one}") + F.col(f"turnout_{other}") >= needed, 1 << pair).otherwise(0)
+        for pair, (one, other) in enumerate(_BLOCK_PAIRS)
+    )
+    return counted.select(*place, half(0), half(1), telling.alias("telling"))
+
+
+def _votes(docs: DataFrame) -> DataFrame:
+    """For each part of each line, a row per feature with its ``block`` and its hash as ``vote``."""
     lines = docs.select("doc_id", _doc_key().alias("doc"), "text").sortWithinPartitions("doc").select(
         "doc_id", "doc", F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("line_no", "line")
     )
     worded = lines.where(F.trim("line") != "").withColumn("line", _single_spaced(F.col("line")))
     is_short = F.octet_length("line") <= _SHORT_LINE_BYTES
-    units = F.when(is_short, F.split("line", "")).otherwise(F.split("line", " "))
+    trigrams = F.regexp_extract_all("line", F.lit("(?s)(?=(..?.?))."), 1)
+    # A feature that voted again and again would decide its block alone, alike in unrelated lines.
+    units = F.array_distinct(F.when(is_short, trigrams).otherwise(F.split("line", " ")))
     split = worded.withColumns({"node": F.xxhash64("line"), "is_short": is_short, "units": units})
-    width = F.when(F.col("n") <= 2**7 - 2, 8).when(F.col("n") <= 2**15 - 2, 16).otherwise(32)
-    ones = {size: sum(1 << bit for bit in range(0, _BITS, size)) for size in (8, 16, 32)}
-    lanes = F.when(width == 8, ones[8]).when(width == 16, ones[16]).otherwise(ones[32])
-    part = F.explode(F.sequence(F.lit(0), width - 1, F.lit(_N_SUMS))).alias("part")
+    part = F.explode(F.sequence(F.lit(0), _by_lane_width(lambda width: width - 1), F.lit(8))).alias("part")
     parts = split.withColumn("n", F.size("units")).select("*", part)
     # A serial number is a cheaper key than the line's place, and keeps repeated rows from voting together.
     # Thanks to the sort above, a task that runs again gives the same numbers.
-    numbered = parts.withColumns({"serial": F.monotonically_increasing_id(), "lanes": lanes})
+    numbered = parts.withColumns({"serial": F.monotonically_increasing_id(), "ones": _by_lane_width(_ONES.get)})
     voters = numbered.select("*", F.posexplode("units").alias("position", "unit"))
 
     # Short words are so common that they would draw all fingerprints together, so each votes with its successor.
-    second = F.when(F.octet_length("unit") <= _SHORT_WORD_BYTES, F.get("units", F.col("position") + 1))
-    third = F.when(F.col("is_short"), F.get("units", F.col("position") + 2))
-    votes = voters.withColumn("vote", F.call_function("shiftright", F.xxhash64("unit", second, third), F.col("part")))
-    sums = [F.sum(F.shiftright("vote", n).bitwiseAND(F.col("lanes"))).alias(f"sum_{n}") for n in range(_N_SUMS)]
-    place = ["doc_id", "doc", "line_no", "node", "part"]
-    counted = votes.groupBy("serial").agg(*(F.first(name).alias(name) for name in [*place, "n"]), *sums)
-
-    # With this added, a lane's second highest bit is set exactly if more than half of the votes are for it.
-    bias = (F.call_function("shiftleft", F.lit(1), width - 2) - 1 - F.shiftright("n", 1)) * lanes
-    won = [F.call_function("shiftright", F.col(f"sum_{n}") + bias, width - 2).bitwiseAND(lanes) for n in range(_N_SUMS)]
-    bits = reduce(lambda joined, n: joined.bitwiseOR(F.shiftleft(won[n], n)), range(1, _N_SUMS), won[0])
-    return counted.select(*place, F.call_function("shiftleft", bits, F.col("part")).alias("bits"))
+    is_short_word = ~F.col("is_short") & (F.octet_length("unit") <= _SHORT_WORD_BYTES)
+    successor = F.when(is_short_word, F.get("units", F.col("position") + 1))
+    # Only its first word or letter chooses a feature's block, so an edit further on does not move it to another.
+    lead = F.when(F.col("is_short"), F.substring("unit", 1, 1)).otherwise(F.col("unit"))
+    return voters.withColumns({
+        "block": F.pmod(F.xxhash64(lead), F.lit(_N_BLOCKS)),
+        "vote": F.call_function("shiftright", F.xxhash64("unit", successor), F.col("part")),
+    })
 
 
 def _distinct_lines(occurrences: DataFrame) -> DataFrame:
+    fingerprint = F.struct(*(F.bit_or(half).alias(half) for half in _HALVES)).alias("fingerprint")
     return occurrences.groupBy("node").agg(
-        F.bit_or("bits").alias("fingerprint"), F.count_if(F.col("part") == 0).alias("count")
+        fingerprint, F.max("telling").alias("telling"), F.count_if(F.col("part") == 0).alias("count")
     )
 
 
-def _block_members(lines: DataFrame, max_distance: int) -> DataFrame:
-    """The lines that may have a similar one, in a ``bucket`` for each block key that they share with others."""
-    masks = F.array(*(F.lit(mask).cast("bigint") for mask in pigeonhole_masks(lines.count(), max_distance)))
-    # A fingerprint of several lines enters twice, and so keeps itself company.
-    counted = lines.groupBy("fingerprint").agg(F.least(F.count("*"), F.lit(2)).cast("int").alias("entries"))
-    entries = counted.select(F.explode(F.array_repeat("fingerprint", F.col("entries"))).alias("node"))
-    fingerprints = entries.select("node", F.explode(masks).alias("mask"))
-    keyed = fingerprints.select(F.xxhash64("mask", F.col("node").bitwiseAND(F.col("mask"))).alias("bucket"), "node")
-    n_close = F.size(F.filter("peers", lambda peer: F.bit_count(peer.bitwiseXOR(F.col("node"))) <= max_distance))
-    crowded = with_company(keyed).where(F.col("peers").isNull() | (n_close > 1))
-    buckets = crowded.select("bucket", F.col("node").alias("fingerprint")).distinct()
-    return join_hot(lines.select("node", "fingerprint"), buckets, "fingerprint").withColumn("weight", F.lit(1))
+def _block(number: int) -> Column:
+    """The bits of one block of the ``fingerprint``, whose planes lie at different places in the two halves."""
+    places = (divmod(plane, _PLANES_PER_HALF) for plane in _PLANES[number::_N_BLOCKS])
+    masks = ((_HALVES[half], F.shiftleft(F.lit(_ONES[8]), shift)) for half, shift in places)
+    return _all_bits(F.col("fingerprint")[half].bitwiseAND(mask) for half, mask in masks)
+
+
+def _block_members(lines: DataFrame) -> DataFrame:
+    """The lines that may have a similar one, in a ``bucket`` for each pair of blocks that they share with others.
+
+    A pair has at least 48 bits, so a line has no more than ten keys however large the corpus is.
+    """
+
+    def key(pair: int) -> Column:
+        own = F.xxhash64(F.lit(pair), *map(_block, _BLOCK_PAIRS[pair]))
+        return F.when(F.getbit("telling", F.lit(pair)) == 1, own).otherwise(F.xxhash64("fingerprint"))
+
+    keys = F.array_distinct(F.array(*map(key, range(len(_BLOCK_PAIRS)))))
+    buckets = with_company(lines.select(F.explode(keys).alias("bucket"), "node")).drop("peers").distinct()
+    return buckets.join(lines.select("node", "fingerprint"), "node").withColumn("weight", F.lit(1))
 
 
 def _normalised_texts(docs: DataFrame, rivals: DataFrame) -> DataFrame:

@@ -2,15 +2,15 @@
 
 import random
 import re
-from functools import reduce
-from itertools import combinations
+from functools import cache, reduce
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
 from epiloom.llm import line_dedup
-from epiloom.llm.line_dedup import dedup_lines, pigeonhole_masks
+from epiloom.llm.line_dedup import dedup_lines
 from tests.llm.samples import CLASHING_NAMES, edited, least_connected, prose, with_clashing_columns
 
 
@@ -18,12 +18,48 @@ def normalised(line: str) -> str:
     return " ".join(re.sub("[.,;:!?\"'()]", "", re.sub("[0-9]", "0", line.lower())).split())
 
 
-def simhash(line: str) -> int:
-    words = line.split(" ")
-    trigrams = [line[start : start + 3] for start in range(len(line))] if len(line) <= 126 else []
-    features = trigrams or [words[start : start + 1 + (len(word) <= 3)] for start, word in enumerate(words)]
+def block_of(bit: int) -> int:
+    return (bit // 64 * 8 + bit % 8) % 5
+
+
+BLOCK_MASKS = [sum(1 << bit for bit in range(128) if block_of(bit) == block) for block in range(5)]
+
+
+@cache
+def votes_of(line: str) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the block of each feature."""
+    words = list(dict.fromkeys(line.split(" ")))
+    trigrams = {(line[start : start + 3],) for start in range(len(line))} if len(line.encode()) <= 126 else set()
+    features = trigrams or [words[start : start + 1 + (len(word.encode()) <= 3)] for start, word in enumerate(words)]
     hashes = np.uint64([reduce(lambda seed, unit: xxh64_intdigest(unit, seed), each, 42) for each in features])
-    return sum(1 << bit for bit in range(64) if 2 * int((hashes >> bit & 1).sum()) > len(hashes))
+    leads = [each[0][0] if trigrams else each[0] for each in features]
+    return hashes, np.uint64([xxh64_intdigest(lead, 42) for lead in leads]).view(np.int64) % 5
+
+
+@cache
+def simhash(line: str) -> int:
+    hashes, blocks = votes_of(line)
+
+    def is_set(bit: int) -> bool:
+        byte, plane = bit % 64 // 8, bit // 64 * 8 + bit % 8
+        votes = hashes[blocks == block_of(bit)] >> 8 * byte + plane // 5 & 1
+        return 2 * int(votes.sum()) > len(votes)
+
+    return sum(1 << bit for bit in range(128) if is_set(bit))
+
+
+@cache
+def block_keys(line: str) -> set[tuple]:
+    turnout, needed = np.bincount(votes_of(line)[1], minlength=5), 8 if len(line.encode()) <= 126 else 3
+    return {
+        (a, b, simhash(line) & (BLOCK_MASKS[a] | BLOCK_MASKS[b])) if turnout[a] + turnout[b] >= needed
+        else (simhash(line),)
+        for a, b in combinations(range(5), 2)
+    }
+
+
+def are_candidates(one: str, other: str) -> bool:
+    return bool(block_keys(one) & block_keys(other)) and (simhash(one) ^ simhash(other)).bit_count() <= 20
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -37,12 +73,12 @@ def edit_distance(one: str, other: str) -> int:
 
 def brute_force(rows: list[tuple[int, str]]) -> tuple[dict[int, str], int]:
     """The texts that should be left, and the number of links between different lines."""
-    prints = {line: simhash(line) for _, text in rows for line in map(normalised, text.split("\n")) if line}
+    lines = sorted({line for _, text in rows for line in map(normalised, text.split("\n")) if line})
     links = [
-        (a, b) for a, b in combinations(prints, 2)
-        if (prints[a] ^ prints[b]).bit_count() <= 3 and 10 * edit_distance(a, b) <= max(len(a), len(b))
+        (a, b) for a, b in combinations(lines, 2)
+        if are_candidates(a, b) and 10 * edit_distance(a, b) <= max(len(a), len(b))
     ]
-    group, seen, left = least_connected(prints, links), set(), {}
+    group, seen, left = least_connected(lines, links), set(), {}
     for doc_id, text in sorted(rows):
         kept = []
         for line in text.split("\n"):
@@ -53,19 +89,57 @@ def brute_force(rows: list[tuple[int, str]]) -> tuple[dict[int, str], int]:
     return left, len(links)
 
 
-@pytest.mark.parametrize("n_lines", [0, 1000, 10**6, 10**9, 10**12])
-def test_close_fingerprints_agree_under_some_mask(n_lines):
-    masks, draw = pigeonhole_masks(n_lines, 3), random.Random(0)
-    for _ in range(2000):
-        difference = sum(1 << bit for bit in draw.sample(range(64), 3))
-        assert any(not difference & mask for mask in masks)
-    assert min((mask % 2**64).bit_count() for mask in masks) >= n_lines.bit_length()
+def with_one_edit(units: list[str], new: str, draw: random.Random) -> list[str]:
+    """``units`` with one of them replaced or removed, or with ``new`` inserted."""
+    at = draw.randrange(len(units))
+    return units[:at] + draw.choice([[new], [], [new, units[at]]]) + units[at + 1 :]
+
+
+def test_a_changed_word_leaves_two_blocks_as_they_were():
+    draw = random.Random(0)
+    for seed in range(100):
+        words = list(dict.fromkeys(prose(seed, draw.randint(40, 80)).split()))
+        changed = with_one_edit(words, draw.choice(["a", "other"]), draw)
+        difference = simhash(" ".join(words)) ^ simhash(" ".join(changed))
+        assert sum(not difference & mask for mask in BLOCK_MASKS) >= 2
+
+
+@pytest.fixture(scope="module")
+def shares_removed(docs_of) -> dict[tuple[str, int], float]:
+    """For lines of several lengths, the share that goes of the originals, and of those with one edit."""
+    draw, rows = random.Random(1), []
+    for kind, n_words in [("letter", 10), ("letter", 40), ("word", 40), ("word", 100), ("word", 300)]:
+        for _ in range(200):
+            line = prose(len(rows), n_words)
+            separator, units, new = ("", list(line), "q") if kind == "letter" else (" ", line.split(), "other")
+            rows += [(("original", 0), line), ((kind, n_words), separator.join(with_one_edit(units, new, draw)))]
+    left = dict(dedup_lines(docs_of(*enumerate(line for _, line in rows))).select("doc_id", "text").collect())
+    cases = [case for case, _ in rows]
+    return {case: np.mean([not left[n] for n, each in enumerate(cases) if each == case]) for case in set(cases)}
+
+
+def test_lines_with_one_edit_are_found(shares_removed):
+    assert shares_removed["letter", 10] >= 0.85
+    assert min(share for (_, n_words), share in shares_removed.items() if n_words >= 40) >= 0.95
+
+
+def test_unrelated_lines_all_stay(shares_removed):
+    assert shares_removed["original", 0] == 0
+
+
+def test_lines_that_share_only_a_much_repeated_phrase_do_not_meet(docs_of):
+    docs = docs_of(*((n, prose(n, 30) + " cheap flights today" * 20) for n in range(300)))
+    assert line_dedup._block_members(line_dedup._distinct_lines(line_dedup._fingerprinted_lines(docs))).isEmpty()
 
 
 def test_fingerprints_are_simhashes_at_every_lane_width(docs_of):
-    lines = [prose(n, n) for n in (1, 2, 125, 126, 127, 300, 32_766, 32_767, 70_000)] + ["same " * 125 + "same"]
+    distinct = ["".join(letters) for letters in product("abcdefghijklmnopq", repeat=4)]
+    sizes = (1, 2, 125, 126, 127, 300, 32_766, 32_767, 70_000)
+    lines = [*(prose(n, n) for n in sizes), *(" ".join(distinct[:n]) for n in sizes), "same " * 125 + "same"]
+    lines.append("a\N{GRINNING FACE}b ñandú")
     found = line_dedup._distinct_lines(line_dedup._fingerprinted_lines(docs_of(*enumerate(lines), (0, lines[0]))))
-    assert sorted(row.fingerprint % 2**64 for row in found.collect()) == sorted(map(simhash, lines))
+    halves = found.select("fingerprint.*").collect()
+    assert sorted(high % 2**64 << 64 | low % 2**64 for low, high in halves) == sorted(map(simhash, lines))
 
 
 def test_the_result_is_that_of_comparing_all_pairs(docs_of):
