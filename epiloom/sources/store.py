@@ -27,8 +27,9 @@ class Table:
 
     Without a ``key`` each batch appends its rows; with ``distinct``, only those not stored yet. With a
     key, a batch's rows replace those with the same key, or remove them if their optional ``deleted``
-    column is true. Every ``snapshot_every`` changes a keyed table is written in full, which bounds the
-    work of a read. ``sort_by`` orders the rows inside the files, so that filters skip most of them.
+    column is true. Every ``snapshot_every`` changes, the partitions of a keyed table that those changes
+    touched are written in full, which bounds the work of a read. ``sort_by`` orders the rows inside the
+    files, so that filters skip most of them.
     """
 
     name: str
@@ -83,13 +84,16 @@ class Store:
         batches = self._live_batches(table, n_batches)
         if not batches:
             return self.spark.createDataFrame([], table.schema).limit(0)
-        if not table.key or len(batches) == 1:
+        if not table.key:
             return table.conform(self._scan(table, batches))
+        snapshot = self._snapshot(table, batches[0])
+        if len(batches) == 1:
+            return snapshot
         changes = self._scan(table, batches[1:])
         if len(batches) > 2:
             age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("batch")))
             changes = changes.withColumn("age", age).where(F.col("age") == 1)
-        return _apply(table, self._scan(table, batches[:1]), changes)
+        return _apply(table, snapshot, changes)
 
     def stage(self, changes: Mapping[Table, DataFrame]) -> list[DataFrame]:
         """Write appended rows of the next batch and return them as written, to compute the rest from."""
@@ -117,13 +121,35 @@ class Store:
     def _snapshot_is_due(self, table: Table) -> bool:
         return bool(table.key) and not 0 < len(self._live_batches(table)) < table.snapshot_every
 
+    def _snapshot(self, table: Table, number: int) -> DataFrame:
+        """The table as of the snapshot ``number``, with each partition from the last snapshot that wrote it."""
+        earlier = self._batches[: number + 1] if table.partition_by else []
+        folders = (self._folder(table, batch.number) for batch in earlier if table.name in batch.snapshots)
+        homes = {name: folder for folder in folders for name in filesystem.list_names(self.spark, folder)}
+        partitions = [f"{folder}/{name}" for name, folder in homes.items() if "=" in name]
+        rows = self._open(table, partitions or [self._folder(table, number)])
+        return table.conform(rows.where(F.col(DELETED).isNull()))
+
+    def _compacted(self, table: Table, changes: DataFrame) -> DataFrame:
+        """All rows of the partitions that changed since the last snapshot, once ``changes`` are applied."""
+        rows, batches = _apply(table, self.read(table), changes), self._live_batches(table)
+        if not table.partition_by or not batches:
+            return rows
+        name = table.partition_by[0]
+        pending = self._scan(table, batches).where(F.col("batch") > batches[0])
+        touched = changes.select(name).union(pending.select(name)).distinct().collect()
+        # One deleted row in each keeps the folder of an emptied partition, which must hide its older ones.
+        marks = self.spark.createDataFrame(touched, rows.select(name).schema).withColumn(DELETED, F.lit(True))
+        kept = rows.where(F.col(name).isin([row[name] for row in touched]))
+        return kept.unionByName(marks, allowMissingColumns=True)
+
     def _write(self, table: Table, rows: DataFrame, number: int) -> None:
         if table.key:
             rows = table.conform(rows, F.col(DELETED) if DELETED in rows.columns else F.lit(False).alias(DELETED))
         else:
             rows = table.conform(rows)
         if self._snapshot_is_due(table):
-            rows = _apply(table, self.read(table), rows)
+            rows = self._compacted(table, rows)
         if table.distinct:
             rows = rows.subtract(self.read(table))
         if table.partition_by:
@@ -133,8 +159,10 @@ class Store:
         rows.write.mode("overwrite").parquet(self._folder(table, number), partitionBy=list(table.partition_by))
 
     def _scan(self, table: Table, batches: Sequence[int]) -> DataFrame:
+        return self._open(table, [self._folder(table, number) for number in batches])
+
+    def _open(self, table: Table, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{table.schema}, {DELETED} boolean, batch bigint")
-        folders = [self._folder(table, number) for number in batches]
         return reader.option("basePath", f"{self.path}/{table.name}").parquet(*folders)
 
     def _folder(self, table: Table, number: int) -> str:

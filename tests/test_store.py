@@ -29,6 +29,27 @@ def test_upserts_and_deletions_across_snapshots(spark, frame, tmp_path):
     assert {Path(path).parent.name for path in store.read(KEYED).inputFiles()} == {"batch=3", "batch=4"}
 
 
+def test_a_snapshot_rewrites_only_the_partitions_that_changed(spark, frame, tmp_path):
+    table = Table("parted", "part int, k int, v string", key=["part", "k"], partition_by=["part"], snapshot_every=2)
+    batches = [
+        {(0, 1): "a", (1, 1): "b", (1, 2): "c", (2, 1): "d", (3, 1): "e"},
+        {(1, 1): "f"},
+        {(2, 1): None},
+        {(3, 1): None},
+        {(2, 5): "g"},
+    ]
+    expected, history = {}, []
+    for batch in batches:
+        changes = frame(f"part int, {CHANGES}", *((*key, v, v is None) for key, v in batch.items()))
+        Store(spark, str(tmp_path)).commit({table: changes})
+        expected = {key: v for key, v in (expected | batch).items() if v}
+        history.append(sorted((*key, v) for key, v in expected.items()))
+    store = Store(spark, str(tmp_path))
+    assert [sorted(store.read(table, n + 1).collect()) for n in range(len(batches))] == history
+    written = [sorted(path.name for path in tmp_path.glob(f"parted/batch={n}/part=*")) for n in (2, 4)]
+    assert written == [["part=1", "part=2"], ["part=2", "part=3"]]
+
+
 def test_a_batch_that_stops_changes_no_table(spark, frame, tmp_path):
     store, rows = Store(spark, str(tmp_path)), frame(LOG.schema, (1, "a"))
     store.commit({KEYED: rows, LOG: rows}, "first")
