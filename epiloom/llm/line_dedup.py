@@ -30,6 +30,7 @@ _SIGN_BIT = -(1 << _BITS - 1)
 _LINES_PER_TILE = 4096
 _SHORT_LINE_BYTES = 126
 _SHORT_WORD_BYTES = 3
+_FEW_EDITS = 16
 _STRETCHES = (256, 2048, 16_384)
 # What normalising removes.
 _PUNCTUATION = ".,;:!?\"'()\r"
@@ -83,22 +84,37 @@ class _LineComparer:
         return self._similar(pairs.distinct()).select(F.col("one").alias("source"), F.col("other").alias("target"))
 
     def _similar(self, pairs: DataFrame) -> DataFrame:
-        """Equal words at the start and at the end add nothing to an edit distance, so they are cut off first."""
+        """Upper bounds in linear time accept most pairs, and the edit distance itself decides the rest.
+
+        Equal words at the start and at the end add nothing to that distance, so they are cut off first.
+        """
         texts = with_both_ends(pairs, self.lines, "text")
         longer = F.greatest(F.length("source_text"), F.length("target_text"))
         rows = texts.withColumn("allowed", F.floor(longer * (1 - self.min_similarity) + 1e-9).cast("int"))
-        rows = with_computed(rows, "words", F.array(F.split("source_text", " "), F.split("target_text", " ")))
+        words = F.split("source_text", " "), F.split("target_text", " ")
+        rows = with_computed(rows, "words", F.when(_distance_by_words(*words) > F.col("allowed"), F.array(*words)))
         for before, after in (("words", "backwards"), ("backwards", "core")):
             equal = F.zip_with(F.col(before)[0], F.col(before)[1], lambda one, other: one.eqNullSafe(other))
             # The last equal word stays, so that neither side loses the space after it.
             rows = with_computed(rows, f"{before}_from", F.greatest(F.array_position(equal, False) - 1, F.lit(1)))
             rows = with_computed(rows, after, F.array(*_reversed_tails(before, F.col(f"{before}_from").cast("int"))))
-        rows = with_computed(rows, "ends", F.transform("core", lambda words: F.array_join(words, " ")))
+        rows = with_computed(rows, "ends", F.transform("core", lambda core: F.array_join(core, " ")))
         one, other, allowed = F.col("ends")[0], F.col("ends")[1], F.col("allowed")
         shortcuts = [
-            (F.length(one) > 4 * size) & (_distance_by_stretches(one, other, size) <= allowed) for size in _STRETCHES
+            F.col("words").isNull(),
+            (allowed > 2 * _FEW_EDITS) & (F.levenshtein(one, other, _FEW_EDITS) >= 0),
+            *((F.length(one) > 4 * n) & (_distance_by_stretches(one, other, n) <= allowed) for n in _STRETCHES),
         ]
-        return rows.where(any_of([one == other, *shortcuts, F.call_function("levenshtein", one, other, allowed) >= 0]))
+        return rows.where(any_of([*shortcuts, F.call_function("levenshtein", one, other, allowed) >= 0]))
+
+
+def _distance_by_words(one: Column, other: Column) -> Column:
+    """An upper bound on the edit distance: the cost of retyping, with its space, each word that differs."""
+
+    def cost(first: Column, second: Column) -> Column:
+        return F.when(first == second, 0).otherwise(F.greatest(F.length(first), F.length(second)) + 1)
+
+    return F.aggregate(F.zip_with(one, other, cost), F.lit(0), lambda total, part: total + part)
 
 
 def _distance_by_stretches(one: Column, other: Column, size: int) -> Column:
