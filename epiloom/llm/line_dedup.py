@@ -141,7 +141,8 @@ def _doc_key() -> Column:
 
 def _plain(text: Column) -> Column:
     """In lower case, with spaces for tabs and 0 for digits, and without punctuation."""
-    return F.translate(F.lower(text), f"\t123456789{_PUNCTUATION}", " 000000000")
+    unpunctuated = F.regexp_replace(F.lower(text), f"[{_PUNCTUATION}]", "")
+    return F.replace(F.regexp_replace(unpunctuated, "[1-9]", "0"), F.lit("\t"), F.lit(" "))
 
 
 def _single_spaced(line: Column) -> Column:
@@ -204,9 +205,8 @@ def _votes(docs: DataFrame) -> DataFrame:
     )
     worded = lines.where(F.trim("line") != "").withColumn("line", _single_spaced(F.col("line")))
     is_short = F.octet_length("line") <= _SHORT_LINE_BYTES
-    trigrams = F.regexp_extract_all("line", F.lit("(?s)(?=(..?.?))."), 1)
     # A feature that voted again and again would decide its block alone, alike in unrelated lines.
-    units = F.array_distinct(F.when(is_short, trigrams).otherwise(F.split("line", " ")))
+    units = F.when(is_short, F.split("line", "")).otherwise(F.array_distinct(F.split("line", " ")))
     split = worded.withColumns({"node": F.xxhash64("line"), "is_short": is_short, "units": units})
     part = F.explode(F.sequence(F.lit(0), _by_lane_width(lambda width: width - 1), F.lit(8))).alias("part")
     parts = split.withColumn("n", F.size("units")).select("*", part)
@@ -215,14 +215,16 @@ def _votes(docs: DataFrame) -> DataFrame:
     numbered = parts.withColumns({"serial": F.monotonically_increasing_id(), "ones": _by_lane_width(_ONES.get)})
     voters = numbered.select("*", F.posexplode("units").alias("position", "unit"))
 
+    second, third = (F.get("units", F.col("position") + step) for step in (1, 2))
+    trigram = F.concat_ws("", "unit", second, third)
+    is_new = ~F.col("is_short") | (F.position(trigram, "line") > F.col("position"))
     # Short words are so common that they would draw all fingerprints together, so each votes with its successor.
-    is_short_word = ~F.col("is_short") & (F.octet_length("unit") <= _SHORT_WORD_BYTES)
-    successor = F.when(is_short_word, F.get("units", F.col("position") + 1))
+    successor = F.when(F.octet_length("unit") <= _SHORT_WORD_BYTES, second)
+    vote = F.when(F.col("is_short"), F.xxhash64(trigram)).otherwise(F.xxhash64("unit", successor))
     # Only its first word or letter chooses a feature's block, so an edit further on does not move it to another.
-    lead = F.when(F.col("is_short"), F.substring("unit", 1, 1)).otherwise(F.col("unit"))
-    return voters.withColumns({
-        "block": F.pmod(F.xxhash64(lead), F.lit(_N_BLOCKS)),
-        "vote": F.call_function("shiftright", F.xxhash64("unit", successor), F.col("part")),
+    return voters.where(is_new).withColumns({
+        "block": F.pmod(F.xxhash64("unit"), F.lit(_N_BLOCKS)),
+        "vote": F.call_function("shiftright", vote, F.col("part")),
     })
 
 
