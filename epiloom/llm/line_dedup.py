@@ -250,10 +250,11 @@ def _block_members(lines: DataFrame) -> DataFrame:
 
     def key(pair: int) -> Column:
         own = F.xxhash64(F.lit(pair), *map(_block, _BLOCK_PAIRS[pair]))
-        return F.when(F.getbit("telling", F.lit(pair)) == 1, own).otherwise(F.xxhash64("fingerprint"))
+        return F.when(F.getbit("telling", F.lit(pair)) == 1, own)
 
-    keys = F.array_distinct(F.array(*map(key, range(len(_BLOCK_PAIRS)))))
-    buckets = with_company(lines.select(F.explode(keys).alias("bucket"), "node")).drop("peers").distinct()
+    whole = F.when(F.bit_count("telling") < len(_BLOCK_PAIRS), F.xxhash64("fingerprint"))
+    keys = F.array(*map(key, range(len(_BLOCK_PAIRS))), whole)
+    buckets = with_company(lines.select(F.explode(keys).alias("bucket"), "node").dropna()).drop("peers").distinct()
     return buckets.join(lines.select("node", "fingerprint"), "node").withColumn("weight", F.lit(1))
 
 
