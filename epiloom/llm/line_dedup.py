@@ -1,7 +1,7 @@
 """Removing lines that repeat, exactly or nearly, anywhere in the corpus. Only DataFrame functions are used."""
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import combinations
 from operator import add
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from epiloom.functions.columns import any_of
 from epiloom.functions.frames import join_hot, unused_name, with_computed
+from epiloom.graph.components import connected_components
+from epiloom.llm.edit_candidates import allowed_edits, candidate_pairs
 from epiloom.llm.frames import fetch, store
 from epiloom.llm.linking import similar_groups, with_both_ends, with_company
 
@@ -40,25 +42,30 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.9, max_distance: int
     """``docs`` with only the first occurrence of every group of similar lines left in ``text``.
 
     Lines end at line feeds. They are normalised to single-spaced lower-case words without punctuation and
-    with 0 for every digit. The features of a line's 128-bit SimHash are its distinct words or, if it is short,
-    character trigrams. The SimHash has five blocks, and each feature votes in only one of them. Changing a word
-    that occurs once therefore alters at most three, and by the pigeonhole principle leaves two to join on.
+    with 0 for every digit. Two lines are linked exactly if their edit similarity, 1 - distance / longer length,
+    is at least ``min_similarity``, which must be positive.
 
-    Two lines are linked if they agree in two blocks that have enough votes, or in all, differ in at most
-    ``max_distance`` bits, and their edit similarity, 1 - distance / longer length, is at least
-    ``min_similarity``. Of each connected group the occurrence with the least ``doc_id`` and line number stays.
+    A 128-bit SimHash of a line's distinct words or, if it is short, character trigrams first groups the closest
+    copies, in linear work however many there are. It compares lines that agree in two of its five blocks and
+    differ in at most ``max_distance`` bits. A search by blocks of the text itself then finds every link between
+    those groups, so the fingerprints and ``max_distance`` affect the time but not the result.
+
+    Of each connected group the occurrence with the least ``doc_id`` and line number stays.
     Equal lines are recognised by a 64-bit hash. ``removed_lines`` lists the numbers, from 0, of those that went.
 
     Lines without words always stay, so null and empty texts are unchanged, and a document may end up
     empty. A null id counts as the least. Rows with equal id and text are one document and get the same
     result. Other columns pass through, except that an earlier ``removed_lines`` is replaced.
     """
+    if min_similarity <= 0:
+        raise ValueError(f"min_similarity must be positive, not {min_similarity}")
     occurrences = store(_fingerprinted_lines(docs))
     lines = store(_distinct_lines(occurrences))
     members = store(_block_members(lines))
     rivals = store(_rivals(occurrences, lines, members))
     comparer = _LineComparer(store(_normalised_texts(docs, rivals)), min_similarity, max_distance)
-    return _without(docs, _repeats(rivals, similar_groups(members, comparer, _LINES_PER_TILE)))
+    groups = store(_completed(docs, store(similar_groups(members, comparer, _LINES_PER_TILE)), comparer))
+    return _without(docs, _repeats(store(_rivals(occurrences, lines, groups)), groups))
 
 
 @dataclass(frozen=True)
@@ -81,7 +88,11 @@ class _LineComparer:
             & (~F.col("b.is_outsider") | (F.col("a.node") < F.col("b.node")))
         )
         pairs = meeting.select("a.node", "b.node", "a.group", "b.group").toDF("source", "target", "one", "other")
-        return self._similar(pairs.distinct()).select(F.col("one").alias("source"), F.col("other").alias("target"))
+        return self.link_groups(pairs.distinct())
+
+    def link_groups(self, pairs: DataFrame) -> DataFrame:
+        """A link between the groups ``one`` and ``other`` of each similar pair, whatever its fingerprints."""
+        return self._similar(pairs).select(F.col("one").alias("source"), F.col("other").alias("target"))
 
     def _similar(self, pairs: DataFrame) -> DataFrame:
         """Upper bounds in linear time accept most pairs, and the edit distance itself decides the rest.
@@ -90,7 +101,7 @@ class _LineComparer:
         """
         texts = with_both_ends(pairs, self.lines, "text")
         longer = F.greatest(F.length("source_text"), F.length("target_text"))
-        rows = texts.withColumn("allowed", F.floor(longer * (1 - self.min_similarity) + 1e-9).cast("int"))
+        rows = texts.withColumn("allowed", allowed_edits(longer, self.min_similarity))
         words = F.split("source_text", " "), F.split("target_text", " ")
         rows = with_computed(rows, "words", F.when(_distance_by_words(*words) > F.col("allowed"), F.array(*words)))
         for before, after in (("words", "backwards"), ("backwards", "core")):
@@ -266,6 +277,32 @@ def _normalised_texts(docs: DataFrame, rivals: DataFrame) -> DataFrame:
     return plain.withColumn("text", _single_spaced(F.col("text"))).distinct()
 
 
+def _grouped_texts(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Every distinct line's ``node``, normalised ``text``, ``length`` and ``group``, which may be itself alone."""
+    lines = docs.select(F.explode(F.split(_plain(F.col("text")), "\n")).alias("line")).where(F.trim("line") != "")
+    texts = lines.select(_single_spaced(F.col("line")).alias("text")).withColumn("node", F.xxhash64("text"))
+    # One aggregation both drops the repeats and attaches the groups, so the texts are shuffled once.
+    merged = texts.unionByName(groups, allowMissingColumns=True).groupBy("node").agg(
+        F.min("text").alias("text"), F.coalesce(F.min("group"), "node").alias("group")
+    )
+    return merged.withColumn("length", F.length("text"))
+
+
+def _completed(docs: DataFrame, groups: DataFrame, comparer: _LineComparer) -> DataFrame:
+    """The stored ``groups``, merged and extended by all the links that the fingerprints missed."""
+    texts = store(_grouped_texts(docs, groups))
+    pairs = candidate_pairs(texts, comparer.min_similarity)
+    paired = store(fetch(texts.select("node", "text"), _ends(pairs), "node"))
+    links = store(replace(comparer, lines=paired).link_groups(pairs).distinct())
+    known = groups.join(_ends(links), "node", "full")
+    nodes = known.select(F.col("node").alias("member"), F.coalesce("group", "node").alias("node"))
+    return connected_components(nodes, links).select(F.col("member").alias("node"), F.col("component").alias("group"))
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+
+
 def _rivals(occurrences: DataFrame, lines: DataFrame, members: DataFrame) -> DataFrame:
     """The occurrences of lines that repeat or are ``in_bucket``. All others are sure to stay."""
     in_bucket = members.select("node", F.lit(True).alias("in_bucket")).distinct()

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from epiloom.llm import line_dedup
+from epiloom.llm import edit_candidates, line_dedup
 from epiloom.llm.line_dedup import dedup_lines
 from tests.llm.samples import CLASHING_NAMES, edited, least_connected, prose, with_clashing_columns
 
@@ -71,13 +71,15 @@ def edit_distance(one: str, other: str) -> int:
     return row[-1]
 
 
+def are_similar(one: str, other: str) -> bool:
+    allowed = max(len(one), len(other)) // 10
+    return abs(len(one) - len(other)) <= allowed and edit_distance(one, other) <= allowed
+
+
 def brute_force(rows: list[tuple[int, str]]) -> tuple[dict[int, str], int]:
     """The texts that should be left, and the number of links between different lines."""
     lines = sorted({line for _, text in rows for line in map(normalised, text.split("\n")) if line})
-    links = [
-        (a, b) for a, b in combinations(lines, 2)
-        if are_candidates(a, b) and 10 * edit_distance(a, b) <= max(len(a), len(b))
-    ]
+    links = [(a, b) for a, b in combinations(lines, 2) if are_similar(a, b)]
     group, seen, left = least_connected(lines, links), set(), {}
     for doc_id, text in sorted(rows):
         kept = []
@@ -95,6 +97,17 @@ def with_one_edit(units: list[str], new: str, draw: random.Random) -> list[str]:
     return units[:at] + draw.choice([[new], [], [new, units[at]]]) + units[at + 1 :]
 
 
+def removed_of(docs_of, pairs: list[tuple[str, str]], **options) -> list[list[int]]:
+    """The ``removed_lines`` of documents that each hold one pair."""
+    docs = docs_of(*enumerate(map("\n".join, pairs)))
+    return [row.removed_lines for row in sorted(dedup_lines(docs, **options).collect())]
+
+
+def assert_exactly_the_similar_go(docs_of, pairs: list[tuple[str, str]]) -> None:
+    assert any(are_similar(*pair) and not are_candidates(*pair) for pair in pairs)
+    assert removed_of(docs_of, pairs) == [[1] if are_similar(*pair) else [] for pair in pairs]
+
+
 def test_a_changed_word_leaves_two_blocks_as_they_were():
     draw = random.Random(0)
     for seed in range(100):
@@ -160,6 +173,25 @@ def test_the_result_is_that_of_comparing_all_pairs(docs_of):
     assert dict(dedup_lines(docs_of(*rows).repartition(3)).select("doc_id", "text").collect()) == expected
 
 
+def test_lines_are_found_right_down_to_the_threshold(docs_of, monkeypatch):
+    # Small tiles, so that lines of one length are spread over several.
+    monkeypatch.setattr(edit_candidates, "_CHARS_PER_TILE", 3000)
+    # The lines and their corruptions are made up for the test.
+    draw, pairs = random.Random(2), []
+    for n_words, share in product((40, 60, 100, 150), (0.04, 0.06, 0.08, 0.09, 0.1, 0.15)):
+        line = prose(len(pairs), n_words)
+        pairs.append((line, edited(line, *draw.sample(range(n_words), round(share * n_words)))))
+    for length, new, extra in product((10, 20, 39, 130, 500), ("", "ñ", "{}\N{GRINNING FACE}"), ("", "##")):
+        line = prose(len(pairs), length).replace(" ", "-")[:length]
+        spoilt = "".join(new.format(old) if at % 10 == 9 else old for at, old in enumerate(line))
+        pairs.append((line, extra + spoilt))
+    for start, end in [(30, 300), (0, 270), (15, 285), (31, 300)]:
+        line = prose(len(pairs), 100).replace(" ", "-")[:300]
+        pairs.append((line, line[start:end]))
+    pairs.append(("echo-" * 60, "ecko-echo-" * 30))
+    assert_exactly_the_similar_go(docs_of, pairs)
+
+
 def test_odd_rows_have_defined_results(docs_of):
     long = prose(1, 30_000)
     docs = docs_of(
