@@ -192,6 +192,11 @@ def test_lines_are_found_right_down_to_the_threshold(docs_of, monkeypatch):
     assert_exactly_the_similar_go(docs_of, pairs)
 
 
+def test_short_lines_with_a_replaced_word_are_found(docs_of):
+    lines = [prose(seed, 30)[: 80 + seed].strip() for seed in range(40)]
+    assert_exactly_the_similar_go(docs_of, [(line, edited(line, n % 10)) for n, line in enumerate(lines)])
+
+
 def test_odd_rows_have_defined_results(docs_of):
     long = prose(1, 30_000)
     docs = docs_of(
