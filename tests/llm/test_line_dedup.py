@@ -197,6 +197,12 @@ def test_short_lines_with_a_replaced_word_are_found(docs_of):
     assert_exactly_the_similar_go(docs_of, [(line, edited(line, n % 10)) for n, line in enumerate(lines)])
 
 
+def test_lines_with_different_kinds_of_fingerprint_are_compared(docs_of):
+    lines = [prose(seed, 40)[:125] + "z" for seed in range(15)]
+    assert {len(line.encode()) for line in lines} == {126}
+    assert_exactly_the_similar_go(docs_of, [(line, line + "q" * n) for n, line in enumerate(lines, 1)])
+
+
 def test_odd_rows_have_defined_results(docs_of):
     long = prose(1, 30_000)
     docs = docs_of(
