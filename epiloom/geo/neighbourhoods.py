@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.functions.columns import first_label
-from epiloom.functions.frames import join_hot
+from epiloom.functions.frames import join_hot, join_large
 from epiloom.functions.numbers import rate_per_100k
 from epiloom.geo.features import SEGMENT, segments
 from epiloom.graph.components import connected_components
@@ -18,10 +18,11 @@ def neighbours(features: DataFrame) -> DataFrame:
     """Every ordered pair of codes that share border segments, and how many.
 
     Areas meet on the segments they have in common, so no two shapes are ever compared. Copies of a
-    feature collapse before the join.
+    feature collapse before the join. Spark sizes the segments as if each feature had one, so it must
+    not choose to broadcast them.
     """
     borders = segments(features, "code").distinct()
-    pairs = borders.join(borders.withColumnRenamed("code", "neighbour"), SEGMENT)
+    pairs = join_large(borders, borders.withColumnRenamed("code", "neighbour"), SEGMENT)
     return pairs.where(F.col("code") != F.col("neighbour")).groupBy("code", "neighbour").agg(
         F.count("*").alias("n_segments")
     )
@@ -29,7 +30,8 @@ def neighbours(features: DataFrame) -> DataFrame:
 
 def neighbours_among(areas: DataFrame, features: DataFrame) -> DataFrame:
     """The :func:`neighbours` whose codes are both in ``areas``; other features are dropped before any pairing."""
-    return neighbours(join_hot(features, areas.select(F.col("codigo").alias("code")), "code", "left_semi"))
+    codes = areas.select(F.col("codigo").alias("code")).hint("merge")
+    return neighbours(join_hot(features, codes, "code", "left_semi"))
 
 
 def inhabited(latest: DataFrame) -> DataFrame:
@@ -40,7 +42,7 @@ def inhabited(latest: DataFrame) -> DataFrame:
 def neighbourhood_totals(areas: DataFrame, adjoining: DataFrame) -> DataFrame:
     """Each area's own rate, and the size, sums and mean rate of the area with its neighbours."""
     reach = adjoining.select(F.col("neighbour").alias("codigo"), F.col("code").alias("centre"))
-    members = areas.join(reach, "codigo").unionByName(areas.withColumn("centre", F.col("codigo")))
+    members = join_large(areas, reach, ["codigo"]).unionByName(areas.withColumn("centre", F.col("codigo")))
     totals = members.groupBy("centre").agg(
         F.max(F.when(F.col("codigo") == F.col("centre"), F.col("incidence_100k"))).alias("raw_100k"),
         F.count("*").alias("n_areas"),
