@@ -29,3 +29,7 @@ def last_plan(spark, job, data_dir: str) -> str:
 
 def test_hotspots_broadcast_no_borders(spark, country):
     assert "Broadcast" not in last_plan(spark, JOBS["municipal_hotspots"], country)
+
+
+def test_neighbours_broadcast_no_borders(spark, country):
+    assert "Broadcast" not in last_plan(spark, JOBS["municipal_neighbours"], country)
