@@ -33,3 +33,7 @@ def test_hotspots_broadcast_no_borders(spark, country):
 
 def test_neighbours_broadcast_no_borders(spark, country):
     assert "Broadcast" not in last_plan(spark, JOBS["municipal_neighbours"], country)
+
+
+def test_smoothed_rates_broadcast_no_borders(spark, country):
+    assert "Broadcast" not in last_plan(spark, JOBS["smoothed_municipal_rates"], country)
