@@ -1,13 +1,13 @@
 """The panel, the mobility matrix and the coverage report as tables that change together."""
 
 from collections.abc import Mapping
-from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from epiloom.errors import DataQualityError
 from epiloom.functions.columns import first_label
-from epiloom.functions.frames import join_large
+from epiloom.functions.frames import in_ranges
 from epiloom.incremental.feeds import rows_digest
 from epiloom.incremental.files import LOADED_FILES, REJECTED_LINES, TYPED_ROWS, file_audit, unloaded_lines
 from epiloom.incremental.panel import faulty_case_lines
@@ -17,30 +17,35 @@ from epiloom.operators.matrix import distinct_trips, long_matrix, weekly_panel
 from epiloom.operators.panel import PANEL_KEY, province_panel
 from epiloom.operators.revisions import revised_pcr
 from epiloom.sources import deliveries, processed
-from epiloom.sources.store import Store, Table, replacing
+from epiloom.sources.store import DELETED, Store, Table, replacing
 from epiloom.sources.tables import SCHEMAS
-from epiloom.workspace import materialize, materialize_all
+from epiloom.workspace import materialize, materialize_all, releasing_shuffles, scratch_scope
 
-PANEL = Table("panel", processed.PROVINCE_INCIDENCE.schema, key=PANEL_KEY)
-MATRIX = Table("matrix", processed.MOBILITY_INCIDENCE.schema, key=["date", "province", "origin"], sort_by=["date"])
+PANEL = Table("panel", processed.PROVINCE_INCIDENCE.schema, key=["date"], grouped=True)
+MATRIX = Table("matrix", processed.MOBILITY_INCIDENCE.schema, key=["date"], grouped=True)
 COVERAGE = Table("coverage", processed.COVERAGE_REPORT.schema, key=["province"])
 REVISIONS = Table("revisions", SCHEMAS["case_revisions"], distinct=True)
 REJECTED_ROWS = Table("rejected_rows", f"{SCHEMAS['case_revisions']}, reason string", distinct=True)
 TRIP_DIGESTS = Table("trip_digests", "date date, digest string", key=["date"])
 
 _TRIP_COLUMNS = ("trip_date", "province_origin", "province_destination", "flux")
+_ROW_KEY = ("province", "date", "origin")
+# The label of batches that hold whole dates of the panel and the matrix.
+_WHOLE_DATES = "whole-dates"
 
 
 class StoredMatrix:
     """The three results of the feeds ``cases`` and ``trips``, with every revision and file applied since.
 
     Revisions and accepted lines are kept, so their order and batching do not matter. A refresh commits
-    them with the three results at once, and computes the matrix only for the dates on which the panel
+    them with the three results at once, and replaces the matrix only for the dates on which the panel
     or the trips differ from the stored state. That also follows feeds that have themselves changed.
     """
 
     def __init__(self, path: str, codes: DataFrame, areas: DataFrame, cases: DataFrame, trips: DataFrame):
         self.store = Store(codes.sparkSession, path)
+        if not self.store.is_empty and not self.store.has_batch(_WHOLE_DATES):
+            raise DataQualityError(f"{path} does not hold the matrix by whole dates; use a new folder")
         self._codes = codes
         self._areas = areas
         self._cases = cases
@@ -53,6 +58,21 @@ class StoredMatrix:
 
     def refresh(self, revisions: DataFrame | None = None, landed: DataFrame | None = None) -> None:
         """Apply case ``revisions`` and the case and trip files among the ``landed`` lines that are new."""
+        with scratch_scope(self.store.spark), releasing_shuffles(self.store.spark):
+            self._commit_news(revisions, landed)
+
+    def matrix_with_states(self) -> DataFrame:
+        """The matrix, with a ``row_state`` of new, changed or same against the matrix it started as."""
+        first, current = self.store.read(MATRIX, n_batches=1), self.store.read(MATRIX)
+        both = first.withColumn("is_current", F.lit(False)).union(current.withColumn("is_current", F.lit(True)))
+        values = F.struct(*(name for name in current.columns if name not in _ROW_KEY))
+        versions = Window.partitionBy(*_ROW_KEY).orderBy("is_current").rowsBetween(Window.unboundedPreceding, 0)
+        at_first = F.first(F.when(~F.col("is_current"), values)).over(versions)
+        paired = in_ranges(both, *_ROW_KEY).withColumn("first", at_first).where("is_current")
+        state = first_label({"new": F.col("first").isNull(), "same": values.eqNullSafe(F.col("first"))}, "changed")
+        return paired.select(*current.columns, state.alias("row_state"))
+
+    def _commit_news(self, revisions: DataFrame | None, landed: DataFrame | None) -> None:
         news = {} if revisions is None else {REVISIONS: revisions}
         if landed is not None:
             news |= self._new_files(landed)
@@ -63,19 +83,15 @@ class StoredMatrix:
             self._panel(known_revisions, case_lines),
             trips.groupBy(F.col("trip_date").alias("date")).agg(rows_digest(*_TRIP_COLUMNS)).dropna(),
         )
-        changes = {PANEL: self._changes(PANEL, panel), TRIP_DIGESTS: self._changes(TRIP_DIGESTS, digests)}
-        touched = changes[PANEL].select("date").union(changes[TRIP_DIGESTS].select("date"))
-        changes |= self._matrix_changes(trips, panel, touched.agg(F.collect_set("date")).first()[0])
+        new_digests = self._changes(TRIP_DIGESTS, digests)
+        revised = replacing(self.store.read(PANEL), panel, PANEL_KEY)
+        touched = materialize(revised.select("date").union(new_digests.select("date")).distinct())
+        days = self._stage_dates(trips, panel, touched)
+        report = self._changes(COVERAGE, coverage.coverage_report(coverage.count_days(days)))
+        changes = {**news, TRIP_DIGESTS: new_digests, COVERAGE: report}
         case_rows = known_revisions.unionByName(self._cases, allowMissingColumns=True)
-        self.store.commit({**news, **changes, REJECTED_ROWS: rejected_cases(case_rows, self._codes)})
-
-    def matrix_with_states(self) -> DataFrame:
-        """The matrix, with a ``row_state`` of new, changed or same against the matrix it started as."""
-        current = self.store.read(MATRIX)
-        values = F.struct(*(name for name in current.columns if name not in MATRIX.key))
-        first = self.store.read(MATRIX, n_batches=1).select(*MATRIX.key, values.alias("first"))
-        state = first_label({"new": F.col("first").isNull(), "same": values.eqNullSafe(F.col("first"))}, "changed")
-        return join_large(current, first, MATRIX.key, "left").select(*current.columns, state.alias("row_state"))
+        changes[REJECTED_ROWS] = rejected_cases(case_rows, self._codes)
+        self.store.commit(changes, _WHOLE_DATES, staged=[PANEL, MATRIX])
 
     def _new_files(self, landed: DataFrame) -> dict[Table, DataFrame]:
         lines = unloaded_lines(deliveries.CASES.lines(landed).union(deliveries.FLUX.lines(landed)), self.store)
@@ -97,18 +113,19 @@ class StoredMatrix:
         both = revised.union(daily_pcr(case_lines, self._codes)).repartition("province_id")
         return province_panel(both.groupBy(*PANEL_KEY).agg(F.sum("cases_new").alias("cases_new")), self._areas)
 
-    def _matrix_changes(self, trips: DataFrame, panel: DataFrame, dates: list[date]) -> dict[Table, DataFrame]:
+    def _stage_dates(self, trips: DataFrame, panel: DataFrame, touched: DataFrame) -> DataFrame:
+        """Write the ``touched`` dates of the panel and the matrix anew; return each province's days in the matrix."""
+        dates = [row.date for row in touched.collect()]
         is_touched = F.col("date").isin(dates)
         touched_trips = distinct_trips(trips.where(F.col("trip_date").isin(dates)))
-        fresh = materialize(long_matrix(*materialize_all(touched_trips, weekly_panel(panel.where(is_touched)))))
-        days = self.store.read(MATRIX).where(~is_touched).union(fresh).select("province", "date").distinct()
-        return {
-            MATRIX: self._changes(MATRIX, fresh, is_touched),
-            COVERAGE: self._changes(COVERAGE, coverage.coverage_report(coverage.count_days(days))),
-        }
-
-    def _changes(self, table: Table, fresh: DataFrame, within: Column | None = None) -> DataFrame:
-        if self.store.is_empty:
-            return fresh
-        stored = self.store.read(table)
-        return replacing(stored if within is None else stored.where(within), fresh, table.key)
+        fresh = long_matrix(*materialize_all(touched_trips, weekly_panel(panel.where(is_touched))))
+        # A deleted row for each date also replaces those that have no rows left.
+        marks = touched.withColumn(DELETED, F.lit(True))
+        _, written = self.store.stage({
+            table: rows.withColumn(DELETED, F.lit(False)).unionByName(marks, allowMissingColumns=True)
+            for table, rows in {PANEL: panel.where(is_touched), MATRIX: fresh}.items()
+        })
+        return self.store.read(MATRIX).where(~is_touched).union(written).select("province", "date").dropna().distinct()
+
+    def _changes(self, table: Table, fresh: DataFrame) -> DataFrame:
+        return fresh if self.store.is_empty else replacing(self.store.read(table), fresh, table.key)

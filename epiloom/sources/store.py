@@ -30,6 +30,9 @@ class Table:
     column is true. Every ``snapshot_every`` changes, the partitions of a keyed table that those changes
     touched are written in full, which bounds the work of a read. ``sort_by`` orders the rows inside the
     files, so that filters skip most of them.
+
+    The key of a ``grouped`` table has few values, such as dates, each with many rows. A batch replaces
+    all rows of a value by those that it does not mark as deleted, so reading shuffles no rows.
     """
 
     name: str
@@ -39,6 +42,7 @@ class Table:
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     snapshot_every: int = 16
+    grouped: bool = False
 
     def conform(self, rows: DataFrame, *extra: Column) -> DataFrame:
         """``rows`` with exactly the declared columns and types, followed by ``extra``."""
@@ -90,13 +94,16 @@ class Store:
         if len(batches) == 1:
             return snapshot
         changes = self._scan(table, batches[1:])
-        if len(batches) > 2:
+        if len(batches) > 2 and table.grouped:
+            newest = changes.groupBy(*table.key).agg(F.max("batch").alias("batch"))
+            changes = changes.join(F.broadcast(newest), newest.columns, "left_semi")
+        elif len(batches) > 2:
             age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("batch")))
             changes = changes.withColumn("age", age).where(F.col("age") == 1)
         return _apply(table, snapshot, changes)
 
     def stage(self, changes: Mapping[Table, DataFrame]) -> list[DataFrame]:
-        """Write appended rows of the next batch and return them as written, to compute the rest from."""
+        """Write some tables of the next batch and return them as written, to compute the rest from."""
         number = len(self._batches)
         run_together(self.spark, *(partial(self._write, table, rows, number) for table, rows in changes.items()))
         return [table.conform(self._scan(table, [number])) for table in changes]
@@ -187,5 +194,6 @@ def replacing(outdated: DataFrame, fresh: DataFrame, key: list[str]) -> DataFram
 
 
 def _apply(table: Table, rows: DataFrame, changes: DataFrame) -> DataFrame:
-    kept, upserted = rows.join(changes, table.key, "left_anti"), changes.where(~F.col(DELETED))
+    keys = F.broadcast(changes.select(*table.key).distinct()) if table.grouped else changes
+    kept, upserted = rows.join(keys, table.key, "left_anti"), changes.where(~F.col(DELETED))
     return table.conform(kept).union(table.conform(upserted))

@@ -1,11 +1,17 @@
 """How much the jobs on the largest tables broadcast, shuffle, sort and read. All rows are made up."""
 
+import re
+
 import pytest
 
+from epiloom.errors import DataQualityError
+from epiloom.incremental.matrix import COVERAGE, StoredMatrix
 from epiloom.plans.catalog import JOBS
+from epiloom.plans.inputs import Inputs
+from epiloom.sources.store import Store, Table
 from tests.executed_plans import final_plans
 from tests.odd_rows import polygon, square
-from tests.small_country import cases, snapshot, trips, write_tables
+from tests.small_country import cases, day, snapshot, trips, write_tables
 
 TOWNS = ["01001", "01002", "01003"]
 
@@ -37,3 +43,25 @@ def test_neighbours_broadcast_no_borders(spark, country):
 
 def test_smoothed_rates_broadcast_no_borders(spark, country):
     assert "Broadcast" not in last_plan(spark, JOBS["smoothed_municipal_rates"], country)
+
+
+def test_a_refresh_replaces_dates_without_joining_matrix_rows(spark, country, frame, tmp_path):
+    inputs = Inputs.read(spark, country)
+    fixed = str(tmp_path), inputs.codes, inputs.areas, inputs.table("daily_cases")
+    StoredMatrix(*fixed, inputs.table("province_flux")).start()
+    flows = trips((0, "AA", 5), (0, "BB", 5), (0, "BA", 5), (0, "CA", 6), (0, "AB", 7))
+    stored = StoredMatrix(*fixed, frame("province_flux", *flows))
+    plans = final_plans(spark, lambda: stored.refresh() or stored.matrix_with_states())
+    assert not re.search(r"Join \[date#\d+, province#\d+, origin#", "".join(plans))
+    assert sorted(stored.matrix_with_states().select("date", "province", "origin", "row_state").collect()) == [
+        (day(0), "A", "B", "same"), (day(0), "A", "C", "changed"), (day(0), "B", "A", "new")
+    ]
+    assert dict(stored.store.read(COVERAGE).select("province", "n_rows").collect()) == {"A": 1, "B": 1}
+
+
+def test_a_matrix_store_of_another_layout_is_refused(spark, country, tmp_path):
+    inputs = Inputs.read(spark, country)
+    feeds = inputs.table("daily_cases"), inputs.table("province_flux")
+    Store(spark, str(tmp_path)).commit({Table("matrix", "id bigint"): spark.range(1)})
+    with pytest.raises(DataQualityError, match="new folder"):
+        StoredMatrix(str(tmp_path), inputs.codes, inputs.areas, *feeds)

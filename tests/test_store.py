@@ -92,3 +92,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_grouped_table_replaces_all_rows_of_a_key_across_snapshots(spark, frame, tmp_path):
+    table = Table("grouped", "k int, v string", key=["k"], snapshot_every=3, grouped=True)
+    store = Store(spark, str(tmp_path))
+    for batch in [{1: "ab", 2: "cd", 3: "e"}, {1: "fg", 2: "h"}, {2: "-"}, {3: "-ij"}, {2: "k"}]:
+        store.commit({table: frame(CHANGES, *((k, v, v == "-") for k, values in batch.items() for v in values))})
+    history = ["".join(sorted(row.v for row in store.read(table, n).collect())) for n in range(1, 6)]
+    assert history == ["abcde", "efgh", "efg", "fgij", "fgijk"]
