@@ -9,6 +9,8 @@ _COLLECTION = "features array<struct<properties: string, geometry: string>>"
 _COLUMNS = ("feature_id", "properties_json", "geometry_json")
 # The customary suffixes of files with one feature per line.
 _LINE_SUFFIXES = (".geojsonl", ".jsonl", ".ndjson")
+# A control character, which JSON text can only hold escaped.
+_NEVER_IN_JSON = "\x1e"
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
@@ -23,7 +25,8 @@ def read_feature_collections(spark: SparkSession, path: str) -> DataFrame:
     is one JSON value, so one task reads it: deliver large boundary sets as many files, or as lines
     for :func:`read_feature_lines`.
     """
-    files = spark.read.schema(_COLLECTION).json(path, multiLine=True, mode="FAILFAST")
+    # Each file is one record. With multiLine, Spark would go back to the file for the text of every feature.
+    files = spark.read.schema(_COLLECTION).json(path, lineSep=_NEVER_IN_JSON, mode="FAILFAST")
     features = files.select(_id_base(), F.posexplode("features").alias("position", "feature"))
     return _as_boundaries(features.select((F.col("base") + F.col("position")).alias("feature_id"), "feature.*"))
 

@@ -1,5 +1,6 @@
 """How much the jobs on the largest tables broadcast, shuffle, sort and read. All rows are made up."""
 
+import json
 import re
 
 import pytest
@@ -8,6 +9,7 @@ from epiloom.errors import DataQualityError
 from epiloom.incremental.matrix import COVERAGE, StoredMatrix
 from epiloom.plans.catalog import JOBS
 from epiloom.plans.inputs import Inputs
+from epiloom.sources.geojson import read_feature_collections
 from epiloom.sources.store import Store, Table
 from tests.executed_plans import final_plans
 from tests.odd_rows import polygon, square
@@ -65,3 +67,16 @@ def test_a_matrix_store_of_another_layout_is_refused(spark, country, tmp_path):
     Store(spark, str(tmp_path)).commit({Table("matrix", "id bigint"): spark.range(1)})
     with pytest.raises(DataQualityError, match="new folder"):
         StoredMatrix(str(tmp_path), inputs.codes, inputs.areas, *feeds)
+
+
+def test_a_feature_collection_is_read_once(spark, tmp_path):
+    def n_bytes_read() -> int:
+        return sum(each.getBytesRead() for each in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    features = [{"properties": {"n": n}, "geometry": json.loads(polygon(square(n, 0)))} for n in range(500)]
+    text, path = json.dumps({"features": features}, indent=1), f"{tmp_path}/shapes"
+    spark.sql("SELECT :text AS value", {"text": text}).write.text(path)
+    before = n_bytes_read()
+    found = read_feature_collections(spark, path).collect()
+    assert n_bytes_read() - before < 1.5 * len(text)
+    assert [json.loads(row.geometry_json) for row in sorted(found)] == [each["geometry"] for each in features]
