@@ -29,7 +29,8 @@ class Table:
     key, a batch's rows replace those with the same key, or remove them if their optional ``deleted``
     column is true. Every ``snapshot_every`` changes, the partitions of a keyed table that those changes
     touched are written in full, which bounds the work of a read. ``sort_by`` orders the rows inside the
-    files, so that filters skip most of them.
+    files, so that filters skip most of them. Without ``rebalance`` a batch is not shuffled by partition,
+    and each task writes a file for every partition that it has rows of.
 
     The key of a ``grouped`` table has few values, such as dates, each with many rows. A batch replaces
     all rows of a value by those that it does not mark as deleted, so reading shuffles no rows.
@@ -43,6 +44,7 @@ class Table:
     sort_by: Sequence[str] = ()
     snapshot_every: int = 16
     grouped: bool = False
+    rebalance: bool = True
 
     def conform(self, rows: DataFrame, *extra: Column) -> DataFrame:
         """``rows`` with exactly the declared columns and types, followed by ``extra``."""
@@ -159,7 +161,7 @@ class Store:
             rows = self._compacted(table, rows)
         if table.distinct:
             rows = rows.subtract(self.read(table))
-        if table.partition_by:
+        if table.partition_by and table.rebalance:
             rows = rows.hint("rebalance", *table.partition_by)
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)

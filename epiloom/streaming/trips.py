@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.functions.dates import week_end
-from epiloom.functions.frames import join_hot
+from epiloom.functions.frames import in_ranges, join_hot
 from epiloom.operators.cases import daily_pcr, dated_cases
 from epiloom.operators.trips import LINK, between_places, weekly_trips
 from epiloom.operators.weeks import day_by_day, days_present, on_day, pack_weeks, unpack_weeks, week_total
@@ -14,7 +14,7 @@ from epiloom.streaming.runner import StreamJob, on_dates_of
 
 _BY_WEEK = ["week_end"]
 DISTINCT_ROWS = Table(
-    "rows", f"{SCHEMAS['province_flux']}, week_end date", partition_by=_BY_WEEK, sort_by=["trip_date"]
+    "rows", f"{SCHEMAS['province_flux']}, week_end date", partition_by=_BY_WEEK, sort_by=["trip_date"], rebalance=False
 )
 UNDATED_ROWS = Table("rejected_rows", f"{SCHEMAS['province_flux']}, reason string")
 # Several batches may store the same week. A day's flux is the greatest of theirs, and its cases their sum.
@@ -44,8 +44,9 @@ class DistinctTrips(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         undated = F.col("trip_date").isNull()
         stored = self.read_near(batch).withColumn("stored", F.lit(True))
+        both = batch.where(~undated).unionByName(stored, allowMissingColumns=True)
         # One aggregation drops both the batch's own copies and the stored rows, and takes nulls as equal.
-        copies = batch.where(~undated).unionByName(stored, allowMissingColumns=True).groupBy(*batch.columns)
+        copies = in_ranges(both, "trip_date", "province_origin", "province_destination").groupBy(*batch.columns)
         new = copies.agg(F.count("stored").alias("n_stored")).where(F.col("n_stored") == 0)
         new = new.withColumn("week_end", week_end("trip_date"))
         rejected = batch.where(undated).withColumn("reason", F.lit("null_date"))

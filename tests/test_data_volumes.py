@@ -11,6 +11,7 @@ from epiloom.plans.catalog import JOBS
 from epiloom.plans.inputs import Inputs
 from epiloom.sources.geojson import read_feature_collections
 from epiloom.sources.store import Store, Table
+from epiloom.streaming.trips import DistinctTrips
 from tests.executed_plans import final_plans
 from tests.odd_rows import polygon, square
 from tests.small_country import cases, day, snapshot, trips, write_tables
@@ -31,6 +32,24 @@ def country(spark, tmp_path_factory) -> str:
     )
 
 
+@pytest.fixture(scope="module")
+def unbroadcast(spark):
+    """A session in which every table counts as too large to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def plan_writing(folder: str, plans: list[str]) -> str:
+    (plan,) = (plan for plan in plans if re.search(rf"InsertIntoHadoopFsRelationCommand \S*/{folder},", plan))
+    return plan
+
+
+def shuffles(plan: str) -> list[str]:
+    """The kind of each shuffle, from the last to the first."""
+    return re.findall(r"- Exchange (\w+)partitioning", plan)
+
+
 def last_plan(spark, job, data_dir: str) -> str:
     return final_plans(spark, lambda: job(spark, data_dir))[-1]
 
@@ -80,3 +99,10 @@ def test_a_feature_collection_is_read_once(spark, tmp_path):
     found = read_feature_collections(spark, path).collect()
     assert n_bytes_read() - before < 1.5 * len(text)
     assert [json.loads(row.geometry_json) for row in sorted(found)] == [each["geometry"] for each in features]
+
+
+def test_arriving_trips_are_shuffled_once(spark, country, tmp_path):
+    job, feed = DistinctTrips(spark, str(tmp_path)), Inputs.read(spark, country).table("province_flux")
+    plans = final_plans(spark, lambda: job.apply(feed.union(feed), "first") or job.read())
+    assert shuffles(plan_writing("rows/batch=0", plans)) == ["range"]
+    assert job.read().count() == feed.count()
