@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epiloom.functions.frames import in_ranges
 from epiloom.operators import link_sketches, risk, travel, trips
 from epiloom.plans.inputs import Inputs, output_folder
 from epiloom.sources.sinks import write_by_date, write_csv, write_quarantine, write_table
@@ -12,9 +13,10 @@ from epiloom.workspace import materialize, run_together
 def clean_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one valid flow per day, origin and destination, by date, and quarantine the other rows."""
     feed, out_dir = read_table(spark, data_dir, "province_flux"), output_folder(spark, out_dir)
+    by_date = in_ranges(feed, "trip_date", "province_origin", "province_destination")
     stored, _ = run_together(
         spark,
-        lambda: write_by_date(trips.clean_trips(feed), f"{out_dir}/trips"),
+        lambda: write_by_date(trips.clean_trips(by_date), f"{out_dir}/trips", rebalance=False),
         lambda: write_quarantine(trips.rejected_trips(feed), out_dir, "province_flux"),
     )
     return stored

@@ -49,9 +49,12 @@ def write_report(report: DataFrame, path: str) -> None:
     LOG.info("%s: %s", path, write_table(report, path).first().asDict())
 
 
-def write_by_date(rows: DataFrame, path: str) -> DataFrame:
-    """Write a table with one folder per date; a date too large for one task gets several files."""
-    return write_table(rows.hint("rebalance", "date"), path, ["date"])
+def write_by_date(rows: DataFrame, path: str, rebalance: bool = True) -> DataFrame:
+    """Write a table with one folder per date; a date too large for one task gets several files.
+
+    Rows that already lie in ranges of dates need no ``rebalance``.
+    """
+    return write_table(rows.hint("rebalance", "date") if rebalance else rows, path, ["date"])
 
 
 def replace_dates(rows: DataFrame, path: str) -> int:

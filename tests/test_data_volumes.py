@@ -106,3 +106,8 @@ def test_arriving_trips_are_shuffled_once(spark, country, tmp_path):
     plans = final_plans(spark, lambda: job.apply(feed.union(feed), "first") or job.read())
     assert shuffles(plan_writing("rows/batch=0", plans)) == ["range"]
     assert job.read().count() == feed.count()
+
+
+def test_trips_are_cleaned_and_laid_out_by_date_in_one_shuffle(spark, country):
+    plans = final_plans(spark, lambda: JOBS["clean_trips"](spark, country))
+    assert shuffles(plan_writing("trips", plans)) == ["range"]
