@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiloom.functions.dates import day_first_date, week_end
+from epiloom.functions.frames import join_large
 from epiloom.functions.numbers import is_finite, nan_as_null
 from epiloom.labels import MUNICIPAL_METRICS, PROVINCE_METRICS
 from epiloom.operators.municipal import is_placeholder
@@ -77,7 +78,8 @@ def newest_rates(rates: DataFrame) -> DataFrame:
 
 def with_boundaries(rates: DataFrame, features: DataFrame) -> DataFrame:
     """One row per municipal row and feature with its code, whatever the state of the geometry."""
-    return rates.join(features.select(F.col("code").alias("codigo"), "feature_id", "geometry_json"), "codigo")
+    shapes = features.select(F.col("code").alias("codigo"), "feature_id", "geometry_json")
+    return join_large(rates, shapes, ["codigo"])
 
 
 def map_layers(rates: DataFrame, features: DataFrame, metrics: Sequence[str] = (DEFAULT_MAP_METRIC,)) -> DataFrame:

@@ -9,7 +9,7 @@ from epiloom.operators import dashboard, risk
 from epiloom.plans.inputs import Inputs, output_folder
 from epiloom.plans.municipal import municipal_incidence
 from epiloom.sources.processed import MUNICIPAL_INCIDENCE, PROVINCE_INCIDENCE
-from epiloom.sources.sinks import write_table
+from epiloom.sources.sinks import side_by_side, write_table
 from epiloom.sources.tables import read_table
 from epiloom.workspace import run_together
 
@@ -19,11 +19,12 @@ def publish_dashboard(spark: SparkSession, base_dir: str, boundaries: DataFrame)
     rates, panel = MUNICIPAL_INCIDENCE.read(spark, base_dir), PROVINCE_INCIDENCE.read(spark, base_dir)
     layers = dashboard.map_layers(rates, with_properties(boundaries), list(MUNICIPAL_METRICS.values()))
     series = dashboard.region_series(dashboard.region_weekly(panel), list(PROVINCE_METRICS.values()))
-    stored = run_together(
-        spark,
-        lambda: write_table(layers, f"{base_dir}/dashboard/map", ["metric"]),
-        lambda: write_table(series, f"{base_dir}/dashboard/lines", ["metric"]),
-    )
+    with side_by_side(spark, max(len(MUNICIPAL_METRICS), len(PROVINCE_METRICS))):
+        stored = run_together(
+            spark,
+            lambda: write_table(layers, f"{base_dir}/dashboard/map", ["metric"]),
+            lambda: write_table(series, f"{base_dir}/dashboard/lines", ["metric"]),
+        )
     return dashboard.chart_summary(*stored)
 
 

@@ -2,11 +2,13 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.functions.columns import named
+from epiloom.workspace import settings_scope
 
 LOG = logging.getLogger(__name__)
 
@@ -19,6 +21,8 @@ CSV_OPTIONS = {
 }
 # A file that may hold quoted line breaks is read by one task, so none grows beyond this.
 ROWS_PER_FILE = 2_000_000
+# What Parquet buffers by default for one open file.
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def write_csv(
@@ -39,6 +43,17 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(named, rows.columns))
 
 
+def side_by_side(spark: SparkSession, n_folders: int) -> AbstractContextManager[None]:
+    """Inside, a task writes up to ``n_folders`` partitions at once instead of sorting all its rows by partition.
+
+    Its open files share the buffer of one, so its memory does not follow the number of rows.
+    """
+    return settings_scope(spark, {
+        "spark.sql.maxConcurrentOutputFileWriters": str(n_folders + 1),
+        "parquet.block.size": str(_ROW_GROUP_BYTES // n_folders),
+    })
+
+
 def write_quarantine(rows: DataFrame, base_dir: str, name: str) -> DataFrame:
     """Keep the rows that a job set aside under ``quarantine/name``, for someone to look into."""
     return write_table(rows, f"{base_dir}/quarantine/{name}")

@@ -111,3 +111,9 @@ def test_arriving_trips_are_shuffled_once(spark, country, tmp_path):
 def test_trips_are_cleaned_and_laid_out_by_date_in_one_shuffle(spark, country):
     plans = final_plans(spark, lambda: JOBS["clean_trips"](spark, country))
     assert shuffles(plan_writing("trips", plans)) == ["range"]
+
+
+def test_map_layers_are_neither_broadcast_nor_sorted_by_metric(spark, country):
+    plans = final_plans(spark, lambda: JOBS["build_dashboard_tables"](spark, country))
+    assert not re.search(r"Sort \[\S*metric#|Broadcast", plan_writing("dashboard/map", plans))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
