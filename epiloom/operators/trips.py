@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.functions.columns import all_of, first_label
-from epiloom.functions.frames import join_hot
+from epiloom.functions.frames import in_ranges, join_hot
 from epiloom.functions.numbers import is_finite
 from epiloom.operators.weeks import pack_weeks
 from epiloom.workspace import materialize
@@ -84,7 +84,7 @@ def pair_sources(main_feed: DataFrame, survey_feed: DataFrame) -> DataFrame:
     main = valid_trips(main_feed).withColumnRenamed("flux", "main_flux")
     survey = valid_trips(survey_feed).withColumnRenamed("flux", "survey_flux")
     return (
-        main.unionByName(survey, allowMissingColumns=True)
+        in_ranges(main.unionByName(survey, allowMissingColumns=True), *TRIP_KEY)
         .groupBy(*TRIP_KEY)
         .agg(F.max("main_flux").alias("main_flux"), F.max("survey_flux").alias("survey_flux"))
     )
@@ -104,7 +104,10 @@ def merge_sources(main_feed: DataFrame, survey_feed: DataFrame) -> DataFrame:
     main, survey = F.col("main_flux"), F.col("survey_flux")
     undercount = F.try_divide(F.sum(main), F.sum(survey)).alias("factor")
     factors = materialize(common_trips(main_feed, survey_feed).groupBy("origin").agg(undercount))
-    return pair_sources(main_feed, survey_feed).join(factors, "origin", "left").select(
+    paired = pair_sources(main_feed, survey_feed)
+    # Only the holes need a factor, so the other trips are not shuffled again.
+    holes = paired.where(main.isNull()).join(factors, "origin", "left")
+    return paired.where(main.isNotNull()).unionByName(holes, allowMissingColumns=True).select(
         *TRIP_KEY,
         main,
         survey,

@@ -117,3 +117,10 @@ def test_map_layers_are_neither_broadcast_nor_sorted_by_metric(spark, country):
     plans = final_plans(spark, lambda: JOBS["build_dashboard_tables"](spark, country))
     assert not re.search(r"Sort \[\S*metric#|Broadcast", plan_writing("dashboard/map", plans))
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_only_the_holes_of_the_main_source_are_shuffled_twice(unbroadcast, country):
+    plans = final_plans(unbroadcast, lambda: JOBS["merge_flux_sources"](unbroadcast, country))
+    plan = plan_writing("merged_trips", plans)
+    assert sorted(shuffles(plan)) == ["hash", "hash", "range"]
+    assert re.search(r"hashpartitioning\(origin#.*\n.*Filter isnull\(main_flux#", plan)
