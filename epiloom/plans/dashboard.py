@@ -70,7 +70,8 @@ def province_metric_long(spark: SparkSession, data_dir: str, out_dir: str | None
     """Store the five province metrics by name, each in its own folder."""
     panel = Inputs.read(spark, data_dir).panel
     stacked = dashboard.stack_metrics(panel, ["province_id", "region_id", "date"], PROVINCE_METRICS)
-    return write_table(stacked, f"{output_folder(spark, out_dir)}/province_metrics", ["metric"])
+    with side_by_side(spark, len(PROVINCE_METRICS)):
+        return write_table(stacked, f"{output_folder(spark, out_dir)}/province_metrics", ["metric"])
 
 
 def municipal_metric_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,3 +124,9 @@ def test_only_the_holes_of_the_main_source_are_shuffled_twice(unbroadcast, count
     plan = plan_writing("merged_trips", plans)
     assert sorted(shuffles(plan)) == ["hash", "hash", "range"]
     assert re.search(r"hashpartitioning\(origin#.*\n.*Filter isnull\(main_flux#", plan)
+
+
+def test_province_metrics_get_their_folders_without_a_sort(spark, country, tmp_path):
+    plans = final_plans(spark, lambda: JOBS["province_metric_long"](spark, country, str(tmp_path)))
+    assert not re.search(r"Sort \[\S*metric#", plan_writing("province_metrics", plans))
+    assert len(list(tmp_path.glob("province_metrics/metric=*"))) == 5
