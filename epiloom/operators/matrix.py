@@ -7,12 +7,12 @@ square of the number of provinces. The nested and the wide form derive from it.
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from epiloom.errors import DataQualityError
-from epiloom.functions.frames import join_hot, join_large
+from epiloom.functions.frames import join_hot, join_large, task_count
 from epiloom.functions.numbers import nan_as_null
 from epiloom.operators.trips import LINK, between_places, inside_places, join_same_week, keyed_trips
 from epiloom.operators.weeks import pack_weeks, unpack_weeks
@@ -65,12 +65,17 @@ def destination_days(trips: DataFrame, panel: DataFrame) -> DataFrame:
     return days.dropna(subset="incidence_14").select(*DESTINATION_COLUMNS)
 
 
-def long_matrix(trips: DataFrame, panel: DataFrame) -> DataFrame:
-    """One row per destination, day and origin. A pair without a trip has no row, never zeros."""
-    weeks = join_hot(_inbound_weeks(trips, panel), _destination_weeks(trips, panel).hint("merge"), _WEEK)
-    days = unpack_weeks(weeks, [*_NAMES, "origin"], "n_rows", "n_internal", *_METRICS, "flux_intra", *ORIGIN_COLUMNS)
-    complete = days.dropna(subset=["n_internal", "incidence_14", "origin_incidence_14"])
-    return complete.select(*DESTINATION_COLUMNS, "origin", *ORIGIN_COLUMNS)
+def long_matrix(trips: DataFrame, panel: DataFrame, order: Sequence[Column | str] = ()) -> DataFrame:
+    """One row per destination, day and origin. A pair without a trip has no row, never zeros.
+
+    An ``order`` is ``"province"``, after any values that follow from that name. The rows then come sorted
+    by it, by date and by origin, at no further shuffle; but one task takes a destination's whole week.
+    """
+    if order:
+        cells = _cells(_weeks_in_ranges(trips, panel, order)).orderBy(*order, "week_end", "date", "origin")
+    else:
+        cells = _cells(join_hot(_inbound_weeks(trips, panel), _destination_weeks(trips, panel).hint("merge"), _WEEK))
+    return cells.select(*DESTINATION_COLUMNS, "origin", *ORIGIN_COLUMNS)
 
 
 def nested_matrix(trips: DataFrame, panel: DataFrame) -> DataFrame:
@@ -108,9 +113,33 @@ def _inbound_weeks(trips: DataFrame, panel: DataFrame) -> DataFrame:
     return join_same_week(inbound, "origin", panel, **incidences)
 
 
-def _destination_weeks(trips: DataFrame, panel: DataFrame) -> DataFrame:
+def _internal_weeks(trips: DataFrame) -> DataFrame:
     names = {"destination": "province", "n_rows": "n_internal", "flux": "flux_intra"}
-    return join_large(panel, inside_places(trips).drop("origin").withColumnsRenamed(names), _WEEK)
+    return inside_places(trips).drop("origin").withColumnsRenamed(names)
+
+
+def _destination_weeks(trips: DataFrame, panel: DataFrame) -> DataFrame:
+    return join_large(panel, _internal_weeks(trips), _WEEK)
+
+
+def _weeks_in_ranges(trips: DataFrame, panel: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The inbound weeks with their destination's, which meet in one shuffle into ranges of ``order`` and week."""
+    reports = panel.select(*_WEEK, F.struct(*panel.drop(*_WEEK).columns).alias("report"))
+    own = reports.unionByName(_internal_weeks(trips), allowMissingColumns=True)
+    rows = _inbound_weeks(trips, panel).unionByName(own, allowMissingColumns=True)
+    week = Window.partitionBy(*order, "week_end")
+    met = rows.repartitionByRange(task_count(trips, weight=7), *order, "week_end").withColumns({
+        "report": F.collect_list("report").over(week),
+        **{name: F.first(name, ignorenulls=True).over(week) for name in ("n_internal", "flux_intra")},
+    })
+    return met.dropna(subset="origin").select("*", F.inline("report")).drop("report")
+
+
+def _cells(weeks: DataFrame) -> DataFrame:
+    """The days of inbound ``weeks`` on which both ends reported and the destination had an internal trip."""
+    measures = ("n_rows", "n_internal", *_METRICS, "flux_intra", *ORIGIN_COLUMNS)
+    days = unpack_weeks(weeks, [*_NAMES, "origin", "week_end"], *measures)
+    return days.dropna(subset=["n_internal", "incidence_14", "origin_incidence_14"])
 
 
 def _origin_measures() -> list[Column]:

@@ -9,7 +9,7 @@ from epiloom.operators import municipal
 from epiloom.operators.matrix import distinct_trips, long_matrix, weekly_panel
 from epiloom.plans.inputs import Inputs, output_folder
 from epiloom.sources import deliveries
-from epiloom.sources.extracts import Extract, write_extracts
+from epiloom.sources.extracts import Extract, matrix_order, write_extracts
 from epiloom.sources.processed import MUNICIPAL_INCIDENCE
 from epiloom.sources.sinks import write_csv, write_quarantine
 from epiloom.workspace import materialize, materialize_all
@@ -44,7 +44,8 @@ def publish_area_extracts(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Publish the panel and the matrix so that any region or province can be fetched by id, and list them all."""
     inputs = Inputs.read(spark, data_dir)
     weekly = materialize_all(distinct_trips(inputs.table("province_flux")), weekly_panel(inputs.stored_panel))
-    return write_extracts(Extract(inputs.stored_panel, long_matrix(*weekly)), output_folder(spark, out_dir))
+    everything = Extract(inputs.stored_panel, long_matrix(*weekly, matrix_order()))
+    return write_extracts(everything, output_folder(spark, out_dir))
 
 
 def _named_value(name: Column, value: Column) -> Column:

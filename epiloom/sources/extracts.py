@@ -1,7 +1,9 @@
 """The panel and the mobility matrix, laid out so that one region or one province can be read alone.
 
-A folder per area would mean millions of folders. Regions are dealt over a fixed number instead, and the
-files are sorted by area, so a reader opens one folder and skips the rest of it by Parquet's statistics.
+A folder per area would mean millions of folders. Areas are dealt over a fixed number instead, and the
+files are sorted by area, so a reader opens an area's folder and skips the rest of it by Parquet's statistics.
+The panel is dealt by region. The matrix is dealt by the destination's name, by which its rows are put together
+anyway, so a region's trips are fetched by the names of its provinces.
 """
 
 from functools import partial
@@ -32,15 +34,23 @@ def area_column(level: str) -> str:
     return f"{level}_id"
 
 
-def write_extracts(everything: Extract, base_dir: str) -> DataFrame:
-    """Replace both results and their catalogue under ``extracts/``, and return the catalogue."""
+def matrix_order() -> list[Column | str]:
+    """The order of destinations in which a matrix gives the fewest files, of which a reader skips the most."""
+    return [_part("province"), "province"]
 
-    def write(name: str, rows: DataFrame) -> DataFrame:
-        dealt = rows.withColumn("part", _part()).hint("rebalance", "part")
-        ordered = dealt.sortWithinPartitions("part", "region_id", "province_id", "date")
-        return write_table(ordered, f"{base_dir}/extracts/{name}", ["part"])
 
-    writes = [partial(write, name, rows) for name, rows in everything._asdict().items()]
+def write_extracts(everything: Extract, base_dir: str) -> DataFrame:
+    """Replace both results and their catalogue under ``extracts/``, and return the catalogue.
+
+    The matrix is not shuffled again, and should come in :func:`matrix_order`.
+    """
+    panel = everything.panel.withColumn("part", _part("region_id")).hint("rebalance", "part")
+    matrix = everything.matrix.withColumn("part", _part("province"))
+    ordered = {
+        "panel": panel.sortWithinPartitions("part", "region_id", "province_id", "date"),
+        "matrix": matrix.sortWithinPartitions("part", "province", "date"),
+    }
+    writes = [partial(write_table, rows, f"{base_dir}/extracts/{name}", ["part"]) for name, rows in ordered.items()]
     written = Extract(*run_together(everything.panel.sparkSession, *writes))
     return write_table(_catalogue(written), f"{base_dir}/extracts/catalogue").drop("part")
 
@@ -51,15 +61,17 @@ def read_extract(spark: SparkSession, base_dir: str, level: str, area_id: int) -
     catalogue = spark.read.parquet(f"{base_dir}/extracts/catalogue")
     entry = catalogue.where((F.col("level") == level) & (F.col("area_id") == area_id)).first()
 
-    def read(name: str, schema: str) -> DataFrame:
+    def read(name: str, schema: str, parts: list[int]) -> DataFrame:
         rows = spark.read.schema(f"{schema}, part int").parquet(f"{base_dir}/extracts/{name}")
-        return rows.where((F.col("part") == F.lit(entry and entry.part)) & in_area).drop("part")
+        return rows.where(F.col("part").isin(parts) & in_area).drop("part")
 
-    return Extract(read("panel", PROVINCE_INCIDENCE.schema), read("matrix", MOBILITY_INCIDENCE.schema))
+    panel = read("panel", PROVINCE_INCIDENCE.schema, [entry.part] if entry else [])
+    names, parts = panel.agg(F.collect_set("province"), F.collect_set(_part("province"))).first()
+    return Extract(panel, read("matrix", MOBILITY_INCIDENCE.schema, parts).where(F.col("province").isin(names)))
 
 
-def _part() -> Column:
-    return F.pmod(F.hash("region_id"), F.lit(N_PARTS))
+def _part(area: str) -> Column:
+    return F.pmod(F.hash(area), F.lit(N_PARTS))
 
 
 def _catalogue(written: Extract) -> DataFrame:

@@ -9,10 +9,11 @@ from epiloom.errors import DataQualityError
 from epiloom.incremental.matrix import COVERAGE, StoredMatrix
 from epiloom.plans.catalog import JOBS
 from epiloom.plans.inputs import Inputs
+from epiloom.sources.extracts import read_extract
 from epiloom.sources.geojson import read_feature_collections
 from epiloom.sources.store import Store, Table
 from epiloom.streaming.trips import DistinctTrips
-from tests.executed_plans import final_plans
+from tests.executed_plans import final_plans, n_files_read
 from tests.odd_rows import polygon, square
 from tests.small_country import cases, day, snapshot, trips, write_tables
 
@@ -130,3 +131,10 @@ def test_province_metrics_get_their_folders_without_a_sort(spark, country, tmp_p
     plans = final_plans(spark, lambda: JOBS["province_metric_long"](spark, country, str(tmp_path)))
     assert not re.search(r"Sort \[\S*metric#", plan_writing("province_metrics", plans))
     assert len(list(tmp_path.glob("province_metrics/metric=*"))) == 5
+
+
+def test_the_matrix_of_the_extracts_is_written_where_it_was_put_together(spark, country, tmp_path):
+    plans = final_plans(spark, lambda: JOBS["publish_area_extracts"](spark, country, str(tmp_path)))
+    assert shuffles(plan_writing("extracts/matrix", plans)) == ["range", "hash", "hash"]
+    of_one = read_extract(spark, str(tmp_path), "province", 2).matrix
+    assert of_one.count() == 3 and n_files_read(of_one) < len(list(tmp_path.glob("extracts/matrix/*/*.parquet")))
