@@ -21,7 +21,6 @@ from epiloom.sources.matrix_files import origin_columns
 from epiloom.sources.processed import COVERAGE_REPORT, PROVINCE_INCIDENCE
 from epiloom.sources.spain import CODE_ALIASES
 from epiloom.sources.tables import CASE_COUNTS, read_table
-from epiloom.workspace import materialize
 
 
 def census_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +156,7 @@ def matrix_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sorted_matrix_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix in reading order: by province name, date and origin."""
-    return materialize(matrix_rows(spark, data_dir)).orderBy("province", "date", "origin")
+    return matrix.long_matrix(*Inputs.read(spark, data_dir).matrix_inputs, order=["province"])
 
 
 def origin_maps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from epiloom.errors import DataQualityError
 from epiloom.incremental.matrix import COVERAGE, StoredMatrix
+from epiloom.plans import steps
 from epiloom.plans.catalog import JOBS
 from epiloom.plans.inputs import Inputs
 from epiloom.sources.extracts import read_extract
@@ -15,7 +16,7 @@ from epiloom.sources.store import Store, Table
 from epiloom.streaming.trips import DistinctTrips
 from tests.executed_plans import final_plans, n_files_read
 from tests.odd_rows import polygon, square
-from tests.small_country import cases, day, snapshot, trips, write_tables
+from tests.small_country import cases, day, listed, snapshot, trips, write_tables
 
 TOWNS = ["01001", "01002", "01003"]
 
@@ -138,3 +139,16 @@ def test_the_matrix_of_the_extracts_is_written_where_it_was_put_together(spark,
     assert shuffles(plan_writing("extracts/matrix", plans)) == ["range", "hash", "hash"]
     of_one = read_extract(spark, str(tmp_path), "province", 2).matrix
     assert of_one.count() == 3 and n_files_read(of_one) < len(list(tmp_path.glob("extracts/matrix/*/*.parquet")))
+
+
+def test_the_matrix_is_sorted_by_the_shuffle_that_puts_it_together(spark, country):
+    assert shuffles(last_plan(spark, steps.sorted_matrix_rows, country)) == ["range", "hash", "hash"]
+
+
+def test_the_sorted_matrix_keeps_provinces_that_share_a_name(spark, tmp_path):
+    tables = listed({"A": 1, "B": 1, "C": 2})
+    tables["provinces"][2] = (3, "A", 2, "Region")
+    reports, flows = [*cases("A", {0: 1}), *cases("B", {0: 2})], trips((0, "AA", 1), (0, "BA", 2))
+    folder = write_tables(tmp_path, **tables, daily_cases=reports, province_flux=flows)
+    found = sorted(steps.sorted_matrix_rows(spark, folder).collect())
+    assert found and found == sorted(steps.matrix_rows(spark, folder).collect())
