@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.functions.dates import week_end
-from epiloom.functions.frames import in_ranges, join_hot
+from epiloom.functions.frames import in_ranges, join_hot, task_count
 from epiloom.operators.cases import daily_pcr, dated_cases
 from epiloom.operators.trips import LINK, between_places, weekly_trips
 from epiloom.operators.weeks import day_by_day, days_present, on_day, pack_weeks, unpack_weeks, week_total
@@ -18,7 +18,8 @@ DISTINCT_ROWS = Table(
 )
 UNDATED_ROWS = Table("rejected_rows", f"{SCHEMAS['province_flux']}, reason string")
 # Several batches may store the same week. A day's flux is the greatest of theirs, and its cases their sum.
-TRIP_LOG = Table("trips", "week_end date, origin string, destination string, flux array<double>", partition_by=_BY_WEEK)
+_TRIP_WEEKS = "week_end date, origin string, destination string, flux array<double>"
+TRIP_LOG = Table("trips", _TRIP_WEEKS, partition_by=_BY_WEEK, sort_by=LINK, rebalance=False)
 RAISED_TRIPS = Table("raised_trips", f"{TRIP_LOG.schema}, inflow double, n_trips bigint", partition_by=_BY_WEEK)
 CASE_LOG = Table(
     "cases", "week_end date, origin string, population bigint, cases_new array<bigint>", partition_by=_BY_WEEK
@@ -142,18 +143,24 @@ def touched_pressure(trip_log: DataFrame, case_log: DataFrame) -> DataFrame:
     def known_flux(day: int) -> Column:
         return F.when(cases_new(day).isNotNull(), flux(day))
 
-    trips = trip_log.groupBy(*LINK, "week_end").agg(
-        day_by_day(F.max, flux).alias("flux"), F.bool_or("touched").alias("trips_touched")
-    )
     cases = case_log.groupBy("origin", "week_end").agg(
         day_by_day(F.sum, cases_new).alias("cases_new"),
         F.max("population").alias("population"),
         F.bool_or("touched").alias("cases_touched"),
     )
-    weeks = join_hot(trips, cases.hint("merge"), ["origin", "week_end"]).groupBy("destination", "week_end").agg(
+    joined = join_hot(trip_log, cases.hint("merge"), ["origin", "week_end"])
+    # One shuffle serves both to merge the batches of a link and to add up the links of a destination.
+    arrived = joined.repartition(task_count(trip_log, weight=2), "destination", "week_end")
+    trips = arrived.groupBy(*LINK, "week_end").agg(
+        day_by_day(F.max, flux).alias("flux"),
+        day_by_day(F.max, cases_new).alias("cases_new"),
+        F.max("population").alias("population"),
+        F.bool_or(F.col("touched") | F.col("cases_touched")).alias("touched"),
+    )
+    weeks = trips.groupBy("destination", "week_end").agg(
         day_by_day(F.sum, known_flux).alias("inflow"),
         day_by_day(F.count, known_flux).alias("n_origins"),
         day_by_day(F.sum, lambda day: flux(day) * cases_new(day) / F.col("population")).alias("pressure"),
-        F.bool_or(F.col("trips_touched") | F.col("cases_touched")).alias("touched"),
+        F.bool_or("touched").alias("touched"),
     )
     return unpack_weeks(weeks.where("touched"), ["destination"], "inflow", "n_origins", "pressure")

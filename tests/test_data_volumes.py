@@ -13,7 +13,7 @@ from epiloom.plans.inputs import Inputs
 from epiloom.sources.extracts import read_extract
 from epiloom.sources.geojson import read_feature_collections
 from epiloom.sources.store import Store, Table
-from epiloom.streaming.trips import DistinctTrips
+from epiloom.streaming.trips import DistinctTrips, ImportPressure
 from tests.executed_plans import final_plans, n_files_read
 from tests.odd_rows import polygon, square
 from tests.small_country import cases, day, listed, snapshot, trips, write_tables
@@ -152,3 +152,12 @@ def test_the_sorted_matrix_keeps_provinces_that_share_a_name(spark, tmp_path):
     folder = write_tables(tmp_path, **tables, daily_cases=reports, province_flux=flows)
     found = sorted(steps.sorted_matrix_rows(spark, folder).collect())
     assert found and found == sorted(steps.matrix_rows(spark, folder).collect())
+
+
+def test_a_batch_of_the_pressure_stream_shuffles_its_trips_by_link_once(spark, country, tmp_path):
+    inputs = Inputs.read(spark, country)
+    job = ImportPressure(str(tmp_path), inputs.codes, inputs.areas)
+    batch = job.combine(inputs.table("province_flux"), inputs.table("daily_cases"))
+    plans = final_plans(spark, lambda: job.apply(batch, "first") or job.read())
+    assert len(shuffles(plan_writing("trips/batch=0", plans))) == 1
+    assert not re.search(r"partitioning\(origin#\d+, destination#", plan_writing("pressure/batch=0", plans))
