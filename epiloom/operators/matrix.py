@@ -22,7 +22,6 @@ _METRICS = ("cases_new", "cases_acc", "cases_inc", "incidence_14", "incidence_7"
 DESTINATION_COLUMNS = ("date", *_NAMES, *_METRICS, "flux_intra")
 ORIGIN_COLUMNS = ("flux", "origin_incidence_14", "origin_incidence_7")
 ORIGIN_MEASURES = ("flux", "incidence_14", "incidence_7")
-_DAY = ["province", "date"]
 _WEEK = ["province", "week_end"]
 
 
@@ -149,6 +148,7 @@ def _origin_measures() -> list[Column]:
 def _with_origins(trips: DataFrame, panel: DataFrame, entry: Column) -> DataFrame:
     """The destinations' days with a sorted list of one ``entry`` per origin."""
     origins = F.sort_array(F.collect_list(entry)).alias("origins")
-    # Lists do not shrink before a shuffle, so they are only gathered after it.
-    inbound = inbound_trips(trips, panel).repartition(*_DAY).groupBy(*_DAY).agg(origins)
-    return join_large(inbound, destination_days(trips, panel), _DAY).select(*DESTINATION_COLUMNS, "origins")
+    values = (F.first(name).alias(name) for name in (*_METRICS, "flux_intra"))
+    # Weeks are unpacked only after the last shuffle, and their days are gathered in the same task.
+    days = _cells(_weeks_in_ranges(trips, panel, ["province"])).groupBy(*_NAMES, "week_end", "date")
+    return days.agg(*values, origins).select(*DESTINATION_COLUMNS, "origins")

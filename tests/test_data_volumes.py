@@ -161,3 +161,7 @@ def test_a_batch_of_the_pressure_stream_shuffles_its_trips_by_link_once(spark, c
     plans = final_plans(spark, lambda: job.apply(batch, "first") or job.read())
     assert len(shuffles(plan_writing("trips/batch=0", plans))) == 1
     assert not re.search(r"partitioning\(origin#\d+, destination#", plan_writing("pressure/batch=0", plans))
+
+
+def test_the_wide_matrix_shuffles_weeks_and_never_days(spark, country):
+    assert shuffles(last_plan(spark, JOBS["mobility_matrix_wide"], country)) == ["range", "hash", "hash"]
