@@ -165,3 +165,8 @@ def test_a_batch_of_the_pressure_stream_shuffles_its_trips_by_link_once(spark, c
 
 def test_the_wide_matrix_shuffles_weeks_and_never_days(spark, country):
     assert shuffles(last_plan(spark, JOBS["mobility_matrix_wide"], country)) == ["range", "hash", "hash"]
+
+
+@pytest.mark.parametrize("job", [steps.origin_maps, JOBS["inbound_by_origin"]])
+def test_nested_origins_shuffle_weeks_and_never_days(spark, country, job):
+    assert shuffles(last_plan(spark, job, country)) == ["range", "hash", "hash"]
