@@ -170,3 +170,8 @@ def test_the_wide_matrix_shuffles_weeks_and_never_days(spark, country):
 @pytest.mark.parametrize("job", [steps.origin_maps, JOBS["inbound_by_origin"]])
 def test_nested_origins_shuffle_weeks_and_never_days(spark, country, job):
     assert shuffles(last_plan(spark, job, country)) == ["range", "hash", "hash"]
+
+
+def test_listed_origins_become_columns_without_a_further_shuffle(spark, country):
+    plans = final_plans(spark, lambda: JOBS["mobility_matrix_wide"](spark, country, ["B", "C"]))
+    assert shuffles(plans[-1]) == ["range", "hash", "hash"]
