@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from epiloom.functions.columns import ColumnOrName, first_label, named
 from epiloom.functions.dates import day_first_date, days_between
-from epiloom.functions.frames import with_computed
+from epiloom.functions.frames import join_large, with_computed
 from epiloom.functions.numbers import PER_100K, rate_per_100k, signed_ratio
 from epiloom.functions.series import by_date
 from epiloom.sources.tables import MUNICIPAL_COUNTS
@@ -100,7 +100,7 @@ def latest_snapshots(dated: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Each municipality's most recent counts and rate, however long ago it last appeared."""
     latest = dated.groupBy("codigo").agg(F.max(snapshot_version()).alias("row")).select("codigo", "row.*")
     rate = rate_per_100k("casos", "population").alias("incidence_100k")
-    return latest.join(municipalities, "codigo").select(
+    return join_large(latest, municipalities, ["codigo"]).select(
         "codigo", "municipality", "date", *MUNICIPAL_COUNTS, "population", rate
     )
 

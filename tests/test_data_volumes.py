@@ -68,6 +68,10 @@ def test_smoothed_rates_broadcast_no_borders(spark, country):
     assert "Broadcast" not in last_plan(spark, JOBS["smoothed_municipal_rates"], country)
 
 
+def test_smoothed_rates_broadcast_nothing_in_any_step(spark, country):
+    assert "Broadcast" not in "".join(final_plans(spark, lambda: JOBS["smoothed_municipal_rates"](spark, country)))
+
+
 def test_a_refresh_replaces_dates_without_joining_matrix_rows(spark, country, frame, tmp_path):
     inputs = Inputs.read(spark, country)
     fixed = str(tmp_path), inputs.codes, inputs.areas, inputs.table("daily_cases")
