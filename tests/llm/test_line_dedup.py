@@ -203,6 +203,14 @@ def test_lines_with_different_kinds_of_fingerprint_are_compared(docs_of):
     assert_exactly_the_similar_go(docs_of, [(line, line + "q" * n) for n, line in enumerate(lines, 1)])
 
 
+def test_the_comparisons_are_shared_among_all_cores(spark, frame):
+    lines = frame("node bigint, text string", *((node, f"{prose(0, 20)} {node}") for node in range(101)))
+    pairs = spark.range(100, numPartitions=1).selectExpr("id source", "id + 1 target", "id one", "id + 1 other")
+    links = line_dedup._LineComparer(lines.hint("broadcast"), 0.9, 20).link_groups(pairs)
+    tasks = links.selectExpr("spark_partition_id()").collect()
+    assert len(tasks) == 100 and len(set(tasks)) == spark.sparkContext.defaultParallelism
+
+
 def test_odd_rows_have_defined_results(docs_of):
     long = prose(1, 30_000)
     docs = docs_of(
