@@ -27,6 +27,27 @@ def test_texts_that_share_only_scattered_blocks_are_not_paired(frame):
     assert pairs_among(frame, [one, mixed]) == set()
 
 
+def test_texts_that_share_only_a_few_stock_phrases_are_not_paired(frame):
+    draw = random.Random(1)
+    phrases = ["".join(draw.choices(ascii_lowercase, k=16)) for _ in range(5)]
+    texts = ["".join(phrase + "".join(draw.choices(ascii_lowercase, k=24)) for phrase in phrases) for _ in range(40)]
+    assert pairs_among(frame, texts) == set()
+
+
+def test_the_counts_of_blocks_are_collected_in_few_rows(spark, frame, monkeypatch):
+    kind, n_rows = type(spark.range(0)), []
+    collect = kind.collect
+
+    def counted(table) -> list:
+        rows = collect(table)
+        n_rows.append(len(rows))
+        return rows
+
+    monkeypatch.setattr(kind, "collect", counted)
+    pairs_among(frame, ["".join(random.Random(0).choices(ascii_lowercase, k=8000))])
+    assert max(n_rows) < 127
+
+
 @pytest.mark.parametrize("percent", [10, 30])
 def test_no_pair_at_the_threshold_is_lost(frame, percent):
     draw, texts = random.Random(percent), []
