@@ -5,7 +5,7 @@ from string import ascii_lowercase
 
 import pytest
 
-from epiloom.llm.edit_candidates import candidate_pairs
+from epiloom.llm.edit_candidates import _Tile, _waves, candidate_pairs
 
 
 def pairs_among(frame, texts: list[str], min_similarity: float = 0.9) -> set[tuple[int, int]]:
@@ -48,6 +48,13 @@ def test_the_counts_of_blocks_are_collected_in_few_rows(spark, frame, monkeypatc
     assert max(n_rows) < 127
 
 
+def test_a_wave_takes_fewer_characters_of_short_texts_than_of_long_ones():
+    tiles = [_Tile(length, length, 8, 4_000_000, share, 50) for length in (50, 2000) for share in range(50)]
+    waves = list(_waves(tiles))
+    assert [each for wave in waves for each in wave] == tiles
+    assert 4 * len(waves[0]) < len(waves[-1])
+
+
 @pytest.mark.parametrize("percent", [10, 30])
 def test_no_pair_at_the_threshold_is_lost(frame, percent):
     draw, texts = random.Random(percent), []

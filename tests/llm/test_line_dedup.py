@@ -11,6 +11,8 @@ from xxhash import xxh64_intdigest
 
 from epiloom.llm import edit_candidates, line_dedup
 from epiloom.llm.line_dedup import dedup_lines
+from epiloom.sources.filesystem import list_names
+from epiloom.workspace import scratch_scope, shared_folder
 from tests.llm.samples import CLASHING_NAMES, edited, least_connected, prose, with_clashing_columns
 
 
@@ -226,5 +228,14 @@ def test_odd_rows_have_defined_results(docs_of):
     ]
 
 
+def test_only_the_decisions_stay_on_disk(spark, docs_of):
+    before = set(list_names(spark, shared_folder(spark)))
+    with scratch_scope(spark):
+        result = dedup_lines(docs_of((1, prose(0, 30)), (2, prose(0, 30) + "s")))
+        assert len(set(list_names(spark, shared_folder(spark))) - before) == 1
+        assert sorted(result.select("doc_id", "removed_lines").collect()) == [(1, []), (2, [0])]
+    assert set(list_names(spark, shared_folder(spark))) == before
+
+
 def test_no_documents_give_no_rows(docs_of):
     assert dedup_lines(docs_of()).count() == 0
