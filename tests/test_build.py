@@ -1,6 +1,7 @@
 """The full build and the command line, on a folder of published files."""
 
 import csv
+import gzip
 import json
 from pathlib import Path
 
@@ -105,6 +106,17 @@ def test_build_restart_and_dashboard(spark, tmp_path):
     assert {row.metric: row for row in from_lines.collect()} == charts
 
 
+def test_the_build_reads_gzipped_trips_and_publishes_the_matrix_gzipped(spark, tmp_path):
+    base_dir = lay_out(tmp_path, ("province_flux",))
+    trips = tmp_path / LAYOUT["province_flux"]
+    trips.mkdir()
+    (trips / "part-0.csv.gz").write_bytes(gzip.compress(FILES["province_flux"].encode()))
+    assert cli.main(["build", base_dir]) == 0
+    parts = (gzip.decompress(part.read_bytes()) for part in tmp_path.glob("processed/mobility-incidence/part-*"))
+    rows = [row for part in parts for row in csv.DictReader(part.decode().splitlines())]
+    assert [(row["province"], row["origin"], row["flux"]) for row in rows] == [("Navarra", "Coruña, A", "5.0")]
+
+
 def test_a_refresh_takes_the_published_folder_with_revisions_files_and_aliases(spark, tmp_path):
     base_dir = lay_out(tmp_path, ("municipal_cases", "municipal_boundaries"))
     assert Path(base_dir, "raw/casos_tecnica_provincias.csv").exists()
