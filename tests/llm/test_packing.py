@@ -5,6 +5,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -132,3 +133,16 @@ def test_the_job_cuts_and_packs_the_whole_table(spark, corpus_dir, documents):
     assert sorted(row[:5] for row in packed) == sorted(expected)
     assert_gapless(packed, 1024)
     assert len({row.sequence_id for row in packed}) <= 1.003 * best_fit_decreasing([row[3] for row in expected], 1024)
+
+
+def test_plain_words_skip_the_splitter_also_at_the_start_of_a_line():
+    encoder, text = Encoder(Path(tokenizer_path()).read_text()), "Première ligne.\nSegunda línea\n\nthird x2"
+    encoder._tokenizer = watched = Mock(wraps=encoder._tokenizer)
+    assert encoder.encode(pa.array([text]))[0].tolist() == plain_encoder("byte_bpe_50k.json")(text)
+    assert {word for call in watched.encode.call_args_list for word in call.args[0]} == {".", "\n", " línea\n", " x2"}
+
+
+def test_every_latin_character_is_encoded_as_the_tokenizer_does(encoders):
+    encoder, plain = encoders
+    text = "".join(f" a{chr(point)}b\n{chr(point)} \n{chr(point)}s\n" for point in range(0x250))
+    assert encoder.encode(pa.array([text]))[0].tolist() == plain(text)
