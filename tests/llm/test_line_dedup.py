@@ -239,3 +239,16 @@ def test_only_the_decisions_stay_on_disk(spark, docs_of):
 
 def test_no_documents_give_no_rows(docs_of):
     assert dedup_lines(docs_of()).count() == 0
+
+
+def test_counting_letters_tells_repetitive_lines_apart_and_never_overstates(frame):
+    # The lines and their corruptions are made up for the test.
+    draw, pairs = random.Random(4), [("cheap flights " * 50, "cheap hotels " * 50)]
+    for _ in range(100):
+        letters = draw.choices("ab ñ\N{GRINNING FACE}", k=draw.randint(1, 60))
+        pairs.append(("".join(letters), "".join(with_one_edit(letters, "\N{GRINNING FACE}", draw))))
+    rows = frame("one string, other string", *pairs)
+    found = rows.select("*", line_dedup._surplus_letters(rows.one, rows.other)).collect()
+    bounds = {(one, other): bound for one, other, bound in found}
+    assert bounds[pairs[0]] > len(pairs[0][0]) / 10
+    assert all(bound <= edit_distance(*pair) for pair, bound in bounds.items())
