@@ -5,7 +5,7 @@ from string import ascii_lowercase
 
 import pytest
 
-from epiloom.llm.edit_candidates import _Tile, _waves, candidate_pairs
+from epiloom.llm.edit_candidates import _blocks, _stretches, _Tile, _waves, candidate_pairs
 from tests.executed_plans import final_plans
 
 
@@ -77,3 +77,32 @@ def test_no_pair_at_the_threshold_is_lost(frame, percent):
 def test_no_plan_spells_out_the_counts_of_blocks(spark, frame):
     rows = frame("node bigint, group bigint, text string, length int", (1, 1, ascii_lowercase, 26))
     assert max(map(len, final_plans(spark, lambda: candidate_pairs(rows, 0.9)))) < 100_000
+
+
+def test_a_stretch_carries_only_the_text_near_it(frame):
+    piece = "".join(random.Random(0).choices(ascii_lowercase + "ñ", k=3000))
+    pieces = frame("zone int, length int, size int, first int, last int, piece string", (0, 9000, 8, 50, 3042, piece))
+    found = sorted(_stretches(pieces).select("place", "at", "piece").collect())
+    assert [(row.place, row.piece[row.at : row.at + 64]) for row in found] == [
+        (2 * (50 + at) - 9000, piece[at : at + 64]) for at in range(2993)
+    ]
+    assert max(len(row.piece) for row in found) < 200
+
+
+def test_a_repetitive_piece_gives_each_block_once(frame):
+    numbers = ", ".join(f"{name} int" for name in "node group task zone length size first allowed final_start".split())
+    texts = ["echo " * 160, "".join(random.Random(0).choices(ascii_lowercase, k=800))]
+    pieces = frame(f"{numbers}, piece string, starts array<int>", *(
+        (node, node, 0, 0, 4000, 8, 0, 400, 3976, text, list(range(0, 640, 8))) for node, text in enumerate(texts)
+    ))
+    assert dict(_blocks(pieces).groupBy("node").count().collect()) == {0: 5, 1: 80}
+
+
+def test_no_repetitive_pair_at_the_threshold_is_lost(frame):
+    draw, texts = random.Random(3), []
+    for period in range(3, 60, 2):
+        opening, phrase = ("".join(draw.choices(ascii_lowercase, k=n)) for n in (draw.randrange(300), period))
+        text = (opening + phrase * 1000)[: draw.randrange(900, 3000)]
+        places = draw.choice([draw.sample(range(len(text)), len(text)), range(0, len(text), 8)])[: len(text) // 10]
+        texts += [text, with_edits(text, places, ["", "#", "#{}"], draw)]
+    assert {(number, number + 1) for number in range(0, len(texts), 2)} <= pairs_among(frame, texts)
