@@ -179,3 +179,8 @@ def test_nested_origins_shuffle_weeks_and_never_days(spark, country, job):
 def test_listed_origins_become_columns_without_a_further_shuffle(spark, country):
     plans = final_plans(spark, lambda: JOBS["mobility_matrix_wide"](spark, country, ["B", "C"]))
     assert shuffles(plans[-1]) == ["range", "hash", "hash"]
+
+
+def test_the_lines_of_the_region_files_are_put_together_week_by_week(spark, country):
+    plan = plan_writing("mobility_matrix", final_plans(spark, lambda: JOBS["mobility_matrix_csv"](spark, country)))
+    assert shuffles(plan) and not re.search(r"Exchange hashpartitioning\([^)]*\bdate#", plan)
